@@ -1,0 +1,26 @@
+"""The usual starting points of a job: the raw ledger, its cleaned sales, its returns and its customers."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.operators import cleaning, rfm
+from tillroll.sources.tables import read_table
+
+
+def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw invoice lines, their columns and types checked."""
+    return read_table(spark, data_dir, "invoice_lines")
+
+
+def read_sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Cleaned sales to known customers, as ``columns`` and ``line_revenue``."""
+    return cleaning.clean_sales(read_ledger(spark, data_dir), columns)
+
+
+def read_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valued credit-note lines; the filter reaches the scan, so only they are shuffled."""
+    return cleaning.return_lines(read_ledger(spark, data_dir).distinct())
+
+
+def read_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency, spend and tenure of every customer with cleaned sales."""
+    return rfm.rfm_table(read_sales(spark, data_dir, *rfm.CUSTOMER_COLUMNS))

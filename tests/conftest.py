@@ -7,6 +7,7 @@ import pytest
 from tests.odd_shop import odd_tables
 from tests.support import write_tables
 from tillroll.session import build_session
+from tillroll.sources.batches import BatchTable
 
 
 @pytest.fixture(scope="session")
@@ -51,3 +52,22 @@ def many_slices(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def fail_once(monkeypatch):
+    """Arrange for a job to die right after it has written a table's batch."""
+
+    def arrange(table: str, failing_batch: int) -> None:
+        write = BatchTable.write
+
+        def write_then_fail(self, batch_id, rows):
+            stored = write(self, batch_id, rows)
+            if self.path.endswith(f"/{table}") and batch_id == failing_batch:
+                monkeypatch.undo()
+                raise OSError("stopped for the test")
+            return stored
+
+        monkeypatch.setattr(BatchTable, "write", write_then_fail)
+
+    return arrange

@@ -5,6 +5,7 @@ from pathlib import Path
 from typing import NamedTuple
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -36,10 +37,14 @@ def arrow_table(name: str, rows) -> pa.Table:
 
 
 def write_tables(folder: Path, **rows) -> str:
-    """Write all input tables into ``folder``; those not given are empty."""
+    """Write all input tables into ``folder``; those not given are empty, and None gives a folder to fill."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in TABLE_SCHEMAS:
-        pq.write_table(arrow_table(name, rows.get(name, [])), table_path(str(folder), name))
+        path, content = table_path(str(folder), name), rows.get(name, [])
+        if content is None:
+            Path(path).mkdir()
+        else:
+            pq.write_table(arrow_table(name, content), path)
     return str(folder)
 
 
@@ -47,6 +52,15 @@ def ledger(spark, lines) -> DataFrame:
     return spark.createDataFrame(arrow_table("invoice_lines", lines), TABLE_SCHEMAS["invoice_lines"])
 
 
+def spark_table(spark, rows: pd.DataFrame) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False))
+
+
+def stored_files(folder: Path) -> dict[Path, int]:
+    """The data files under ``folder``, with the times they were written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+
+
 def duck(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in an in-process DuckDB over the input tables."""
     with duckdb.connect() as connection:
@@ -88,3 +102,8 @@ def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, name: str) -
                 pytest.approx(value, rel=1e-9, abs=1e-8, nan_ok=True) if isinstance(value, float) else value
                 for value in wanted_row
             ), f"{found_row} instead of {wanted_row}"
+
+
+def pair_share(first, second) -> float:
+    """The share of all pairs in which the first value is larger, ties counting half."""
+    return (np.sign(np.subtract.outer(np.asarray(first), np.asarray(second))).mean() + 1) / 2

@@ -28,7 +28,8 @@ def find_jobs() -> dict[str, Job]:
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, member in vars(import_module(found.name)).items():
                 is_own = inspect.isfunction(member) and member.__module__ == found.name
-                if is_own and not name.startswith("_") and _parameters(member)[:1] == ["spark"]:
+                is_public = "._" not in f"{found.name}.{name}"
+                if is_own and is_public and _parameters(member)[:1] == ["spark"]:
                     jobs[name] = member
     return jobs
 

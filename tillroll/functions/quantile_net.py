@@ -1,12 +1,21 @@
 """A network with one hidden layer that predicts quantiles, with its weights in one flat vector."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 _BATCH = 256
 
 
+class Examples(NamedTuple):
+    """Training data with a row per example; ``targets`` has a column per output of the network."""
+
+    features: np.ndarray
+    targets: np.ndarray
+    importance: np.ndarray
+
+
 @dataclass(frozen=True)
 class QuantileNet:
     """The shape of the network; it has one output per entry of ``levels``."""
@@ -34,22 +43,22 @@ class QuantileNet:
         """One row of outputs per row of features."""
         return self._forward(weights, features)[1]
 
-    def gradient(self, weights: np.ndarray, features: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The gradient of the mean pinball loss; ``targets`` has a column per output."""
+    def gradient(self, weights: np.ndarray, examples: Examples) -> np.ndarray:
+        """The gradient of the examples' mean pinball loss, weighted by their importance."""
+        features, targets, importance = examples
         activity, outputs = self._forward(weights, features)
-        at_output = ((outputs > targets) - np.array(self.levels)) / len(features)
+        at_output = ((outputs > targets) - np.array(self.levels)) * (importance / importance.sum())[:, None]
         at_hidden = at_output @ self._layers(weights)[1][:-1].T * (activity > 0)
         parts = [features.T @ at_hidden, at_hidden.sum(axis=0), activity.T @ at_output, at_output.sum(axis=0)]
         return np.concatenate([part.ravel() for part in parts])
 
-    def descend(
-        self, weights: np.ndarray, features: np.ndarray, targets: np.ndarray, rate: float, seed: int, sweeps: int
-    ) -> np.ndarray:
-        """The weights after ``sweeps`` runs of mini-batch gradient descent, with momentum, over the examples."""
-        random, velocity = np.random.default_rng(seed), np.zeros_like(weights)
-        for _ in range(sweeps):
-            order = random.permutation(len(features))
-            for rows in np.array_split(order, max(len(order) // _BATCH, 1)):
-                velocity = 0.9 * velocity - rate * self.gradient(weights, features[rows], targets[rows])
-                weights = weights + velocity
+    def descend(self, weights: np.ndarray, examples: Examples, rate: float, sweeps: int, seed: int) -> np.ndarray:
+        """The weights after ``sweeps`` runs of Adam (Kingma and Ba, 2015) over the examples, in mini-batches."""
+        random, count = np.random.default_rng(seed), len(examples.features)
+        order = np.concatenate([random.permutation(count) for _ in range(sweeps)])
+        mean, square = 0.0, 0.0
+        for step, rows in enumerate(np.array_split(order, max(len(order) // _BATCH, 1)), start=1):
+            slope = self.gradient(weights, Examples(*[part[rows] for part in examples]))
+            mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
+            weights = weights - rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         return weights

@@ -22,9 +22,6 @@ FEATURES = ("log_recency", "log_frequency", "log_monetary", "rfm_score", "tenure
 OUTREACH_ABOVE = 0.7
 REPORTED_FEATURES = 4
 
-# Boosting runs up to a thousand short jobs, so each task should have enough rows to be worth starting.
-_ROWS_PER_TASK = 50_000
-
 
 @dataclass(frozen=True)
 class Boosting:
@@ -101,8 +98,10 @@ class ChurnModel:
         rows, churners = examples.agg(F.count("*"), F.count_if(F.col("churned") == 1)).first()
         if churners in (0, rows):
             return cls(None)
+        # Boosting runs hundreds of short jobs; the square root balances the cost of a task against its rows.
+        tasks = math.ceil(math.sqrt(rows) / 50)
         training = pin(
-            examples.repartition(math.ceil(rows / _ROWS_PER_TASK), "customer_id")
+            examples.repartition(tasks, "customer_id")
             .sortWithinPartitions("customer_id")
             .select(_feature_vector().alias("features"), F.col("churned").alias("label"))
         )
@@ -114,7 +113,7 @@ class ChurnModel:
             seed=boosting.seed,
             maxBins=boosting.bins,
             # Without a floor, rounding error looks like a gain and nodes of one class go on splitting.
-            minInfoGain=1e-12,
+            minInfoGain=1e-6,
         )
         return cls(classifier.fit(training))
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import months_apart
-from tillroll.functions.quantile_net import QuantileNet
+from tillroll.functions.quantile_net import Examples, QuantileNet
 from tillroll.operators.series import HORIZON_MONTHS, SEASON_MONTHS
 from tillroll.sources.scratch import pin, stage
 
@@ -23,7 +23,7 @@ QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 _HIDDEN_UNITS = 32
 _EXAMPLES_PER_TASK = 20_000
-_MIN_EXAMPLES_PER_EPOCH = 20_000
+_FIRST_RATE = 0.01
 
 
 def _features(recent: list[Column], age: Column) -> list[Column]:
@@ -71,7 +71,8 @@ def _epoch(
         weights, seen = start, 0
         for batch in batches:
             targets = np.repeat(_matrix(batch["targets"]), len(QUANTILES), axis=1)
-            weights = net.descend(weights, _matrix(batch["features"]), targets, rate, seed, sweeps)
+            examples = Examples(_matrix(batch["features"]), targets, batch["importance"].to_numpy())
+            weights = net.descend(weights, examples, rate, sweeps, seed)
             seen += batch.num_rows
         columns = [np.arange(len(weights)), weights * seen, np.full(len(weights), seen)]
         yield pa.record_batch(columns, names=["index", "weighted", "seen"])
@@ -81,23 +82,26 @@ def _epoch(
     return np.array([mean for _, mean in sorted(means)])
 
 
-def _train(examples: DataFrame, keys: Sequence[str], horizon: int, epochs: int, seed: int):
+def _train(
+    examples: DataFrame, keys: Sequence[str], horizon: int, epochs: int, seed: int
+) -> tuple[QuantileNet, np.ndarray] | None:
     """The network and its weights, or None without examples."""
     count, inputs = examples.agg(F.count("*"), F.max(F.size("features"))).first()
     if not count:
         return None
-    shuffled = F.xxhash64(*keys, "month_start")
+    shuffled, scale = F.xxhash64(*keys, "month_start"), F.col("scale")
     tasks = min(math.ceil(count / _EXAMPLES_PER_TASK), examples.sparkSession.sparkContext.defaultParallelism)
+    targets = F.transform("actuals", lambda actual: actual / scale)
     training = pin(
         examples.repartition(tasks, shuffled)
         .sortWithinPartitions(shuffled)
-        .select("features", F.transform("actuals", lambda actual: actual / F.col("scale")).alias("targets"))
+        # An error on a best seller costs more money; the root keeps the long tail from being ignored.
+        .select("features", targets.alias("targets"), F.sqrt(scale).alias("importance"))
     )
     net = QuantileNet(inputs, _HIDDEN_UNITS, tuple(QUANTILES.values()) * horizon)
-    weights, sweeps = net.initial_weights(seed), min(math.ceil(_MIN_EXAMPLES_PER_EPOCH / count), 50)
+    weights, sweeps = net.initial_weights(seed), 2 * math.ceil(_EXAMPLES_PER_TASK / count)
     for epoch in range(epochs):
-        rate = 0.02 * (1 - epoch / epochs)
-        weights = _epoch(training, net, weights, rate, seed + epoch, sweeps)
+        weights = _epoch(training, net, weights, _FIRST_RATE * (1 - epoch / epochs), seed + epoch, sweeps)
     return net, weights
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import anomalies, revenue, series
-from tillroll.plans.inputs import read_sales
+from tillroll.plans._inputs import read_sales
 from tillroll.sources.outputs import OutputFolder
 
 _COUNTRY, _PRODUCT = ("country",), ("stock_code",)

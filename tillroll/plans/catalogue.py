@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import associations, cleaning, taxonomy
-from tillroll.plans.inputs import read_ledger
+from tillroll.plans._inputs import read_ledger
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:

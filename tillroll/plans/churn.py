@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import churn, evaluation, history, rfm
 from tillroll.operators.churn import DEFAULT_BOOSTING, Boosting, ChurnModel
-from tillroll.plans.inputs import read_customers, read_sales
+from tillroll.plans._inputs import read_customers, read_sales
 from tillroll.session import run_together
 from tillroll.sources.outputs import OutputFolder
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import audit, cleaning, quality, revenue
 from tillroll.operators.cleaning import DEFAULT_RULES, CleaningRules
-from tillroll.plans.inputs import read_ledger, read_returns
+from tillroll.plans._inputs import read_ledger, read_returns
 from tillroll.session import run_together
 from tillroll.sources.outputs import OutputFolder
 from tillroll.sources.scratch import stage

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import campaigns, markets
-from tillroll.plans.inputs import read_sales
+from tillroll.plans._inputs import read_sales
 from tillroll.sources.outputs import OutputFolder
 from tillroll.sources.tables import read_table
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import is_finite
 from tillroll.operators import cleaning, history, lifetime, revenue, rfm
-from tillroll.plans.inputs import read_customers, read_ledger, read_sales
+from tillroll.plans._inputs import read_customers, read_ledger, read_sales
 from tillroll.session import run_together
 from tillroll.sources.outputs import OutputFolder
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.churn import DEFAULT_BOOSTING, Boosting
+from tillroll.plans._inputs import read_ledger
 from tillroll.plans.anomalies import run_anomalies
 from tillroll.plans.churn import run_churn
 from tillroll.plans.cleaning import run_cleaning
@@ -14,7 +15,6 @@ from tillroll.plans.comparisons import run_market_test
 from tillroll.plans.customers import run_features
 from tillroll.plans.exploration import run_exploration
 from tillroll.plans.forecasting import run_forecast
-from tillroll.plans.inputs import read_ledger
 from tillroll.plans.report import write_report
 from tillroll.plans.segmentation import run_segmentation
 from tillroll.session import run_together

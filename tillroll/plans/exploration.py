@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import activity, baskets, cleaning, products, returns, revenue
-from tillroll.plans.inputs import read_ledger, read_returns, read_sales
+from tillroll.plans._inputs import read_ledger, read_returns, read_sales
 from tillroll.sources.outputs import OutputFolder
 from tillroll.sources.scratch import pin
 from tillroll.sources.tables import side_by_side

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillroll.operators import cleaning, quality
-from tillroll.plans.inputs import read_ledger
+from tillroll.plans._inputs import read_ledger
 from tillroll.sources import csv_exports
 from tillroll.sources.csv_archive import restore_exports, restored_file_name
 from tillroll.sources.outputs import OutputFolder

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import rfm, segment_reports, segments, silhouette
 from tillroll.operators.segments import Z_COLUMNS, Scaler, SegmentModel
-from tillroll.plans.inputs import read_customers, read_sales
+from tillroll.plans._inputs import read_customers, read_sales
 from tillroll.sources.outputs import OutputFolder
 from tillroll.sources.tables import read_table
 

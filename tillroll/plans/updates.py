@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_start
 from tillroll.operators import revenue, rfm
 from tillroll.operators.segments import SegmentModel
-from tillroll.plans.inputs import read_ledger
+from tillroll.plans._inputs import read_ledger
 from tillroll.plans.segmentation import prototype_model
 from tillroll.sources.batches import OPENING_BATCH, BatchTable, KeyedTable, unseen
 from tillroll.sources.outputs import OutputFolder

@@ -31,7 +31,6 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_SALES_FILE_OPTIONS = {**_DIALECT, "header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
 
 def _export_lines(text: DataFrame, file_name: Column | None) -> DataFrame:
@@ -106,9 +105,12 @@ def invalid_records(parsed: DataFrame) -> DataFrame:
 
 def write_sales_csv(sales: DataFrame, path: str) -> None:
     """Write cleaned sales as CSV with a header, keeping blanks, quotes and nulls intact."""
-    sales.select(*SALES_SCHEMA.names).write.mode("overwrite").options(**_SALES_FILE_OPTIONS).csv(path)
+    # As text, a time is written like those of the exports and shows a fraction only if it has one.
+    rows = sales.select(*SALES_SCHEMA.names).withColumn("invoice_date", F.col("invoice_date").cast("string"))
+    rows.write.mode("overwrite").options(**_DIALECT, header=True).csv(path)
 
 
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read back what ``write_sales_csv`` wrote."""
-    return spark.read.schema(SALES_SCHEMA).options(**_SALES_FILE_OPTIONS, mode="FAILFAST").csv(path)
+    reader = spark.read.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+    return reader.csv(path, SALES_SCHEMA, header=True, multiLine=True, mode="FAILFAST")

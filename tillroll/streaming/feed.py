@@ -8,7 +8,7 @@ from tillroll.operators.alerts import AlertLimits
 from tillroll.sources.batches import OPENING_BATCH, BatchTable, KeyedTable, matching, unseen
 from tillroll.sources.outputs import OutputFolder
 from tillroll.sources.tables import read_table, stream_table
-from tillroll.streaming.intake import FEED_SCHEMA, SalesIntake
+from tillroll.streaming.intake import FEED_SCHEMA, SalesIntake, is_complete
 from tillroll.streaming.runner import CATCH_UP, Pace, run_stream
 
 MAX_DELAY_HOURS = 48
@@ -60,7 +60,8 @@ def stream_daily_revenue(
 
     def update(messages: DataFrame, batch_id: int) -> None:
         late_messages.write(batch_id, messages.where(is_late))
-        daily.add(intake.admit(messages.where(~is_late), batch_id).dropna(subset=["country"]), batch_id)
+        sales = intake.admit(messages.where(~is_late | ~is_complete()), batch_id)
+        daily.add(sales.dropna(subset=["country"]), batch_id)
 
     run_stream(feed, update, out, pace)
     return daily.read()

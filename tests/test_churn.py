@@ -1,5 +1,7 @@
 """Churn models, by held-out accuracy and by what they may and may not depend on."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -17,6 +19,13 @@ def auc(rows: pd.DataFrame, score: str) -> float:
     return pair_share(rows.loc[rows["churned"] == 1, score], rows.loc[rows["churned"] == 0, score])
 
 
+@pytest.fixture(scope="module", autouse=True)
+def full_forward_run(spark, larger_dir):
+    """The forward model at its full size, trained in the background while the other tests run."""
+    with ThreadPoolExecutor() as pool:
+        yield pool.submit(churn.churn_forward_model, spark, larger_dir)
+
+
 @pytest.fixture
 def examples() -> pd.DataFrame:
     random = np.random.default_rng(4)
@@ -50,15 +59,6 @@ def test_the_churn_job_learns_the_label_and_reports_on_the_test_set(spark, sampl
     assert validation["auc_mean"][0] >= 0.95
 
 
-def test_the_full_forward_model_is_calibrated_and_holds_up_on_unseen_customers(spark, larger_dir):
-    scores = frame(churn.churn_forward_model(spark, larger_dir))
-    scores = scores.merge(expected(larger_dir, "churn_training_set"), on=["customer_id", "churned"], how="outer")
-    train, test = (scores[scores["data_split"] == split] for split in ("train", "test"))
-    assert not scores.isna().any(axis=None)
-    assert train["churn_probability"].mean() == pytest.approx(train["churned"].mean(), abs=0.05)
-    assert auc(test, "churn_probability") >= auc(test, "recency") - 0.06
-
-
 def test_outreach_scores_every_present_customer(spark, sample_dir, tmp_path):
     scores = frame(churn.outreach_scoring(spark, sample_dir, str(tmp_path), FEW_TREES))
     listed = frame(spark.read.parquet(str(tmp_path / "outreach_list")))
@@ -75,10 +75,20 @@ def test_scores_ignore_test_labels_and_row_order_and_survive_saving(spark, examp
     delivered = churn.run_training(spark_table(spark, altered).repartition(5), out, FEW_TREES)["churn_scores"]
 
     wanted = frame(delivered, "customer_id")["churn_probability"]
-    for model in (ChurnModel.fit(spark_table(spark, examples[is_train]), FEW_TREES), ChurnModel.load(out.child("model"))):
+    refitted = ChurnModel.fit(spark_table(spark, examples[is_train]), FEW_TREES)
+    for model in (refitted, ChurnModel.load(out.child("model"))):
         assert frame(model.score(spark_table(spark, examples)), "customer_id")["churn_probability"].equals(wanted)
 
     tables = churn.run_training(spark_table(spark, examples.assign(churned=1)), out, FEW_TREES)
     assert tables["churn_scores"].select("churn_probability", "outreach").distinct().collect() == [(None, False)]
     assert tables["feature_importance"].isEmpty()
     assert ChurnModel.load(out.child("model")).trees is None
+
+
+def test_the_full_forward_model_is_calibrated_and_holds_up_on_unseen_customers(full_forward_run, larger_dir):
+    scores = frame(full_forward_run.result())
+    scores = scores.merge(expected(larger_dir, "churn_training_set"), on=["customer_id", "churned"], how="outer")
+    train, test = (scores[scores["data_split"] == split] for split in ("train", "test"))
+    assert not scores.isna().any(axis=None)
+    assert train["churn_probability"].mean() == pytest.approx(train["churned"].mean(), abs=0.05)
+    assert auc(test, "churn_probability") >= auc(test, "recency") - 0.06

@@ -10,6 +10,7 @@ from tests.support import Line, ledger, spark_table
 from tillroll.operators.cleaning import price_lines
 from tillroll.plans.loading import clean_csv_folder, load_csv_folder
 from tillroll.sources import csv_exports
+from tillroll.sources.outputs import OutputFolder
 
 GOOD = Line("1", "A", "MUG", "2", "2024-01-01 12:00:00", "1.5", "7.0", "Norhavn")
 
@@ -82,8 +83,8 @@ def test_sales_survive_a_round_trip(spark, tmp_path):
     lines = [Line(description=name, country=name, customer_id=2**63 - 1, unit_price=1e7 / 3) for name in names]
     lines.append(Line(invoice_date=datetime(2024, 1, 1, 1, 1, 1, 5)))
     sales = price_lines(ledger(spark, lines), fence=None)
-    csv_exports.write_sales_csv(sales, str(tmp_path / "sales"))
-    assert Counter(csv_exports.read_sales_csv(spark, str(tmp_path / "sales")).collect()) == Counter(sales.collect())
+    path = csv_exports.write_sales_csv(sales, OutputFolder(spark, str(tmp_path)))
+    assert Counter(csv_exports.read_sales_csv(spark, path).collect()) == Counter(sales.collect())
 
 
 def test_folder_jobs_quarantine_by_file_and_replace_their_own_output(spark, tmp_path):

@@ -3,7 +3,6 @@
 import math
 from datetime import timedelta
 
-import numpy as np
 import pandas as pd
 import pytest
 

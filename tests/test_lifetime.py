@@ -14,7 +14,9 @@ from tillroll.plans.customers import customer_lifetime_value
 
 
 @pytest.mark.parametrize("model", [(0.6, 30, 0.8, 400), (5, 0.01, 0.05, 0.02), (0.1, 900, 40, 9000), (1, 10, 1, 10)])
-@pytest.mark.parametrize("repeats, span, age", [(0, 0, 1), (0, 0, 1400), (3, 90, 700), (1399, 1399, 1400), (600, 600, 1400)])
+@pytest.mark.parametrize(
+    "repeats, span, age", [(0, 0, 1), (0, 0, 1400), (3, 90, 700), (1399, 1399, 1400), (600, 600, 1400)]
+)
 def test_formulas_equal_brute_force_integration(model, repeats, span, age):
     r, alpha, s, beta = model
     times = span + np.concatenate([[0], np.geomspace(1e-9, age - span, 100_000)])

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import Line, ledger
-from tillroll.sources import scratch
+from tillroll.sources import batches, scratch
 from tillroll.sources.batches import OPENING_BATCH, KeyedTable, unseen
 from tillroll.sources.outputs import OutputFolder
 from tillroll.sources.schema import LINE_SCHEMA, SchemaError
@@ -60,7 +60,9 @@ def test_keyed_table_upserts_and_a_repeated_batch_replaces_itself(spark, tmp_pat
     assert table.next_batch_id() == 1
 
 
-def test_unseen_treats_nulls_as_equal(spark):
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_unseen_treats_nulls_as_equal_in_small_and_large_batches(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(batches, "MAX_BROADCAST_KEYS", broadcast_limit)
     offered = ledger(spark, [Line(country=None), Line(description=None), Line(country="")])
     stored = ledger(spark, [Line(country=None)] * 3)
     assert set(unseen(offered, stored, offered.columns).collect()) == {Line(description=None), Line(country="")}

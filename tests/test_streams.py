@@ -13,6 +13,7 @@ from tests.support import Line, arrow_table, assert_matches_sql, duck, frame, wr
 from tillroll.sources.tables import table_path
 from tillroll.streaming import feed
 from tillroll.streaming.csv_ingest import ingest_csv_folder
+from tillroll.streaming.health import stream_feed_health
 from tillroll.streaming.runner import Pace
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -72,6 +73,20 @@ def test_late_lines_revise_and_withdraw_alerts(spark, tmp_path):
     assert (bulk.country, bulk.invoice_date.date()) in alerted[1] - alerted[0]
 
 
+def test_feed_health_carries_open_hours_over_and_drops_what_the_watermark_has_closed(spark, tmp_path):
+    (data_dir, messages), out = shop_with_feed_folder(tmp_path / "data"), str(tmp_path / "out")
+    last_arrival = max(received_at for _, received_at, *_ in messages)
+    deliver(data_dir, "first", messages)
+    stream_feed_health(spark, data_dir, out)
+
+    deliver(data_dir, "same hour", [(-1, last_arrival, *Line())])
+    health = stream_feed_health(spark, data_dir, out)
+    assert_matches_sql(health, data_dir, "stream_feed_health")
+
+    deliver(data_dir, "closed hour", [(-2, last_arrival - timedelta(days=31), *Line())])
+    assert sorted(stream_feed_health(spark, data_dir, out).collect()) == sorted(health.collect())
+
+
 def test_csv_files_are_loaded_once_as_they_arrive(spark, tmp_path, fail_once):
     texts = [text for _, _, text in odd_tables()["invoice_csv"]]
     archive = [(number, f"desk{number % 3}.csv", text) for number, text in enumerate(texts)]

@@ -9,7 +9,7 @@ from tillroll.plans import updates
 
 JANUARY, FEBRUARY, MARCH = (datetime(2024, month, 28) for month in (1, 2, 3))
 LEDGER = [Line("1", invoice_date=JANUARY)] * 2 + [Line("2", invoice_date=FEBRUARY, country=None)]
-DELIVERY = [LEDGER[0], LEDGER[2], Line("2", "B", invoice_date=FEBRUARY), *[Line("3", invoice_date=MARCH)] * 2, Line(None)]
+DELIVERY = [*LEDGER[1:], Line("2", "B", invoice_date=FEBRUARY), *[Line("3", invoice_date=MARCH)] * 2, Line(None)]
 
 
 def shop(folder, delivery) -> str:
@@ -42,7 +42,8 @@ def test_refreshing_replaces_only_touched_months_and_deliveries_add_up(spark, tm
     with pytest.raises(OSError, match="stopped for the test"):
         updates.refresh_monthly_features(spark, data_dir, str(out))
     january = stored_files(out / "monthly_features/month_start=2024-01-01")
-    assert_matches_sql(updates.refresh_monthly_features(spark, data_dir, str(out)), data_dir, "refresh_monthly_features")
+    resumed = updates.refresh_monthly_features(spark, data_dir, str(out))
+    assert_matches_sql(resumed, data_dir, "refresh_monthly_features")
 
     later_dir = shop(tmp_path / "later", [*DELIVERY[:3], Line("4", invoice_date=MARCH)])
     assert sorted(updates.refresh_monthly_features(spark, later_dir, str(out)).collect()) == [

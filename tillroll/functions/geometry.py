@@ -6,11 +6,13 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillroll.functions.numbers import sql_double
+
 
 def squared_distance(columns: Sequence[str], centre: Sequence[float]) -> Column:
     """The squared Euclidean distance from the point in ``columns`` to a fixed centre."""
-    gaps = [F.col(name) - float(coordinate) for name, coordinate in zip(columns, centre, strict=True)]
-    return sum((gap * gap for gap in gaps[1:]), gaps[0] * gaps[0])
+    gaps = [f"`{name}` - {sql_double(coordinate)}" for name, coordinate in zip(columns, centre, strict=True)]
+    return F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps))
 
 
 def smallest(distances: Mapping[int, Column]) -> Column:

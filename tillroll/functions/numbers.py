@@ -12,6 +12,11 @@ _ERF_TERMS = 150
 _ERF_IS_ONE_FROM = 6.0
 
 
+def sql_double(value: float) -> str:
+    """SQL for exactly this number. Long generated expressions are far quicker to build as SQL than as columns."""
+    return f"double('{float(value)!r}')"
+
+
 def money(amount: Column | str) -> Column:
     """Round a summed amount, so that equal sums compare as equal."""
     return F.round(amount, MONEY_DECIMALS)

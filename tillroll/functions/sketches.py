@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 _LOG_REGISTERS = 14
 
 
-def distinct_sketch(value: Column) -> Column:
-    """Aggregate the non-null values into a HyperLogLog sketch.
+def sketch_key(value: Column) -> Column:
+    """A hash of a non-null value; the sketch itself takes neither doubles nor times and ignores empty text."""
+    return F.when(value.isNotNull(), F.xxhash64(value))
 
-    Values are hashed first, since the sketch takes neither doubles nor times and ignores empty text.
-    """
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _LOG_REGISTERS)
+
+def distinct_sketch(key: Column | str) -> Column:
+    """Aggregate non-null integers, such as ids or a ``sketch_key``, into a HyperLogLog sketch."""
+    return F.hll_sketch_agg(key, _LOG_REGISTERS)

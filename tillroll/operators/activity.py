@@ -50,7 +50,7 @@ def active_customers(sales: DataFrame, window_days: int = 90) -> DataFrame:
     """
     daily = pin(
         sales.groupBy(sale_date()).agg(
-            F.count("*").alias("lines"), distinct_sketch(F.col("customer_id")).alias("buyers")
+            F.count("*").alias("lines"), distinct_sketch("customer_id").alias("buyers")
         )
     )
     span = daily.agg(F.min("sale_date").alias("first"), F.max("sale_date").alias("last"))

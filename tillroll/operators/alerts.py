@@ -1,4 +1,4 @@
-"""Judging new days by the weekday pattern and the fences that each country showed in the past."""
+"""Checking new days against the weekday pattern and the fences that each country showed in the past."""
 
 from dataclasses import dataclass
 
@@ -16,14 +16,14 @@ _COUNTRY = ("country",)
 
 @dataclass(frozen=True)
 class AlertLimits:
-    """Past revenue per day and country, and one row per judged country with its fences and weekday pattern."""
+    """Past revenue per day and country, and one row per watched country with its fences and weekday pattern."""
 
     history: DataFrame
     countries: DataFrame
 
     @classmethod
     def learn(cls, sales: DataFrame) -> "AlertLimits":
-        """Learn from past sales. A country whose fences coincide sells too rarely to be judged."""
+        """Learn from past sales. A country whose fences coincide sells too rarely to be watched."""
         history = pin(revenue.by_day(sales, _COUNTRY))
         daily = series.fill_days(history.dropna(subset=_COUNTRY), _COUNTRY)
         fenced = anomalies.with_fences(anomalies.weekly_decomposition(daily, _COUNTRY), _COUNTRY)
@@ -37,7 +37,7 @@ class AlertLimits:
         )
         return cls(history, pin(countries.where(F.col("upper_fence") - F.col("lower_fence") > NOISE)))
 
-    def judge(self, new_daily: DataFrame) -> DataFrame:
+    def breaches(self, new_daily: DataFrame) -> DataFrame:
         """The abnormal days after the history, up to the last day of ``new_daily``; silent days count as 0.
 
         A day is expected to bring the mean of the seven days before it plus its weekday's usual difference.

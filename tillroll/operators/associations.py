@@ -29,7 +29,7 @@ def frequent_itemsets(sales: DataFrame, min_support: float = 0.005, min_baskets:
     )
     candidates = baskets.count()
     if candidates:
-        # FP-growth rounds its threshold up, so half a basket less gives exactly the wanted count.
+        # FP-growth takes the ceiling of its threshold, so half a basket less gives exactly the wanted count.
         itemsets = FPGrowth(minSupport=(needed - 0.5) / candidates).fit(baskets).freqItemsets
     else:
         itemsets = small_table(sales.sparkSession, [], "items array<string>, freq long")

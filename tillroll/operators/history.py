@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import days, months_apart, sale_date, whole_days
 from tillroll.functions.numbers import money, percent, sum_or_zero
-from tillroll.operators import rfm
+from tillroll.operators import revenue, rfm, series
 from tillroll.session import run_together
 from tillroll.sources.scratch import pin
 
@@ -17,44 +17,57 @@ SECOND_REMINDER_DAYS = 75
 CHURN_DAYS = 90
 
 
+def _totals_around(sales: DataFrame, cutoff: Column) -> DataFrame:
+    """Every customer as measured at the cutoff (frequency 0 if new), and what they added afterwards."""
+    booked_at, amount = F.col("invoice_date"), F.col("line_revenue")
+    invoices = sales.groupBy("customer_id", "invoice_no").agg(
+        F.min(booked_at).alias("first"),
+        F.max(booked_at).alias("last"),
+        F.max(F.when(booked_at <= cutoff, booked_at)).alias("last_known"),
+        F.sum(F.when(booked_at <= cutoff, amount)).alias("known"),
+        F.sum(F.when(booked_at > cutoff, amount)).alias("later"),
+    )
+    totals = invoices.groupBy("customer_id").agg(
+        F.min("first").alias("first_purchase"),
+        F.max("last_known").alias("last_purchase"),
+        F.count("last_known").alias("frequency"),
+        money(F.sum("known")).alias("monetary"),
+        F.sum("later").alias("later_revenue"),
+        F.struct(
+            F.max("last").alias("last_purchase"),
+            F.count("*").alias("frequency"),
+            money(sum_or_zero("known") + sum_or_zero("later")).alias("monetary"),
+        ).alias("now"),
+    )
+    return rfm.measure_at(pin(totals), cutoff)
+
+
 def customers_at_cutoff(sales: DataFrame, horizon_days: int = CHURN_DAYS) -> DataFrame:
     """The customers of ``horizon_days`` before the latest sale, measured from what was known then.
 
     ``churned`` is 1 for those who bought nothing afterwards. It is the only column that looks past the
     cutoff, which makes these rows honest training examples.
     """
-    cutoff = sales.agg(F.max("invoice_date")).scalar() - days(horizon_days)
-    known = F.col("known")
-    totals = (
-        sales.withColumn("known", F.col("invoice_date") <= cutoff)
-        .groupBy("customer_id")
-        .agg(
-            F.min("invoice_date").alias("first_purchase"),
-            F.max(F.when(known, F.col("invoice_date"))).alias("last_purchase"),
-            F.count_distinct(F.when(known, F.col("invoice_no"))).alias("frequency"),
-            F.sum(F.when(known, F.col("line_revenue"))).alias("monetary"),
-            F.bool_and(known).cast("int").alias("churned"),
-        )
-    )
-    return pin(rfm.measure_at(totals.where(F.col("frequency") > 0), cutoff))
+    totals = _totals_around(sales, rfm.latest_time(sales, "invoice_date") - days(horizon_days))
+    churned = F.col("later_revenue").isNull().cast("int")
+    return totals.where(F.col("frequency") > 0).withColumn("churned", churned).drop("later_revenue", "now")
 
 
 def score_migration(sales: DataFrame, horizon_days: int = CHURN_DAYS) -> DataFrame:
     """Customers and their recent revenue per pair of earlier and present score; newcomers come from 0."""
-    before, now = run_together(
-        sales.sparkSession,
-        lambda: rfm.with_scores(customers_at_cutoff(sales, horizon_days)),
-        lambda: rfm.with_scores(rfm.rfm_table(sales)),
+    latest, known = rfm.latest_time(sales, "invoice_date"), F.col("frequency") > 0
+    totals = _totals_around(sales, latest - days(horizon_days))
+
+    def today(customers: DataFrame, *kept: Column | str) -> DataFrame:
+        return rfm.measure_at(customers.select("customer_id", "first_purchase", "now.*", *kept), latest)
+
+    cuts_before, cuts_now = run_together(
+        sales.sparkSession, lambda: rfm.exact_cuts(totals.where(known)), lambda: rfm.exact_cuts(today(totals))
     )
-    cutoff = sales.agg(F.max("invoice_date")).scalar() - days(horizon_days)
-    recent = sales.where(F.col("invoice_date") > cutoff)
-    spent = recent.groupBy("customer_id").agg(F.sum("line_revenue").alias("spent"))
-    moves = (
-        now.select("customer_id", F.col("rfm_score").alias("score_now"))
-        .join(before.select("customer_id", "rfm_score"), "customer_id", "left")
-        .join(spent, "customer_id", "left")
-        .groupBy(F.zeroifnull("rfm_score").alias("score_before"), "score_now")
-        .agg(F.count("*").alias("customers"), sum_or_zero("spent").alias("recent_revenue"))
+    score_before = F.when(known, F.col("rfm_score")).otherwise(0).alias("score_before")
+    scored = rfm.with_scores(today(rfm.with_scores(totals, cuts_before), score_before, "later_revenue"), cuts_now)
+    moves = scored.groupBy("score_before", F.col("rfm_score").alias("score_now")).agg(
+        F.count("*").alias("customers"), sum_or_zero("later_revenue").alias("recent_revenue")
     )
     share = percent(F.col("customers"), F.sum("customers").over(Window.partitionBy("score_before")))
     return moves.select("score_before", "score_now", "customers", share.alias("share_pct"), "recent_revenue")
@@ -132,6 +145,27 @@ def repurchase_gaps(
     )
 
 
+def cohort_retention(sales: DataFrame) -> DataFrame:
+    """For the newcomers of each month: how many buy in every later month, and for how much."""
+    joined = F.min("month_start").over(Window.partitionBy("customer_id"))
+    cohorts = (
+        revenue.by_month(sales, ["customer_id"])
+        .withColumn("cohort_month", joined)
+        .groupBy("cohort_month", "month_start")
+        .agg(F.count("*").alias("active_customers"), F.sum("revenue").alias("revenue"))
+    )
+    # Everyone is active in their first month, so that is the cohort's largest count.
+    size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    return series.fill_months_to_end(cohorts, ["cohort_month"]).select(
+        "cohort_month",
+        months_apart("cohort_month", "month_start").alias("months_since"),
+        size.alias("cohort_customers"),
+        "active_customers",
+        percent(F.col("active_customers"), size).alias("retention_pct"),
+        "revenue",
+    )
+
+
 def winback_triggers(
     customers: DataFrame,
     first_reminder: int = FIRST_REMINDER_DAYS,

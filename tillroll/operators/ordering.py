@@ -21,30 +21,36 @@ def running_totals(
     Rows that tie in ``order`` include one another, and share a slice, so collapse large ties first.
     Amounts and ``by`` columns must not be null.
     """
-    parts = {name: f"_{name}_part" for name in amounts}
+    parts = {name: F.col(f"_{name}") for name in amounts}
     # Range bounds are sampled, so the slices are pinned: both readers below must see the same ones.
     sliced = pin(
-        table.withColumns({parts[name]: amount for name, amount in amounts.items()})
+        table.withColumns({f"_{name}": amount for name, amount in amounts.items()})
         .repartitionByRange(*by, *order)
         .withColumn("_slice", F.spark_partition_id())
     )
     slice_key = [*by, "_slice"]
     group = Window.partitionBy(*by)
     earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
+    # Only the first and last group of a slice can reach beyond it, so this has at most two rows per slice.
+    carried = (
         sliced.groupBy(*slice_key)
-        .agg(*[F.sum(part).alias(part) for part in parts.values()])
+        .agg(*[F.sum(part).alias(f"_{name}") for name, part in parts.items()])
         .select(
             *slice_key,
-            *[F.zeroifnull(F.sum(part).over(earlier)).alias(f"{name}_so_far") for name, part in parts.items()],
-            *[F.sum(part).over(group).alias(f"{name}_total") for name, part in parts.items()],
+            F.count("*").over(group).alias("_slices"),
+            *[F.sum(part).over(earlier).alias(f"_{name}_earlier") for name, part in parts.items()],
+            *[F.sum(part).over(group).alias(f"_{name}_total") for name, part in parts.items()],
         )
+        .where(F.col("_slices") > 1)
     )
     in_slice = Window.partitionBy(*slice_key).orderBy(*order)
-    so_far = {
-        f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(part).over(in_slice) for name, part in parts.items()
-    }
-    return sliced.join(offsets, slice_key).withColumns(so_far).drop("_slice", *parts.values())
+    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    results = []
+    for name, part in parts.items():
+        results.append((F.zeroifnull(f"_{name}_earlier") + F.sum(part).over(in_slice)).alias(f"{name}_so_far"))
+        results.append(F.coalesce(f"_{name}_total", F.sum(part).over(whole_slice)).alias(f"{name}_total"))
+    one_task_per_slice = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+    return one_task_per_slice.join(F.broadcast(carried), slice_key, "left").select(*table.columns, *results)
 
 
 def grouped_median(counts: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -10,12 +10,12 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.numbers import sql_double
+
 _CELL_BITS = 12
 _CELLS = 2**_CELL_BITS
 
@@ -57,62 +57,51 @@ class _Span:
     def settled(self) -> bool:
         return self.low == self.high and self.low_tie == self.high_tie
 
-    def cell(self, value: Column, tie: Column) -> Column:
-        """A row's histogram cell within this span, rising with its position; null outside the span."""
-        inside = value.between(self.low, self.high)
+    def _cell(self) -> str:
+        """SQL for a row's histogram cell, which rises with its position; null outside the span."""
+        value, low, high = f"double(`{self.column}`)", sql_double(self.low), sql_double(self.high)
+        inside = f"{value} >= {low} AND {value} <= {high}"
         if self.total is None:
-            return F.when(inside, F.floor(F.signum(value) * F.log1p(F.abs(value)) * _CELLS))
-        if self.low < self.high:
-            return F.when(inside, F.floor((value - self.low) / (self.high - self.low) * _CELLS))
-        spare_bits = max((self.high_tie - self.low_tie).bit_length() - _CELL_BITS, 0)
-        return F.when(inside & tie.between(self.low_tie, self.high_tie), F.shiftright(tie, spare_bits))
+            cell = f"floor(sign({value}) * log1p(abs({value})) * {_CELLS})"
+        elif self.low < self.high:
+            cell = f"floor(({value} - {low}) / ({high} - {low}) * {_CELLS})"
+        else:
+            inside += f" AND _tie >= {self.low_tie}L AND _tie <= {self.high_tie}L"
+            cell = f"shiftright(_tie, {max((self.high_tie - self.low_tie).bit_length() - _CELL_BITS, 0)})"
+        return f"if({inside}, {cell}, NULL)"
+
+    def probe(self, index: int) -> str:
+        """SQL for a struct that places a row in this span."""
+        span = f"{index} AS span, {self.start}L AS earlier, bigint({self.total or 'NULL'}) AS total"
+        return f"struct({span}, {self._cell()} AS cell, double(`{self.column}`) AS value)"
 
 
-def _narrow(
-    table: DataFrame, spans: list[_Span], levels: list[Fraction], tie: Column, weight: Column
-) -> list[_Span]:
+def _narrow(table: DataFrame, spans: list[_Span], levels: list[Fraction]) -> list[_Span]:
     """One pass: split every span into cells, and keep the cells next to a wanted position."""
-    probes = []
-    for span in spans:
-        value = F.col(span.column).cast("double")
-        probes.append(
-            F.struct(
-                F.lit(span.column).alias("column"),
-                F.lit(span.start).cast("long").alias("offset"),
-                F.lit(span.total).cast("long").alias("total"),
-                span.cell(value, tie).alias("cell"),
-                value.alias("value"),
-            )
-        )
-    in_span = Window.partitionBy("column", "offset")
-    start, end, last = F.col("start"), F.col("end"), F.col("total") - 1
     wanted = [
-        ((start - 1) * level.denominator < last * level.numerator)
-        & (last * level.numerator < end * level.denominator)
+        f"(total - 1) * {level.numerator} > (upto - size - 1) * {level.denominator}"
+        f" AND (total - 1) * {level.numerator} < upto * {level.denominator}"
         for level in levels
     ]
+    probes = ", ".join(span.probe(index) for index, span in enumerate(spans))
     cells = (
-        table.select(F.inline(F.array(*probes)), tie.alias("tie"), weight.alias("rows"))
-        .where(F.col("cell").isNotNull())
-        .groupBy("column", "offset", "total", "cell")
-        .agg(
-            F.sum("rows").alias("rows"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-            F.min("tie").alias("low_tie"),
-            F.max("tie").alias("high_tie"),
+        table.selectExpr(f"inline(array({probes}))", "_tie", "_weight")
+        .where("cell IS NOT NULL")
+        .groupBy("span", "earlier", "total", "cell")
+        .agg(F.expr("sum(_weight) AS size"), F.expr("(min(value), max(value), min(_tie), max(_tie)) AS bounds"))
+        .selectExpr(
+            "span",
+            "size",
+            "bounds",
+            "earlier + sum(size) OVER (PARTITION BY span ORDER BY cell) AS upto",
+            "coalesce(total, sum(size) OVER (PARTITION BY span)) AS total",
         )
-        .withColumns(
-            {
-                "end": F.col("offset") + F.sum("rows").over(in_span.orderBy("cell")),
-                "total": F.coalesce("total", F.sum("rows").over(in_span)),
-            }
-        )
-        .withColumn("start", end - F.col("rows"))
-        .where(reduce(or_, wanted))
-        .drop("offset", "cell", "rows")
+        .where(" OR ".join(wanted))
     )
-    return [_Span(**cell.asDict()) for cell in cells.collect()]
+    return [
+        _Span(spans[cell.span].column, *cell.bounds, cell.upto - cell.size, cell.upto, cell.total)
+        for cell in cells.collect()
+    ]
 
 
 def _quantile(spans: list[_Span], level: Fraction) -> Quantile:
@@ -138,11 +127,11 @@ def exact_quantiles(
     """
     fractions = [Fraction(level).limit_denominator(10_000) for level in levels]
     tie = (F.col(tie_break) if tie_break else F.lit(0)).cast("long")
-    rows = F.col(weight) if weight else F.lit(1)
+    table = table.withColumns({"_tie": tie, "_weight": F.col(weight) if weight else F.lit(1)})
     settled: dict[str, list[_Span]] = {}
     unsettled = [_Span(column) for column in columns]
     while unsettled:
-        spans = _narrow(table, unsettled, fractions, tie, rows)
+        spans = _narrow(table, unsettled, fractions)
         unsettled = [span for span in spans if not span.settled]
         for span in spans:
             if span.settled:

@@ -1,9 +1,9 @@
 """Returns against sales. Returns count at their uncapped price and include guests."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import month_start
+from tillroll.functions.dates import month_start, sale_date
 from tillroll.functions.numbers import percent, sum_or_zero
 from tillroll.operators.revenue import by_month, total_revenue
 
@@ -36,3 +36,27 @@ def product_return_rate(sales: DataFrame, returns: DataFrame) -> DataFrame:
         F.sum(F.abs("quantity")).alias("units_returned"), _return_value()
     )
     return _with_rate(sold.join(returned, "stock_code", "full").fillna(0))
+
+
+def return_delays(sales: DataFrame, returns: DataFrame) -> DataFrame:
+    """Each customer's returns per product and day, with the last day up to then on which they bought it.
+
+    This is an as-of join: purchases and returns share one timeline per customer and product, with at most
+    one row per day. ``last_bought`` is null for a return that no purchase explains.
+    """
+    owner = ["customer_id", "stock_code"]
+    bought = sales.select(*owner, sale_date(), F.lit(True).alias("bought"))
+    returned = returns.dropna(subset=["customer_id"]).select(*owner, sale_date(), "quantity", "return_value")
+    timeline = (
+        bought.unionByName(returned, allowMissingColumns=True)
+        .groupBy(*owner, "sale_date")
+        .agg(F.bool_or("bought").alias("bought"), F.sum(F.abs("quantity")).alias("units_returned"), _return_value())
+    )
+    so_far = Window.partitionBy(*owner).orderBy("sale_date")
+    return (
+        timeline.withColumn("last_bought", F.max(F.when(F.col("bought"), F.col("sale_date"))).over(so_far))
+        .where(F.col("units_returned").isNotNull())
+        .withColumn("days_since_purchase", F.datediff("sale_date", "last_bought"))
+        .withColumnRenamed("sale_date", "return_date")
+        .drop("bought")
+    )

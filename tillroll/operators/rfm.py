@@ -34,24 +34,31 @@ def customer_totals(sales: DataFrame) -> DataFrame:
     )
 
 
-def measure_at(totals: DataFrame, latest: Column | None = None) -> DataFrame:
-    """Add ``recency`` and ``tenure_days`` to stored totals, and round their spend.
+def latest_time(table: DataFrame, column: str) -> Column:
+    """The largest time in a column, fetched once and returned as a constant; null without rows."""
+    return F.lit(table.agg(F.max(column).cast("string")).first()[0]).cast("timestamp_ntz")
 
-    Time is measured to a snapshot 24 hours after ``latest``, by default the last purchase of anyone.
-    """
-    snapshot = (totals.agg(F.max("last_purchase")).scalar() if latest is None else latest) + days(1)
+
+def measure_at(totals: DataFrame, latest: Column) -> DataFrame:
+    """Add ``recency`` and ``tenure_days`` to customer totals, measured 24 hours after ``latest``."""
+    snapshot = latest + days(1)
     return totals.withColumns(
         {
-            "monetary": money("monetary"),
             "recency": whole_days(F.col("last_purchase"), snapshot),
             "tenure_days": whole_days(F.col("first_purchase"), snapshot),
         }
     )
 
 
+def measure_now(totals: DataFrame) -> DataFrame:
+    """Compute customer totals once, with their spend rounded, and measure them at anyone's last purchase."""
+    totals = pin(totals.withColumn("monetary", money("monetary")))
+    return measure_at(totals, latest_time(totals, "last_purchase"))
+
+
 def rfm_table(sales: DataFrame) -> DataFrame:
     """One row per customer with the three measures and tenure, computed once and cheap to read again."""
-    return pin(measure_at(pin(customer_totals(sales))))
+    return measure_now(customer_totals(sales))
 
 
 def with_logs(customers: DataFrame) -> DataFrame:

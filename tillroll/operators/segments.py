@@ -183,5 +183,5 @@ def fit_segments(
 ) -> SegmentModel:
     """Cluster all customers into k named segments."""
     points = scaler.apply(customers).select(*Z_COLUMNS)
-    centres = kmeans.fit(points, [k], starts, max_iterations, seed)[k].centres
+    centres = kmeans.fit(points, [k], starts, max_iterations, seed, tolerance=1e-6)[k].centres
     return SegmentModel(scaler, dict(enumerate(map(tuple, centres.tolist())))).named_from(customers)

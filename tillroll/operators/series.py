@@ -52,11 +52,11 @@ def fill_months(monthly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def fill_months_to_end(monthly: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every month from a key's first to the last of any key, with zero revenue where it had no row."""
+    """Every month from a key's first to the last of any key, with zeros where it had no row."""
     monthly = pin(monthly)
     last_month = monthly.agg(F.max("month_start")).scalar()
     filled = _fill_gaps(monthly, keys, "month_start", months_apart, F.add_months, last_month)
-    return filled.fillna(0, ["revenue"])
+    return filled.fillna(0, [name for name in filled.columns if name not in keys])
 
 
 def with_holdout(

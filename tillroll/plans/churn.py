@@ -1,4 +1,4 @@
-"""Jobs that train, judge and apply churn models.
+"""Jobs that train, evaluate and apply churn models.
 
 There are two labels. The present one calls a customer churned after 90 days of silence; recency then
 defines the label, so its model is near perfect and only describes. The forward one asks who bought nothing

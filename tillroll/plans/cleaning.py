@@ -15,10 +15,13 @@ def run_cleaning(
 ) -> dict[str, DataFrame]:
     """Deliver the quality report, then the cleaned sales, all sales, the returns and the audit.
 
-    One shuffle counts the copies of each line; everything else is derived from that table.
+    One shuffle counts the copies of each line; the last four tables all derive from its result.
     """
-    counted = stage(cleaning.count_copies(ledger))
-    profile = out.write("quality_report", quality.quality_report(counted, weight="copies"))
+    profile, counted = run_together(
+        out.spark,
+        lambda: out.write("quality_report", quality.quality_report(ledger)),
+        lambda: stage(cleaning.count_copies(ledger)),
+    )
 
     def deliver_lines() -> dict[str, DataFrame]:
         lines = counted.where(cleaning.is_sale(rules)).drop("copies")

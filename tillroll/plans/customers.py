@@ -63,6 +63,11 @@ def repurchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.repurchase_gaps(cleaning.identified_lines(read_ledger(spark, data_dir)))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers still buy in every later month, and for how much."""
+    return history.cohort_retention(read_sales(spark, data_dir, "customer_id", "invoice_date"))
+
+
 def winback_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers who are due for a win-back message, and those past the churn boundary."""
     return history.winback_triggers(read_customers(spark, data_dir))

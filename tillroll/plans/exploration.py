@@ -110,3 +110,9 @@ def product_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns against sales per stock code; a high rate points to a quality problem."""
     sales = read_sales(spark, data_dir, "stock_code", "quantity")
     return returns.product_return_rate(sales, read_returns(spark, data_dir))
+
+
+def return_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after buying a product customers return it, and which returns no purchase explains."""
+    purchases = cleaning.identified_lines(read_ledger(spark, data_dir))
+    return returns.return_delays(purchases, read_returns(spark, data_dir))

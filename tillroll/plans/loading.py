@@ -28,8 +28,7 @@ def clean_csv_folder(
     """Turn a folder of raw CSV exports into cleaned sales in ``clean_sales_csv``, and read those back."""
     out = OutputFolder(spark, out_dir)
     sales = cleaning.clean_sales(load_csv_folder(spark, csv_dir, out.root, file_name))
-    csv_exports.write_sales_csv(sales, out.path("clean_sales_csv"))
-    return csv_exports.read_sales_csv(spark, out.path("clean_sales_csv"))
+    return csv_exports.read_sales_csv(spark, csv_exports.write_sales_csv(sales, out))
 
 
 def load_invoice_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 WITH counted AS (
     SELECT *, count(*) AS copies FROM invoice_lines GROUP BY ALL
-), judged AS (
+), explained AS (
     SELECT * EXCLUDE (copies),
            CASE WHEN starts_with(invoice_no, 'C') THEN 'credit_note'
                 WHEN quantity <= 0 THEN 'quantity'
@@ -10,4 +10,4 @@ WITH counted AS (
 )
 SELECT * EXCLUDE (copies), 'duplicate' AS reason, copies - 1 AS lines_dropped FROM counted WHERE copies > 1
 UNION ALL
-SELECT *, 1 FROM judged WHERE reason IS NOT NULL
+SELECT *, 1 FROM explained WHERE reason IS NOT NULL

@@ -18,7 +18,7 @@ from tillroll.sources.batches import OPENING_BATCH, BatchTable, KeyedTable, unse
 from tillroll.sources.outputs import OutputFolder
 from tillroll.sources.schema import LINE_COLUMNS
 from tillroll.sources.scratch import stage
-from tillroll.sources.tables import distinct_dates, read_table
+from tillroll.sources.tables import among_dates, read_table
 from tillroll.streaming.intake import FEED_SCHEMA, SalesIntake, is_complete
 
 
@@ -36,7 +36,7 @@ def merge_feed_lines(spark: SparkSession, data_dir: str, out_dir: str | None = N
     delivery = ledger.next_batch_id()
     BatchTable(out, "quarantine", FEED_SCHEMA).write(delivery, feed.where(~is_complete()))
     before = ledger.read(before=delivery)
-    same_months = before.where(F.col("month_start").isin(distinct_dates(offered, F.col("month_start"))))
+    same_months = before.where(among_dates(offered, "month_start"))
     inserted = ledger.write(delivery, unseen(offered, same_months, LINE_COLUMNS))
 
     parts = {"before": before, "offered": offered, "inserted": inserted, "after": ledger.read()}
@@ -76,8 +76,9 @@ def refresh_monthly_features(spark: SparkSession, data_dir: str, out_dir: str |
     delivery = refreshed.next_batch_id()
     arrived = intake.admit(read_table(spark, data_dir, "invoice_feed"), delivery)
     months = arrived.select(month_start()).distinct()
-    every_day = F.explode(F.sequence("month_start", F.last_day("month_start")))
-    touched = F.col("sale_date").isin(distinct_dates(months, every_day))
+    day_no = F.explode(F.sequence(F.lit(0), F.day(F.last_day("month_start")) - 1))
+    their_days = months.withColumn("day_no", day_no).select(F.date_add("month_start", "day_no").alias("sale_date"))
+    touched = among_dates(their_days, "sale_date")
     in_ledger = intake.baseline.sales().where(touched).select(month_start()).distinct()
     rows = (
         _monthly_rows(intake.all_sales().where(touched))

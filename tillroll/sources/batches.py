@@ -18,6 +18,9 @@ from tillroll.sources.outputs import OutputFolder
 # Streams number their batches from 0, so what a table holds beforehand comes first under this id.
 OPENING_BATCH = -1
 
+# At 8 bytes per hashed key, a broadcast stays within tens of megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 class BatchTable:
     """An append-only Parquet table. ``partition_by`` divides each batch further, for pruning."""
@@ -79,21 +82,28 @@ class KeyedTable(BatchTable):
         return self._latest(matching(self._with_batch_ids(before), wanted, self.keys))
 
 
+def _narrow_down(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop stored rows that cannot match the batch, by broadcasting hashes of its keys if it is small enough.
+
+    The large side is then scanned but not shuffled. A larger batch leaves everything to the exact join.
+    """
+    if batch.count() > MAX_BROADCAST_KEYS:
+        return stored
+    digest = F.xxhash64(*keys).alias("_digest")
+    return stored.select("*", digest).join(F.broadcast(batch.select(digest)), "_digest", "left_semi").drop("_digest")
+
+
 def _filter_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     # Inside a struct, nulls are equal to each other.
     key = F.struct(*keys).alias("_key")
     return rows.select("*", key).join(others.select(key).distinct(), "_key", how).drop("_key")
 
 
-def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose keys occur in ``wanted``, nulls being equal."""
-    return _filter_join(rows, wanted, keys, "left_semi")
-
+def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``stored`` rows whose keys occur in a cached or stored ``batch``, nulls being equal."""
+    return _filter_join(_narrow_down(stored, batch, keys), batch, keys, "left_semi")
 
-def unseen(offered: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``offered`` rows whose keys do not occur in ``stored``, nulls being equal.
 
-    An anti join can only broadcast the stored side, which is the large one. So that side is first cut down
-    to its matches: a small offer then costs one scan of the stored table and no shuffle of it.
-    """
-    return _filter_join(offered, matching(stored, offered, keys), keys, "left_anti")
+def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a cached or stored ``batch`` whose keys do not occur in ``stored``, nulls being equal."""
+    return _filter_join(batch, _narrow_down(stored, batch, keys), keys, "left_anti")

@@ -8,8 +8,10 @@ does not allow.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.sources.outputs import OutputFolder
 from tillroll.sources.schema import LINE_COLUMNS, REQUIRED_COLUMNS, SALES_SCHEMA
 
+SALES_EXPORT = "clean_sales_csv"
 HEADER_START = "InvoiceNo,"
 LOADED, INVALID, SKIPPED = "loaded", "invalid", "skipped"
 
@@ -103,14 +105,16 @@ def invalid_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == INVALID).drop("status", *LINE_COLUMNS)
 
 
-def write_sales_csv(sales: DataFrame, path: str) -> None:
-    """Write cleaned sales as CSV with a header, keeping blanks, quotes and nulls intact."""
+def write_sales_csv(sales: DataFrame, out: OutputFolder) -> str:
+    """Write cleaned sales as CSV with a header, keeping blanks, quotes and nulls intact; returns the path."""
     # As text, a time is written like those of the exports and shows a fraction only if it has one.
     rows = sales.select(*SALES_SCHEMA.names).withColumn("invoice_date", F.col("invoice_date").cast("string"))
-    rows.write.mode("overwrite").options(**_DIALECT, header=True).csv(path)
+    rows.write.mode("overwrite").options(**_DIALECT, header=True).csv(out.path(SALES_EXPORT))
+    return out.path(SALES_EXPORT)
 
 
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read back what ``write_sales_csv`` wrote."""
-    reader = spark.read.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+    # With a null marker that never occurs, a bare empty field is still null but a quoted one stays text.
+    reader = spark.read.options(**_DIALECT, nullValue="\0", timestampNTZFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]")
     return reader.csv(path, SALES_SCHEMA, header=True, multiLine=True, mode="FAILFAST")

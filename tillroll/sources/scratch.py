@@ -3,6 +3,8 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,3 +54,12 @@ def pin(table: DataFrame) -> DataFrame:
     """Compute ``table`` once, as a reliable checkpoint that keeps its partitions and row order."""
     shared_folder(table.sparkSession)
     return table.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for the length of a block only, so that an endless stream leaves nothing behind."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -1,6 +1,5 @@
 """Reading the input tables, as batches or as streams, and moving small tables in and out of Spark."""
 
-import datetime
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -62,6 +61,10 @@ def side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:
     return first.withColumns(parts).select(*first.columns, *[f"{name}.*" for name in parts])
 
 
-def distinct_dates(table: DataFrame, date: Column) -> list[datetime.date]:
-    """The days or months that occur in a table, which the calendar bounds, for a filter that prunes files."""
-    return [row[0] for row in table.select(date).distinct().collect()]
+def among_dates(table: DataFrame, column: str) -> Column:
+    """A filter for the dates that ``column`` has in ``table``, spelled out so that it can prune files.
+
+    The list is fetched from the cluster; the calendar bounds its length.
+    """
+    dates = [f"DATE '{row[0]}'" for row in table.select(column).dropna().distinct().collect()]
+    return F.expr(f"`{column}` IN ({', '.join(dates)})") if dates else F.lit(False)

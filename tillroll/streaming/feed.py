@@ -8,11 +8,9 @@ from tillroll.operators.alerts import AlertLimits
 from tillroll.sources.batches import OPENING_BATCH, BatchTable, KeyedTable, matching, unseen
 from tillroll.sources.outputs import OutputFolder
 from tillroll.sources.tables import read_table, stream_table
-from tillroll.streaming.intake import FEED_SCHEMA, SalesIntake, is_complete
+from tillroll.streaming.intake import FEED_SCHEMA, SalesIntake, is_complete, is_late
 from tillroll.streaming.runner import CATCH_UP, Pace, run_stream
 
-MAX_DELAY_HOURS = 48
-
 
 def _open(
     spark: SparkSession, data_dir: str, out_dir: str | None, pace: Pace
@@ -55,12 +53,10 @@ def stream_daily_revenue(
     """
     feed, intake, out = _open(spark, data_dir, out_dir, pace)
     daily, late_messages = _DailyRevenue(out), BatchTable(out, "late_messages", FEED_SCHEMA)
-    deadline = F.col("invoice_date") + F.make_dt_interval(hours=F.lit(MAX_DELAY_HOURS))
-    is_late = F.coalesce(F.col("received_at") > deadline, F.lit(False))
 
     def update(messages: DataFrame, batch_id: int) -> None:
-        late_messages.write(batch_id, messages.where(is_late))
-        sales = intake.admit(messages.where(~is_late | ~is_complete()), batch_id)
+        late_messages.write(batch_id, messages.where(is_late()))
+        sales = intake.admit(messages.where(~is_late() | ~is_complete()), batch_id)
         daily.add(sales.dropna(subset=["country"]), batch_id)
 
     run_stream(feed, update, out, pace)
@@ -72,13 +68,13 @@ def stream_revenue_alerts(
 ) -> DataFrame:
     """Keep a table of the days on which a country's live revenue leaves the limits learned from the ledger.
 
-    Every batch judges the small daily table afresh, so late lines revise or withdraw earlier alerts.
+    Every batch checks the small daily table afresh, so late lines revise or withdraw earlier alerts.
     """
     feed, intake, out = _open(spark, data_dir, out_dir, pace)
     daily, limits = _DailyRevenue(out), AlertLimits.learn(intake.baseline.sales())
 
     def publish() -> DataFrame:
-        return out.write("alerts", limits.judge(daily.read()))
+        return out.write("alerts", limits.breaches(daily.read()))
 
     def update(messages: DataFrame, batch_id: int) -> None:
         daily.add(intake.admit(messages, batch_id), batch_id)
@@ -155,4 +151,4 @@ def stream_customer_rfm(
     feed, intake, out = _open(spark, data_dir, out_dir, pace)
     customers = _Customers(out, intake.baseline.sales())
     run_stream(feed, lambda messages, batch_id: customers.add(intake.admit(messages, batch_id), batch_id), out, pace)
-    return rfm.measure_at(customers.read()).select("customer_id", "first_purchase", "last_purchase", *rfm.MEASURES)
+    return rfm.measure_now(customers.read()).select("customer_id", "first_purchase", "last_purchase", *rfm.MEASURES)

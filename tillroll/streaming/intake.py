@@ -15,10 +15,12 @@ from tillroll.operators import cleaning
 from tillroll.session import run_together
 from tillroll.sources.batches import BatchTable, unseen
 from tillroll.sources.outputs import OutputFolder
-from tillroll.sources.schema import LINE_COLUMNS, REQUIRED_COLUMNS, SALES_SCHEMA, TABLE_SCHEMAS
-from tillroll.sources.tables import distinct_dates, small_table
+from tillroll.sources.schema import REQUIRED_COLUMNS, SALES_SCHEMA, TABLE_SCHEMAS
+from tillroll.sources.scratch import cached
+from tillroll.sources.tables import among_dates, small_table
 
 FEED_SCHEMA = TABLE_SCHEMAS["invoice_feed"]
+MAX_DELAY_HOURS = 48
 
 # Capping and filling change these two columns, but repeats are recognised by what was booked.
 _AS_BOOKED = {"unit_price": "booked_price", "description": "booked_description"}
@@ -35,6 +37,12 @@ def is_complete() -> Column:
     return ~F.greatest(*[F.col(name).isNull() for name in REQUIRED_COLUMNS])
 
 
+def is_late() -> Column:
+    """True on messages that arrived more than 48 hours after their line was booked."""
+    deadline = F.col("invoice_date") + F.make_dt_interval(hours=F.lit(MAX_DELAY_HOURS))
+    return F.coalesce(F.col("received_at") > deadline, F.lit(False))
+
+
 @dataclass(frozen=True)
 class Baseline:
     """What the feed is cleaned against: the ledger's distinct sale lines, price fence and product names."""
@@ -46,18 +54,19 @@ class Baseline:
     @classmethod
     def open(cls, ledger: DataFrame, folder: OutputFolder) -> "Baseline":
         """Derive and store the baseline on the first run; later runs keep it, so prices are capped alike."""
-        if not folder.has("price_fence"):
-            # Sorting by day within each file lets Parquet statistics skip the days a batch does not touch.
-            by_day = cleaning.sale_lines(ledger).select("*", sale_date()).sortWithinPartitions("sale_date")
-            lines = folder.write("sale_lines", by_day)
-            prices, _ = run_together(
-                folder.spark,
-                lambda: cleaning.exact_fence(lines),
-                lambda: folder.write("names", cleaning.description_lookup(lines)),
-            )
-            fence = small_table(folder.spark, [astuple(prices)], "q1 double, q3 double, fence double")
-            folder.write("price_fence", fence)
-        return cls(folder.read("sale_lines"), folder.read("price_fence").first().fence, folder.read("names"))
+        if folder.has("price_fence"):
+            return cls(folder.read("sale_lines"), folder.read("price_fence").first().fence, folder.read("names"))
+
+        # Sorting by day within each file lets Parquet statistics skip the days that a batch does not touch.
+        by_day = cleaning.sale_lines(ledger).select("*", sale_date()).sortWithinPartitions("sale_date")
+        lines = folder.write("sale_lines", by_day)
+        prices, names = run_together(
+            folder.spark,
+            lambda: cleaning.exact_fence(lines),
+            lambda: folder.write("names", cleaning.description_lookup(lines)),
+        )
+        folder.write("price_fence", small_table(folder.spark, [astuple(prices)], "q1 double, q3 double, fence double"))
+        return cls(lines, prices.fence, names)
 
     def sales(self) -> DataFrame:
         """The ledger's cleaned sales to known customers, without descriptions."""
@@ -81,17 +90,15 @@ class SalesIntake:
         """The sales of ledger and feed together, without descriptions."""
         return self.baseline.sales().unionByName(self.new_sales().drop("description"))
 
-    def _known_lines(self, batch_id: int) -> DataFrame:
-        booked = [F.col(_AS_BOOKED.get(name, name)).alias(name) for name in LINE_COLUMNS]
-        return self.baseline.lines.unionByName(self._sales.read(before=batch_id).select(*booked, "sale_date"))
-
     def _store_new(self, messages: DataFrame, batch_id: int) -> DataFrame:
-        offered = cleaning.identified_lines(messages.where(is_complete()))
-        same_days = F.col("sale_date").isin(distinct_dates(offered, sale_date()))
-        fresh = unseen(offered.distinct(), self._known_lines(batch_id).where(same_days), LINE_COLUMNS)
-        fresh = fresh.select("*", sale_date(), *[F.col(name).alias(kept) for name, kept in _AS_BOOKED.items()])
-        sales = cleaning.price_lines(cleaning.fill_descriptions(fresh, self.baseline.names), self.baseline.fence)
-        return self._sales.write(batch_id, sales.sortWithinPartitions("sale_date"))
+        offered = cleaning.identified_lines(messages.where(is_complete())).distinct()
+        offered = offered.select("*", sale_date(), *[F.col(name).alias(kept) for name, kept in _AS_BOOKED.items()])
+        known = self.baseline.lines.withColumnsRenamed(_AS_BOOKED)
+        known = known.unionByName(self._sales.read(before=batch_id).select(*known.columns))
+        with cached(cleaning.fill_descriptions(offered, self.baseline.names)) as named:
+            same_days = known.where(among_dates(named, "sale_date"))
+            fresh = unseen(named, same_days, known.columns).sortWithinPartitions("sale_date")
+            return self._sales.write(batch_id, cleaning.price_lines(fresh, self.baseline.fence))
 
     def admit(self, messages: DataFrame, batch_id: int) -> DataFrame:
         """Store, and return, the sales among ``messages`` that are in neither the ledger nor an earlier batch."""

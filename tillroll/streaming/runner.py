@@ -1,12 +1,12 @@
 """Running a stream micro-batch by micro-batch."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tillroll.sources.outputs import OutputFolder
+from tillroll.sources.scratch import cached
 
 
 @dataclass(frozen=True)
@@ -27,25 +27,19 @@ CATCH_UP = Pace()
 def run_stream(
     stream: DataFrame, handle: Callable[[DataFrame, int], object], out: OutputFolder, pace: Pace
 ) -> None:
-    """Give every micro-batch and its id to ``handle``; after a failure it gets the same batch again."""
+    """Give the new or changed rows of every micro-batch, and its id, to ``handle``.
+
+    After a failure, ``handle`` gets the same batch under the same id again.
+    """
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
 
     def handle_once_read(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             handle(batch, batch_id)
 
-    writer = stream.writeStream.foreachBatch(handle_once_read).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_once_read).trigger(**trigger)
     query = writer.option("checkpointLocation", out.path("checkpoint")).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch's rows for as long as the batch lasts, so that an endless stream leaves nothing behind."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

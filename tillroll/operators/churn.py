@@ -22,17 +22,21 @@ FEATURES = ("log_recency", "log_frequency", "log_monetary", "rfm_score", "tenure
 OUTREACH_ABOVE = 0.7
 REPORTED_FEATURES = 4
 
+# Boosting runs hundreds of short jobs, so a task needs enough rows to be worth starting.
+_ROWS_PER_TASK = 25_000
+_MAX_TASKS = 2000
+
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of the classifier. ``bins`` is high enough to split recency between single days."""
+    """Settings of the classifier. ``bins`` lets it split five years of recency between single days."""
 
     trees: int = 200
     depth: int = 4
     learning_rate: float = 0.05
     subsample: float = 0.8
     seed: int = 42
-    bins: int = 1024
+    bins: int = 2048
 
 
 DEFAULT_BOOSTING = Boosting()
@@ -98,10 +102,8 @@ class ChurnModel:
         rows, churners = examples.agg(F.count("*"), F.count_if(F.col("churned") == 1)).first()
         if churners in (0, rows):
             return cls(None)
-        # Boosting runs hundreds of short jobs; the square root balances the cost of a task against its rows.
-        tasks = math.ceil(math.sqrt(rows) / 50)
         training = pin(
-            examples.repartition(tasks, "customer_id")
+            examples.repartition(min(math.ceil(rows / _ROWS_PER_TASK), _MAX_TASKS), "customer_id")
             .sortWithinPartitions("customer_id")
             .select(_feature_vector().alias("features"), F.col("churned").alias("label"))
         )

@@ -48,3 +48,9 @@ def season_flags(time: Column | str) -> list[Column]:
         (F.month(time) == 12).cast("int").alias("is_december"),
         (F.quarter(time) == 4).cast("int").alias("is_q4"),
     ]
+
+
+def calendar_parts(day: str) -> list[Column]:
+    """The year, month, season flags and weekday of a day, by which reports slice sales."""
+    weekday = weekday_no(day)
+    return [F.year(day).alias("sale_year"), month_start(day), *season_flags(day), weekday, weekday_name(weekday)]

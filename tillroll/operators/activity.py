@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import sale_date, weekday_name, weekday_no
+from tillroll.functions.dates import calendar_parts, sale_date, weekday_name, weekday_no
 from tillroll.functions.numbers import sum_or_zero
 from tillroll.functions.sketches import distinct_sketch
+from tillroll.operators.revenue import total_revenue
 from tillroll.sources.scratch import pin
 
 
@@ -43,6 +44,12 @@ def activity_matrix(heatmap: DataFrame) -> DataFrame:
     )
 
 
+def hourly_sales(sales: DataFrame) -> DataFrame:
+    """Revenue and lines per day and hour with sales, with the day's calendar attributes."""
+    hours = sales.groupBy(sale_date(), F.hour("invoice_date").alias("hour_of_day"))
+    return hours.agg(total_revenue(), F.count("*").alias("line_count")).select("*", *calendar_parts("sale_date"))
+
+
 def active_customers(sales: DataFrame, window_days: int = 90) -> DataFrame:
     """For every day: its lines, and the estimated customers of that day and of the trailing window.
 

@@ -7,6 +7,7 @@ from tillroll.functions.dates import days
 from tillroll.functions.numbers import money, sum_or_zero
 from tillroll.operators.rank_tests import mann_whitney, value_counts
 from tillroll.operators.revenue import total_revenue
+from tillroll.sources.scratch import stage
 
 CONTROL_OFFER = "control"
 
@@ -31,16 +32,18 @@ def spend_after_contact(contacts: DataFrame, sales: DataFrame, window_days: int
     def period(time: str) -> Column:
         return F.floor(F.unix_date(F.to_date(time)) / window_days)
 
-    watched = first_contacts(contacts).withColumn(
-        "period", F.explode(F.array(period("sent_at"), period("sent_at") + 1))
-    )
+    contacted = stage(first_contacts(contacts))
+    watched = contacted.withColumn("period", F.explode(F.array(period("sent_at"), period("sent_at") + 1)))
     bookings = sales.groupBy("customer_id", "invoice_date").agg(total_revenue())
     sent_at, booked_at = F.col("sent_at"), F.col("invoice_date")
-    in_window = (booked_at >= sent_at) & (booked_at < sent_at + days(window_days))
+    # Spark can split a skewed inner join but not this side of an outer one, so non-buyers come in by union.
     return (
-        watched.join(bookings.withColumn("period", period("invoice_date")), ["customer_id", "period"], "left")
+        bookings.withColumn("period", period("invoice_date"))
+        .join(watched, ["customer_id", "period"])
+        .where((booked_at >= sent_at) & (booked_at < sent_at + days(window_days)))
+        .unionByName(contacted, allowMissingColumns=True)
         .groupBy("campaign", "offer", "customer_id")
-        .agg(money(sum_or_zero(F.when(in_window, F.col("revenue")))).alias("spend"))
+        .agg(money(sum_or_zero("revenue")).alias("spend"))
     )
 
 

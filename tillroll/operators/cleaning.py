@@ -56,25 +56,27 @@ def is_guest() -> Column:
     return F.col("customer_id").isNull()
 
 
-def _has_quantity() -> Column:
+def has_quantity() -> Column:
+    """True on lines with at least one unit."""
     return F.col("quantity") > 0
 
 
-def _has_price(rules: CleaningRules) -> Column:
+def has_price(rules: CleaningRules = DEFAULT_RULES) -> Column:
+    """True on lines whose price is finite and reaches the floor; below it are gifts and adjustments."""
     return (F.col("unit_price") >= rules.min_price) & (F.col("unit_price") < math.inf)
 
 
 def is_sale(rules: CleaningRules = DEFAULT_RULES) -> Column:
     """True on lines that sell a positive quantity at a usable price, to a customer or a guest."""
-    return ~is_credit_note() & _has_quantity() & _has_price(rules)
+    return ~is_credit_note() & has_quantity() & has_price(rules)
 
 
 def drop_reason(rules: CleaningRules = DEFAULT_RULES) -> Column:
     """The first reason for which cleaning drops a distinct line; null if it stays."""
     return (
         F.when(is_credit_note(), "credit_note")
-        .when(~_has_quantity(), "quantity")
-        .when(~_has_price(rules), "price")
+        .when(~has_quantity(), "quantity")
+        .when(~has_price(rules), "price")
         .when(is_guest(), "guest")
     )
 

@@ -36,6 +36,11 @@ def sales_overview(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return tables["sales_overview"]
 
 
+def hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and lines per trading hour with calendar attributes: the table that dashboards slice."""
+    return activity.hourly_sales(read_sales(spark, data_dir, "invoice_date"))
+
+
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per day with sales."""
     return revenue.by_day(read_sales(spark, data_dir, "invoice_date")).drop("line_count")

@@ -51,9 +51,6 @@ class BatchTable:
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the rows of one batch and return them as stored."""
         rows, path = rows.select(*self.schema.names), self._batch_path(batch_id)
-        if self.partition_by:
-            # Rebalancing gathers small partitions into few files and still splits a dominant one.
-            rows = rows.hint("rebalance", *self.partition_by)
         rows.write.mode("overwrite").partitionBy(*self.partition_by).parquet(path)
         return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
 

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import Line, ledger
+from tests.support import Line, ledger, stored_files
 from tillroll.sources import batches, scratch
 from tillroll.sources.batches import OPENING_BATCH, KeyedTable, unseen
 from tillroll.sources.outputs import OutputFolder
@@ -51,15 +51,26 @@ def test_keyed_table_upserts_and_a_repeated_batch_replaces_itself(spark, tmp_pat
     table = KeyedTable(OutputFolder(spark, str(tmp_path)), "table", schema, ["key"])
     assert (table.read().count(), table.next_batch_id()) == (0, 0)
 
-    table.write(OPENING_BATCH, small_table(spark, [("a", 1), (None, 2)], schema))
-    table.write(0, small_table(spark, [("half written", 0)], schema))
-    table.write(0, small_table(spark, [(None, 3), ("b", 4)], schema))
+    table.upsert(OPENING_BATCH, small_table(spark, [("a", 1), (None, 2)], schema))
+    table.upsert(0, small_table(spark, [("half written", 0)], schema))
+    table.upsert(0, small_table(spark, [(None, 3), ("b", 4)], schema))
 
     assert dict(table.read().collect()) == {"a": 1, None: 3, "b": 4}
     assert table.lookup(small_table(spark, [(None, 0)], schema), before=0).collect() == [(None, 2)]
     assert table.next_batch_id() == 1
 
 
+def test_readers_of_a_keyed_table_need_nothing_older_than_its_last_whole_batch(spark, tmp_path):
+    schema = "key int, value int"
+    table = KeyedTable(OutputFolder(spark, str(tmp_path)), "table", schema, ["key"], whole_every=2)
+    for batch_id in range(5):
+        table.upsert(batch_id, small_table(spark, [(batch_id, 0), (9, batch_id)], schema))
+    for path in stored_files(tmp_path / "table"):
+        if path.parent.name < "batch_id=3":
+            path.write_text("unreadable")
+    assert dict(table.read().collect()) == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 9: 4}
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
 def test_unseen_treats_nulls_as_equal_in_small_and_large_batches(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(batches, "MAX_BROADCAST_KEYS", broadcast_limit)

@@ -14,8 +14,10 @@ from pyspark.sql.types import StructType
 from tillroll.functions import stl
 from tillroll.functions.numbers import NOISE, denoise
 
+# The labels of abnormal days, and how many interquartile ranges beyond the quartiles those begin.
 HIGH_SPIKE, LOW_DROP = "High Spike", "Low Drop"
 FENCE_MULTIPLIER = 2.5
+
 WEEK = 7
 DAILY_STL = stl.StlSettings()
 

@@ -41,7 +41,7 @@ def grid_cell(offset: Column, steps: int) -> Column:
     return F.rint(place * steps).cast("int")
 
 
-def _spread_out_start(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator):
+def _spread_out_start(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """k-means++: draw each centre with a chance that grows with its distance from those drawn before."""
     centres = points[[random.choice(len(points), p=weights / weights.sum())]]
     while len(centres) < k:
@@ -50,7 +50,9 @@ def _spread_out_start(points: np.ndarray, weights: np.ndarray, k: int, random: n
     return centres
 
 
-def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, max_iterations: int):
+def _settle(
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, max_iterations: int
+) -> tuple[float, np.ndarray]:
     """Weighted Lloyd iterations on the grid summary; returns the cost and the centres."""
     weighted = np.column_stack([weights, points * weights[:, None]])
     for _ in range(max_iterations):
@@ -66,7 +68,10 @@ def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, max_it
 def best_starts(
     points: DataFrame, ks: Sequence[int], starts: int, max_iterations: int, seed: int
 ) -> dict[int, np.ndarray]:
-    """For each k, the best of ``starts`` clusterings of the grid summary of standardised ``points``."""
+    """For each k, the best of ``starts`` clusterings of the grid summary of standardised ``points``.
+
+    The summary has at most 73 cells per dimension, and usually a few thousand in all, however many points.
+    """
     columns = points.columns
     radius = len(columns) ** 0.5
     cell = F.array(*[grid_cell(F.col(name) / radius, _SEED_GRID_STEPS) for name in columns])
@@ -85,12 +90,19 @@ def best_starts(
         ]
         return pd.DataFrame({"k": [k], "centres": [min(tries, key=lambda found: found[0])[1].tolist()]})
 
-    per_k = summary.select(F.explode(F.lit(list(ks))).alias("k"), "weight", *columns)
-    found = per_k.repartitionById(len(ks), "k").groupBy("k")
-    found = found.applyInPandas(search, "k int, centres array<array<double>>")
+    found = (
+        summary.select(F.explode(F.lit(list(ks))).alias("k"), "weight", *columns)
+        .repartitionById(len(ks), "k")
+        .groupBy("k")
+        .applyInPandas(search, "k int, centres array<array<double>>")
+    )
     return {row.k: np.array(row.centres) for row in found.collect()}
 
 
+def _as_matrix(batch: pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([column.to_numpy() for column in batch.columns])
+
+
 def _assign_and_average(points: DataFrame, models: Mapping[int, np.ndarray]) -> dict[int, Clustering]:
     """One Lloyd iteration of every model. Tasks hand on sums per cluster, never points."""
     dimensions = len(points.columns)
@@ -98,7 +110,7 @@ def _assign_and_average(points: DataFrame, models: Mapping[int, np.ndarray]) ->
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            block = np.column_stack([column.to_numpy() for column in batch.columns])
+            block = _as_matrix(batch)
             for model, centres in models.items():
                 distances = squared_distances(block, centres)
                 values = np.column_stack([np.ones(len(block)), distances.min(axis=1), block])
@@ -167,7 +179,7 @@ def label_points(points: DataFrame, models: Mapping[int, np.ndarray]) -> DataFra
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            block = np.column_stack([column.to_numpy() for column in batch.columns])
+            block = _as_matrix(batch)
             for model, centres in models.items():
                 nearest = squared_distances(block, centres).argmin(axis=1)
                 with_model = batch.append_column("model", pa.array(np.full(len(block), model, np.int32)))

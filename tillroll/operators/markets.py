@@ -16,6 +16,9 @@ from tillroll.sources.tables import small_table
 MARKET_COLUMNS = ("invoice_no", "country")
 ABROAD = "International"
 
+# How a test is reported when it is significant, when it is not, and when it cannot be made.
+CONCLUSIONS = ("REJECT H₀", "FAIL TO REJECT H₀", "NOT TESTED")
+
 
 def market_baskets(sales: DataFrame, *more: Column) -> DataFrame:
     """``revenue`` per invoice and known country, followed by any ``more`` aggregates."""
@@ -59,7 +62,7 @@ def market_finding(test: DataFrame) -> DataFrame:
     uniform = "Keep pricing uniform across markets."
     return test.select(
         "p_value",
-        by_outcome("REJECT H₀", "FAIL TO REJECT H₀", "NOT TESTED").alias("conclusion"),
+        by_outcome(*CONCLUSIONS).alias("conclusion"),
         by_outcome(
             "Baskets abroad differ in value from those at home.",
             "Baskets abroad cannot be told apart from those at home.",

@@ -94,7 +94,7 @@ def run_rescoring(customers: DataFrame, model_folder: OutputFolder, table: Keyed
     """Place customers with a saved model, and upsert those who are new or have changed cluster."""
     delivery = table.next_batch_id()
     placed = SegmentModel.load(model_folder).assign(customers)
-    table.write(delivery, placed.join(table.read(before=delivery), ["customer_id", "cluster_id"], "left_anti"))
+    table.upsert(delivery, placed.join(table.read(before=delivery), ["customer_id", "cluster_id"], "left_anti"))
     return table.read()
 
 
@@ -108,7 +108,7 @@ def rescore_segments(spark: SparkSession, data_dir: str, out_dir: str | None = N
         model = prototype_model(customers, data_dir).named_from(customers)
         # Without customers there is no scale, and so nothing that later ones could be placed by.
         (model if model.names else SegmentModel(model.scaler, {})).save(out.child("model"))
-        table.write(OPENING_BATCH, model.assign(customers))
+        table.upsert(OPENING_BATCH, model.assign(customers))
 
     intake.admit(read_table(spark, data_dir, "invoice_feed"), table.next_batch_id())
     current = run_rescoring(rfm.rfm_table(intake.all_sales()), out.child("model"), table)

@@ -23,14 +23,22 @@ MAX_BROADCAST_KEYS = 1_000_000
 
 
 class BatchTable:
-    """An append-only Parquet table. ``partition_by`` divides each batch further, for pruning."""
+    """An append-only Parquet table.
+
+    ``partition_by`` divides each batch further and ``sort_by`` orders its files; both let readers skip data.
+    """
 
     def __init__(
-        self, folder: OutputFolder, name: str, schema: StructType | str, partition_by: Sequence[str] = ()
+        self,
+        folder: OutputFolder,
+        name: str,
+        schema: StructType | str,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ):
         self.spark, self.path = folder.spark, folder.path(name)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.partition_by = tuple(partition_by)
+        self._partition_by, self._sort_by = partition_by, sort_by
         files.make_folder(self.spark, self.path)
 
     def _batch_path(self, batch_id: int) -> str:
@@ -51,7 +59,9 @@ class BatchTable:
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the rows of one batch and return them as stored."""
         rows, path = rows.select(*self.schema.names), self._batch_path(batch_id)
-        rows.write.mode("overwrite").partitionBy(*self.partition_by).parquet(path)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self._sort_by)
+        rows.write.mode("overwrite").partitionBy(*self._partition_by).parquet(path)
         return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -60,31 +70,51 @@ class BatchTable:
 
 
 class KeyedTable(BatchTable):
-    """A table with one row per key: writing a batch upserts its rows, and the latest batch of a key wins."""
+    """A table with one row per key, stored as the changes of each batch; the latest version of a key wins.
+
+    One batch in ``whole_every`` stores all rows, so that no reader looks further back than that.
+    """
 
-    def __init__(self, folder: OutputFolder, name: str, schema: StructType | str, keys: Sequence[str]):
-        super().__init__(folder, name, schema)
-        self.keys = tuple(keys)
+    def __init__(
+        self, folder: OutputFolder, name: str, schema: StructType | str, keys: Sequence[str], whole_every: int = 100
+    ):
+        super().__init__(folder, name, schema, sort_by=keys)
+        self.keys, self._whole_every = tuple(keys), whole_every
+
+    def _versions(self, before: int) -> DataFrame:
+        last_whole = before - before % self._whole_every - 1
+        return self._with_batch_ids(before).where(F.col("batch_id") >= last_whole)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch_id")))
         return versions.withColumn("_age", age).where(F.col("_age") == 1).select(*self.schema.names)
 
+    def upsert(self, batch_id: int, rows: DataFrame) -> None:
+        """Insert ``rows``, or replace those with their keys. Every batch must call this, if only without rows."""
+        if batch_id != OPENING_BATCH and (batch_id + 1) % self._whole_every == 0:
+            changes = rows.select(*self.schema.names, F.lit(batch_id).alias("batch_id"))
+            rows = self._latest(self._versions(batch_id).unionByName(changes))
+        self.write(batch_id, rows)
+
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood ``before`` a batch."""
-        return self._latest(self._with_batch_ids(before))
+        """The rows after the last complete batch, or as they stood ``before`` a batch."""
+        return self._latest(self._versions(self.next_batch_id() if before is None else before))
 
-    def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
-        """Like ``read``, for the keys that occur in ``wanted`` only."""
-        return self._latest(matching(self._with_batch_ids(before), wanted, self.keys))
+    def lookup(self, batch: DataFrame, before: int) -> DataFrame:
+        """Like ``read``, for the keys that occur in ``batch`` only."""
+        return self._latest(matching(self._versions(before), batch, self.keys))
 
 
 def _narrow_down(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop stored rows that cannot match the batch, by broadcasting hashes of its keys if it is small enough.
+    """Drop stored rows that cannot match the batch before they are shuffled for the exact join.
 
-    The large side is then scanned but not shuffled. A larger batch leaves everything to the exact join.
+    The range of the first key goes to the scan, where it skips files. If the batch is small enough, hashes
+    of its keys are broadcast too, and hardly more than the matches remain.
     """
-    if batch.count() > MAX_BROADCAST_KEYS:
+    first = F.col(keys[0])
+    size, lowest, highest = batch.agg(F.count("*"), F.min(first), F.max(first)).first()
+    stored = stored.where(first.isNull() | first.between(F.lit(lowest), F.lit(highest)))
+    if size > MAX_BROADCAST_KEYS:
         return stored
     digest = F.xxhash64(*keys).alias("_digest")
     return stored.select("*", digest).join(F.broadcast(batch.select(digest)), "_digest", "left_semi").drop("_digest")

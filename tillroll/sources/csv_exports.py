@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.sources.outputs import OutputFolder
-from tillroll.sources.schema import LINE_COLUMNS, REQUIRED_COLUMNS, SALES_SCHEMA
+from tillroll.sources.schema import LINE_COLUMNS, LINE_SCHEMA, REQUIRED_COLUMNS, SALES_SCHEMA
 
 SALES_EXPORT = "clean_sales_csv"
 HEADER_START = "InvoiceNo,"
@@ -19,12 +19,12 @@ LOADED, INVALID, SKIPPED = "loaded", "invalid", "skipped"
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(LINE_COLUMNS) - 1}}}\z"
 
-# For each typed field: the accepted spelling, with the value as its first group, and the type.
-_TYPED_FIELDS = {
-    "quantity": (r"(-?\d+)", "bigint"),
-    "invoice_date": (r"(?!0000)(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d)", "timestamp_ntz"),
-    "unit_price": (r"(-?\d+(?:\.\d+)?)", "double"),
-    "customer_id": (r"(\d+)(?:\.0)?", "bigint"),
+# The accepted spelling of each field that is not text, with the value as the first group.
+_SPELLINGS = {
+    "quantity": r"(-?\d+)",
+    "invoice_date": r"(?!0000)(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d)",
+    "unit_price": r"(-?\d+(?:\.\d+)?)",
+    "customer_id": r"(\d+)(?:\.0)?",
 }
 
 _DIALECT = {
@@ -59,11 +59,11 @@ def stream_export_lines(
 
 
 def _typed(name: str) -> Column:
+    """A field under its declared type; null if it is empty, misspelled or out of range."""
     text = F.col("fields")[name]
-    if name not in _TYPED_FIELDS:
-        return F.nullif(text, F.lit(""))
-    spelling, data_type = _TYPED_FIELDS[name]
-    return F.nullif(F.regexp_extract(text, rf"\A{spelling}\z", 1), F.lit("")).try_cast(data_type)
+    if name in _SPELLINGS:
+        text = F.regexp_extract(text, rf"\A{_SPELLINGS[name]}\z", 1)
+    return F.nullif(text, F.lit("")).try_cast(LINE_SCHEMA[name].dataType)
 
 
 def _first_failed_check() -> Column:

@@ -1,14 +1,14 @@
 """Streams that keep sales, daily revenue, baskets and customers current from the live feed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillroll.operators import baskets, revenue, rfm
+from tillroll.operators import rfm
 from tillroll.operators.alerts import AlertLimits
-from tillroll.sources.batches import OPENING_BATCH, BatchTable, KeyedTable, matching, unseen
+from tillroll.sources.batches import BatchTable
 from tillroll.sources.outputs import OutputFolder
 from tillroll.sources.tables import read_table, stream_table
 from tillroll.streaming.intake import FEED_SCHEMA, SalesIntake, is_complete, is_late
+from tillroll.streaming.live_tables import Baskets, Customers, DailyRevenue
 from tillroll.streaming.runner import CATCH_UP, Pace, run_stream
 
 
@@ -29,30 +29,16 @@ def stream_clean_sales(
     return intake.new_sales().drop("sale_date")
 
 
-class _DailyRevenue(KeyedTable):
-    """Revenue and lines per day and country; lines without a country have rows of their own."""
-
-    def __init__(self, out: OutputFolder):
-        schema = "sale_date date, country string, revenue double, line_count long"
-        super().__init__(out, "daily_revenue", schema, ["sale_date", "country"])
-
-    def add(self, sales: DataFrame, batch_id: int) -> None:
-        """Add a batch of new sales to the days they fall on."""
-        parts = revenue.by_day(sales, ["country"]).unionByName(self.lookup(sales, before=batch_id))
-        sums = [F.sum(name).alias(name) for name in ("revenue", "line_count")]
-        self.write(batch_id, parts.groupBy(*self.keys).agg(*sums))
-
-
 def stream_daily_revenue(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep daily revenue per country current; messages more than 48 hours late go to ``late_messages``.
 
-    Lateness is judged per message, by its own arrival time. A watermark would make it depend on the other
+    Lateness is decided per message, by its own arrival time. A watermark would make it depend on the other
     messages and on the batching, and one line dated in the future would drop punctual ones.
     """
     feed, intake, out = _open(spark, data_dir, out_dir, pace)
-    daily, late_messages = _DailyRevenue(out), BatchTable(out, "late_messages", FEED_SCHEMA)
+    daily, late_messages = DailyRevenue(out), BatchTable(out, "late_messages", FEED_SCHEMA)
 
     def update(messages: DataFrame, batch_id: int) -> None:
         late_messages.write(batch_id, messages.where(is_late()))
@@ -71,17 +57,14 @@ def stream_revenue_alerts(
     Every batch checks the small daily table afresh, so late lines revise or withdraw earlier alerts.
     """
     feed, intake, out = _open(spark, data_dir, out_dir, pace)
-    daily, limits = _DailyRevenue(out), AlertLimits.learn(intake.baseline.sales())
-
-    def publish() -> DataFrame:
-        return out.write("alerts", limits.breaches(daily.read()))
+    daily, limits = DailyRevenue(out), AlertLimits.learn(intake.baseline.sales())
 
     def update(messages: DataFrame, batch_id: int) -> None:
         daily.add(intake.admit(messages, batch_id), batch_id)
-        publish()
+        out.write("alerts", limits.breaches(daily.read(before=batch_id + 1)))
 
     run_stream(feed, update, out, pace)
-    return out.read("alerts") if out.has("alerts") else publish()
+    return out.read("alerts") if out.has("alerts") else limits.breaches(daily.read())
 
 
 def stream_invoice_totals(
@@ -89,56 +72,9 @@ def stream_invoice_totals(
 ) -> DataFrame:
     """Assemble baskets from the live feed; a line updates its invoice's one row however late it arrives."""
     feed, intake, out = _open(spark, data_dir, out_dir, pace)
-
-    def assemble(sales: DataFrame) -> DataFrame:
-        return baskets.invoice_totals(sales, F.min("invoice_date").alias("first_line_at"))
-
-    table = KeyedTable(out, "baskets", assemble(intake.new_sales()).schema, ["invoice_no"])
-
-    def update(messages: DataFrame, batch_id: int) -> None:
-        arrived = intake.admit(messages, batch_id)
-        table.write(batch_id, assemble(matching(intake.new_sales(), arrived, table.keys)))
-
-    run_stream(feed, update, out, pace)
-    return table.read()
-
-
-class _Customers(KeyedTable):
-    """Running totals per customer, beside the list of their invoices that keeps ``frequency`` exact."""
-
-    def __init__(self, out: OutputFolder, ledger_sales: DataFrame):
-        totals = rfm.customer_totals(ledger_sales)
-        super().__init__(out, "customers", totals.schema, ["customer_id"])
-        self._invoices = BatchTable(out, "customer_invoices", "customer_id long, invoice_no string")
-        if not self.has(OPENING_BATCH):
-            self._invoices.write(OPENING_BATCH, self._invoices_of(ledger_sales))
-            self.write(OPENING_BATCH, totals)
-
-    def _invoices_of(self, sales: DataFrame) -> DataFrame:
-        return sales.select(*self._invoices.schema.names).distinct()
-
-    def add(self, sales: DataFrame, batch_id: int) -> None:
-        """Update the customers of a batch of new sales without reading their earlier sales again."""
-        offered = self._invoices_of(sales)
-        opened = self._invoices.write(batch_id, unseen(offered, self._invoices.read(batch_id), offered.columns))
-        lines = sales.select(
-            "customer_id",
-            F.col("invoice_date").alias("first_purchase"),
-            F.col("invoice_date").alias("last_purchase"),
-            F.col("line_revenue").alias("monetary"),
-        )
-        parts = (
-            self.lookup(sales, before=batch_id)
-            .unionByName(lines, allowMissingColumns=True)
-            .unionByName(opened.select("customer_id", F.lit(1).alias("frequency")), allowMissingColumns=True)
-        )
-        totals = parts.groupBy("customer_id").agg(
-            F.min("first_purchase").alias("first_purchase"),
-            F.max("last_purchase").alias("last_purchase"),
-            F.sum("frequency").alias("frequency"),
-            F.sum("monetary").alias("monetary"),
-        )
-        self.write(batch_id, totals)
+    baskets = Baskets(out)
+    run_stream(feed, lambda messages, batch_id: baskets.add(intake.admit(messages, batch_id), batch_id), out, pace)
+    return baskets.read()
 
 
 def stream_customer_rfm(
@@ -149,6 +85,7 @@ def stream_customer_rfm(
     Recency moves for everyone with each new sale, so it is derived on reading instead of being stored.
     """
     feed, intake, out = _open(spark, data_dir, out_dir, pace)
-    customers = _Customers(out, intake.baseline.sales())
+    customers = Customers(out)
+    customers.start_from(intake.baseline.sales())
     run_stream(feed, lambda messages, batch_id: customers.add(intake.admit(messages, batch_id), batch_id), out, pace)
     return rfm.measure_now(customers.read()).select("customer_id", "first_purchase", "last_purchase", *rfm.MEASURES)

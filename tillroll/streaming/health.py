@@ -43,5 +43,5 @@ def stream_feed_health(
     out = OutputFolder(spark, out_dir)
     hours = hourly_health(stream_table(spark, data_dir, "invoice_feed", pace.files_per_batch))
     table = KeyedTable(out, "feed_health", hours.schema, ["hour_start"])
-    run_stream(hours, lambda changed, batch_id: table.write(batch_id, changed), out, pace)
+    run_stream(hours, lambda changed, batch_id: table.upsert(batch_id, changed), out, pace)
     return table.read()

@@ -79,7 +79,7 @@ class SalesIntake:
 
     def __init__(self, ledger: DataFrame, out: OutputFolder):
         self.baseline = Baseline.open(ledger, out.child("baseline"))
-        self._sales = BatchTable(out, "new_sales", _STORED_SALES)
+        self._sales = BatchTable(out, "new_sales", _STORED_SALES, sort_by=["sale_date"])
         self._quarantine = BatchTable(out, "quarantine", FEED_SCHEMA)
 
     def new_sales(self) -> DataFrame:
@@ -96,8 +96,7 @@ class SalesIntake:
         known = self.baseline.lines.withColumnsRenamed(_AS_BOOKED)
         known = known.unionByName(self._sales.read(before=batch_id).select(*known.columns))
         with cached(cleaning.fill_descriptions(offered, self.baseline.names)) as named:
-            same_days = known.where(among_dates(named, "sale_date"))
-            fresh = unseen(named, same_days, known.columns).sortWithinPartitions("sale_date")
+            fresh = unseen(named, known.where(among_dates(named, "sale_date")), known.columns)
             return self._sales.write(batch_id, cleaning.price_lines(fresh, self.baseline.fence))
 
     def admit(self, messages: DataFrame, batch_id: int) -> DataFrame:

@@ -55,5 +55,5 @@ def test_quiet_hours_are_zero_and_days_without_trade_are_null(spark):
 def test_a_month_needs_both_sales_and_returns_to_have_a_rate(spark):
     credited = [Line("C1", quantity=-3), Line("C2", invoice_date=datetime(2024, 2, 1))]
     sales = sales_of(spark, [Line(), Line(invoice_date=datetime(2024, 3, 1))])
-    rates = returns.monthly_return_rate(sales, cleaning.return_lines(ledger(spark, credited)))
+    rates = returns.monthly_return_rate(revenue.by_month(sales), cleaning.return_lines(ledger(spark, credited)))
     assert rates.collect() == [(date(2024, 1, 1), 2.0, 6.0, 300.0)]

@@ -143,19 +143,19 @@ def price_lines(lines: DataFrame, fence: float | None) -> DataFrame:
     return lines.withColumn("line_revenue", F.col("quantity") * F.col("unit_price"))
 
 
-def description_lookup(lines: DataFrame) -> DataFrame:
+def description_lookup(lines: DataFrame, weight: str | None = None) -> DataFrame:
     """Each stock code's most frequent name, the smallest on ties, and how well it is attested."""
-    named = F.col("description").isNotNull()
-    usual = F.min(F.when(named, F.struct((-F.col("count")).alias("rarity"), "description")))
+    named, uses = F.col("description").isNotNull(), F.col("uses")
+    usual = F.min(F.when(named, F.struct((-uses).alias("rarity"), "description")))
     return (
         lines.groupBy("stock_code", "description")
-        .count()
+        .agg(F.sum(weight or F.lit(1)).alias("uses"))
         .groupBy("stock_code")
         .agg(
             usual["description"].alias("description"),
             F.zeroifnull(-usual["rarity"]).alias("name_lines"),
             F.count("description").alias("distinct_names"),
-            sum_or_zero(F.when(~named, F.col("count"))).alias("null_lines"),
+            sum_or_zero(F.when(~named, uses)).alias("null_lines"),
         )
     )
 
@@ -175,16 +175,31 @@ def fill_descriptions(lines: DataFrame, names: DataFrame) -> DataFrame:
     return lines.where(~nameless).unionByName(filled)
 
 
-def repair_lines(lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Cap, value and name stored sale lines by their own fence and names; names only if they have them."""
+def repair_lines(lines: DataFrame, rules: CleaningRules = DEFAULT_RULES, weight: str | None = None) -> DataFrame:
+    """Cap and value stored sale lines by their own fence, and fill descriptions if they have that column.
+
+    ``weight`` names a column that says how many lines each row stands for.
+    """
     if "description" not in lines.columns:
-        return price_lines(lines, exact_fence(lines, rules).fence)
+        return price_lines(lines, exact_fence(lines, rules, weight).fence)
     prices, names = run_together(
-        lines.sparkSession, lambda: exact_fence(lines, rules), lambda: stage(description_lookup(lines))
+        lines.sparkSession,
+        lambda: exact_fence(lines, rules, weight),
+        lambda: stage(description_lookup(lines, weight)),
     )
     return price_lines(fill_descriptions(lines, names), prices.fence)
 
 
+def flag_guests(lines: DataFrame) -> DataFrame:
+    """Add ``is_guest``: 1 on lines without a customer, else 0."""
+    return lines.withColumn("is_guest", is_guest().cast("int"))
+
+
+def drop_guests(flagged: DataFrame) -> DataFrame:
+    """Keep the lines of known customers, without the flag."""
+    return flagged.where(F.col("is_guest") == 0).drop("is_guest")
+
+
 def all_sales(
     ledger: DataFrame, columns: Sequence[str] = LINE_COLUMNS, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -199,18 +214,19 @@ def all_sales(
     return repair_lines(lines, rules).select(*columns, "line_revenue", "is_guest")
 
 
-def flag_guests(lines: DataFrame) -> DataFrame:
-    """Add ``is_guest``: 1 on lines without a customer, else 0."""
-    return lines.withColumn("is_guest", is_guest().cast("int"))
-
-
-def drop_guests(flagged: DataFrame) -> DataFrame:
-    """Keep the lines of known customers, without the flag."""
-    return flagged.where(F.col("is_guest") == 0).drop("is_guest")
-
-
 def clean_sales(
     ledger: DataFrame, columns: Sequence[str] = LINE_COLUMNS, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
     """Cleaned sales to known customers: the wanted ``columns`` and ``line_revenue``."""
     return drop_guests(all_sales(ledger, columns, rules))
+
+
+def summed_sales(ledger: DataFrame, keys: Sequence[Column | str], rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Like ``clean_sales``, with ``quantity`` and ``line_revenue`` summed per ``keys`` and booked price.
+
+    Lines of one price are capped alike, so they can be added up before the fence is known. For summaries
+    that only sum, this stages a small table instead of every line. ``description`` needs ``stock_code``.
+    """
+    groups = flag_guests(sale_lines(ledger, rules)).groupBy(*keys, "unit_price", "is_guest")
+    summed = stage(groups.agg(F.sum("quantity").alias("quantity"), F.count("*").alias("lines")))
+    return drop_guests(repair_lines(summed, rules, weight="lines"))

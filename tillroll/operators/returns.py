@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start, sale_date
 from tillroll.functions.numbers import percent, sum_or_zero
-from tillroll.operators.revenue import by_month, total_revenue
+from tillroll.operators.revenue import total_revenue
 
 
 def _return_value() -> Column:
@@ -16,9 +16,9 @@ def _with_rate(totals: DataFrame) -> DataFrame:
     return totals.withColumn("return_rate_pct", percent(F.col("return_value"), F.col("revenue")))
 
 
-def monthly_return_rate(sales: DataFrame, returns: DataFrame) -> DataFrame:
-    """Returned value as a percentage of revenue, for the months that have both."""
-    return _with_rate(by_month(sales).join(returns.groupBy(month_start()).agg(_return_value()), "month_start"))
+def monthly_return_rate(monthly: DataFrame, returns: DataFrame) -> DataFrame:
+    """Returned value as a percentage of monthly revenue, for the months that have both."""
+    return _with_rate(monthly.join(returns.groupBy(month_start()).agg(_return_value()), "month_start"))
 
 
 def return_kpis(monthly_rates: DataFrame) -> DataFrame:

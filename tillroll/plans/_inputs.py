@@ -1,8 +1,9 @@
 """The usual starting points of a job: the raw ledger, its cleaned sales, its returns and its customers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from tillroll.operators import cleaning, rfm
+from tillroll.functions.dates import month_start
+from tillroll.operators import cleaning, revenue, rfm
 from tillroll.sources.tables import read_table
 
 
@@ -16,6 +17,17 @@ def read_sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return cleaning.clean_sales(read_ledger(spark, data_dir), columns)
 
 
+def read_summed_sales(spark: SparkSession, data_dir: str, *keys: Column | str) -> DataFrame:
+    """Cleaned sales to known customers, partly summed, for jobs that only add them up by ``keys``."""
+    return cleaning.summed_sales(read_ledger(spark, data_dir), keys)
+
+
+def read_monthly_revenue(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
+    """The ``revenue`` of cleaned sales per ``keys`` and ``month_start``."""
+    sales = read_summed_sales(spark, data_dir, *keys, month_start())
+    return sales.groupBy(*keys, "month_start").agg(revenue.total_revenue())
+
+
 def read_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valued credit-note lines; the filter reaches the scan, so only they are shuffled."""
     return cleaning.return_lines(read_ledger(spark, data_dir).distinct())

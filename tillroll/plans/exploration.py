@@ -1,9 +1,12 @@
 """Jobs that summarise sales by time, product, market and basket, and set returns against them."""
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import activity, baskets, cleaning, products, returns, revenue
-from tillroll.plans._inputs import read_ledger, read_returns, read_sales
+from tillroll.plans._inputs import read_ledger, read_monthly_revenue, read_returns, read_sales, read_summed_sales
+from tillroll.session import run_together
 from tillroll.sources.outputs import OutputFolder
 from tillroll.sources.scratch import pin
 from tillroll.sources.tables import side_by_side
@@ -11,16 +14,24 @@ from tillroll.sources.tables import side_by_side
 
 def run_exploration(sales: DataFrame, returned: DataFrame, out: OutputFolder) -> dict[str, DataFrame]:
     """Deliver the six sales summaries and ``sales_overview``, the one row of their headline figures."""
-    totals = pin(baskets.invoice_totals(sales).drop("invoice_no"))
-    tables = out.write_all(
-        monthly_revenue=revenue.with_rolling_mean(revenue.by_month(sales)),
-        top_products=lambda: products.top_products(sales),
-        top_countries=revenue.top_countries(sales),
-        basket_histogram=lambda: baskets.basket_histogram(totals),
-        basket_stats=lambda: baskets.basket_stats(totals),
-        activity_heatmap=activity.activity_heatmap(sales),
-        monthly_return_rate=returns.monthly_return_rate(sales, returned),
-    )
+
+    def basket_tables() -> dict[str, DataFrame]:
+        totals = pin(baskets.invoice_totals(sales).drop("invoice_no"))
+        return out.write_all(
+            basket_histogram=lambda: baskets.basket_histogram(totals), basket_stats=lambda: baskets.basket_stats(totals)
+        )
+
+    def other_tables() -> dict[str, DataFrame]:
+        monthly = pin(revenue.by_month(sales))
+        return out.write_all(
+            monthly_revenue=revenue.with_rolling_mean(monthly),
+            monthly_return_rate=returns.monthly_return_rate(monthly, returned),
+            top_products=lambda: products.top_products(sales),
+            top_countries=revenue.top_countries(sales),
+            activity_heatmap=activity.activity_heatmap(sales),
+        )
+
+    tables = ChainMap(*run_together(out.spark, basket_tables, other_tables))
     overview = side_by_side(
         revenue.revenue_kpis(tables["monthly_revenue"]),
         tables["basket_stats"],
@@ -48,12 +59,12 @@ def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per month with a three-month rolling mean."""
-    return revenue.with_rolling_mean(revenue.by_month(read_sales(spark, data_dir, "invoice_date")))
+    return revenue.with_rolling_mean(read_monthly_revenue(spark, data_dir))
 
 
 def yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per year, its growth, and how much of it falls in the fourth quarter."""
-    return revenue.yearly_growth(revenue.by_month(read_sales(spark, data_dir, "invoice_date")))
+    return revenue.yearly_growth(read_monthly_revenue(spark, data_dir))
 
 
 def monthly_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,17 +74,17 @@ def monthly_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 best-selling products with their cumulative share of all revenue."""
-    return products.top_products(read_sales(spark, data_dir, "description"))
+    return products.top_products(read_summed_sales(spark, data_dir, "stock_code", "description"))
 
 
 def product_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products ranked by revenue, with those that together bring 80 % of it marked."""
-    return products.product_pareto(read_sales(spark, data_dir, "description"))
+    return products.product_pareto(read_summed_sales(spark, data_dir, "stock_code", "description"))
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest markets by revenue."""
-    return revenue.top_countries(read_sales(spark, data_dir, "country"))
+    return revenue.top_countries(read_summed_sales(spark, data_dir, "country"))
 
 
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,13 +118,12 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of returns as a percentage of sales, month by month."""
-    sales = read_sales(spark, data_dir, "invoice_date")
-    return returns.monthly_return_rate(sales, read_returns(spark, data_dir))
+    return returns.monthly_return_rate(read_monthly_revenue(spark, data_dir), read_returns(spark, data_dir))
 
 
 def product_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns against sales per stock code; a high rate points to a quality problem."""
-    sales = read_sales(spark, data_dir, "stock_code", "quantity")
+    sales = read_summed_sales(spark, data_dir, "stock_code")
     return returns.product_return_rate(sales, read_returns(spark, data_dir))
 
 

@@ -1,7 +1,10 @@
 """Reading raw exports and writing cleaned sales. The broken records are made up for the tests."""
 
+import csv
+import io
 from collections import Counter
 from datetime import datetime
+from itertools import product
 
 import pandas as pd
 
@@ -11,6 +14,7 @@ from tillroll.operators.cleaning import price_lines
 from tillroll.plans.loading import clean_csv_folder, load_csv_folder
 from tillroll.sources import csv_exports
 from tillroll.sources.outputs import OutputFolder
+from tillroll.sources.tables import read_table
 
 GOOD = Line("1", "A", "MUG", "2", "2024-01-01 12:00:00", "1.5", "7.0", "Norhavn")
 
@@ -78,6 +82,16 @@ def test_valid_fields_are_typed_without_loss(spark):
         assert (row.status, row[name]) == (csv_exports.LOADED, value)
 
 
+def test_any_text_that_a_csv_writer_quotes_is_read_back(spark):
+    texts = ["".join(letters) for size in range(1, 5) for letters in product('", \\#é', repeat=size)]
+    written = io.StringIO()
+    csv.writer(written).writerows(GOOD._replace(invoice_no=text, description=text, country=text) for text in texts)
+    lines = written.getvalue().splitlines()
+    parsed = parse(spark, lines)
+    for text, line in zip(texts, lines, strict=True):
+        assert (parsed[line].invoice_no, parsed[line].description, parsed[line].country) == (text, text, text)
+
+
 def test_sales_survive_a_round_trip(spark, tmp_path):
     names = [" a ", 'a "b", c', '"', "\\", "\\N", "null", "NaN", "#", "é🎁", "", "two\nlines", None]
     lines = [Line(description=name, country=name, customer_id=2**63 - 1, unit_price=1e7 / 3) for name in names]
@@ -99,6 +113,6 @@ def test_folder_jobs_quarantine_by_file_and_replace_their_own_output(spark, tmp_
     sales = clean_csv_folder(spark, str(exports), str(out)).collect()
 
     assert [(row.customer_id, row.country, row.line_revenue) for row in sales] == [(7, "Norhavn", 3.0)]
-    assert spark.read.parquet(str(out / "invoice_lines")).count() == 3
+    assert read_table(spark, str(out), "invoice_lines").count() == 3
     assert spark.read.parquet(str(out / "quarantine")).collect() == [("a.csv", "cut short", "field_count")]
     assert (out / "notes.txt").exists()

@@ -4,12 +4,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import Line, ledger, stored_files
+from tests.support import Line, ledger, stored_files, table_path
 from tillroll.sources import batches, scratch
 from tillroll.sources.batches import OPENING_BATCH, KeyedTable, unseen
 from tillroll.sources.outputs import OutputFolder
 from tillroll.sources.schema import LINE_SCHEMA, SchemaError
-from tillroll.sources.tables import collect_bounded, read_table, small_table, table_path
+from tillroll.sources.tables import collect_bounded, read_table, small_table
 
 
 def test_every_schema_problem_is_reported(spark, tmp_path):
@@ -46,6 +46,21 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_write_replaces_an_interrupted_one_but_never_foreign_files(spark, tmp_path):
+    out = OutputFolder(spark, str(tmp_path))
+    (tmp_path / "interrupted/_temporary/0").mkdir(parents=True)
+    (tmp_path / "folder").mkdir()
+    foreign = [tmp_path / "folder/minutes.txt", tmp_path / "file"]
+    for path in foreign:
+        path.write_text("not ours")
+
+    assert out.write("interrupted", spark.range(3)).count() == 3
+    for name in ("folder", "file"):
+        with pytest.raises(FileExistsError):
+            out.write(name, spark.range(3))
+    assert all(path.read_text() == "not ours" for path in foreign)
+
+
 def test_keyed_table_upserts_and_a_repeated_batch_replaces_itself(spark, tmp_path):
     schema = "key string, value int"
     table = KeyedTable(OutputFolder(spark, str(tmp_path)), "table", schema, ["key"])

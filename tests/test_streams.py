@@ -9,8 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_shop import LEDGER_END, odd_tables
-from tests.support import Line, arrow_table, assert_matches_sql, duck, frame, write_tables
-from tillroll.sources.tables import table_path
+from tests.support import Line, arrow_table, assert_matches_sql, duck, frame, table_path, write_tables
 from tillroll.streaming import feed
 from tillroll.streaming.csv_ingest import ingest_csv_folder
 from tillroll.streaming.health import stream_feed_health

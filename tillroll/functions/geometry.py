@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillroll.functions.aggregates import record
 from tillroll.functions.numbers import sql_double
 
 
@@ -17,10 +18,7 @@ def squared_distance(columns: Sequence[str], centre: Sequence[float]) -> Column:
 
 def smallest(distances: Mapping[int, Column]) -> Column:
     """A struct of the smallest ``distance`` and its ``cluster_id``, the lowest id on ties."""
-    options = [
-        F.struct(distance.alias("distance"), F.lit(cluster_id).cast("long").alias("cluster_id"))
-        for cluster_id, distance in distances.items()
-    ]
+    options = [record(distance=distance, cluster_id=cluster_id) for cluster_id, distance in distances.items()]
     return F.array_min(F.array(*options).cast("array<struct<distance: double, cluster_id: bigint>>"))
 
 

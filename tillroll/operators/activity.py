@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.aggregates import aggregate_to_rows, record
 from tillroll.functions.dates import calendar_parts, sale_date, weekday_name, weekday_no
 from tillroll.functions.numbers import sum_or_zero
 from tillroll.functions.sketches import distinct_sketch
@@ -12,25 +13,11 @@ from tillroll.sources.scratch import pin
 
 def activity_heatmap(sales: DataFrame) -> DataFrame:
     """Lines per weekday and trading hour: 0 for a quiet hour, null throughout a weekday without trade."""
-    week = [
-        F.struct(
-            F.lit(number).alias("weekday_no"),
-            F.count_if(weekday_no("invoice_date") == number).alias("lines"),
-        )
-        for number in range(1, 8)
-    ]
+    week = [record(weekday_no=day, lines=F.count_if(weekday_no("invoice_date") == day)) for day in range(1, 8)]
+    cells = aggregate_to_rows(sales.groupBy(F.hour("invoice_date").alias("hour_of_day")), week)
     has_trade = F.sum("lines").over(Window.partitionBy("weekday_no")) > 0
-    return (
-        sales.groupBy(F.hour("invoice_date").alias("hour_of_day"))
-        .agg(F.array(*week).alias("week"))
-        .select("hour_of_day", F.inline("week"))
-        .select(
-            "weekday_no",
-            weekday_name(F.col("weekday_no")),
-            "hour_of_day",
-            F.when(has_trade, F.col("lines")).alias("line_count"),
-        )
-    )
+    line_count = F.when(has_trade, F.col("lines")).alias("line_count")
+    return cells.select("weekday_no", weekday_name(F.col("weekday_no")), "hour_of_day", line_count)
 
 
 def activity_matrix(heatmap: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.aggregates import record
 from tillroll.functions.numbers import sum_or_zero
 from tillroll.operators.cleaning import DEFAULT_RULES, CleaningRules, drop_reason, exact_fence
 from tillroll.sources.schema import LINE_COLUMNS
@@ -12,8 +13,8 @@ from tillroll.sources.scratch import pin
 def rejected_lines(counted: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """One row per distinct line and reason for dropping it: its surplus copies, and then the line itself."""
     drops = F.array(
-        F.struct(F.lit("duplicate").alias("reason"), (F.col("copies") - 1).alias("lines_dropped")),
-        F.struct(drop_reason(rules).alias("reason"), F.lit(1).cast("long").alias("lines_dropped")),
+        record(reason="duplicate", lines_dropped=F.col("copies") - 1),
+        record(reason=drop_reason(rules), lines_dropped=F.lit(1).cast("long")),
     )
     applies = F.col("reason").isNotNull() & (F.col("lines_dropped") > 0)
     return counted.select(*LINE_COLUMNS, F.inline(drops)).where(applies)

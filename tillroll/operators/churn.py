@@ -14,6 +14,7 @@ from tillroll.operators.evaluation import area_under_roc
 from tillroll.operators.history import CHURN_DAYS
 from tillroll.operators.ordering import running_totals
 from tillroll.session import run_together
+from tillroll.sources import files
 from tillroll.sources.outputs import OutputFolder
 from tillroll.sources.scratch import pin
 from tillroll.sources.tables import small_table
@@ -140,6 +141,7 @@ class ChurnModel:
     def save(self, folder: OutputFolder) -> None:
         """Store the trees, then a card that says whether there are any, so that stale ones are never loaded."""
         if self.trees:
+            files.require_replaceable(folder.spark, folder.path("trees"))
             self.trees.write().overwrite().save(folder.path("trees"))
         card = [(self.trees is not None, list(FEATURES))]
         folder.write("card", small_table(folder.spark, card, "trained boolean, features array<string>"))

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.aggregates import most_frequent
 from tillroll.functions.numbers import is_finite, sum_or_zero
 from tillroll.operators.quantiles import exact_quantiles
 from tillroll.session import run_together
@@ -145,17 +146,16 @@ def price_lines(lines: DataFrame, fence: float | None) -> DataFrame:
 
 def description_lookup(lines: DataFrame, weight: str | None = None) -> DataFrame:
     """Each stock code's most frequent name, the smallest on ties, and how well it is attested."""
-    named, uses = F.col("description").isNotNull(), F.col("uses")
-    usual = F.min(F.when(named, F.struct((-uses).alias("rarity"), "description")))
+    usual = most_frequent("description", "uses")
     return (
         lines.groupBy("stock_code", "description")
         .agg(F.sum(weight or F.lit(1)).alias("uses"))
         .groupBy("stock_code")
         .agg(
-            usual["description"].alias("description"),
-            F.zeroifnull(-usual["rarity"]).alias("name_lines"),
+            usual["value"].alias("description"),
+            F.zeroifnull(usual["uses"]).alias("name_lines"),
             F.count("description").alias("distinct_names"),
-            sum_or_zero(F.when(~named, uses)).alias("null_lines"),
+            sum_or_zero(F.when(F.col("description").isNull(), F.col("uses"))).alias("null_lines"),
         )
     )
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.aggregates import aggregate_to_rows, record
 from tillroll.functions.numbers import sum_or_zero
 from tillroll.operators.ordering import running_totals
 from tillroll.sources.tables import small_table
@@ -61,17 +62,16 @@ def _ratio(part: Column, whole: Column) -> Column:
 def classification_report(examples: DataFrame, predicts_churn: Column) -> DataFrame:
     """Precision, recall and F1 of both classes, their plain and weighted means, and the accuracy."""
     churned = F.col("churned") == 1
+    sides = {"churned": (churned, predicts_churn), "stayed": (~churned, ~predicts_churn)}
     outcomes = [
-        F.struct(
-            F.lit(name).alias("class_name"),
-            F.count_if(actual).alias("support"),
-            F.count_if(predicted).alias("predicted"),
-            F.count_if(actual & predicted).alias("correct"),
-        )
-        for name, actual, predicted in (
-            ("churned", churned, predicts_churn),
-            ("stayed", ~churned, ~predicts_churn),
+        record(
+            class_name=name,
+            support=F.count_if(actual),
+            predicted=F.count_if(expected),
+            correct=F.count_if(actual & expected),
+            accuracy=_ratio(F.count_if(actual == expected), F.count("*")),
         )
+        for name, (actual, expected) in sides.items()
     ]
     support, predicted, correct = F.col("support"), F.col("predicted"), F.col("correct")
     scores = {
@@ -79,8 +79,7 @@ def classification_report(examples: DataFrame, predicts_churn: Column) -> DataFr
         "recall_score": _ratio(correct, support),
         "f1_score": _ratio(2 * correct, predicted + support),
     }
-    accuracy = _ratio(F.count_if(churned == predicts_churn), F.count("*")).alias("accuracy")
-    classes = examples.agg(F.array(*outcomes).alias("classes"), accuracy).select(F.inline("classes"), "accuracy")
+    classes = aggregate_to_rows(examples, outcomes)
     # Each class feeds three rows: its own, the plain mean and the mean weighted by support.
     weights = F.create_map(F.col("class_name"), F.lit(1), F.lit("macro"), F.lit(1), F.lit("weighted"), support)
     weight = F.col("weight")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.aggregates import aggregate_to_rows, record
 from tillroll.functions.dates import days, months_apart, sale_date, whole_days
 from tillroll.functions.numbers import money, percent, sum_or_zero
 from tillroll.operators import revenue, rfm, series
@@ -130,19 +131,16 @@ def repurchase_gaps(
     ).withColumn("silence", whole_days(F.col("last"), F.coalesce("next", snapshot)))
     is_open = F.col("next").isNull()
     outcomes = [
-        F.struct(
-            F.lit(threshold).alias("threshold_days"),
-            (sum_or_zero("purchases") - F.count_if(is_open)).alias("all_gaps"),
-            F.count_if(~is_open & (F.col("silence") > threshold)).alias("came_back"),
-            F.count_if(is_open & (F.col("silence") > threshold)).alias("still_away"),
+        record(
+            threshold_days=threshold,
+            all_gaps=sum_or_zero("purchases") - F.count_if(is_open),
+            came_back=F.count_if(~is_open & (F.col("silence") > threshold)),
+            still_away=F.count_if(is_open & (F.col("silence") > threshold)),
         )
         for threshold in thresholds
     ]
-    return (
-        silences.agg(F.array(*outcomes).alias("outcomes"))
-        .select(F.inline("outcomes"))
-        .withColumn("comeback_pct", percent(F.col("came_back"), F.col("came_back") + F.col("still_away")))
-    )
+    comeback = percent(F.col("came_back"), F.col("came_back") + F.col("still_away"))
+    return aggregate_to_rows(silences, outcomes).withColumn("comeback_pct", comeback)
 
 
 def cohort_retention(sales: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each series is scaled by its own recent sales, so small and large products teach the same model. In every
 epoch each task runs gradient descent on its share of the examples and Spark averages the weights; only
-those weights, a few thousand numbers, travel between epochs.
+those weights, about a thousand numbers, travel between epochs.
 """
 
 import math
@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.aggregates import aggregate_to_rows, record
 from tillroll.functions.dates import months_apart
 from tillroll.functions.quantile_net import Examples, QuantileNet
 from tillroll.operators.series import HORIZON_MONTHS, SEASON_MONTHS
@@ -26,13 +27,13 @@ _EXAMPLES_PER_TASK = 20_000
 _FIRST_RATE = 0.01
 
 
-def _features(recent: list[Column], age: Column) -> list[Column]:
+def _features() -> list[Column]:
     """The last year on the series' own scale, its size and age, and the calendar month."""
-    scale = F.col("scale")
+    scale, recent = F.col("scale"), [F.col(f"lag_{lag}") for lag in range(SEASON_MONTHS)]
     return [
         *[F.log1p(revenue / scale) for revenue in recent],
         F.log1p(scale) / 10,
-        F.least(age, F.lit(SEASON_MONTHS)) / SEASON_MONTHS,
+        F.least("age", F.lit(SEASON_MONTHS)) / SEASON_MONTHS,
         sum((revenue > 0).cast("double") for revenue in recent) / SEASON_MONTHS,
         *[(F.month("month_start") == month).cast("double") for month in range(1, SEASON_MONTHS + 1)],
     ]
@@ -52,10 +53,8 @@ def _examples(series: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame
             **{f"lag_{lag}": F.lag("revenue", lag, 0.0).over(timeline) for lag in range(SEASON_MONTHS)},
         }
     )
-    features = _features([F.col(f"lag_{lag}") for lag in range(SEASON_MONTHS)], F.col("age"))
-    return windowed.select(
-        *keys, "month_start", "months_left", "scale", "actuals", F.array(*features).alias("features")
-    )
+    features = F.array(*_features()).alias("features")
+    return windowed.select(*keys, "month_start", "months_left", "scale", "actuals", features)
 
 
 def _matrix(rows: pa.ListArray) -> np.ndarray:
@@ -82,11 +81,9 @@ def _epoch(
     return np.array([mean for _, mean in sorted(means)])
 
 
-def _train(
-    examples: DataFrame, keys: Sequence[str], horizon: int, epochs: int, seed: int
-) -> tuple[QuantileNet, np.ndarray] | None:
-    """The network and its weights, or None without examples."""
-    count, inputs = examples.agg(F.count("*"), F.max(F.size("features"))).first()
+def _train(examples: DataFrame, keys: Sequence[str], net: QuantileNet, epochs: int, seed: int) -> np.ndarray | None:
+    """The network's weights, or None without examples."""
+    count = examples.count()
     if not count:
         return None
     shuffled, scale = F.xxhash64(*keys, "month_start"), F.col("scale")
@@ -98,11 +95,10 @@ def _train(
         # An error on a best seller costs more money; the root keeps the long tail from being ignored.
         .select("features", targets.alias("targets"), F.sqrt(scale).alias("importance"))
     )
-    net = QuantileNet(inputs, _HIDDEN_UNITS, tuple(QUANTILES.values()) * horizon)
     weights, sweeps = net.initial_weights(seed), 2 * math.ceil(_EXAMPLES_PER_TASK / count)
     for epoch in range(epochs):
         weights = _epoch(training, net, weights, _FIRST_RATE * (1 - epoch / epochs), seed + epoch, sweeps)
-    return net, weights
+    return weights
 
 
 def neural_forecast(
@@ -114,19 +110,19 @@ def neural_forecast(
     sees, with their ``actual`` revenue. There are no rows if no series is long enough to learn from.
     """
     examples = stage(_examples(series, keys, horizon))
-    trained = _train(examples.where(F.col("months_left") >= 2 * horizon), keys, horizon, epochs, seed)
+    step, months_left = F.col("step"), F.col("months_left")
+    net = QuantileNet(len(_features()), _HIDDEN_UNITS, tuple(QUANTILES.values()) * horizon)
+    weights = _train(examples.where(months_left >= 2 * horizon), keys, net, epochs, seed)
+    origins = examples.limit(0) if weights is None else examples.where(months_left.isin(0, horizon))
 
     @F.pandas_udf("array<double>")
     def predict(features: pd.Series) -> pd.Series:
-        net, weights = trained
         outputs = net.predict(weights, np.stack(features)).reshape(len(features), horizon, -1)
         # Revenue is never negative, and sorting keeps the quantiles from crossing.
         return pd.Series(list(np.sort(np.maximum(outputs, 0)).reshape(len(features), -1)))
 
-    step, months_left = F.col("step"), F.col("months_left")
     return (
-        examples.where(months_left.isin(0, horizon) & F.lit(trained is not None))
-        .withColumn("outputs", predict("features"))
+        origins.withColumn("outputs", predict("features"))
         .select("*", F.posexplode("actuals").alias("step", "actual"))
         .select(
             *keys,
@@ -146,11 +142,6 @@ def quantile_scores(forecasts: DataFrame) -> DataFrame:
     scores = []
     for name, level in QUANTILES.items():
         error = F.col("actual") - F.col(name)
-        scores.append(
-            F.struct(
-                F.lit(level).alias("level"),
-                F.avg(F.greatest(level * error, (level - 1) * error)).alias("pinball_loss"),
-                F.avg((error <= 0).cast("int")).alias("coverage"),
-            )
-        )
-    return forecasts.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
+        loss = F.greatest(level * error, (level - 1) * error)
+        scores.append(record(level=level, pinball_loss=F.avg(loss), coverage=F.avg((error <= 0).cast("int"))))
+    return aggregate_to_rows(forecasts, scores)

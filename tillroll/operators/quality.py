@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType, StructField, TimestampNTZType
 
+from tillroll.functions.aggregates import aggregate_to_rows, record
 from tillroll.functions.dates import month_start
 from tillroll.functions.numbers import percent, sum_or_zero
 from tillroll.functions.sketches import distinct_sketch, sketch_key
@@ -66,18 +67,17 @@ def quality_report(table: DataFrame) -> DataFrame:
 def monthly_quality(lines: DataFrame) -> DataFrame:
     """Per month and column: exact row and null counts and estimated distinct values; only sketches move."""
     profiles = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            F.hll_sketch_estimate(distinct_sketch(name)).alias("distinct_estimate"),
+        record(
+            column_name=name,
+            row_count=F.count("*"),
+            null_count=F.count("*") - F.count(name),
+            distinct_estimate=F.hll_sketch_estimate(distinct_sketch(name)),
         )
         for name in lines.columns
     ]
     keys = F.struct(month_start(), *[sketch_key(_present(field)).alias(field.name) for field in lines.schema])
     # Sketch aggregates interpret their inputs; behind a generator the hashing stays compiled, four times faster.
-    monthly = lines.select(F.inline(F.array(keys))).groupBy("month_start").agg(F.array(*profiles).alias("profiles"))
-    return monthly.select("month_start", F.inline("profiles"))
+    return aggregate_to_rows(lines.select(F.inline(F.array(keys))).groupBy("month_start"), profiles)
 
 
 def source_summary(lines: DataFrame, source_name: str) -> DataFrame:

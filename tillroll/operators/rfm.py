@@ -5,9 +5,10 @@ Scores come from a handful of cut points, so the customer table is never sorted
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillroll.functions.aggregates import aggregate_to_rows, record
 from tillroll.functions.dates import days, whole_days
 from tillroll.functions.numbers import money
 from tillroll.operators.quantiles import exact_quantiles
@@ -106,17 +107,17 @@ def approx_cuts(customers: DataFrame, scores: int = 5, accuracy: int = 2000) ->
     steps = F.expr(f"array({', '.join(f'{step / _TIE_STEPS}D' for step in range(_TIE_STEPS + 1))})")
 
     def ties(name: str, value: float) -> Column:
-        return F.struct(
-            F.count_if(F.col(name) < value).alias("below"),
-            F.count_if(F.col(name) == value).alias("equal"),
-            F.percentile_approx(F.when(F.col(name) == value, id_offset), steps, accuracy).alias("offsets"),
+        return record(
+            below=F.count_if(F.col(name) < value),
+            equal=F.count_if(F.col(name) == value),
+            offsets=F.percentile_approx(F.when(F.col(name) == value, id_offset), steps, accuracy),
         )
 
     tied = customers.agg(
         *[F.array(*[ties(name, value) for value in values[name]]).alias(name) for name in _RANKED_MEASURES]
     ).first()
 
-    def last_id(level: float, tie) -> int:
+    def last_id(level: float, tie: Row) -> int:
         share = (level * (values.customers - 1) + 1 - tie.below) / tie.equal
         return values.first_id + int(tie.offsets[int(min(max(share, 0), 1) * _TIE_STEPS)])
 
@@ -176,16 +177,16 @@ def rfm_checks(customers: DataFrame) -> DataFrame:
         "monetary": F.col("monetary") > 0,
     }
     checks = [
-        F.struct(
-            F.lit(measure).alias("measure"),
-            F.count("*").alias("customers"),
-            F.min(measure).cast("double").alias("min_value"),
-            F.max(measure).cast("double").alias("max_value"),
-            F.count_if(~rule).alias("violations"),
+        record(
+            measure=measure,
+            customers=F.count("*"),
+            min_value=F.min(measure).cast("double"),
+            max_value=F.max(measure).cast("double"),
+            violations=F.count_if(~rule),
         )
         for measure, rule in rules.items()
     ]
-    return customers.agg(F.array(*checks).alias("checks")).select(F.inline("checks"))
+    return aggregate_to_rows(customers, checks)
 
 
 def require_valid(customers: DataFrame) -> DataFrame:

@@ -10,10 +10,14 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.aggregates import most_frequent
 from tillroll.sources.scratch import stage
 
 UNCATEGORISED = "OTHER"
 
+# A remark such as "damaged" turns up on many codes, but is the usual name of less than this share of them.
+_REMARK_BELOW = 0.25
+
 _ACCENTED = "".join(chr(code) for code in range(0xC0, 0x180) if unicodedata.decomposition(chr(code)))
 _PLAIN = "".join(unicodedata.normalize("NFKD", letter)[0] for letter in _ACCENTED)
 
@@ -25,42 +29,36 @@ def plain_name(description: Column) -> Column:
 
 
 def _product_names(lines: DataFrame) -> DataFrame:
-    """Each stock code's most frequent plain ``name``; null if it only ever carried remarks, or nothing."""
+    """Each stock code's most frequent plain ``name``; null if that is a remark, or if it has none."""
+    name = F.nullif(plain_name(F.col("description")), F.lit("")).alias("name")
     spellings = lines.groupBy("stock_code", "description").count()
-    uses = stage(
-        spellings.groupBy("stock_code", F.nullif(plain_name(F.col("description")), F.lit("")).alias("name")).agg(
-            F.sum("count").alias("lines")
-        )
-    )
-    usual = F.min(F.when(F.col("name").isNotNull(), F.struct((-F.col("lines")).alias("rarity"), "name")))
-    leading = uses.groupBy("stock_code").agg(usual["name"].alias("name"))
-    # A remark such as "damaged" turns up on many codes, but is the usual name of few of them.
-    balance = uses.select("name", F.lit(-1).alias("vote")).unionByName(leading.select("name", F.lit(4).alias("vote")))
-    remarks = balance.groupBy("name").agg(F.sum("vote").alias("votes")).where(F.col("votes") < 0)
-    return leading.join(remarks, "name", "left").select(
-        "stock_code", F.when(F.col("votes").isNull(), F.col("name")).alias("name")
+    uses = stage(spellings.groupBy("stock_code", name).agg(F.sum("count").alias("lines")))
+    usual = uses.groupBy("stock_code").agg(most_frequent("name", "lines")["value"].alias("name"))
+    proper_names = (
+        uses.groupBy("name")
+        .agg(F.count("*").alias("seen_on"))
+        .join(usual.groupBy("name").agg(F.count("*").alias("usual_for")), "name")
+        .where(F.col("usual_for") >= _REMARK_BELOW * F.col("seen_on"))
     )
+    kept = F.when(F.col("usual_for").isNotNull(), F.col("name"))
+    return usual.join(proper_names, "name", "left").select("stock_code", kept.alias("name"))
 
 
-def product_taxonomy(
-    lines: DataFrame, min_products: int = 3, closing_share: float = 0.25, binding_share: float = 0.8
-) -> DataFrame:
-    """One row per stock code with its plain name, its category and that category's size.
-
-    A word is a kind of product if it closes ``closing_share`` of the names it is in, and it binds the word
-    before it if ``binding_share`` of that word's uses are there. Smaller categories than ``min_products``,
-    and codes without a name, go to OTHER.
-    """
-    products = stage(_product_names(lines))
+def _tokens(products: DataFrame) -> DataFrame:
+    """Every ``word`` of every name, with its ``place``, the word ``before`` it and whether it ``closes`` the name."""
     words, place = F.col("words"), F.col("place")
-    tokens = (
+    return (
         products.withColumn("words", F.split("name", " "))
         .select("stock_code", words, F.posexplode(words).alias("place", "word"))
         .withColumns({"before": F.get(words, place - 1), "closes": (place == F.size(words) - 1).cast("int")})
         .drop("words")
     )
-    vocabulary = stage(tokens.groupBy("word").agg(F.count("*").alias("uses"), F.avg("closes").alias("closing")))
-    common = vocabulary.where(F.col("uses") >= min_products)
+
+
+def _kinds(tokens: DataFrame, min_uses: int, closing_share: float, binding_share: float) -> DataFrame:
+    """The ``kind`` of each stock code whose name has a word for one."""
+    vocabulary = tokens.groupBy("word").agg(F.count("*").alias("uses"), F.avg("closes").alias("closing"))
+    common = stage(vocabulary.where(F.col("uses") >= min_uses))
     compounds = (
         tokens.groupBy("before", "word")
         .count()
@@ -68,7 +66,7 @@ def product_taxonomy(
         .where(F.col("count") >= binding_share * F.col("uses"))
         .select("before", "word", F.concat_ws(" ", "before", "word").alias("compound"))
     )
-    heads = (
+    return (
         tokens.join(common.where(F.col("closing") >= closing_share), "word", "left_semi")
         .groupBy("stock_code")
         .agg(F.min(F.struct("place", "before", "word")).alias("head"))
@@ -76,10 +74,23 @@ def product_taxonomy(
         .join(compounds, ["before", "word"], "left")
         .select("stock_code", F.coalesce("compound", "word").alias("kind"))
     )
-    labelled = stage(products.join(heads, "stock_code", "left").fillna(UNCATEGORISED, ["kind"]))
-    kinds = labelled.groupBy("kind").count()
-    kinds = kinds.withColumn("category", F.when(F.col("count") >= min_products, F.col("kind")).otherwise(UNCATEGORISED))
-    sizes = kinds.groupBy("category").agg(F.sum("count").alias("category_products"))
-    return labelled.join(kinds.join(sizes, "category"), "kind").select(
+
+
+def product_taxonomy(
+    lines: DataFrame, min_products: int = 3, closing_share: float = 0.25, binding_share: float = 0.8
+) -> DataFrame:
+    """One row per stock code with its plain name, its category and that category's size.
+
+    A word is a kind of product if it closes ``closing_share`` of the names it is in, and it binds the word
+    before it if ``binding_share`` of that word's uses are there. Smaller categories than ``min_products``,
+    and codes without a name, go to OTHER.
+    """
+    products = stage(_product_names(lines))
+    kinds = _kinds(_tokens(products), min_products, closing_share, binding_share)
+    labelled = stage(products.join(kinds, "stock_code", "left").fillna(UNCATEGORISED, ["kind"]))
+    category = F.when(F.col("count") >= min_products, F.col("kind")).otherwise(UNCATEGORISED)
+    categories = labelled.groupBy("kind").count().withColumn("category", category)
+    sizes = categories.groupBy("category").agg(F.sum("count").alias("category_products"))
+    return labelled.join(categories.join(sizes, "category"), "kind").select(
         "stock_code", F.col("name").alias("product_name"), "category", "category_products"
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.churn import OUTREACH_ABOVE
 from tillroll.operators.history import CHURN_DAYS
+from tillroll.sources import files
 from tillroll.sources.outputs import OutputFolder
 from tillroll.sources.tables import small_table
 
@@ -22,7 +23,7 @@ SEGMENT_ADVICE = {
     "Hibernating": "try once more, then stop mailing",
 }
 
-_AMOUNT, _COUNT, _PERCENT, _SCORE = "{:,.2f}", "{:,.0f}", "{:.1f} %", "{:.4f}"
+_AMOUNT, _COUNT, _PERCENT, _SCORE = "{:,.2f}", "{:,.0f}", "{:.1f}%", "{:.4f}"
 _USABLE_MAPE = 15
 
 Tables = Mapping[str, DataFrame]
@@ -72,8 +73,8 @@ def _revenue(headline: Row, tables: Tables) -> Iterator[Entry]:
 def _segments(headline: Row, tables: Tables) -> Iterator[Entry]:
     yield _figure("Clusters", headline.chosen_k, _COUNT)
     for row in tables["segment_summary"].orderBy(F.desc("revenue")).collect():
-        yield _figure(f"{row.segment}: customers", row.customers, f"{_COUNT} ({row.customer_pct:.1f} %)")
-        yield _figure(f"{row.segment}: revenue", row.revenue, f"{_AMOUNT} ({row.revenue_pct:.1f} %)")
+        yield _figure(f"{row.segment}: customers", row.customers, f"{_COUNT} ({row.customer_pct:.1f}%)")
+        yield _figure(f"{row.segment}: revenue", row.revenue, f"{_AMOUNT} ({row.revenue_pct:.1f}%)")
         yield _note(f"{row.segment}: action", SEGMENT_ADVICE.get(row.segment, "review by hand"))
 
 
@@ -83,7 +84,7 @@ def _forecast(headline: Row, tables: Tables) -> Iterator[Entry]:
     yield _figure("Held-out MAE", headline.forecast_mae, _AMOUNT)
     yield _figure("Held-out MAPE", headline.forecast_mape, _PERCENT)
     for row in tables["revenue_forecast"].where(F.col("phase") == "future").orderBy("month_start").collect():
-        bounds = f"(95 %: {row.lower_bound:,.0f} to {row.upper_bound:,.0f})"
+        bounds = f"(95%: {row.lower_bound:,.0f} to {row.upper_bound:,.0f})"
         yield _figure(f"Forecast for {row.month_start:%Y-%m}", row.forecast, f"{_AMOUNT} {bounds}")
     yield _figure("Next quarter", headline.next_quarter_revenue, _AMOUNT)
     if headline.forecast_mape is not None:
@@ -145,6 +146,6 @@ def write_report(headline: DataFrame, tables: Tables, out: OutputFolder) -> Data
         rows += [(number, title, line_no, *entry) for line_no, entry in enumerate(entries, start=1)]
         lines += ["", f"{number}. {title}", *[f"   {entry.metric:<34} {entry.text}" for entry in entries]]
     text = small_table(out.spark, [("\n".join(lines),)], "text string")
-    text.write.mode("overwrite").text(out.path("report_text"))
+    files.replacing(text, out.path("report_text"), "text").save()
     schema = "section_no int, section string, line_no int, metric string, value double, text string"
     return out.write("report", small_table(out.spark, rows, schema))

@@ -59,9 +59,12 @@ class BatchTable:
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the rows of one batch and return them as stored."""
         rows, path = rows.select(*self.schema.names), self._batch_path(batch_id)
+        if self._partition_by:
+            # Rebalancing gathers small partitions into few files and still splits a large one over many tasks.
+            rows = rows.hint("rebalance", *self._partition_by)
         if self._sort_by:
-            rows = rows.sortWithinPartitions(*self._sort_by)
-        rows.write.mode("overwrite").partitionBy(*self._partition_by).parquet(path)
+            rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
+        files.replacing(rows, path).partitionBy(*self._partition_by).save()
         return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.sources import files
 from tillroll.sources.outputs import OutputFolder
 
 LANDING = "restored_exports"
@@ -15,7 +16,7 @@ def restore_exports(archive: DataFrame, out: OutputFolder) -> str:
     name in hexadecimal, which is safe on every file system.
     """
     lines = archive.select(F.concat(F.lit("x"), F.hex("file_name")).alias("export"), "line_text")
-    lines.write.mode("overwrite").partitionBy("export").text(out.path(LANDING))
+    files.replacing(lines, out.path(LANDING), "text").partitionBy("export").save()
     return out.path(LANDING)
 
 

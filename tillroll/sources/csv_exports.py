@@ -8,6 +8,7 @@ does not allow.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.sources import files
 from tillroll.sources.outputs import OutputFolder
 from tillroll.sources.schema import LINE_COLUMNS, LINE_SCHEMA, REQUIRED_COLUMNS, SALES_SCHEMA
 
@@ -109,7 +110,7 @@ def write_sales_csv(sales: DataFrame, out: OutputFolder) -> str:
     """Write cleaned sales as CSV with a header, keeping blanks, quotes and nulls intact; returns the path."""
     # As text, a time is written like those of the exports and shows a fraction only if it has one.
     rows = sales.select(*SALES_SCHEMA.names).withColumn("invoice_date", F.col("invoice_date").cast("string"))
-    rows.write.mode("overwrite").options(**_DIALECT, header=True).csv(out.path(SALES_EXPORT))
+    files.replacing(rows, out.path(SALES_EXPORT), "csv").options(**_DIALECT, header=True).save()
     return out.path(SALES_EXPORT)
 
 

@@ -2,7 +2,10 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# What a finished or an interrupted write of a table or an MLlib model leaves in its folder.
+_TRACES_OF_A_WRITE = "{_SUCCESS,_temporary,part-*,*=*,metadata}"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -10,6 +13,12 @@ def _locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.exists(hadoop_path)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder."""
     file_system, hadoop_path = _locate(spark, path)
@@ -18,8 +27,22 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` ran to its end."""
-    file_system, marker = _locate(spark, f"{path}/_SUCCESS")
-    return file_system.exists(marker)
+    return exists(spark, f"{path}/_SUCCESS")
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` unless ``path`` is free, an empty folder or the output of an earlier write."""
+    file_system, hadoop_path = _locate(spark, path)
+    if file_system.exists(hadoop_path) and len(file_system.listStatus(hadoop_path)):
+        if not file_system.globStatus(hadoop_path.suffix(f"/{_TRACES_OF_A_WRITE}")):
+            raise FileExistsError(f"{path} holds something other than an earlier output; choose another folder")
+
+
+def replacing(table: DataFrame, path: str, file_format: str = "parquet") -> DataFrameWriter:
+    """A writer whose ``save()`` takes the place of an earlier output at ``path`` and marks its completion."""
+    require_replaceable(table.sparkSession, path)
+    options = {"path": path, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    return table.write.format(file_format).mode("overwrite").options(**options)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -16,8 +16,9 @@ log = logging.getLogger(__name__)
 class OutputFolder:
     """Named Parquet tables under one root.
 
-    Writing a table again replaces that table alone; the root and all else in it are left as they are.
-    Without a root the tables go to scratch space and last until the application ends.
+    Writing a table again replaces that table alone; the root and all else in it are left as they are,
+    and a foreign file or folder of the same name is an error. Without a root the tables go to scratch
+    space and last until the application ends.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -42,7 +43,7 @@ class OutputFolder:
 
     def write(self, name: str, table: DataFrame) -> DataFrame:
         """Store ``table`` and return it as stored, so that later steps do not compute it again."""
-        table.write.mode("overwrite").parquet(self.path(name))
+        files.replacing(table, self.path(name)).save()
         log.info("wrote %s", self.path(name))
         return self.spark.read.schema(table.schema).parquet(self.path(name))
 

@@ -12,30 +12,30 @@ from tillroll.sources import files
 from tillroll.sources.schema import TABLE_SCHEMAS, check_schema
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where table ``name`` lies: a Parquet file, or a folder of them."""
-    return f"{data_dir}/{name}.parquet"
+def _locate(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Table ``name`` is the file or folder ``<name>.parquet``, or the folder ``<name>`` that a load job wrote."""
+    plain = f"{data_dir}/{name}"
+    was_loaded = files.is_folder(spark, plain) and not files.exists(spark, f"{plain}.parquet")
+    return plain if was_loaded else f"{plain}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table under its declared schema, after checking its columns and types."""
-    path, declared = table_path(data_dir, name), TABLE_SCHEMAS[name]
+    path, declared = _locate(spark, data_dir, name), TABLE_SCHEMAS[name]
     stored = spark.read.parquet(path)
     check_schema(stored.schema, declared, path)
     return stored if stored.schema == declared else spark.read.schema(declared).parquet(path)[declared.names]
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read an input table as a stream of its files, oldest first, under its declared schema."""
-    path, declared = table_path(data_dir, name), TABLE_SCHEMAS[name]
+    path, declared = _locate(spark, data_dir, name), TABLE_SCHEMAS[name]
     reader = spark.readStream.schema(declared)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if not files.is_folder(spark, path):
+    if files.exists(spark, path) and not files.is_folder(spark, path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern of one choice.
-        path = table_path(data_dir, f"{{{name}}}")
+        path = f"{data_dir}/{{{name}}}.parquet"
     return reader.parquet(path).select(*declared.names)
 
 

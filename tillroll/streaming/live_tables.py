@@ -6,9 +6,10 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators import revenue, rfm
+from tillroll.operators import revenue
 from tillroll.sources.batches import OPENING_BATCH, BatchTable, KeyedTable, unseen
 from tillroll.sources.outputs import OutputFolder
+from tillroll.sources.scratch import stage
 
 
 class _RunningTotals(KeyedTable):
@@ -16,12 +17,15 @@ class _RunningTotals(KeyedTable):
 
     COMBINE: ClassVar[dict[str, Callable[[str], Column]]]
 
+    def _combine(self, parts: DataFrame, *keys: str) -> DataFrame:
+        totals = [combine(name).alias(name) for name, combine in self.COMBINE.items() if name in parts.columns]
+        return parts.groupBy(*keys).agg(*totals)
+
     def _merge(self, batch_id: int, changes: DataFrame, *more_changes: DataFrame) -> None:
         parts = self.lookup(changes, before=batch_id)
         for part in (changes, *more_changes):
             parts = parts.unionByName(part, allowMissingColumns=True)
-        totals = [combine(name).alias(name) for name, combine in self.COMBINE.items()]
-        self.upsert(batch_id, parts.groupBy(*self.keys).agg(*totals))
+        self.upsert(batch_id, self._combine(parts, *self.keys))
 
 
 class _SeenPairs(BatchTable):
@@ -79,14 +83,18 @@ class Customers(_RunningTotals):
         super().__init__(out, "customers", schema, ["customer_id"])
         self._invoices = _SeenPairs(out, "customer_invoices", "invoice_no string, customer_id long")
 
+    @staticmethod
+    def _as_totals(sales: DataFrame) -> DataFrame:
+        booked_at, amount = F.col("invoice_date"), F.col("line_revenue")
+        return sales.withColumns({"first_purchase": booked_at, "last_purchase": booked_at, "monetary": amount})
+
     def start_from(self, ledger_sales: DataFrame) -> None:
         """Fill the table from the ledger, unless an earlier run has done so."""
         if not self.has(OPENING_BATCH):
-            self._invoices.write(OPENING_BATCH, ledger_sales.select("invoice_no", "customer_id").distinct())
-            self.upsert(OPENING_BATCH, rfm.customer_totals(ledger_sales))
+            purchases = stage(self._combine(self._as_totals(ledger_sales), "invoice_no", "customer_id"))
+            self._invoices.write(OPENING_BATCH, purchases)
+            self.upsert(OPENING_BATCH, self._combine(purchases.withColumn("frequency", F.lit(1)), *self.keys))
 
     def add(self, sales: DataFrame, batch_id: int) -> None:
         """Update known customers and insert new ones."""
-        booked_at, amount = F.col("invoice_date"), F.col("line_revenue")
-        lines = sales.withColumns({"first_purchase": booked_at, "last_purchase": booked_at, "monetary": amount})
-        self._merge(batch_id, lines, self._invoices.count_new(sales, batch_id, "frequency"))
+        self._merge(batch_id, self._as_totals(sales), self._invoices.count_new(sales, batch_id, "frequency"))

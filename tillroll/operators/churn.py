@@ -115,6 +115,7 @@ class ChurnModel:
             subsamplingRate=boosting.subsample,
             seed=boosting.seed,
             maxBins=boosting.bins,
+            checkpointInterval=20,
             # Without a floor, rounding error looks like a gain and nodes of one class go on splitting.
             minInfoGain=1e-6,
         )

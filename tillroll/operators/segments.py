@@ -14,6 +14,7 @@ from tillroll.operators.ordering import average_rank
 from tillroll.operators.rfm import MEASURES
 from tillroll.operators.silhouette import MAX_CLUSTERS, euclidean_silhouette
 from tillroll.sources.outputs import OutputFolder
+from tillroll.sources.scratch import cached
 from tillroll.sources.tables import collect_bounded, small_table
 
 Z_COLUMNS = tuple(f"z_{measure}" for measure in MEASURES)
@@ -87,13 +88,17 @@ class SegmentModel:
         return cls(scaler, {row.cluster_id: row[1:] for row in rows})
 
     def assign(self, customers: DataFrame) -> DataFrame:
-        """Add the z-scores, the nearest ``cluster_id``, its ``squared_distance`` and its ``segment``."""
-        segment = F.lit(None).cast("string")
-        for cluster_id, name in self.names.items():
-            segment = F.when(F.col("cluster_id") == cluster_id, name).otherwise(segment)
-        nearest = F.array_compact(F.array(nearest_centre(Z_COLUMNS, self.centres)))
-        placed = self.scaler.apply(customers).select("*", F.inline(nearest))
-        return placed.withColumnRenamed("distance", "squared_distance").withColumn("segment", segment)
+        """Add the z-scores, the nearest ``cluster_id``, its ``squared_distance`` and its ``segment``.
+
+        A model without centres places nobody.
+        """
+        names = F.create_map(*[F.lit(part) for pair in self.names.items() for part in pair])
+        return (
+            self.scaler.apply(customers if self.centres else customers.limit(0))
+            .select("*", F.inline(F.array(nearest_centre(Z_COLUMNS, self.centres))))
+            .withColumnRenamed("distance", "squared_distance")
+            .withColumn("segment", names.cast("map<bigint, string>")[F.col("cluster_id")])
+        )
 
     def named_from(self, customers: DataFrame) -> "SegmentModel":
         """This model with the names that its clusters earn among ``customers``."""
@@ -144,10 +149,10 @@ def refine_centres(customers: DataFrame, model: SegmentModel, max_iterations: in
     """Move the model's centres until no customer changes cluster; one row per centre."""
     rows = []
     if model.centres:
-        points = model.scaler.apply(customers).select(*Z_COLUMNS)
         ids = sorted(model.centres)
         start = np.array([model.centres[cluster_id] for cluster_id in ids])
-        result = kmeans.refine(points, {len(ids): start}, max_iterations)[len(ids)]
+        with cached(model.scaler.apply(customers).select(*Z_COLUMNS)) as points:
+            (result,) = kmeans.refine(points, {0: start}, max_iterations).values()
         rows = zip(ids, result.sizes, *result.centres.T, result.inertia)
     position = ", ".join(f"{name} double" for name in Z_COLUMNS)
     schema = f"cluster_id long, customers long, {position}, inertia double"

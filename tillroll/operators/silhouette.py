@@ -37,17 +37,17 @@ def squared_silhouette(clustered: DataFrame, columns: Sequence[str]) -> DataFram
     The mean squared distance to a cluster's members is the squared distance to their mean plus their spread.
     """
     shapes = collect_bounded(clustered.groupBy("cluster_id").agg(*_shape(columns)), MAX_CLUSTERS, "clusters")
-    own, others = F.lit(None).cast("double"), {}
+    own, others = [F.lit(None).cast("double")], {}
     for shape in shapes:
         is_member = F.col("cluster_id") == shape.cluster_id
         distance = squared_distance(columns, shape.centre) + shape.spread
         if shape.size > 1:
-            own = F.when(is_member, distance * (shape.size / (shape.size - 1))).otherwise(own)
+            own.append(F.when(is_member, distance * (shape.size / (shape.size - 1))))
         if len(shapes) > 1:
             others[shape.cluster_id] = F.when(is_member, math.inf).otherwise(distance)
     neighbour = F.col("neighbour")
     return (
-        clustered.withColumns({"own": own, "neighbour": smallest(others)})
+        clustered.withColumns({"own": F.coalesce(*own), "neighbour": smallest(others)})
         .withColumn("neighbour_id", neighbour["cluster_id"])
         .withColumn("silhouette", _silhouette(F.col("own"), neighbour["distance"]))
         .drop("own", "neighbour")

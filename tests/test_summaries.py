@@ -1,8 +1,12 @@
 """Corner cases of the sales summaries, on rows small enough to check by hand."""
 
+import math
 from datetime import date, datetime
 
+from pyspark.sql import functions as F
+
 from tests.support import Line, ledger
+from tillroll.functions.numbers import money
 from tillroll.operators import activity, baskets, cleaning, products, returns, revenue
 
 
@@ -57,3 +61,10 @@ def test_a_month_needs_both_sales_and_returns_to_have_a_rate(spark):
     sales = sales_of(spark, [Line(), Line(invoice_date=datetime(2024, 3, 1))])
     rates = returns.monthly_return_rate(revenue.by_month(sales), cleaning.return_lines(ledger(spark, credited)))
     assert rates.collect() == [(date(2024, 1, 1), 2.0, 6.0, 300.0)]
+
+
+def test_money_does_not_depend_on_the_last_bit_of_a_sum(spark):
+    half = 258.27365
+    amounts = [math.nextafter(half, 0), half, -math.nextafter(half, 0), 258.273649, 0.1 + 0.2, 123456789012.34]
+    rounded = spark.range(1).select(*[money(F.lit(amount)) for amount in amounts]).first()
+    assert rounded == (258.2737, 258.2737, -258.2737, 258.2736, 0.3, 123456789012.34)

@@ -5,9 +5,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY_DECIMALS = 4
 NOISE = 1e-6
 
+_MONEY_UNITS = 10_000
 _ERF_TERMS = 150
 _ERF_IS_ONE_FROM = 6.0
 
@@ -18,8 +18,12 @@ def sql_double(value: float) -> str:
 
 
 def money(amount: Column | str) -> Column:
-    """Round a summed amount, so that equal sums compare as equal."""
-    return F.round(amount, MONEY_DECIMALS)
+    """Round a summed amount to 4 decimals, so that equal sums compare as equal.
+
+    A sum that is a half, give or take float error, goes away from zero in whatever order it was added up.
+    """
+    units = (F.col(amount) if isinstance(amount, str) else amount) * _MONEY_UNITS
+    return F.rint(units + F.signum(units) * 1e-5) / _MONEY_UNITS
 
 
 def denoise(value: Column) -> Column:

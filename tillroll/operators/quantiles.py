@@ -2,7 +2,7 @@
 
 Spark's exact ``percentile`` gathers every distinct value in one task. Here a pass instead counts the rows
 per cell of a fixed-size histogram, and the next pass splits only the cells that hold a wanted position.
-Prices settle in one pass and other columns in two or three, however skewed they are. Only the cells
+Prices usually settle in one pass and other columns in two to four, however skewed. Only the cells
 around the wanted positions, two per quantile, ever leave the executors.
 """
 

@@ -92,12 +92,16 @@ def exact_cuts(customers: DataFrame, scores: int = 5) -> ScoreCuts:
 
 
 def approx_cuts(customers: DataFrame, scores: int = 5, accuracy: int = 2000) -> ScoreCuts:
-    """Cuts from two passes of quantile sketches: one finds each value, one the customer id among its ties."""
+    """Cuts from two passes of quantile sketches: one finds each value, one the customer id among its ties.
+
+    Recency has only as many values as there are days, so its edges are exact at no extra cost.
+    """
     levels = _levels(scores)
     values = customers.agg(
         F.count("*").alias("customers"),
         F.min("customer_id").alias("first_id"),
-        *[F.percentile_approx(name, levels, accuracy).alias(name) for name in MEASURES],
+        F.percentile("recency", levels).alias("recency"),
+        *[F.percentile_approx(name, levels, accuracy).alias(name) for name in _RANKED_MEASURES],
     ).first()
     if not values.customers:
         return ScoreCuts([], [], [])
@@ -125,7 +129,7 @@ def approx_cuts(customers: DataFrame, scores: int = 5, accuracy: int = 2000) ->
         name: [(value, last_id(level, tie)) for value, level, tie in zip(values[name], levels, tied[name])]
         for name in _RANKED_MEASURES
     }
-    return ScoreCuts(recency=values.recency, **ranked)
+    return ScoreCuts(recency=[round(edge, 9) for edge in values.recency], **ranked)
 
 
 def _count_true(conditions: list[Column]) -> Column:

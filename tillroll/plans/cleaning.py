@@ -9,13 +9,17 @@ from tillroll.session import run_together
 from tillroll.sources.outputs import OutputFolder
 from tillroll.sources.scratch import stage
 
+CLEAN_SALES, GUEST_SALES = "sales/is_guest=0", "sales/is_guest=1"
+
 
 def run_cleaning(
     ledger: DataFrame, out: OutputFolder, rules: CleaningRules = DEFAULT_RULES
 ) -> dict[str, DataFrame]:
-    """Deliver the quality report, then the cleaned sales, all sales, the returns and the audit.
+    """Deliver the quality report of the raw rows, then the sales, the returns and the audit.
 
-    One shuffle counts the copies of each line; the last four tables all derive from its result.
+    One shuffle counts the copies of each line, and the last three all derive from its result. The table
+    ``sales`` holds all sales with guests flagged; its partition ``is_guest=0`` is the cleaned sales to known
+    customers, which are thus not stored twice.
     """
     profile, counted = run_together(
         out.spark,
@@ -25,10 +29,15 @@ def run_cleaning(
 
     def deliver_lines() -> dict[str, DataFrame]:
         lines = counted.where(cleaning.is_sale(rules)).drop("copies")
-        flagged = cleaning.flag_guests(cleaning.repair_lines(lines, rules))
-        return out.write_all(
-            clean_sales=cleaning.drop_guests(flagged), all_sales=flagged, returns=cleaning.return_lines(counted)
+        sales = cleaning.repair_lines(lines, rules)
+        identified, guests, returns = run_together(
+            out.spark,
+            lambda: out.write(CLEAN_SALES, sales.where(~cleaning.is_guest())),
+            lambda: out.write(GUEST_SALES, sales.where(cleaning.is_guest())),
+            lambda: out.write("returns", cleaning.return_lines(counted)),
         )
+        flagged = cleaning.flag_guests(identified.unionByName(guests))
+        return {"clean_sales": identified, "sales": flagged, "returns": returns}
 
     tables, steps = run_together(
         out.spark, deliver_lines, lambda: out.write("cleaning_audit", audit.cleaning_audit(counted, rules))

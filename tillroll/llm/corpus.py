@@ -46,9 +46,19 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
     return one_per_id(docs, "doc_id", text_variant(), text_or_empty())
 
 
+def per_key(table: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregates by ``key``, fit to be joined back to rows among which one key may be hot.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. The key is therefore derived anew,
+    which makes Spark shuffle this small side once more rather than join it where it was aggregated.
+    """
+    derived = F.when(F.count("*") > 0, F.col(key)).alias("_key")
+    return table.groupBy(key).agg(derived, *aggregates).drop(key).withColumnRenamed("_key", key)
+
+
 def later_copies(digests: DataFrame) -> DataFrame:
     """``id`` and ``first_id`` of the rows whose ``digest`` a smaller id has too."""
-    groups = digests.groupBy("digest").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+    groups = per_key(digests, "digest", F.min("id").alias("first_id"), F.count("*").alias("copies"))
     members = digests.join(groups.where(F.col("copies") > 1), "digest")
     return members.where(F.col("id") != F.col("first_id")).select("id", "first_id")
 

@@ -41,7 +41,7 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 10) ->
     spread = F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("sites")
     estimates = stage(lines.groupBy("line").agg(spread).where(F.col("sites") >= min_sites - margin))
     is_certain = F.col("sites") >= min_sites + margin
-    doubtful = lines.join(estimates.where(~is_certain), "line", "left_semi")
+    doubtful = stage(lines.select("line", "site").join(estimates.where(~is_certain), "line", "left_semi"))
     counted = doubtful.groupBy("line").agg(F.count_distinct("site").alias("sites"))
     return estimates.where(is_certain).unionByName(counted.where(F.col("sites") >= min_sites)).select("line")
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.alignment import banded_edit_distance
 from tillroll.llm.components import connected_components, with_component
-from tillroll.llm.corpus import later_copies, one_per_id, text_or_empty, text_variant, texts_by_id
+from tillroll.llm.corpus import later_copies, one_per_id, per_key, text_or_empty, text_variant, texts_by_id
 from tillroll.llm.tokens import Words, combine, expand, gram_hashes, mix, run_starts, slices
 from tillroll.sources.scratch import stage
 
@@ -85,7 +85,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     copies = stage(later_copies(sketches))
 
     entries = sketches.join(copies, "id", "left_anti").select("id", "size", F.explode("buckets").alias("bucket"))
-    pivots = entries.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("members"))
+    pivots = per_key(entries, "bucket", F.min("id").alias("pivot"), F.count("*").alias("members"))
     members = stage(entries.join(pivots.where(F.col("members") > 1), "bucket"))
     texts = stage(texts_by_id(docs).join(members, "id", "left_semi"))
 
@@ -151,7 +151,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
     """The members of buckets in which two documents of different classes have not been compared."""
     others = with_component(members.where((F.col("members") > 2) & (F.col("id") != F.col("pivot"))), classes)
-    mixed = others.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("is_mixed"))
+    mixed = per_key(others, "bucket", (F.min("component") < F.max("component")).alias("is_mixed"))
     return members.join(mixed.where("is_mixed"), "bucket").select("id")
 
 
@@ -169,7 +169,7 @@ def _rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     lists = texts.mapInArrow(list_shingles, "id long, shingles array<long>")
     shingles = lists.withColumn("size", F.size("shingles")).select("id", "size", F.explode("shingles").alias("shingle"))
-    shared = shingles.groupBy("shingle").agg(F.count("*").alias("texts")).where(F.col("texts") > 1)
+    shared = per_key(shingles, "shingle", F.count("*").alias("texts")).where(F.col("texts") > 1)
     commonest_first = Window.partitionBy("id").orderBy(F.desc("texts"), "shingle")
     overlap = (F.row_number().over(commonest_first) + _ROUNDING) / similarity.threshold
     ranked = shingles.join(shared, "shingle").withColumn("overlap", overlap).where(F.col("overlap") >= F.col("size"))
@@ -191,18 +191,17 @@ def _possible_pairs(joined: DataFrame) -> DataFrame:
 def _pairs_with_hubs(rarest: DataFrame) -> DataFrame:
     """Each text with the most typical holder of each of its shingles, which joins most of a large group at once."""
     typical = F.struct(F.col("reach") / F.col("size"), "id")
-    hubs = rarest.groupBy("shingle").agg(F.max_by(_as_partner(), typical).alias("partner"))
+    hubs = per_key(rarest, "shingle", F.max_by(_as_partner(), typical).alias("partner"))
     return _possible_pairs(rarest.join(hubs, "shingle"))
 
 
 def _pairs_across_classes(rarest: DataFrame) -> DataFrame:
     """All pairs that can still join two classes. A shingle's largest class is never paired with itself."""
     classes = rarest.groupBy("shingle", "component").agg(F.count("*").alias("texts"), F.min("size").alias("size"))
-    summary = classes.groupBy("shingle").agg(
-        F.max(F.struct("texts", "component"))["component"].alias("largest"), F.min("size").alias("least_size")
-    )
+    largest = F.max(F.struct("texts", "component"))["component"]
+    summary = per_key(classes, "shingle", largest.alias("largest"), F.min("size").alias("least_size"))
     is_open = (F.col("component") != F.col("largest")) & (F.col("reach") >= F.col("least_size"))
     partners = rarest.select("shingle", _as_partner().alias("partner"))
-    joined = rarest.join(summary, "shingle").where(is_open).join(partners, "shingle")
+    joined = stage(rarest.join(summary, "shingle").where(is_open)).join(partners, "shingle")
     once = (F.col("partner.component") == F.col("largest")) | (F.col("partner.id") < F.col("id"))
     return _possible_pairs(joined.where(once))

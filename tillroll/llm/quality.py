@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import ROW_KEY_TYPE, keyed_rows, row_key, text_or_empty
+from tillroll.llm.corpus import ROW_KEY_TYPE, keyed_rows, per_key, row_key, text_or_empty
 from tillroll.llm.quality_model import DocumentClassifier
 from tillroll.llm.tokens import slices
 from tillroll.sources.scratch import stage
@@ -65,9 +65,8 @@ def with_site_posteriors(evidence: DataFrame, base_rate: float) -> DataFrame:
     good = F.col("p_good")
     sums = [F.count("*").alias("path_docs"), F.sum(good).alias("path_good"), F.sum(good * good).alias("squares")]
     paths = evidence.groupBy("host", "path").agg(*sums)
-    hosts = paths.groupBy("host").agg(
-        F.sum("path_docs").alias("host_docs"), F.sum("path_good").alias("host_good"), F.count("*").alias("host_paths")
-    )
+    sums = [F.sum("path_docs").alias("host_docs"), F.sum("path_good").alias("host_good")]
+    hosts = per_key(paths, "host", *sums, F.count("*").alias("host_paths"))
     sites = stage(paths.join(hosts, "host"))
     rate, host_strength, path_strength = _hyperparameters(sites, base_rate)
 

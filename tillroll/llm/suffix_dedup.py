@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import exact_copies, texts_by_id
+from tillroll.llm.corpus import exact_copies, per_key, texts_by_id
 from tillroll.llm.suffix_array import repeated_spans
 from tillroll.llm.tokens import (
     byte_gram_hashes,
@@ -52,7 +52,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, segments_per_ancho
     originals = texts.where(F.coalesce("first_id", "id") == F.col("id")).select("id", "text")
 
     segments = originals.mapInArrow(partial(_segments, length), f"anchor long, weight byte, {_SPANS}")
-    shared = segments.groupBy("anchor").agg(F.sum("weight").alias("total")).where(F.col("total") > 1)
+    shared = per_key(segments, "anchor", F.sum("weight").alias("total")).where(F.col("total") > 1)
     place = F.struct("anchor", "start", "end", (F.col("total") > segments_per_anchor).alias("is_crowded"))
     places = segments.join(shared, "anchor").groupBy("id").agg(F.collect_list(place).alias("places"))
     suspects = originals.join(places, "id")

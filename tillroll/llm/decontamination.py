@@ -32,13 +32,13 @@ class Matching:
 
     An alignment earns 1 for each equal word and loses 1/2 for each changed, added or missing one. A copy earns
     ``threshold`` times the item's words, but at least ``min_words`` and need never exceed ``enough_words``: very
-    short items flag nothing, and a long excerpt of a long item is a copy. An n-gram of ``seed_words`` is a seed
+    short items flag nothing, and an excerpt that long is always a copy. An n-gram of ``seed_words`` is a seed
     if it is in the rarer half of its item, or if its chance and the number of items that have it are small.
     """
 
     threshold: float = 0.5
     min_words: int = 8
-    enough_words: int = 30
+    enough_words: int = 13
     seed_words: int = 3
     max_seed_chance: float = 1e-8
     max_seed_items: int = 8

@@ -13,12 +13,22 @@ from tillroll.sources.outputs import OutputFolder
 
 def loess(values: np.ndarray, robustness: np.ndarray, window: int, places) -> np.ndarray:
     """Fit a weighted line around each place, one at a time."""
-    times, fitted = np.arange(len(values)), []
+    values, robustness, fitted = values.tolist(), robustness.tolist(), []
+    width = min(window, len(values))
     for place in places:
-        distances = np.abs(times - place)
-        reach = np.sort(distances)[:window][-1] + max(window - len(values), 0) // 2
-        weights = np.clip(1 - (distances / reach) ** 3, 0, None) ** 3 * robustness
-        fitted.append(np.polyfit(times - place, values, 1, w=np.sqrt(weights))[1])
+        first = min(max(place - window // 2, 0), len(values) - width)
+        reach = max(place - first, first + width - 1 - place) + (window - width) // 2
+        total = by_time = by_square = by_value = by_both = 0.0
+        for time in range(first, first + width):
+            gap = time - place
+            weight = (1 - (abs(gap) / reach) ** 3) ** 3 * robustness[time]
+            total, by_time, by_square = total + weight, by_time + weight * gap, by_square + weight * gap**2
+            by_value, by_both = by_value + weight * values[time], by_both + weight * gap * values[time]
+        determinant = total * by_square - by_time**2
+        if determinant > 1e-12 * total**2:
+            fitted.append((by_square * by_value - by_time * by_both) / determinant)
+        else:
+            fitted.append(by_value / total if total else values[min(max(place, 0), len(values) - 1)])
     return np.array(fitted)
 
 
@@ -61,6 +71,11 @@ def test_stl_equals_the_point_by_point_version(length, reweightings):
     assert np.array(found) == pytest.approx(np.array(plain_stl(trade(length), reweightings)), abs=1e-3)
 
 
+def test_stl_stays_locally_linear_over_eight_years_and_all_reweightings():
+    found = stl.decompose(trade(3000), stl.StlSettings())
+    assert np.array(found) == pytest.approx(np.array(plain_stl(trade(3000), 15)), abs=0.02)
+
+
 def test_a_spike_and_a_missing_day_are_flagged_and_leave_the_pattern_alone(spark, tmp_path):
     days = daily(trade(140) + 500 * (np.arange(140) == 60))
     tables = run_anomalies(spark_table(spark, days.drop(100)), OutputFolder(spark, str(tmp_path)))

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tests.support import expected, frame, spark_table
-from tillroll.operators import forecasts
+from tillroll.operators import forecasts, neural
 from tillroll.operators.forecasts import COEFFICIENTS
 from tillroll.plans import forecasting
 from tillroll.sources.outputs import OutputFolder
@@ -159,3 +159,26 @@ def test_the_neural_model_beats_last_years_quantiles_on_held_out_months(spark, l
         error = held_out["revenue"] - held_out["stock_code"].map(last_year.quantile(level))
         assert loss < np.maximum(level * error, (level - 1) * error).mean()
         assert coverage >= level - 0.05
+
+
+def test_order_selection_reports_series_that_are_too_short(spark):
+    series = pd.concat([months(np.arange(26.0), code="new"), months(np.arange(27.0) ** 1.5, code="old")])
+    new, old = sorted(forecasts.select_sarima_orders(spark_table(spark, series), ["code"]).collect())
+    assert (new.history_months, new.status, new.model, new.aic) == (26, "too_short", None, None)
+    assert old.status == "selected" and old.model
+
+
+def test_the_neural_model_ignores_the_cluster_and_only_its_future_sees_the_last_quarter(spark, monkeypatch):
+    history = np.random.default_rng(2).gamma(2, 50, (20, 30))
+
+    def weights(revenue: np.ndarray, parallelism: int) -> pd.Series:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", parallelism)
+        series = spark_table(spark, pd.concat([months(row, code=code) for code, row in enumerate(revenue)]))
+        networks = neural.neural_forecast(series.repartition(parallelism), ["code"], epochs=2)[1]
+        return frame(networks).set_index("phase")["weights"]
+
+    monkeypatch.setattr(neural, "_EXAMPLES_PER_SHARD", 150)
+    small, large = weights(history, 1), weights(history, 6)
+    assert np.allclose(small["future"], large["future"]) and np.allclose(small["holdout"], large["holdout"])
+    booming = weights(history * np.where(np.arange(30) < 27, 1, 9), 1)
+    assert np.allclose(small["holdout"], booming["holdout"]) and not np.allclose(small["future"], booming["future"])

@@ -52,12 +52,12 @@ class QuantileNet:
         parts = [features.T @ at_hidden, at_hidden.sum(axis=0), activity.T @ at_output, at_output.sum(axis=0)]
         return np.concatenate([part.ravel() for part in parts])
 
-    def descend(self, weights: np.ndarray, examples: Examples, rate: float, sweeps: int, seed: int) -> np.ndarray:
-        """The weights after ``sweeps`` runs of Adam (Kingma and Ba, 2015) over the examples, in mini-batches."""
+    def descend(self, weights: np.ndarray, examples: Examples, rate: float, steps: int, seed: int) -> np.ndarray:
+        """The weights after ``steps`` mini-batches of Adam (Kingma and Ba, 2015), cycling through the examples."""
         random, count = np.random.default_rng(seed), len(examples.features)
-        order = np.concatenate([random.permutation(count) for _ in range(sweeps)])
+        order = np.concatenate([random.permutation(count) for _ in range(0, steps * _BATCH, count)])
         mean, square = 0.0, 0.0
-        for step, rows in enumerate(np.array_split(order, max(len(order) // _BATCH, 1)), start=1):
+        for step, rows in enumerate(order[: steps * _BATCH].reshape(steps, _BATCH), start=1):
             slope = self.gradient(weights, Examples(*[part[rows] for part in examples]))
             mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
             weights = weights - rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)

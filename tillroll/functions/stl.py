@@ -4,6 +4,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# With less spread in time than this, all weight lies on one neighbour and there is no slope to fit.
+_MIN_SPREAD = 1e-12
+
 
 @dataclass(frozen=True)
 class StlSettings:
@@ -32,7 +35,6 @@ class _Loess:
         self.offsets = self.neighbours - places
         reach = np.abs(self.offsets).max(axis=1, keepdims=True) + (window - width) // 2
         self.closeness = _taper(np.abs(self.offsets) / reach, 3)
-        self.min_spread = (0.001 * (length - 1)) ** 2
         self.overhang = overhang
 
     def __call__(self, values: np.ndarray, robustness: np.ndarray) -> np.ndarray:
@@ -42,7 +44,7 @@ class _Loess:
         middle = (weights * self.offsets).sum(axis=1, keepdims=True)
         lever = self.offsets - middle
         spread = (weights * lever**2).sum(axis=1, keepdims=True)
-        slope = np.divide(-middle, spread, out=np.zeros_like(spread), where=spread > self.min_spread)
+        slope = np.divide(-middle, spread, out=np.zeros_like(spread), where=spread > _MIN_SPREAD)
         fitted = (weights * (1 + slope * lever) * values[self.neighbours]).sum(axis=1)
 
         # Where every neighbour is an outlier, keep the value itself, or beyond the ends the nearest fit.

@@ -1,12 +1,14 @@
 """One neural quantile model for all monthly series, trained data-parallel.
 
 Each series is scaled by its own recent sales, so small and large products teach the same model. In every
-epoch each task runs gradient descent on its share of the examples and Spark averages the weights; only
-those weights, about a thousand numbers, travel between epochs.
+epoch each shard of the examples takes the same number of gradient steps and Spark averages the weights; only
+those weights, about a thousand numbers, travel between epochs. Shards are dealt by a hash of the examples, so
+the model does not depend on the cluster.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -18,12 +20,16 @@ from tillroll.functions.aggregates import aggregate_to_rows, record
 from tillroll.functions.dates import months_apart
 from tillroll.functions.quantile_net import Examples, QuantileNet
 from tillroll.operators.series import HORIZON_MONTHS, SEASON_MONTHS
+from tillroll.session import run_together
 from tillroll.sources.scratch import pin, stage
+from tillroll.sources.tables import small_table
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 _HIDDEN_UNITS = 32
-_EXAMPLES_PER_TASK = 20_000
+_EXAMPLES_PER_SHARD = 20_000
+# Enough mini-batches to pass twice over a full shard.
+_STEPS_PER_EPOCH = 160
 _FIRST_RATE = 0.01
 
 
@@ -57,24 +63,21 @@ def _examples(series: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame
     return windowed.select(*keys, "month_start", "months_left", "scale", "actuals", features)
 
 
-def _matrix(rows: pa.ListArray) -> np.ndarray:
-    return rows.flatten().to_numpy().reshape(len(rows), -1)
+def _matrix(rows: pa.ChunkedArray) -> np.ndarray:
+    return rows.combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
 
-def _epoch(
-    training: DataFrame, net: QuantileNet, start: np.ndarray, rate: float, seed: int, sweeps: int
-) -> np.ndarray:
-    """Descend from ``start`` in every task, and average the results by their numbers of examples."""
+def _epoch(training: DataFrame, net: QuantileNet, start: np.ndarray, rate: float, seed: int) -> np.ndarray:
+    """Descend from ``start`` in every shard, and average the results by their numbers of examples."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, seen = start, 0
-        for batch in batches:
-            targets = np.repeat(_matrix(batch["targets"]), len(QUANTILES), axis=1)
-            examples = Examples(_matrix(batch["features"]), targets, batch["importance"].to_numpy())
-            weights = net.descend(weights, examples, rate, sweeps, seed)
-            seen += batch.num_rows
-        columns = [np.arange(len(weights)), weights * seen, np.full(len(weights), seen)]
-        yield pa.record_batch(columns, names=["index", "weighted", "seen"])
+        if batches := list(batches):
+            shard = pa.Table.from_batches(batches)
+            targets = np.repeat(_matrix(shard["targets"]), len(QUANTILES), axis=1)
+            examples = Examples(_matrix(shard["features"]), targets, shard["importance"].to_numpy())
+            weights = net.descend(start, examples, rate, _STEPS_PER_EPOCH, seed)
+            columns = [np.arange(len(weights)), weights * len(shard), np.full(len(weights), len(shard))]
+            yield pa.record_batch(columns, names=["index", "weighted", "seen"])
 
     parts = training.mapInArrow(train, "index long, weighted double, seen long")
     means = parts.groupBy("index").agg(F.sum("weighted") / F.sum("seen")).collect()
@@ -87,47 +90,60 @@ def _train(examples: DataFrame, keys: Sequence[str], net: QuantileNet, epochs: i
     if not count:
         return None
     shuffled, scale = F.xxhash64(*keys, "month_start"), F.col("scale")
-    tasks = min(math.ceil(count / _EXAMPLES_PER_TASK), examples.sparkSession.sparkContext.defaultParallelism)
     targets = F.transform("actuals", lambda actual: actual / scale)
     training = pin(
-        examples.repartition(tasks, shuffled)
+        examples.repartition(math.ceil(count / _EXAMPLES_PER_SHARD), shuffled)
         .sortWithinPartitions(shuffled)
         # An error on a best seller costs more money; the root keeps the long tail from being ignored.
         .select("features", targets.alias("targets"), F.sqrt(scale).alias("importance"))
     )
-    weights, sweeps = net.initial_weights(seed), 2 * math.ceil(_EXAMPLES_PER_TASK / count)
+    weights = net.initial_weights(seed)
     for epoch in range(epochs):
-        weights = _epoch(training, net, weights, _FIRST_RATE * (1 - epoch / epochs), seed + epoch, sweeps)
+        weights = _epoch(training, net, weights, _FIRST_RATE * (1 - epoch / epochs), seed + epoch)
     return weights
 
 
 def neural_forecast(
     series: DataFrame, keys: Sequence[str], horizon: int = HORIZON_MONTHS, epochs: int = 10, seed: int = 42
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
     """Forecast the 10th, 50th and 90th percentile of every gap-free series, all of which end together.
 
-    Phase 'future' covers the next months. Phase 'holdout' covers the last known ones, which training never
-    sees, with their ``actual`` revenue. There are no rows if no series is long enough to learn from.
+    Phase 'future' covers the next months, by a network fitted on all known ones. Phase 'holdout' covers the last
+    known months with their ``actual`` revenue, by a network that never saw them. A phase has no rows if no series
+    is long enough to learn from. Returns the forecasts, and the ``weights`` of each phase's network.
     """
     examples = stage(_examples(series, keys, horizon))
-    step, months_left = F.col("step"), F.col("months_left")
     net = QuantileNet(len(_features()), _HIDDEN_UNITS, tuple(QUANTILES.values()) * horizon)
-    weights = _train(examples.where(months_left >= 2 * horizon), keys, net, epochs, seed)
-    origins = examples.limit(0) if weights is None else examples.where(months_left.isin(0, horizon))
+    months_left, hidden_months = F.col("months_left"), {"future": 0, "holdout": horizon}
+    seen = [examples.where(months_left >= horizon + hidden) for hidden in hidden_months.values()]
+    fits = run_together(series.sparkSession, *[partial(_train, part, keys, net, epochs, seed) for part in seen])
+    weights = {phase: fit for phase, fit in zip(hidden_months, fits) if fit is not None}
 
+    phase = F.when(months_left == 0, "future").when(months_left == horizon, "holdout")
+    origins = examples.withColumn("phase", phase).where(F.col("phase").isin(list(weights)))
+    networks = [(name, net.inputs, net.hidden, net.levels, fit) for name, fit in weights.items()]
+    schema = "phase string, inputs int, hidden int, levels array<double>, weights array<double>"
+    return _predict(origins, keys, net, weights), small_table(series.sparkSession, networks, schema)
+
+
+def _predict(origins: DataFrame, keys: Sequence[str], net: QuantileNet, weights: Mapping[str, np.ndarray]) -> DataFrame:
     @F.pandas_udf("array<double>")
-    def predict(features: pd.Series) -> pd.Series:
-        outputs = net.predict(weights, np.stack(features)).reshape(len(features), horizon, -1)
+    def predict(phases: pd.Series, features: pd.Series) -> pd.Series:
+        rows, outputs = np.stack(features), np.zeros((len(features), len(net.levels)))
+        for phase, fit in weights.items():
+            outputs[phases == phase] = net.predict(fit, rows[phases == phase])
         # Revenue is never negative, and sorting keeps the quantiles from crossing.
-        return pd.Series(list(np.sort(np.maximum(outputs, 0)).reshape(len(features), -1)))
+        quantiles = np.sort(np.maximum(outputs, 0).reshape(len(rows), -1, len(QUANTILES)))
+        return pd.Series(list(quantiles.reshape(len(rows), -1)))
 
+    step = F.col("step")
     return (
-        origins.withColumn("outputs", predict("features"))
+        origins.withColumn("outputs", predict("phase", "features"))
         .select("*", F.posexplode("actuals").alias("step", "actual"))
         .select(
             *keys,
             F.add_months("month_start", step + 1).alias("month_start"),
-            F.when(months_left == 0, "future").otherwise("holdout").alias("phase"),
+            "phase",
             "actual",
             *[
                 (F.col("scale") * F.col("outputs")[step * len(QUANTILES) + index]).alias(name)

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from tests.support import expected, frame, spark_table
-from tillroll.operators import kmeans, segments
+from tillroll.operators import kmeans, segments, silhouette
 from tillroll.operators.segments import Z_COLUMNS, SegmentModel
 from tillroll.plans import segmentation
 from tillroll.sources.outputs import OutputFolder
@@ -114,3 +114,23 @@ def test_tied_clusters_share_a_name_and_late_ranks_are_numbered(spark):
     ]
     many = names(recency=range(20), frequency=1, monetary=1.0)
     assert many[4:6] + many[18:] == ["Hibernating", "Micro-Segment 6", "Micro-Segment 19", "Segment 20"]
+
+
+def test_tight_groups_among_stragglers_are_split_as_well_as_by_plain_restarts(spark):
+    random = np.random.default_rng(3)
+    spend = np.log1p([*random.normal(100, 1, 1000), *random.normal(20_000, 200, 1000), 88, 91, 110, 114, 18e3, 22.5e3])
+    points = np.column_stack([(spend - spend.mean()) / spend.std(), np.zeros((len(spend), 2))])
+    fits = kmeans.fit(spark_table(spark, pd.DataFrame(points, columns=Z_COLUMNS)), range(2, 8), 10, 300)
+    for k, fit in fits.items():
+        assert fit.inertia.sum() <= 1.05 * best_inertia(points, k)
+
+
+@pytest.mark.parametrize("outlier", [30.0, 1000.0, 1e5])
+def test_a_far_outlier_does_not_blur_the_silhouette(spark, outlier):
+    labels = np.repeat([0, 1], [1000, 1001])
+    points = np.random.default_rng(4).normal(size=(len(labels), 3)) * [1, 0.05, 0.05] + labels[:, None] * [2, 0, 0]
+    points[-1] = outlier
+    clustered = spark_table(spark, pd.DataFrame(points, columns=Z_COLUMNS).assign(model=0, cluster_id=labels))
+    found = frame(silhouette.euclidean_silhouette(clustered, Z_COLUMNS), "cluster_id")
+    wanted = silhouettes(points, labels)
+    assert found["silhouette"].tolist() == pytest.approx([wanted[:1000].mean(), wanted[1000:].mean()], abs=0.02)

@@ -1,7 +1,7 @@
 """K-means over few dimensions and very many points.
 
 MLlib's estimator takes no starting centres and fits one model at a time, so sixty restarts would read the
-points some two thousand times. Here restarts are tried on a fixed-size grid summary of the points, and
+points some two thousand times. Here restarts are tried on a summary of the points in adaptive cells, and
 the winners are then refined on all points together, one pass per iteration for all models.
 """
 
@@ -11,16 +11,17 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillroll.functions.geometry import cluster_sums, nearest_centre, squared_distances
+from tillroll.operators.cells import adaptive_cells
 
 # Float sums differ in their last digits from pass to pass; a smaller move means that no point changed sides.
 STANDSTILL = 1e-24
 
-_SEED_GRID_STEPS = 12
-_GRID_REACH = 3
+_FIRST_STEPS = 40
+# The share of a clustering's inertia that may stay hidden inside the cells on which restarts are compared.
+_HIDDEN_INERTIA = 0.04
 
 
 @dataclass(frozen=True)
@@ -32,15 +33,6 @@ class Clustering:
     inertia: np.ndarray
 
 
-def grid_cell(offset: Column, steps: int) -> Column:
-    """A grid coordinate for an offset measured in cloud radii: one of ``6 * steps + 1`` values.
-
-    Cells are ``1 / steps`` wide in the middle of the cloud and widen towards its sparse edge.
-    """
-    place = F.signum(offset) * F.least(F.asinh(F.abs(offset)), F.lit(float(_GRID_REACH)))
-    return F.rint(place * steps).cast("int")
-
-
 def _spread_out_start(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """k-means++: draw each centre with a chance that grows with its distance from those drawn before."""
     centres = points[[random.choice(len(points), p=weights / weights.sum())]]
@@ -53,7 +45,7 @@ def _spread_out_start(points: np.ndarray, weights: np.ndarray, k: int, random: n
 def _settle(
     points: np.ndarray, weights: np.ndarray, centres: np.ndarray, max_iterations: int
 ) -> tuple[float, np.ndarray]:
-    """Weighted Lloyd iterations on the grid summary; returns the cost and the centres."""
+    """Weighted Lloyd iterations on the cells; returns the cost and the centres."""
     weighted = np.column_stack([weights, points * weights[:, None]])
     for _ in range(max_iterations):
         distances = squared_distances(points, centres)
@@ -68,35 +60,25 @@ def _settle(
 def best_starts(
     points: DataFrame, ks: Sequence[int], starts: int, max_iterations: int, seed: int
 ) -> dict[int, np.ndarray]:
-    """For each k, the best of ``starts`` clusterings of the grid summary of standardised ``points``.
+    """For each k, the best of ``starts`` clusterings of a summary of all ``points``.
 
-    The summary has at most 73 cells per dimension, and usually a few thousand in all, however many points.
+    The summary's cells are split until the scatter inside them is a small share of the inertia at the largest k.
+    That takes a few thousand cells, however many points there are.
     """
-    columns = points.columns
-    radius = len(columns) ** 0.5
-    cell = F.array(*[grid_cell(F.col(name) / radius, _SEED_GRID_STEPS) for name in columns])
-    summary = points.groupBy(cell.alias("cell")).agg(
-        F.count("*").alias("weight"), *[F.round(F.avg(name), 9).alias(name) for name in columns]
-    )
-
-    def search(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
-        (k,) = key
-        cells = cells.sort_values(columns)
-        means, weights = cells[columns].to_numpy(), cells["weight"].to_numpy(float)
+
+    def search(cells: pd.DataFrame, k: int) -> tuple[float, np.ndarray]:
+        means, weights = np.stack(cells["centre"]), cells["size"].to_numpy(float)
         random = np.random.default_rng([seed, k])
-        tries = [
-            _settle(means, weights, _spread_out_start(means, weights, k, random), max_iterations)
-            for _ in range(starts)
-        ]
-        return pd.DataFrame({"k": [k], "centres": [min(tries, key=lambda found: found[0])[1].tolist()]})
+        beginnings = [_spread_out_start(means, weights, k, random) for _ in range(starts)]
+        return min((_settle(means, weights, centres, max_iterations) for centres in beginnings), key=lambda fit: fit[0])
+
+    def too_coarse(cells: pd.DataFrame) -> np.ndarray:
+        hidden = (cells["size"] * cells["spread"]).to_numpy()
+        allowed = _HIDDEN_INERTIA * (search(cells, max(ks))[0] + hidden.sum())
+        return (hidden.sum() > allowed) & (hidden > allowed / len(hidden))
 
-    found = (
-        summary.select(F.explode(F.lit(list(ks))).alias("k"), "weight", *columns)
-        .repartitionById(len(ks), "k")
-        .groupBy("k")
-        .applyInPandas(search, "k int, centres array<array<double>>")
-    )
-    return {row.k: np.array(row.centres) for row in found.collect()}
+    summary = adaptive_cells(points, points.columns, (), _FIRST_STEPS, too_coarse)
+    return {k: search(summary, k)[1] for k in ks}
 
 
 def _as_matrix(batch: pa.RecordBatch) -> np.ndarray:
@@ -166,7 +148,7 @@ def fit(
         for _ in range(k):
             if results[k].sizes.all():
                 break
-            # Points that the grid could not tell apart leave a centre idle: move it to the worst-served point.
+            # A centre that lost all its points is idle: move it to the worst-served point.
             centres = results[k].centres.copy()
             misfit = nearest_centre(points.columns, dict(enumerate(centres)))["distance"]
             centres[results[k].sizes.argmin()] = points.orderBy(misfit.desc(), *points.columns).first()

@@ -58,6 +58,10 @@ class Scaler:
             }
         )
 
+    def points(self, customers: DataFrame) -> DataFrame:
+        """The z-scores alone. Clustering reads them many times, so callers should cache them."""
+        return self.apply(customers).select(*Z_COLUMNS)
+
     def save(self, folder: OutputFolder) -> None:
         """Store the scale as the table ``scaler``."""
         rows = [(name, *moments) for name, moments in self.moments.items()]
@@ -151,7 +155,7 @@ def refine_centres(customers: DataFrame, model: SegmentModel, max_iterations: in
     if model.centres:
         ids = sorted(model.centres)
         start = np.array([model.centres[cluster_id] for cluster_id in ids])
-        with cached(model.scaler.apply(customers).select(*Z_COLUMNS)) as points:
+        with cached(model.scaler.points(customers)) as points:
             (result,) = kmeans.refine(points, {0: start}, max_iterations).values()
         rows = zip(ids, result.sizes, *result.centres.T, result.inertia)
     position = ", ".join(f"{name} double" for name in Z_COLUMNS)
@@ -170,7 +174,7 @@ def compare_cluster_counts(
     """Inertia and silhouette for each k, with one of them ``chosen``; no rows with too few distinct points."""
     spark = customers.sparkSession
     schema = "k int, customers long, inertia double, silhouette double, chosen boolean"
-    points = scaler.apply(customers).select(*Z_COLUMNS)
+    points = scaler.points(customers)
     if points.distinct().limit(max(ks) + 1).count() <= max(ks):
         return small_table(spark, [], schema)
 
@@ -187,6 +191,6 @@ def fit_segments(
     customers: DataFrame, scaler: Scaler, k: int, starts: int = 20, max_iterations: int = 500, seed: int = 42
 ) -> SegmentModel:
     """Cluster all customers into k named segments."""
-    points = scaler.apply(customers).select(*Z_COLUMNS)
+    points = scaler.points(customers)
     centres = kmeans.fit(points, [k], starts, max_iterations, seed, tolerance=1e-6)[k].centres
     return SegmentModel(scaler, dict(enumerate(map(tuple, centres.tolist())))).named_from(customers)

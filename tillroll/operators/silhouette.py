@@ -9,24 +9,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.geometry import smallest, squared_distance, squared_distances
-from tillroll.operators.kmeans import grid_cell
+from tillroll.operators.cells import adaptive_cells, shape
 from tillroll.sources.tables import collect_bounded, small_table
 
 MAX_CLUSTERS = 1000
 
-_GRID_STEPS = 4
+_CLUSTER = ["model", "cluster_id"]
+_FIRST_STEPS = 16
+_MAX_BLUR = 0.03
 _CELLS_PER_BLOCK = 256
 
 
-def _shape(columns: Sequence[str]) -> list[Column]:
-    """A group's size, its mean point and its mean squared distance to that point."""
-    return [
-        F.count("*").alias("size"),
-        F.array(*[F.avg(name) for name in columns]).alias("centre"),
-        sum(F.var_pop(name) for name in columns).alias("spread"),
-    ]
-
-
 def _silhouette(own: Column, other: Column) -> Column:
     return F.when(other.isNotNull(), F.zeroifnull(F.try_divide(other - own, F.greatest(own, other))))
 
@@ -36,7 +29,7 @@ def squared_silhouette(clustered: DataFrame, columns: Sequence[str]) -> DataFram
 
     The mean squared distance to a cluster's members is the squared distance to their mean plus their spread.
     """
-    shapes = collect_bounded(clustered.groupBy("cluster_id").agg(*_shape(columns)), MAX_CLUSTERS, "clusters")
+    shapes = collect_bounded(clustered.groupBy("cluster_id").agg(*shape(columns)), MAX_CLUSTERS, "clusters")
     own, others = [F.lit(None).cast("double")], {}
     for shape in shapes:
         is_member = F.col("cluster_id") == shape.cluster_id
@@ -54,34 +47,33 @@ def squared_silhouette(clustered: DataFrame, columns: Sequence[str]) -> DataFram
     )
 
 
-def _grid_summary(clustered: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each cluster as the shapes of its grid cells; the grid is scaled to the cluster's own radius."""
-    keys = ["model", "cluster_id"]
-    shapes = collect_bounded(clustered.groupBy(*keys).agg(*_shape(columns)), MAX_CLUSTERS, "clusters")
-    frames = small_table(
-        clustered.sparkSession,
-        [
-            (
-                shape.model,
-                shape.cluster_id,
-                shape.centre,
-                math.sqrt(shape.spread) or 1.0,
-                [other.cluster_id for other in shapes if other.model == shape.model],
-            )
-            for shape in shapes
-        ],
-        "model int, cluster_id long, origin array<double>, radius double, siblings array<long>",
-    )
-    cell = [
-        grid_cell((F.col(name) - F.col("origin")[axis]) / F.col("radius"), _GRID_STEPS)
-        for axis, name in enumerate(columns)
-    ]
-    cells = clustered.join(F.broadcast(frames), keys).groupBy(*keys, *cell).agg(*_shape(columns))
-    return cells.join(F.broadcast(frames), keys).select(*keys, "size", "centre", "spread", "siblings")
+def _too_coarse(cells: pd.DataFrame) -> np.ndarray:
+    """The cells to split in clusters whose mean distances the cells blur too much.
+
+    Standing in for its points, a cell changes their mean distance to others by a share that grows with the
+    square of its radius over that distance.
+    """
+    coarse = np.zeros(len(cells), dtype=bool)
+    for rows in cells.groupby(_CLUSTER).indices.values():
+        centres, spreads = np.stack(cells["centre"].to_numpy()[rows]), cells["spread"].to_numpy()[rows]
+        shares = cells["size"].to_numpy()[rows] / cells["size"].to_numpy()[rows].sum()
+        distances = np.linalg.norm(centres - shares @ centres, axis=1)
+        blur = shares * spreads / (np.maximum(distances, shares @ distances) ** 2 + spreads + np.finfo(float).tiny)
+        coarse[rows] = (blur.sum() > _MAX_BLUR) & (blur > _MAX_BLUR / len(rows))
+    return coarse
+
+
+def _summary(clustered: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each cluster as the shapes of its cells, with the ids of all clusters of its model as ``siblings``."""
+    cells = adaptive_cells(clustered, columns, _CLUSTER, _FIRST_STEPS, _too_coarse)
+    siblings = cells.groupby("model")["cluster_id"].unique()
+    rows = cells.assign(siblings=cells["model"].map(siblings)).itertuples(index=False)
+    schema = "model int, cluster_id long, size long, centre array<double>, spread double, siblings array<long>"
+    return small_table(clustered.sparkSession, rows, schema)
 
 
 def _cluster_silhouette(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
-    """The mean silhouette of one cluster, from the grid cells of all clusters of its model."""
+    """The mean silhouette of one cluster, from the cells of all clusters of its model."""
     model, target = key
     ids, labels = np.unique(cells["cluster_id"], return_inverse=True)
     centres, spreads = np.stack(cells["centre"]), cells["spread"].to_numpy()
@@ -106,10 +98,10 @@ def _cluster_silhouette(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
 def euclidean_silhouette(clustered: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Estimate the mean plain-distance silhouette of each ``cluster_id`` and of each ``model`` as a whole.
 
-    Every point counts, through the grid cell it lies in. A cluster has a few hundred occupied cells and at
-    most 25 per dimension, whatever its size; the error is a few thousandths.
+    Every point counts, through the cell it lies in. Cells are split until they blur mean distances by no more
+    than a hundredth or two, which takes about a thousand per cluster, whatever its size and its outliers.
     """
-    cells = _grid_summary(clustered, columns).withColumn("target", F.explode("siblings")).drop("siblings")
+    cells = _summary(clustered, columns).withColumn("target", F.explode("siblings")).drop("siblings")
     parallelism = clustered.sparkSession.sparkContext.defaultParallelism
     clusters = (
         cells.repartition(min(parallelism, MAX_CLUSTERS), "model", "target")

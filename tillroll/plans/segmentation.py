@@ -7,15 +7,17 @@ from tillroll.operators import rfm, segment_reports, segments, silhouette
 from tillroll.operators.segments import Z_COLUMNS, Scaler, SegmentModel
 from tillroll.plans._inputs import read_customers, read_sales
 from tillroll.sources.outputs import OutputFolder
+from tillroll.sources.scratch import cached
 from tillroll.sources.tables import read_table
 
 
 def run_segmentation(customers: DataFrame, out: OutputFolder) -> dict[str, DataFrame]:
     """Choose k, cluster and name the segments; deliver the model, the customers and the segment reports."""
     scaler = Scaler.fit(customers)
-    comparison = segments.compare_cluster_counts(customers, scaler)
-    choice = comparison.where("chosen").first()
-    model = segments.fit_segments(customers, scaler, choice.k) if choice else SegmentModel(scaler, {})
+    with cached(scaler.points(customers)):
+        comparison = segments.compare_cluster_counts(customers, scaler)
+        choice = comparison.where("chosen").first()
+        model = segments.fit_segments(customers, scaler, choice.k) if choice else SegmentModel(scaler, {})
     model.save(out.child("model"))
     chosen_k = F.lit(len(model.centres)).alias("chosen_k")
     placed = model.assign(customers).select("customer_id", *rfm.MEASURES, chosen_k, "cluster_id", "segment")
@@ -44,7 +46,9 @@ def rfm_standardised(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def k_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two to seven clusters compared by inertia and silhouette, with the chosen number marked."""
     customers = read_customers(spark, data_dir)
-    return segments.compare_cluster_counts(customers, Scaler.fit(customers))
+    scaler = Scaler.fit(customers)
+    with cached(scaler.points(customers)):
+        return segments.compare_cluster_counts(customers, scaler)
 
 
 def prototype_model(customers: DataFrame, data_dir: str) -> SegmentModel:

@@ -1,49 +1,92 @@
 """Products that are bought together, and the cross-sell rules that follow."""
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial, reduce
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.sources.scratch import pin, stage
-from tillroll.sources.tables import small_table
+from tillroll.sources.scratch import stage
+
+CANDIDATES_PER_PASS = 500_000
+
+_BYTES_AT_ONCE = 1 << 22
 
 
 def frequent_itemsets(sales: DataFrame, min_support: float = 0.005, min_baskets: int = 5) -> DataFrame:
-    """Every set of stock codes that enough baskets contain, mined with FP-growth.
+    """Every set of stock codes that enough baskets contain, counted size by size until a size has none.
 
     Rare codes are removed before baskets are gathered. They cannot be in a frequent set, and without them
-    the largest invoice has at most (mean basket size / ``min_support``) codes.
+    the largest invoice has at most (mean basket size / ``min_support``) codes. Tasks stream through their
+    baskets and hand on one count per candidate, so neither best sellers nor more baskets make a task grow.
     """
     contents = stage(sales.select("invoice_no", "stock_code").distinct())
     all_baskets = contents.select("invoice_no").distinct().count()
-    needed = max(math.ceil(Fraction(str(min_support)) * all_baskets), min_baskets)
-    common = stage(contents.groupBy("stock_code").count().where(F.col("count") >= needed))
-    baskets = pin(
+    is_frequent = F.col("baskets") >= max(math.ceil(Fraction(str(min_support)) * all_baskets), min_baskets)
+    common = stage(contents.groupBy("stock_code").agg(F.count("*").alias("baskets")).where(is_frequent))
+    baskets = stage(
         contents.join(common, "stock_code", "left_semi")
         .groupBy("invoice_no")
         .agg(F.collect_list("stock_code").alias("items"))
+        .where(F.size("items") > 1)
         .select("items")
     )
-    candidates = baskets.count()
-    if candidates:
-        # FP-growth takes the ceiling of its threshold, so half a basket less gives exactly the wanted count.
-        itemsets = FPGrowth(minSupport=(needed - 0.5) / candidates).fit(baskets).freqItemsets
-    else:
-        itemsets = small_table(sales.sparkSession, [], "items array<string>, freq long")
-    return itemsets.select(
-        F.sort_array("items").alias("stock_codes"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
-        (F.col("freq") / all_baskets).alias("support"),
+    levels = [common.select(F.array("stock_code").alias("stock_codes"), "baskets")]
+    while counted := [stage(_count(baskets, sets).where(is_frequent)) for sets in _candidates(levels[-1])]:
+        levels.append(reduce(DataFrame.union, counted))
+    return reduce(DataFrame.union, levels).select(
+        "stock_codes",
+        F.size("stock_codes").alias("set_size"),
+        "baskets",
+        (F.col("baskets") / all_baskets).alias("support"),
     )
 
 
+def _candidates(frequent: DataFrame) -> Iterator[pa.ListArray]:
+    """The unions of sets that differ in their last code alone, in lots of about ``CANDIDATES_PER_PASS`` at most."""
+    codes = F.col("stock_codes")
+    parts = frequent.select(F.slice(codes, 1, F.size(codes) - 1).alias("stem"), F.element_at(codes, -1).alias("last"))
+    pairs = parts.join(parts.withColumnRenamed("last", "added"), "stem").where(F.col("last") < F.col("added"))
+    unions = pairs.select(F.concat("stem", F.array("last", "added")).alias("stock_codes"))
+    lots = math.ceil(unions.count() / CANDIDATES_PER_PASS)
+    for lot in range(lots):
+        if sets := unions.where(F.pmod(F.xxhash64(codes), lots) == lot).toArrow()[0].combine_chunks():
+            yield sets
+
+
+def _count(baskets: DataFrame, sets: pa.ListArray) -> DataFrame:
+    count = partial(_count_in_task, baskets.sparkSession.sparkContext.broadcast(sets))
+    large_enough = baskets.where(F.size("items") >= len(sets[0]))
+    counts = large_enough.mapInArrow(count, "stock_codes array<string>, baskets long")
+    return counts.groupBy("stock_codes").agg(F.sum("baskets").alias("baskets"))
+
+
+def _count_in_task(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch, each code gets a row of bits, one per basket; a set's baskets are the bits common to its codes."""
+    sets = shared.value
+    codes = sets.flatten().dictionary_encode()
+    members, counts = codes.indices.to_numpy().reshape(len(sets), -1), np.zeros(len(sets), dtype=np.int64)
+    for batch in batches:
+        rows = pc.index_in(batch["items"].flatten(), codes.dictionary).fill_null(len(codes.dictionary)).to_numpy()
+        owners = np.repeat(np.arange(len(batch), dtype=np.uint64), batch["items"].value_lengths().to_numpy())
+        bits = np.zeros((len(codes.dictionary) + 1, len(batch) // 64 + 1), dtype=np.uint64)
+        np.bitwise_or.at(bits, (rows, owners // 64), np.uint64(1) << owners % 64)
+        step = max(1, _BYTES_AT_ONCE // bits[0].nbytes)
+        for first in range(0, len(sets), step):
+            common = reduce(np.bitwise_and, (bits[column] for column in members[first : first + step].T))
+            counts[first : first + step] += np.bitwise_count(common).sum(axis=1, dtype=np.int64)
+    yield pa.record_batch({"stock_codes": sets, "baskets": counts}).filter(pa.array(counts > 0))
+
+
 def cross_sell_rules(itemsets: DataFrame, min_confidence: float = 0.5) -> DataFrame:
     """Rules that suggest one more code, the consequent, to a basket that holds the antecedent."""
-    itemsets = pin(itemsets)
+    itemsets = stage(itemsets)
     candidates = (
         itemsets.where(F.col("set_size") > 1)
         .withColumn("consequent", F.explode("stock_codes"))
@@ -61,3 +104,28 @@ def cross_sell_rules(itemsets: DataFrame, min_confidence: float = 0.5) -> DataFr
         .withColumns({"confidence": confidence, "lift": confidence / F.col("base_rate")})
         .select("antecedent", "consequent", "baskets", "support", "confidence", "lift")
     )
+
+
+def cross_sell_offers(sales: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per customer, the codes they never bought that a rule suggests from codes they did buy, most confident first.
+
+    Each offer shows its best rule: the most confident, then the one with the fewest and the smallest codes. Only
+    codes that occur in a rule are gathered per customer, so the rules bound every list.
+    """
+    rules = stage(rules.withColumn("first_code", F.col("antecedent")[0]))
+    in_rules = rules.select(F.explode(F.array_append("antecedent", F.col("consequent"))).alias("stock_code"))
+    purchases = sales.select("customer_id", "stock_code").join(stage(in_rules.distinct()), "stock_code", "left_semi")
+    owners = purchases.groupBy("customer_id").agg(F.collect_set("stock_code").alias("bought"))
+    applies = (F.size(F.array_except("antecedent", "bought")) == 0) & ~F.array_contains("bought", F.col("consequent"))
+    doubt = (-F.round("confidence", 9)).alias("doubt")
+    best = F.min(F.struct(doubt, F.size("antecedent").alias("codes"), "antecedent", "confidence", "lift"))
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy("best.doubt", "stock_code"))
+    return (
+        owners.withColumn("first_code", F.explode("bought"))
+        .join(rules, "first_code")
+        .where(applies)
+        .groupBy("customer_id", F.col("consequent").alias("stock_code"))
+        .agg(best.alias("best"), F.count("*").alias("matching_rules"))
+        .select("customer_id", "stock_code", place.alias("offer_rank"), "best.*", "matching_rules")
+        .drop("doubt", "codes")
+    )

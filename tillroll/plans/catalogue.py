@@ -16,6 +16,12 @@ def cross_sell_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return associations.cross_sell_rules(frequent_itemsets(spark, data_dir))
 
 
+def cross_sell_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each customer, the products to offer among those they never bought, ranked by the cross-sell rules."""
+    sales = cleaning.identified_lines(read_ledger(spark, data_dir))
+    return associations.cross_sell_offers(sales, cross_sell_rules(spark, data_dir))
+
+
 def product_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category for every stock code in the ledger, learned from the descriptions."""
     return taxonomy.product_taxonomy(read_ledger(spark, data_dir))

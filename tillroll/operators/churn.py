@@ -25,12 +25,17 @@ REPORTED_FEATURES = 4
 
 # Boosting runs hundreds of short jobs, so a task needs enough rows to be worth starting.
 _ROWS_PER_TASK = 25_000
-_MAX_TASKS = 2000
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of the classifier. ``bins`` lets it split five years of recency between single days."""
+    """Settings of the classifier.
+
+    Boosting passes over its examples hundreds of times, so it learns from at most ``max_train_rows`` of them,
+    chosen by a hash of the customer id within each class; scoring always covers everyone. ``bins`` lets it split
+    five years of recency between single days. A split must lower the variance of its node by ``min_gain``, or
+    rounding error would look like a gain and nodes of one class would go on splitting.
+    """
 
     trees: int = 200
     depth: int = 4
@@ -38,6 +43,8 @@ class Boosting:
     subsample: float = 0.8
     seed: int = 42
     bins: int = 2048
+    min_gain: float = 1e-6
+    max_train_rows: int = 1_000_000
 
 
 DEFAULT_BOOSTING = Boosting()
@@ -84,6 +91,15 @@ def with_split(examples: DataFrame, train_share: float = 0.8, folds: int = 5) ->
     return split.withColumn("fold", F.when(is_train(), fold)).drop("place_in_class")
 
 
+def training_sample(examples: DataFrame, size: int, churned_share: float) -> DataFrame:
+    """``size`` of the examples, the same on every run, with both classes and in their own proportion."""
+    churners = min(max(round(size * churned_share), 1), size - 1)
+    drawn = examples.withColumn("lot", F.xxhash64("customer_id"))
+    ranked = running_totals(drawn, ["lot", "customer_id"], {"drawn": F.lit(1)}, by=["churned"])
+    quota = F.when(F.col("churned") == 1, churners).otherwise(size - churners)
+    return ranked.where(F.col("drawn_so_far") <= quota).select(*examples.columns)
+
+
 def _feature_vector() -> Column:
     return array_to_vector(F.array(*[F.zeroifnull(name).cast("double") for name in FEATURES]))
 
@@ -103,8 +119,11 @@ class ChurnModel:
         rows, churners = examples.agg(F.count("*"), F.count_if(F.col("churned") == 1)).first()
         if churners in (0, rows):
             return cls(None)
+        if rows > boosting.max_train_rows:
+            examples = training_sample(examples, boosting.max_train_rows, churners / rows)
+            rows = boosting.max_train_rows
         training = pin(
-            examples.repartition(min(math.ceil(rows / _ROWS_PER_TASK), _MAX_TASKS), "customer_id")
+            examples.repartition(math.ceil(rows / _ROWS_PER_TASK), "customer_id")
             .sortWithinPartitions("customer_id")
             .select(_feature_vector().alias("features"), F.col("churned").alias("label"))
         )
@@ -116,8 +135,7 @@ class ChurnModel:
             seed=boosting.seed,
             maxBins=boosting.bins,
             checkpointInterval=20,
-            # Without a floor, rounding error looks like a gain and nodes of one class go on splitting.
-            minInfoGain=1e-6,
+            minInfoGain=boosting.min_gain,
         )
         return cls(classifier.fit(training))
 
@@ -173,9 +191,10 @@ def cross_validate(examples: DataFrame, boosting: Boosting = DEFAULT_BOOSTING, f
     areas = area_under_roc(reduce(DataFrame.unionByName, parts), "churn_probability", ["fold"])
     sizes = train.groupBy("fold").agg(F.count("*").alias("held_out"), F.sum("churned").alias("held_out_churned"))
     all_folds = Window.partitionBy()
+    other_folds = F.sum("held_out").over(all_folds) - F.col("held_out")
     return sizes.join(areas, "fold", "left").select(
         "fold",
-        (F.sum("held_out").over(all_folds) - F.col("held_out")).alias("fitted_on"),
+        F.least(other_folds, F.lit(boosting.max_train_rows)).alias("fitted_on"),
         "held_out",
         "held_out_churned",
         "auc",

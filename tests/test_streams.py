@@ -1,7 +1,7 @@
 """Streams give the same tables however their input is ordered, batched and interrupted."""
 
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,10 +9,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_shop import LEDGER_END, odd_tables
-from tests.support import Line, arrow_table, assert_matches_sql, duck, frame, table_path, write_tables
+from tests.support import (
+    Line,
+    arrow_table,
+    assert_matches_sql,
+    duck,
+    frame,
+    ledger,
+    stored_files,
+    table_path,
+    write_tables,
+)
+from tillroll.sources.outputs import OutputFolder
 from tillroll.streaming import feed
 from tillroll.streaming.csv_ingest import ingest_csv_folder
 from tillroll.streaming.health import stream_feed_health
+from tillroll.streaming.intake import FEED_SCHEMA, SalesIntake
 from tillroll.streaming.runner import Pace
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -72,18 +84,44 @@ def test_late_lines_revise_and_withdraw_alerts(spark, tmp_path):
     assert (bulk.country, bulk.invoice_date.date()) in alerted[1] - alerted[0]
 
 
-def test_feed_health_carries_open_hours_over_and_drops_what_the_watermark_has_closed(spark, tmp_path):
-    (data_dir, messages), out = shop_with_feed_folder(tmp_path / "data"), str(tmp_path / "out")
-    last_arrival = max(received_at for _, received_at, *_ in messages)
-    deliver(data_dir, "first", messages)
-    stream_feed_health(spark, data_dir, out)
-
-    deliver(data_dir, "same hour", [(-1, last_arrival, *Line())])
-    health = stream_feed_health(spark, data_dir, out)
+@pytest.mark.parametrize("pace", [Pace(), FILE_BY_FILE])
+def test_feed_health_counts_every_message_even_after_one_from_a_wrong_clock(spark, tmp_path, pace):
+    data_dir = write_tables(tmp_path / "data", invoice_feed=None)
+    messages = [(number, LEDGER_END + timedelta(minutes=7 * number), *Line()) for number in range(30)]
+    deliver(data_dir, "first", [(-1, LEDGER_END + timedelta(days=60), *Line()), *messages[::3]])
+    deliver(data_dir, "second", messages[1::3])
+    deliver(data_dir, "third", messages[2::3])
+    health = stream_feed_health(spark, data_dir, str(tmp_path / "out"), pace)
+    assert frame(health, "hour_start")["messages"].sum() == 31
     assert_matches_sql(health, data_dir, "stream_feed_health")
 
-    deliver(data_dir, "closed hour", [(-2, last_arrival - timedelta(days=31), *Line())])
-    assert sorted(stream_feed_health(spark, data_dir, out).collect()) == sorted(health.collect())
+
+def test_a_batch_opens_only_the_baseline_of_its_own_month(spark, tmp_path):
+    lines = [Line(str(month), invoice_date=datetime(2024, month, 5)) for month in (1, 2, 3)]
+    intake = SalesIntake(ledger(spark, lines), OutputFolder(spark, str(tmp_path)))
+    # Deliberately corrupted for the test: opening any other month would fail.
+    for path in stored_files(tmp_path / "baseline/sale_lines"):
+        if path.parent.name != "month_start=2024-02-01":
+            path.write_bytes(b"unreadable")
+    messages = arrow_table("invoice_feed", [(size, LEDGER_END, *lines[1]._replace(quantity=size)) for size in (1, 9)])
+    assert [row.quantity for row in intake.admit(spark.createDataFrame(messages, FEED_SCHEMA), 0).collect()] == [9]
+
+
+def test_alerts_stay_readable_through_a_stop_and_a_restart_keeps_the_limits(spark, tmp_path, fail_once):
+    (data_dir, messages), out = shop_with_feed_folder(tmp_path / "data"), tmp_path / "out"
+    deliver(data_dir, "first", messages[::2])
+    before = sorted(feed.stream_revenue_alerts(spark, data_dir, str(out)).collect())
+    limits = stored_files(out / "limits")
+    deliver(data_dir, "second", messages[1::2])
+    fail_once("alerts", failing_batch=1)
+    with pytest.raises(StreamingQueryException):
+        feed.stream_revenue_alerts(spark, data_dir, str(out))
+    # A run that stops while it commits leaves its files without the marker.
+    (out / "alerts/batch_id=1/_SUCCESS").unlink()
+    assert before and sorted(feed.alert_table(OutputFolder(spark, str(out))).read().collect()) == before
+
+    assert_matches_sql(feed.stream_revenue_alerts(spark, data_dir, str(out)), data_dir, "stream_revenue_alerts")
+    assert limits and stored_files(out / "limits") == limits
 
 
 def test_csv_files_are_loaded_once_as_they_arrive(spark, tmp_path, fail_once):

@@ -16,6 +16,11 @@ def whole_days(start: Column, end: Column) -> Column:
     return F.extract(F.lit("day"), end - start)
 
 
+def hour_start(time: Column | str = "invoice_date") -> Column:
+    """The start of the hour of ``time``, named ``hour_start``; ``date_trunc`` would pass through the time zone."""
+    return (F.to_date(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))).alias("hour_start")
+
+
 def sale_date(time: Column | str = "invoice_date") -> Column:
     """The calendar day of ``time``, named ``sale_date``."""
     return F.to_date(time).alias("sale_date")

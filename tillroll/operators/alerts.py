@@ -9,7 +9,7 @@ from tillroll.functions.dates import weekday_no
 from tillroll.functions.numbers import NOISE, denoise
 from tillroll.operators import anomalies, revenue, series
 from tillroll.operators.anomalies import WEEK
-from tillroll.sources.scratch import pin
+from tillroll.sources.outputs import OutputFolder
 
 _COUNTRY = ("country",)
 
@@ -22,9 +22,14 @@ class AlertLimits:
     countries: DataFrame
 
     @classmethod
-    def learn(cls, sales: DataFrame) -> "AlertLimits":
-        """Learn from past sales. A country whose fences coincide sells too rarely to be watched."""
-        history = pin(revenue.by_day(sales, _COUNTRY))
+    def open(cls, sales: DataFrame, folder: OutputFolder) -> "AlertLimits":
+        """Learn from past sales on the first run, and read the stored limits on later ones.
+
+        A country whose fences coincide sells too rarely to be watched.
+        """
+        if folder.has("countries"):
+            return cls(folder.read("history"), folder.read("countries"))
+        history = folder.write("history", revenue.by_day(sales, _COUNTRY))
         daily = series.fill_days(history.dropna(subset=_COUNTRY), _COUNTRY)
         fenced = anomalies.with_fences(anomalies.weekly_decomposition(daily, _COUNTRY), _COUNTRY)
         pattern = [
@@ -35,7 +40,8 @@ class AlertLimits:
             *[denoise(F.max(name)).alias(name) for name in ("lower_fence", "upper_fence")],
             F.array(*pattern).alias("pattern"),
         )
-        return cls(history, pin(countries.where(F.col("upper_fence") - F.col("lower_fence") > NOISE)))
+        watched = countries.where(F.col("upper_fence") - F.col("lower_fence") > NOISE)
+        return cls(history, folder.write("countries", watched))
 
     def breaches(self, new_daily: DataFrame) -> DataFrame:
         """The abnormal days after the history, up to the last day of ``new_daily``; silent days count as 0.

@@ -20,6 +20,7 @@ from tillroll.sources.schema import LINE_COLUMNS
 from tillroll.sources.scratch import stage
 from tillroll.sources.tables import among_dates, read_table
 from tillroll.streaming.intake import FEED_SCHEMA, SalesIntake, is_complete
+from tillroll.streaming.live_tables import Customers
 
 
 def merge_feed_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -78,10 +79,11 @@ def refresh_monthly_features(spark: SparkSession, data_dir: str, out_dir: str |
     months = arrived.select(month_start()).distinct()
     day_no = F.explode(F.sequence(F.lit(0), F.day(F.last_day("month_start")) - 1))
     their_days = months.withColumn("day_no", day_no).select(F.date_add("month_start", "day_no").alias("sale_date"))
-    touched = among_dates(their_days, "sale_date")
-    in_ledger = intake.baseline.sales().where(touched).select(month_start()).distinct()
+    booked = intake.baseline.on_days_of(their_days).sales()
+    admitted = intake.new_sales().where(among_dates(their_days, "sale_date")).drop("description")
+    in_ledger = booked.select(month_start()).distinct()
     rows = (
-        _monthly_rows(intake.all_sales().where(touched))
+        _monthly_rows(booked.unionByName(admitted))
         .join(in_ledger.withColumn("change_type", F.lit("updated")), "month_start", "left")
         .fillna("inserted", ["change_type"])
     )
@@ -103,15 +105,18 @@ def rescore_segments(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out = OutputFolder(spark, out_dir)
     intake = SalesIntake(read_ledger(spark, data_dir), out)
     table = KeyedTable(out, "customer_segments", "customer_id long, cluster_id long, segment string", ["customer_id"])
+    totals = Customers(out)
+    totals.start_from(intake.baseline.sales())
     if not table.has(OPENING_BATCH):
-        customers = rfm.rfm_table(intake.baseline.sales())
+        customers = rfm.measure_now(totals.read(before=0))
         model = prototype_model(customers, data_dir).named_from(customers)
         # Without customers there is no scale, and so nothing that later ones could be placed by.
         (model if model.names else SegmentModel(model.scaler, {})).save(out.child("model"))
         table.upsert(OPENING_BATCH, model.assign(customers))
 
-    intake.admit(read_table(spark, data_dir, "invoice_feed"), table.next_batch_id())
-    current = run_rescoring(rfm.rfm_table(intake.all_sales()), out.child("model"), table)
+    delivery = table.next_batch_id()
+    totals.add(intake.admit(read_table(spark, data_dir, "invoice_feed"), delivery), delivery)
+    current = run_rescoring(rfm.measure_now(totals.read()), out.child("model"), table)
     previous = table.read(before=0).select("customer_id", F.col("segment").alias("previous_segment"))
     moved = F.coalesce(F.col("segment") != F.col("previous_segment"), F.lit(False))
     return current.join(previous, "customer_id", "left").withColumn("moved", moved)

@@ -5,8 +5,8 @@ failure therefore rewrites that partition alone and ends with the same table, an
 much as it brings.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ class BatchTable:
     """An append-only Parquet table.
 
     ``partition_by`` divides each batch further and ``sort_by`` orders its files; both let readers skip data.
+    The opening batch is large, so its files also cover disjoint ranges of ``sort_by``.
     """
 
     def __init__(
@@ -44,17 +45,26 @@ class BatchTable:
     def _batch_path(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"
 
-    def _with_batch_ids(self, before: int | None) -> DataFrame:
-        rows = self.spark.read.schema(StructType([*self.schema]).add("batch_id", "long")).parquet(self.path)
-        return rows if before is None else rows.where(F.col("batch_id") < before)
+    def _with_batch_ids(self, *paths: str) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*self.schema]).add("batch_id", "long"))
+        return reader.option("basePath", self.path).parquet(*paths)
+
+    def _is_large(self, batch_id: int) -> bool:
+        return batch_id == OPENING_BATCH
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch was written completely."""
         return files.is_complete(self.spark, self._batch_path(batch_id))
 
     def next_batch_id(self) -> int:
-        """The first batch that is not complete: a new one, or the one that a stopped run left unfinished."""
-        return next(batch_id for batch_id in count() if not self.has(batch_id))
+        """The first batch that is not complete: a new one, or the one that a stopped run left unfinished.
+
+        Batches are completed in order, so a few probes find it however many there are.
+        """
+        beyond = 0
+        while self.has(beyond):
+            beyond = 2 * beyond + 1
+        return bisect_left(range(beyond), True, lo=beyond // 2, key=lambda batch_id: not self.has(batch_id))
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the rows of one batch and return them as stored."""
@@ -62,6 +72,8 @@ class BatchTable:
         if self._partition_by:
             # Rebalancing gathers small partitions into few files and still splits a large one over many tasks.
             rows = rows.hint("rebalance", *self._partition_by)
+        elif self._sort_by and self._is_large(batch_id):
+            rows = rows.repartitionByRange(*self._sort_by)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
         files.replacing(rows, path).partitionBy(*self._partition_by).save()
@@ -69,13 +81,25 @@ class BatchTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches ``before`` one."""
-        return self._with_batch_ids(before).select(*self.schema.names)
+        rows = self._with_batch_ids(self.path)
+        return (rows if before is None else rows.where(F.col("batch_id") < before)).select(*self.schema.names)
+
+
+class VersionedTable(BatchTable):
+    """A table that every batch states anew. Readers keep the last complete version while the next is written."""
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The last complete version, or the last one ``before`` a batch; no rows before the first."""
+        version = (self.next_batch_id() if before is None else before) - 1
+        paths = [self._batch_path(version)] if self.has(version) else []
+        return self._with_batch_ids(*paths).select(*self.schema.names)
 
 
 class KeyedTable(BatchTable):
     """A table with one row per key, stored as the changes of each batch; the latest version of a key wins.
 
-    One batch in ``whole_every`` stores all rows, so that no reader looks further back than that.
+    One batch in ``whole_every`` stores all rows, in files with disjoint ranges of keys. No reader lists or
+    opens anything older than that.
     """
 
     def __init__(
@@ -86,7 +110,11 @@ class KeyedTable(BatchTable):
 
     def _versions(self, before: int) -> DataFrame:
         last_whole = before - before % self._whole_every - 1
-        return self._with_batch_ids(before).where(F.col("batch_id") >= last_whole)
+        first = 0 if last_whole == OPENING_BATCH and not self.has(OPENING_BATCH) else last_whole
+        return self._with_batch_ids(*map(self._batch_path, range(first, before)))
+
+    def _is_large(self, batch_id: int) -> bool:
+        return (batch_id + 1) % self._whole_every == 0
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch_id")))
@@ -94,7 +122,7 @@ class KeyedTable(BatchTable):
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Insert ``rows``, or replace those with their keys. Every batch must call this, if only without rows."""
-        if batch_id != OPENING_BATCH and (batch_id + 1) % self._whole_every == 0:
+        if batch_id != OPENING_BATCH and self._is_large(batch_id):
             changes = rows.select(*self.schema.names, F.lit(batch_id).alias("batch_id"))
             rows = self._latest(self._versions(batch_id).unionByName(changes))
         self.write(batch_id, rows)

@@ -1,10 +1,11 @@
 """The folder into which a job delivers its named tables."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillroll.session import run_together
 from tillroll.sources import files
@@ -37,9 +38,11 @@ class OutputFolder:
         """Whether table ``name`` was written completely."""
         return files.is_complete(self.spark, self.path(name))
 
-    def read(self, name: str) -> DataFrame:
-        """The stored table ``name``."""
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """The stored table ``name``. A partitioned one needs its ``schema``, as it has no file without rows."""
+        if schema is None:
+            return self.spark.read.parquet(self.path(name))
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
     def write(self, name: str, table: DataFrame) -> DataFrame:
         """Store ``table`` and return it as stored, so that later steps do not compute it again."""
@@ -47,6 +50,13 @@ class OutputFolder:
         log.info("wrote %s", self.path(name))
         return self.spark.read.schema(table.schema).parquet(self.path(name))
 
+    def write_partitioned(self, name: str, table: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+        """Like ``write``, with a folder per value of ``by`` and files sorted by ``order``, so readers can skip both."""
+        arranged = table.hint("rebalance", *by).sortWithinPartitions(*by, order)
+        files.replacing(arranged, self.path(name)).partitionBy(*by).save()
+        log.info("wrote %s", self.path(name))
+        return self.read(name, table.schema)
+
     def write_all(self, **tables: DataFrame | Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """Store independent tables side by side and return them as stored.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import rfm
 from tillroll.operators.alerts import AlertLimits
-from tillroll.sources.batches import BatchTable
+from tillroll.sources.batches import BatchTable, VersionedTable
 from tillroll.sources.outputs import OutputFolder
 from tillroll.sources.tables import read_table, stream_table
 from tillroll.streaming.intake import FEED_SCHEMA, SalesIntake, is_complete, is_late
@@ -49,6 +49,12 @@ def stream_daily_revenue(
     return daily.read()
 
 
+def alert_table(out: OutputFolder) -> VersionedTable:
+    """The alerts in a stream's folder; they can be read at any time, also while the stream runs."""
+    amounts = "revenue double, expected double, residual double"
+    return VersionedTable(out, "alerts", f"country string, sale_date date, {amounts}, anomaly_type string")
+
+
 def stream_revenue_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -57,14 +63,15 @@ def stream_revenue_alerts(
     Every batch checks the small daily table afresh, so late lines revise or withdraw earlier alerts.
     """
     feed, intake, out = _open(spark, data_dir, out_dir, pace)
-    daily, limits = DailyRevenue(out), AlertLimits.learn(intake.baseline.sales())
+    daily, limits = DailyRevenue(out), AlertLimits.open(intake.baseline.sales(), out.child("limits"))
+    alerts = alert_table(out)
 
     def update(messages: DataFrame, batch_id: int) -> None:
         daily.add(intake.admit(messages, batch_id), batch_id)
-        out.write("alerts", limits.breaches(daily.read(before=batch_id + 1)))
+        alerts.write(batch_id, limits.breaches(daily.read(before=batch_id + 1)))
 
     run_stream(feed, update, out, pace)
-    return out.read("alerts") if out.has("alerts") else limits.breaches(daily.read())
+    return alerts.read()
 
 
 def stream_invoice_totals(

@@ -3,37 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.sources.batches import KeyedTable
+from tillroll.functions.dates import hour_start
 from tillroll.sources.outputs import OutputFolder
 from tillroll.sources.tables import stream_table
 from tillroll.streaming.intake import is_complete, is_late
+from tillroll.streaming.live_tables import RunningTotals
 from tillroll.streaming.runner import CATCH_UP, Pace, run_stream
 
 
-def hourly_health(messages: DataFrame, keep_open: str = "30 days") -> DataFrame:
+class FeedHealth(RunningTotals):
     """Per hour of arrival: the messages, the incomplete and the late ones, and the longest delay.
 
-    Arrival time only moves forward, so unlike the booking time it can carry a watermark: an hour leaves the
-    stream's state, and takes no more messages, once arrivals are ``keep_open`` past it.
+    There is no watermark, because a single message from a wrong clock would close the hours of all others.
     """
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    # Watermarks need a zoned time. Counting seconds from the epoch gives one without clock changes.
-    arrived = F.timestamp_seconds((F.col("received_at") - epoch).cast("long"))
-    delay_hours = (F.col("received_at") - F.col("invoice_date")).cast("long") / 3600
-    hour_start = epoch + F.make_dt_interval(secs=F.unix_seconds("window.start"))
-    return (
-        messages.withColumn("arrived", arrived)
-        .withWatermark("arrived", keep_open)
-        .groupBy(F.window("arrived", "1 hour"))
-        .agg(
+
+    COMBINE = {"messages": F.sum, "incomplete_messages": F.sum, "late_messages": F.sum, "max_delay_hours": F.max}
+
+    def __init__(self, out: OutputFolder):
+        counts = "messages long, incomplete_messages long, late_messages long"
+        schema = f"hour_start timestamp_ntz, {counts}, max_delay_hours double"
+        super().__init__(out, "feed_health", schema, ["hour_start"])
+
+    def add(self, messages: DataFrame, batch_id: int) -> None:
+        """Add messages to the hours in which they arrived."""
+        hours = messages.groupBy(hour_start("received_at")).agg(
             F.count("*").alias("messages"),
             F.count_if(~is_complete()).alias("incomplete_messages"),
             F.count_if(is_late()).alias("late_messages"),
-            F.max(delay_hours).alias("max_delay_hours"),
+            F.max((F.col("received_at") - F.col("invoice_date")).cast("long") / 3600).alias("max_delay_hours"),
         )
-        .select(hour_start.alias("hour_start"), "*")
-        .drop("window")
-    )
+        self._merge(batch_id, hours)
 
 
 def stream_feed_health(
@@ -41,7 +40,6 @@ def stream_feed_health(
 ) -> DataFrame:
     """Keep hourly counts of all, incomplete and late messages of the live feed."""
     out = OutputFolder(spark, out_dir)
-    hours = hourly_health(stream_table(spark, data_dir, "invoice_feed", pace.files_per_batch))
-    table = KeyedTable(out, "feed_health", hours.schema, ["hour_start"])
-    run_stream(hours, lambda changed, batch_id: table.upsert(batch_id, changed), out, pace)
-    return table.read()
+    health = FeedHealth(out)
+    run_stream(stream_table(spark, data_dir, "invoice_feed", pace.files_per_batch), health.add, out, pace)
+    return health.read()

@@ -4,18 +4,19 @@ A line can be delivered again after any time, so no watermark could ever let a s
 stored lines themselves are the memory instead: a batch is checked against those of its own days only.
 """
 
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.functions.dates import sale_date
+from tillroll.functions.dates import month_start, sale_date
 from tillroll.operators import cleaning
+from tillroll.operators.cleaning import DEFAULT_RULES, CleaningRules
 from tillroll.session import run_together
 from tillroll.sources.batches import BatchTable, unseen
 from tillroll.sources.outputs import OutputFolder
-from tillroll.sources.schema import REQUIRED_COLUMNS, SALES_SCHEMA, TABLE_SCHEMAS
+from tillroll.sources.schema import LINE_SCHEMA, REQUIRED_COLUMNS, SALES_SCHEMA, TABLE_SCHEMAS
 from tillroll.sources.scratch import cached
 from tillroll.sources.tables import among_dates, small_table
 
@@ -24,6 +25,7 @@ MAX_DELAY_HOURS = 48
 
 # Capping and filling change these two columns, but repeats are recognised by what was booked.
 _AS_BOOKED = {"unit_price": "booked_price", "description": "booked_description"}
+_STORED_LINES = StructType([*LINE_SCHEMA]).add("sale_date", "date").add("month_start", "date")
 _STORED_SALES = (
     StructType([*SALES_SCHEMA])
     .add("booked_price", "double")
@@ -45,40 +47,48 @@ def is_late() -> Column:
 
 @dataclass(frozen=True)
 class Baseline:
-    """What the feed is cleaned against: the ledger's distinct sale lines, price fence and product names."""
+    """What the feed is cleaned against: the ledger's distinct sale lines, price fence and product names.
+
+    The lines are stored by month and sorted by day, so a batch opens only the files of its own months.
+    """
 
     lines: DataFrame
     fence: float | None
     names: DataFrame
 
     @classmethod
-    def open(cls, ledger: DataFrame, folder: OutputFolder) -> "Baseline":
+    def open(cls, ledger: DataFrame, folder: OutputFolder, rules: CleaningRules) -> "Baseline":
         """Derive and store the baseline on the first run; later runs keep it, so prices are capped alike."""
         if folder.has("price_fence"):
-            return cls(folder.read("sale_lines"), folder.read("price_fence").first().fence, folder.read("names"))
+            lines = folder.read("sale_lines", _STORED_LINES)
+            return cls(lines, folder.read("price_fence").first().fence, folder.read("names"))
 
-        # Sorting by day within each file lets Parquet statistics skip the days that a batch does not touch.
-        by_day = cleaning.sale_lines(ledger).select("*", sale_date()).sortWithinPartitions("sale_date")
-        lines = folder.write("sale_lines", by_day)
+        dated = cleaning.sale_lines(ledger, rules).select("*", sale_date(), month_start())
+        lines = folder.write_partitioned("sale_lines", dated, ["month_start"], "sale_date")
         prices, names = run_together(
             folder.spark,
-            lambda: cleaning.exact_fence(lines),
+            lambda: cleaning.exact_fence(lines, rules),
             lambda: folder.write("names", cleaning.description_lookup(lines)),
         )
         folder.write("price_fence", small_table(folder.spark, [astuple(prices)], "q1 double, q3 double, fence double"))
         return cls(lines, prices.fence, names)
 
+    def on_days_of(self, table: DataFrame) -> "Baseline":
+        """This baseline with only the lines of the days that ``table`` has as ``sale_date``."""
+        months = among_dates(table.select(month_start("sale_date")), "month_start")
+        return replace(self, lines=self.lines.where(months & among_dates(table, "sale_date")))
+
     def sales(self) -> DataFrame:
         """The ledger's cleaned sales to known customers, without descriptions."""
-        identified = self.lines.where(~cleaning.is_guest()).drop("description")
+        identified = self.lines.where(~cleaning.is_guest()).drop("description", "month_start")
         return cleaning.price_lines(identified, self.fence)
 
 
 class SalesIntake:
     """The table ``new_sales``, with ``quarantine`` for incomplete messages and the ledger's ``baseline``."""
 
-    def __init__(self, ledger: DataFrame, out: OutputFolder):
-        self.baseline = Baseline.open(ledger, out.child("baseline"))
+    def __init__(self, ledger: DataFrame, out: OutputFolder, rules: CleaningRules = DEFAULT_RULES):
+        self.baseline, self._rules = Baseline.open(ledger, out.child("baseline"), rules), rules
         self._sales = BatchTable(out, "new_sales", _STORED_SALES, sort_by=["sale_date"])
         self._quarantine = BatchTable(out, "quarantine", FEED_SCHEMA)
 
@@ -86,17 +96,13 @@ class SalesIntake:
         """All sales that the feed has added so far, with their ``sale_date``."""
         return self._sales.read().drop(*_AS_BOOKED.values())
 
-    def all_sales(self) -> DataFrame:
-        """The sales of ledger and feed together, without descriptions."""
-        return self.baseline.sales().unionByName(self.new_sales().drop("description"))
-
     def _store_new(self, messages: DataFrame, batch_id: int) -> DataFrame:
-        offered = cleaning.identified_lines(messages.where(is_complete())).distinct()
+        offered = cleaning.identified_lines(messages.where(is_complete()), self._rules).distinct()
         offered = offered.select("*", sale_date(), *[F.col(name).alias(kept) for name, kept in _AS_BOOKED.items()])
-        known = self.baseline.lines.withColumnsRenamed(_AS_BOOKED)
-        known = known.unionByName(self._sales.read(before=batch_id).select(*known.columns))
         with cached(cleaning.fill_descriptions(offered, self.baseline.names)) as named:
-            fresh = unseen(named, known.where(among_dates(named, "sale_date")), known.columns)
+            booked = self.baseline.on_days_of(named).lines.withColumnsRenamed(_AS_BOOKED).drop("month_start")
+            admitted = self._sales.read(before=batch_id).where(among_dates(named, "sale_date"))
+            fresh = unseen(named, booked.unionByName(admitted.select(*booked.columns)), booked.columns)
             return self._sales.write(batch_id, cleaning.price_lines(fresh, self.baseline.fence))
 
     def admit(self, messages: DataFrame, batch_id: int) -> DataFrame:

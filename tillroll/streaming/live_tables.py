@@ -5,6 +5,7 @@ from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.operators import revenue
 from tillroll.sources.batches import OPENING_BATCH, BatchTable, KeyedTable, unseen
@@ -12,7 +13,7 @@ from tillroll.sources.outputs import OutputFolder
 from tillroll.sources.scratch import stage
 
 
-class _RunningTotals(KeyedTable):
+class RunningTotals(KeyedTable):
     """Aggregates per key that a batch updates from its own rows alone; ``COMBINE`` says how, per column."""
 
     COMBINE: ClassVar[dict[str, Callable[[str], Column]]]
@@ -32,7 +33,7 @@ class _SeenPairs(BatchTable):
     """The combinations met so far. Counting each only when it is new makes a distinct count add up."""
 
     def __init__(self, out: OutputFolder, name: str, schema: str):
-        super().__init__(out, name, schema, sort_by=["invoice_no"])
+        super().__init__(out, name, schema, sort_by=StructType.fromDDL(schema).names)
 
     def count_new(self, sales: DataFrame, batch_id: int, counter: str) -> DataFrame:
         """Remember the batch's new combinations and return them, with 1 in the column ``counter``."""
@@ -41,7 +42,7 @@ class _SeenPairs(BatchTable):
         return new.withColumn(counter, F.lit(1))
 
 
-class DailyRevenue(_RunningTotals):
+class DailyRevenue(RunningTotals):
     """Revenue and lines per day and country."""
 
     COMBINE = {"revenue": F.sum, "line_count": F.sum}
@@ -55,7 +56,7 @@ class DailyRevenue(_RunningTotals):
         self._merge(batch_id, revenue.by_day(sales, ["country"]))
 
 
-class Baskets(_RunningTotals):
+class Baskets(RunningTotals):
     """Value, units, different products and the first booking time per invoice."""
 
     COMBINE = {"revenue": F.sum, "total_quantity": F.sum, "unique_skus": F.sum, "first_line_at": F.min}
@@ -72,7 +73,7 @@ class Baskets(_RunningTotals):
         self._merge(batch_id, sales.withColumnsRenamed(renamed), products)
 
 
-class Customers(_RunningTotals):
+class Customers(RunningTotals):
     """First and last purchase, distinct invoices and spend per customer."""
 
     COMBINE = {"first_purchase": F.min, "last_purchase": F.max, "frequency": F.sum, "monetary": F.sum}

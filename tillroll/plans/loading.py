@@ -1,46 +1,51 @@
 """Jobs that load CSV exports and profile raw data."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleaning, quality
 from tillroll.plans._inputs import read_ledger
 from tillroll.sources import csv_exports
-from tillroll.sources.csv_archive import restore_exports, restored_file_name
+from tillroll.sources.csv_archive import Landing
 from tillroll.sources.outputs import OutputFolder
 from tillroll.sources.scratch import stage
 from tillroll.sources.tables import read_table
 
 
-def load_csv_folder(
-    spark: SparkSession, csv_dir: str, out_dir: str | None = None, file_name: Column | None = None
-) -> DataFrame:
+def run_loading(lines: DataFrame, out: OutputFolder) -> DataFrame:
+    """Deliver the valid records among text lines as the typed table ``invoice_lines``, the rest as ``quarantine``."""
+    parsed = stage(csv_exports.parse_lines(lines))
+    valid, invalid = csv_exports.valid_records(parsed), csv_exports.invalid_records(parsed)
+    return out.write_all(invoice_lines=valid, quarantine=invalid)["invoice_lines"]
+
+
+def run_csv_cleaning(lines: DataFrame, out: OutputFolder) -> DataFrame:
+    """Load text lines, deliver their cleaned sales as ``clean_sales_csv``, and read those back."""
+    sales = cleaning.clean_sales(run_loading(lines, out))
+    return csv_exports.read_sales_csv(out.spark, csv_exports.write_sales_csv(sales, out))
+
+
+def load_csv_folder(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load a folder of CSV exports into the typed table ``invoice_lines``; the rest goes to ``quarantine``."""
-    parsed = stage(csv_exports.parse_lines(csv_exports.read_export_lines(spark, csv_dir, file_name)))
-    tables = OutputFolder(spark, out_dir).write_all(
-        invoice_lines=csv_exports.valid_records(parsed), quarantine=csv_exports.invalid_records(parsed)
-    )
-    return tables["invoice_lines"]
+    return run_loading(csv_exports.export_lines(spark.read, csv_dir), OutputFolder(spark, out_dir))
 
 
-def clean_csv_folder(
-    spark: SparkSession, csv_dir: str, out_dir: str | None = None, file_name: Column | None = None
-) -> DataFrame:
+def clean_csv_folder(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn a folder of raw CSV exports into cleaned sales in ``clean_sales_csv``, and read those back."""
-    out = OutputFolder(spark, out_dir)
-    sales = cleaning.clean_sales(load_csv_folder(spark, csv_dir, out.root, file_name))
-    return csv_exports.read_sales_csv(spark, csv_exports.write_sales_csv(sales, out))
+    return run_csv_cleaning(csv_exports.export_lines(spark.read, csv_dir), OutputFolder(spark, out_dir))
+
+
+def _restored_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Landing(OutputFolder(spark)).restore(read_table(spark, data_dir, "invoice_csv")).lines(spark.read)
 
 
 def load_invoice_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Restore the archived CSV exports to files and load them as typed invoice lines."""
-    csv_dir = restore_exports(read_table(spark, data_dir, "invoice_csv"), OutputFolder(spark))
-    return load_csv_folder(spark, csv_dir, out_dir, restored_file_name())
+    return run_loading(_restored_lines(spark, data_dir), OutputFolder(spark, out_dir))
 
 
 def clean_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Restore the archived CSV exports to files and turn them into a CSV export of cleaned sales."""
-    csv_dir = restore_exports(read_table(spark, data_dir, "invoice_csv"), OutputFolder(spark))
-    return clean_csv_folder(spark, csv_dir, out_dir, restored_file_name())
+    return run_csv_cleaning(_restored_lines(spark, data_dir), OutputFolder(spark, out_dir))
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,25 +1,42 @@
 """Restoring archived CSV exports, kept as one table row per text line, to files that can be loaded again."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.sources import files
+from tillroll.sources.batches import BatchTable
+from tillroll.sources.csv_exports import Reader
 from tillroll.sources.outputs import OutputFolder
 
-LANDING = "restored_exports"
 
+class Landing:
+    """A folder of restored exports, and the log of how far each has been restored.
 
-def restore_exports(archive: DataFrame, out: OutputFolder) -> str:
-    """Write the archive's lines into a landing folder, one sub-folder per export, and return its path.
-
-    Nothing is shuffled, so a large export comes back in several parts. Sub-folders carry the export's
-    name in hexadecimal, which is safe on every file system.
+    An export's sub-folder is named by a digest, which is short and safe on every file system; the log has its
+    real name. Nothing is shuffled, so a large export comes back in several parts.
     """
-    lines = archive.select(F.concat(F.lit("x"), F.hex("file_name")).alias("export"), "line_text")
-    files.replacing(lines, out.path(LANDING), "text").partitionBy("export").save()
-    return out.path(LANDING)
-
 
-def restored_file_name() -> Column:
-    """The original export name of a line that is read from a restored folder."""
-    return F.unhex(F.regexp_extract("_metadata.file_path", "/export=x([0-9A-F]*)/", 1)).cast("string")
+    def __init__(self, out: OutputFolder):
+        self._folder = out.path("restored_exports")
+        self._log = BatchTable(out, "restore_log", "export string, file_name string, last_record long")
+
+    def _exports(self, before: int | None = None) -> DataFrame:
+        return self._log.read(before).groupBy("export", "file_name").agg(F.max("last_record").alias("last_record"))
+
+    def restore(self, archive: DataFrame) -> "Landing":
+        """Write the archive's lines that have not landed yet. They are logged last, so a stopped run is redone."""
+        delivery = self._log.next_batch_id()
+        is_new = F.coalesce(F.col("record_id") > F.col("last_record"), F.lit(True))
+        lines = archive.join(self._exports(delivery), "file_name", "left").where(is_new) if delivery else archive
+        lines = lines.withColumn("export", F.sha2("file_name", 256))
+        path = f"{self._folder}/delivery-{delivery}"
+        files.replacing(lines.select("export", "line_text"), path, "text").partitionBy("export").save()
+        self._log.write(delivery, lines.groupBy("export", "file_name").agg(F.max("record_id").alias("last_record")))
+        return self
+
+    def lines(self, reader: Reader) -> DataFrame:
+        """Every restored line as ``file_name`` and ``line_text``. A carriage return is part of its line."""
+        text = reader.text(self._folder, lineSep="\n", recursiveFileLookup=True)
+        export = F.regexp_extract("_metadata.file_path", "/export=([0-9a-f]+)/[^/]+$", 1)
+        lines = text.select(export.alias("export"), F.col("value").alias("line_text"))
+        return lines.join(self._exports(), "export", "left").select("file_name", "line_text")

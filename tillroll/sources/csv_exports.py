@@ -5,8 +5,9 @@ every broken record nor says what is wrong with it, and it accepts numbers and d
 does not allow.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillroll.sources import files
 from tillroll.sources.outputs import OutputFolder
@@ -35,28 +36,13 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+Reader = DataFrameReader | DataStreamReader
 
-def _export_lines(text: DataFrame, file_name: Column | None) -> DataFrame:
-    name = F.col("_metadata.file_name") if file_name is None else file_name
-    return text.select(name.alias("file_name"), F.col("value").alias("line_text"))
 
-
-def read_export_lines(spark: SparkSession, folder: str, file_name: Column | None = None) -> DataFrame:
-    """Every line of the files under ``folder``, as ``file_name`` and ``line_text``.
-
-    ``file_name`` overrides how a line's export is named; by default it is the name of its file.
-    """
-    return _export_lines(spark.read.text(folder, recursiveFileLookup=True), file_name)
-
-
-def stream_export_lines(
-    spark: SparkSession, folder: str, file_name: Column | None = None, files_per_batch: int | None = None
-) -> DataFrame:
-    """Like ``read_export_lines``, as a stream that picks up each new file once."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _export_lines(reader.text(folder, recursiveFileLookup=True), file_name)
+def export_lines(reader: Reader, folder: str) -> DataFrame:
+    """Every line of the files under ``folder``, as ``file_name`` and ``line_text``; a batch or a stream."""
+    text = reader.text(folder, recursiveFileLookup=True)
+    return text.select("_metadata.file_name", F.col("value").alias("line_text"))
 
 
 def _typed(name: str) -> Column:

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillroll.sources import files
@@ -27,12 +28,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stored if stored.schema == declared else spark.read.schema(declared).parquet(path)[declared.names]
 
 
+def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that picks up each new file once, and at most ``files_per_batch`` at a time."""
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read an input table as a stream of its files, oldest first, under its declared schema."""
     path, declared = _locate(spark, data_dir, name), TABLE_SCHEMAS[name]
-    reader = spark.readStream.schema(declared)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = stream_reader(spark, files_per_batch).schema(declared)
     if files.exists(spark, path) and not files.is_folder(spark, path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern of one choice.
         path = f"{data_dir}/{{{name}}}.parquet"

@@ -1,16 +1,16 @@
 """Loading CSV exports as they arrive."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.session import run_together
 from tillroll.sources import csv_exports
 from tillroll.sources.batches import BatchTable
-from tillroll.sources.csv_archive import LANDING, restore_exports, restored_file_name
+from tillroll.sources.csv_archive import Landing
 from tillroll.sources.csv_exports import INVALID, LOADED, SKIPPED
 from tillroll.sources.outputs import OutputFolder
 from tillroll.sources.schema import LINE_SCHEMA
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_table, stream_reader
 from tillroll.streaming.runner import CATCH_UP, Pace, run_stream
 
 _COUNTS = {"loaded_records": LOADED, "invalid_records": INVALID, "skipped_lines": SKIPPED}
@@ -25,16 +25,7 @@ def _log_entries(parsed: DataFrame) -> DataFrame:
     )
 
 
-def ingest_csv_folder(
-    spark: SparkSession,
-    csv_dir: str,
-    out_dir: str | None = None,
-    pace: Pace = CATCH_UP,
-    file_name: Column | None = None,
-) -> DataFrame:
-    """Load each new file of a folder once, into ``invoice_lines`` and ``quarantine``; returns the load log."""
-    out = OutputFolder(spark, out_dir)
-    lines = csv_exports.stream_export_lines(spark, csv_dir, file_name, pace.files_per_batch)
+def _ingest(lines: DataFrame, out: OutputFolder, pace: Pace) -> DataFrame:
     parsed_lines = csv_exports.parse_lines(lines)
     records = BatchTable(out, "invoice_lines", LINE_SCHEMA)
     quarantine = BatchTable(out, "quarantine", csv_exports.invalid_records(parsed_lines).schema)
@@ -42,7 +33,7 @@ def ingest_csv_folder(
 
     def load(parsed: DataFrame, batch_id: int) -> None:
         run_together(
-            spark,
+            out.spark,
             lambda: records.write(batch_id, csv_exports.valid_records(parsed)),
             lambda: quarantine.write(batch_id, csv_exports.invalid_records(parsed)),
         )
@@ -61,11 +52,18 @@ def ingest_csv_folder(
     )
 
 
+def ingest_csv_folder(
+    spark: SparkSession, csv_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Load each new file of a folder once, into ``invoice_lines`` and ``quarantine``; returns the load log."""
+    lines = csv_exports.export_lines(stream_reader(spark, pace.files_per_batch), csv_dir)
+    return _ingest(lines, OutputFolder(spark, out_dir), pace)
+
+
 def stream_csv_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Restore the archived CSV exports to a landing folder, once, and ingest that folder as a stream."""
+    """Restore what is new among the archived CSV exports to a landing folder, and ingest that as a stream."""
     out = OutputFolder(spark, out_dir)
-    if not out.has(LANDING):
-        restore_exports(read_table(spark, data_dir, "invoice_csv"), out)
-    return ingest_csv_folder(spark, out.path(LANDING), out.root, pace, restored_file_name())
+    landing = Landing(out).restore(read_table(spark, data_dir, "invoice_csv"))
+    return _ingest(landing.lines(stream_reader(spark, pace.files_per_batch)), out, pace)

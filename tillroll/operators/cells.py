@@ -14,7 +14,7 @@ MAX_CELLS = 2_000_000
 _LATER_STEPS = 4
 
 
-def shape(columns: Sequence[str]) -> list[Column]:
+def shape_columns(columns: Sequence[str]) -> list[Column]:
     """A group's size, its mean point and its mean squared distance to that point."""
     return [
         F.count("*").alias("size"),
@@ -56,7 +56,7 @@ def adaptive_cells(
 def _shapes(points: DataFrame, columns: Sequence[str], by: Sequence[str]) -> pd.DataFrame:
     low, high = (F.array(*map(extreme, columns)) for extreme in (F.min, F.max))
     box = [low.alias("low"), high.alias("high"), (low != high).alias("can_split")]
-    shapes = points.groupBy(*by, "cell").agg(*shape(columns), *box).limit(MAX_CELLS + 1).toArrow()
+    shapes = points.groupBy(*by, "cell").agg(*shape_columns(columns), *box).limit(MAX_CELLS + 1).toArrow()
     if len(shapes) > MAX_CELLS:
         raise ValueError(f"expected at most {MAX_CELLS} cells; the points have too many groups or dimensions")
     return shapes.to_pandas()

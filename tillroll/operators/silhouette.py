@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.geometry import smallest, squared_distance, squared_distances
-from tillroll.operators.cells import adaptive_cells, shape
+from tillroll.operators.cells import adaptive_cells, shape_columns
 from tillroll.sources.tables import collect_bounded, small_table
 
 MAX_CLUSTERS = 1000
@@ -29,7 +29,7 @@ def squared_silhouette(clustered: DataFrame, columns: Sequence[str]) -> DataFram
 
     The mean squared distance to a cluster's members is the squared distance to their mean plus their spread.
     """
-    shapes = collect_bounded(clustered.groupBy("cluster_id").agg(*shape(columns)), MAX_CLUSTERS, "clusters")
+    shapes = collect_bounded(clustered.groupBy("cluster_id").agg(*shape_columns(columns)), MAX_CLUSTERS, "clusters")
     own, others = [F.lit(None).cast("double")], {}
     for shape in shapes:
         is_member = F.col("cluster_id") == shape.cluster_id

@@ -2,6 +2,7 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import Line, ledger, stored_files, table_path
@@ -92,3 +93,14 @@ def test_unseen_treats_nulls_as_equal_in_small_and_large_batches(spark, monkeypa
     offered = ledger(spark, [Line(country=None), Line(description=None), Line(country="")])
     stored = ledger(spark, [Line(country=None)] * 3)
     assert set(unseen(offered, stored, offered.columns).collect()) == {Line(description=None), Line(country="")}
+
+
+def test_a_key_lookup_reads_only_the_file_whose_range_has_the_key(spark, tmp_path, many_slices):
+    table = KeyedTable(OutputFolder(spark, str(tmp_path)), "table", "id long", ["id"])
+    table.upsert(OPENING_BATCH, spark.range(3000).repartition(3))
+    others = [path for path in stored_files(tmp_path) if 7 not in pq.ParquetFile(path).read()["id"].to_pylist()]
+    # Deliberately corrupted for the test: the rows are unreadable, and only the statistics at the end are intact.
+    for path in others:
+        path.write_bytes(bytes(200) + path.read_bytes()[200:])
+        path.with_name(f".{path.name}.crc").unlink()
+    assert len(others) == 2 and table.lookup(spark.range(7, 8), before=0).collect() == [(7,)]

@@ -143,8 +143,10 @@ def _narrow_down(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
     of its keys are broadcast too, and hardly more than the matches remain.
     """
     first = F.col(keys[0])
-    size, lowest, highest = batch.agg(F.count("*"), F.min(first), F.max(first)).first()
-    stored = stored.where(first.isNull() | first.between(F.lit(lowest), F.lit(highest)))
+    # The bounds travel as text, since a Python datetime would come back shifted by the time zone.
+    size, *bounds = batch.agg(F.count("*"), F.min(first).cast("string"), F.max(first).cast("string")).first()
+    lowest, highest = (F.lit(bound).cast(stored.schema[keys[0]].dataType) for bound in bounds)
+    stored = stored.where(first.isNull() | first.between(lowest, highest))
     if size > MAX_BROADCAST_KEYS:
         return stored
     digest = F.xxhash64(*keys).alias("_digest")

@@ -6,9 +6,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import expected, frame, pair_share, spark_table
-from tillroll.operators.churn import FEATURES, Boosting, ChurnModel
-from tillroll.plans import churn
+from tests.support import expected, frame, pair_share, spark_table, stored_files
+from tillroll.operators.churn import FEATURES, Boosting, ChurnModel, training_sample
+from tillroll.plans import Shop, churn, cleaning, updates
 from tillroll.sources.outputs import OutputFolder
 
 # For tests of the data flow, which hold for any number of trees; each tree costs several Spark jobs.
@@ -92,3 +92,38 @@ def test_the_full_forward_model_is_calibrated_and_holds_up_on_unseen_customers(f
     assert not scores.isna().any(axis=None)
     assert train["churn_probability"].mean() == pytest.approx(train["churned"].mean(), abs=0.05)
     assert auc(test, "churn_probability") >= auc(test, "recency") - 0.06
+
+
+def test_training_is_bounded_within_each_class_and_everyone_is_scored(spark, sample_dir, examples, tmp_path):
+    table = spark_table(spark, examples)
+    sample = frame(training_sample(table, 50, 0.4), "customer_id")
+    assert (len(sample), sample["churned"].sum()) == (50, 20)
+    assert sample.equals(frame(training_sample(table.repartition(5), 50, 0.4), "customer_id"))
+
+    scores = frame(churn.churn_model(spark, sample_dir, str(tmp_path), Boosting(trees=2, max_train_rows=60)))
+    assert scores["churn_probability"].count() == len(expected(sample_dir, "churn_folds"))
+    assert auc(scores, "churn_probability") >= 0.95
+    assert frame(OutputFolder(spark, str(tmp_path)).read("cross_validation"))["fitted_on"].tolist() == [60] * 5
+
+
+def test_rescoring_keeps_its_model_and_a_rerun_ends_with_the_same_list(spark, sample_dir, tmp_path, monkeypatch):
+    out = OutputFolder(spark, str(tmp_path / "out"))
+    scores = frame(updates.rescore_churn(spark, sample_dir, out.root, FEW_TREES), "customer_id")
+    measures = ["customer_id", "recency", "frequency", "monetary"]
+    assert np.allclose(scores[measures], expected(sample_dir, "stream_customer_rfm")[measures].sort_values(measures))
+    assert auc(scores.assign(churned=scores["recency"] > 90), "churn_probability") >= 0.95
+    listed, was_listed = scores["churn_probability"] > 0.7, scores["previous_probability"] > 0.7
+    changes = np.select([listed & was_listed, listed, was_listed], ["kept", "added", "removed"], "")
+    assert scores["list_change"].fillna("").tolist() == changes.tolist() and len(set(changes)) == 4
+
+    model = stored_files(tmp_path / "out/model")
+    monkeypatch.setattr(ChurnModel, "fit", None)
+    assert frame(updates.rescore_churn(spark, sample_dir, out.root), "customer_id").equals(scores)
+    assert set(frame(updates.outreach_table(out).read())["customer_id"]) == set(scores["customer_id"][listed])
+
+    shop = Shop(sample_dir, sales_dir=str(tmp_path / "cleaned"))
+    cleaning.clean_sales(spark, sample_dir, shop.sales_dir)
+    assert frame(updates.rescore_churn(spark, shop, model_dir=out.path("model")), "customer_id").equals(scores)
+    today = frame(churn.outreach_scoring(spark, shop, model_dir=out.path("model")), "customer_id")
+    assert today["churn_probability"].tolist() == scores["previous_probability"].dropna().tolist()
+    assert stored_files(tmp_path / "out/model") == model

@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import Line, assert_matches_sql, ledger
 from tillroll.operators import cleaning
-from tillroll.plans.cleaning import CLEAN_SALES, clean_sales
+from tillroll.plans.cleaning import clean_sales
 from tillroll.sources.outputs import OutputFolder
 
 
@@ -45,6 +45,7 @@ def test_missing_names_take_the_usual_one_and_filled_twins_both_stay(spark):
 
 def test_the_cleaning_job_delivers_all_its_tables(spark, odd_dir, tmp_path):
     clean_sales(spark, odd_dir, str(tmp_path))
-    statements = {CLEAN_SALES: "clean_sales", "sales": "sales_with_guests", "returns": "return_lines"}
+    statements = {"sales/is_guest=0": "clean_sales", "sales": "sales_with_guests", "returns": "return_lines"}
     for name in (*statements, "quality_report", "cleaning_audit"):
-        assert_matches_sql(OutputFolder(spark, str(tmp_path)).read(name), odd_dir, statements.get(name, name))
+        stored = OutputFolder(spark, str(tmp_path)).read(name).drop("month_start")
+        assert_matches_sql(stored, odd_dir, statements.get(name, name))

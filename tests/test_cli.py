@@ -1,11 +1,18 @@
 """The command line."""
 
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import Line, assert_matches_sql, write_tables
 from tillroll import cli
 
 
+def command(spark, *arguments):
+    return cli.run(spark, cli.build_parser().parse_args([str(argument) for argument in arguments]))
+
+
 def test_help_lists_the_jobs_and_nothing_else(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
@@ -26,3 +33,39 @@ def test_a_stream_takes_its_pace_from_the_options(spark, tmp_path):
     arguments = ["ingest_csv_folder", str(tmp_path / "in"), str(tmp_path / "out"), "--files-per-batch", "1"]
     cli.run(spark, cli.build_parser().parse_args(arguments))
     assert sorted(row.batch_id for row in spark.read.parquet(str(tmp_path / "out/invoice_lines")).collect()) == [0, 1]
+
+
+@pytest.mark.parametrize("name", ["churn_folds", "rfm_standardised"])
+def test_a_job_with_side_tables_stores_its_result_too(spark, sample_dir, tmp_path, name):
+    command(spark, name, sample_dir, tmp_path)
+    assert_matches_sql(spark.read.parquet(str(tmp_path / name)), sample_dir, name)
+
+
+def test_every_parameter_of_every_job_can_be_set():
+    parser = cli.build_parser()
+    for name, job in cli.find_jobs().items():
+        options = parser.parse_args([name, "in", "out"])
+        assert [cli._argument(parameter, options) for parameter in cli._parameters(job)[1:]]
+
+
+def test_jobs_give_the_same_results_from_stored_sales_without_a_ledger(spark, odd_dir, tmp_path):
+    def check(name: str) -> None:
+        result = command(spark, name, tmp_path / "no ledger", tmp_path / name, "--sales-dir", tmp_path / "cleaned")
+        assert_matches_sql(result, odd_dir, name)
+
+    command(spark, "clean_sales", odd_dir, tmp_path / "cleaned")
+    assert list((tmp_path / "cleaned/sales/is_guest=0").glob("month_start=*"))
+    names = """sales_with_guests guest_share_by_month hourly_sales daily_revenue top_products monthly_return_rate
+        return_delays activity_heatmap customer_features frequent_itemsets market_baskets"""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        list(pool.map(check, names.split()))
+
+
+def test_thresholds_and_the_snapshot_reach_the_job(spark, tmp_path):
+    prices = {1: 0.5, 2: 2.0, 3: 2.0, 4: 2.0, 5: 10.0, 20: 4.0}
+    lines = [Line(str(day), invoice_date=datetime(2024, 1, day), unit_price=price) for day, price in prices.items()]
+    data_dir = write_tables(tmp_path / "in", invoice_lines=lines)
+    options = ["--min-price", 1, "--fence-multiplier", 0.5, "--snapshot", "2024-01-10", "--scores", 3]
+    (row,) = command(spark, "customer_features", data_dir, tmp_path / "out", *options).collect()
+    assert (row.recency, row.frequency, row.monetary, row.r_score, row.tenure_days) == (5, 4, 11.0, 3, 8)
+    assert command(spark, "churn_folds", data_dir, tmp_path / "out", "--churn-days", 0).first().churned == 1

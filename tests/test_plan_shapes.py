@@ -28,7 +28,7 @@ def test_the_credit_note_filter_reaches_the_scan(spark, sample_dir, plan_of):
 
 def test_a_summary_reads_only_its_columns_and_needs_no_join_for_the_fence(spark, sample_dir, plan_of):
     plan = plan_of(exploration.daily_revenue(spark, sample_dir))
-    assert "struct<quantity:bigint,invoice_date:timestamp_ntz,unit_price:double,is_guest:int>" in plan
+    assert "struct<sale_date:date,unit_price:double,is_guest:int,quantity:bigint>" in plan
     assert steps(plan, "Exchange") == 1
     assert "Join" not in plan
 

@@ -5,17 +5,44 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import plans, streaming
+from tillroll.operators.churn import DEFAULT_BOOSTING, Boosting
+from tillroll.operators.cleaning import DEFAULT_RULES, CleaningRules
 from tillroll.session import build_session
 from tillroll.sources.outputs import OutputFolder
 from tillroll.streaming.runner import Pace
 
 Job = Callable[..., DataFrame]
 
+# The options behind each job parameter. One that is named like its parameter has the job's own default.
+_OPTIONS = {
+    "source": {
+        "sales_dir": {"metavar": "DIR", "help": "output folder of clean_sales to start from, instead of cleaning"},
+        "min_price": {"type": float, "default": DEFAULT_RULES.min_price, "help": "lowest price that is a sale"},
+        "fence_multiplier": {"type": float, "default": DEFAULT_RULES.fence_multiplier, "help": "price cap, in IQRs"},
+    },
+    "pace": {
+        "files_per_batch": {"type": int, "metavar": "N", "help": "limit on a micro-batch"},
+        "poll_every": {"metavar": "INTERVAL", "help": 'keep running, e.g. "30 seconds"'},
+    },
+    "boosting": {
+        "trees": {"type": int, "default": DEFAULT_BOOSTING.trees, "help": "size of the classifier"},
+        "max_train_rows": {"type": int, "default": DEFAULT_BOOSTING.max_train_rows, "help": "examples to learn from"},
+    },
+    "snapshot": {"snapshot": {"type": datetime.fromisoformat, "help": "moment at which to measure customers"}},
+    "scores": {"scores": {"type": int, "help": "number of levels of each RFM score"}},
+    "ks": {"ks": {"type": int, "nargs": "+", "metavar": "K", "help": "numbers of clusters to compare"}},
+    "horizon": {"horizon": {"type": int, "help": "months to forecast"}},
+    "anomaly_multiplier": {"anomaly_multiplier": {"type": float, "help": "limits of a normal day, in IQRs"}},
+    "churn_days": {"churn_days": {"type": int, "help": "days of silence after which a customer has churned"}},
+    "model_dir": {"model_dir": {"metavar": "DIR", "help": "saved churn model to score with, instead of training"}},
+}
+
 
 def _parameters(job: Job) -> list[str]:
     return list(inspect.signature(job).parameters)
@@ -46,20 +73,36 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("input_dir", help=f"folder of the {'CSV exports' if reads_csv else 'input tables'}")
         command.add_argument("output_dir", help="folder for the job's tables, models and checkpoints")
         command.add_argument("--show", type=int, default=10, metavar="ROWS", help="rows of the result to print")
-        if "pace" in _parameters(job):
-            command.add_argument("--files-per-batch", type=int, metavar="N", help="limit on a micro-batch")
-            command.add_argument("--poll-every", metavar="INTERVAL", help='keep running, e.g. "30 seconds"')
+        for parameter in inspect.signature(job).parameters.values():
+            for option, details in _OPTIONS.get(parameter.name, {}).items():
+                own_default = {"default": parameter.default} if option == parameter.name else {}
+                command.add_argument(f"--{option.replace('_', '-')}", **details, **own_default)
     return parser
 
 
+def _argument(parameter: str, options: argparse.Namespace) -> object:
+    match parameter:
+        case "source":
+            rules = CleaningRules(options.min_price, options.fence_multiplier)
+            return plans.Shop(options.input_dir, options.sales_dir, rules)
+        case "data_dir" | "csv_dir":
+            return options.input_dir
+        case "out_dir":
+            return options.output_dir
+        case "pace":
+            return Pace(options.files_per_batch, options.poll_every)
+        case "boosting":
+            return Boosting(trees=options.trees, max_train_rows=options.max_train_rows)
+    return getattr(options, parameter)
+
+
 def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run the chosen job; one that only returns its result has it stored under the job's name."""
     job = options.job
-    if "out_dir" not in _parameters(job):
-        return OutputFolder(spark, options.output_dir).write(job.__name__, job(spark, options.input_dir))
-    if "pace" in _parameters(job):
-        return job(spark, options.input_dir, options.output_dir, Pace(options.files_per_batch, options.poll_every))
-    return job(spark, options.input_dir, options.output_dir)
+    result = job(spark, *[_argument(parameter, options) for parameter in _parameters(job)[1:]])
+    if "out_dir" in _parameters(job):
+        return result
+    return OutputFolder(spark, options.output_dir).write(job.__name__, result)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -31,10 +31,10 @@ def activity_matrix(heatmap: DataFrame) -> DataFrame:
     )
 
 
-def hourly_sales(sales: DataFrame) -> DataFrame:
-    """Revenue and lines per day and hour with sales, with the day's calendar attributes."""
-    hours = sales.groupBy(sale_date(), F.hour("invoice_date").alias("hour_of_day"))
-    return hours.agg(total_revenue(), F.count("*").alias("line_count")).select("*", *calendar_parts("sale_date"))
+def hourly_sales(summed_sales: DataFrame) -> DataFrame:
+    """Revenue and lines per day and hour with the day's calendar attributes, from sales summed by ``hour_start``."""
+    hours = summed_sales.groupBy(sale_date("hour_start"), F.hour("hour_start").alias("hour_of_day"))
+    return hours.agg(total_revenue(), F.sum("lines").alias("line_count")).select("*", *calendar_parts("sale_date"))
 
 
 def active_customers(sales: DataFrame, window_days: int = 90) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Whether a win-back offer makes customers spend more than the control group."""
+"""Whom a win-back mailing reached, and whether its offer makes customers spend more than the control group."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import days
+from tillroll.functions.dates import days, whole_days
 from tillroll.functions.numbers import money, sum_or_zero
+from tillroll.operators.history import CHURN_DAYS
+from tillroll.operators.ordering import running_totals
 from tillroll.operators.rank_tests import mann_whitney, value_counts
 from tillroll.operators.revenue import total_revenue
 from tillroll.sources.scratch import stage
@@ -59,3 +61,38 @@ def ab_test(spends: DataFrame, control: str = CONTROL_OFFER) -> DataFrame:
     tests = mann_whitney(counts, control, ["campaign"])
     tests = tests.select("campaign", "arm", "u_statistic", "effect_size", "p_value")
     return arms.join(tests, ["campaign", "arm"], "left").withColumnRenamed("arm", "offer")
+
+
+def audience(contacts: DataFrame, sales: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
+    """Every contact with the customer's recency, frequency, spend and tenure just before it was sent.
+
+    Contacts and sales are merged into one timeline per customer, whose running totals are taken over range
+    slices. No contact is paired with a history, so a large account costs no more than its own rows.
+    """
+    sendings = contacts.select("customer_id", F.col("sent_at").alias("time")).dropna().distinct()
+    lines = sales.join(sendings, "customer_id", "left_semi").withColumnRenamed("invoice_date", "time")
+    bookings = stage(lines.groupBy("customer_id", "invoice_no", "time").agg(total_revenue()))
+    openings = bookings.groupBy("customer_id", "invoice_no").agg(F.min("time").alias("time"), F.lit(1).alias("opened"))
+    totals = [F.sum("revenue").alias("revenue"), F.count("opened").alias("opened"), F.lit(1).alias("sale")]
+    purchases = bookings.unionByName(openings, allowMissingColumns=True).groupBy("customer_id", "time").agg(*totals)
+
+    amounts = {name: F.col(name) for name in ("sale", "opened", "revenue")}
+    events = purchases.unionByName(sendings, allowMissingColumns=True).fillna(0, list(amounts))
+    timeline = stage(running_totals(events, ["time", "sale"], amounts, by=["customer_id"]))
+    numbered = timeline.where(F.col("sale") == 1).select("customer_id", "sale_so_far", "time")
+    first = numbered.where(F.col("sale_so_far") == 1).select("customer_id", F.col("time").alias("first_purchase"))
+    histories = (
+        timeline.where(F.col("sale") == 0)
+        .join(numbered.withColumnRenamed("time", "last_purchase"), ["customer_id", "sale_so_far"])
+        .join(first, "customer_id")
+        .withColumnRenamed("time", "sent_at")
+    )
+    recency = whole_days(F.col("last_purchase"), F.col("sent_at"))
+    return contacts.join(histories, ["customer_id", "sent_at"], "left").select(
+        *contacts.columns,
+        recency.alias("recency"),
+        F.zeroifnull("opened_so_far").alias("frequency"),
+        money(F.zeroifnull("revenue_so_far")).alias("monetary"),
+        whole_days(F.col("first_purchase"), F.col("sent_at")).alias("tenure_days"),
+        (recency > churn_days).cast("int").alias("churned"),
+    )

@@ -179,6 +179,18 @@ def with_outreach(scored: DataFrame, above: float = OUTREACH_ABOVE) -> DataFrame
     return scored.withColumn("outreach", F.coalesce(F.col("churn_probability") > above, F.lit(False)))
 
 
+def rescore(model: ChurnModel, before: DataFrame, now: DataFrame) -> DataFrame:
+    """The customers of ``now`` with both their scores, and whether they join, leave or stay on the outreach list."""
+    earlier = with_outreach(model.score(before)).select(
+        "customer_id", F.col("churn_probability").alias("previous_probability"), F.col("outreach").alias("was_listed")
+    )
+    listed, was_listed = F.col("outreach"), F.col("was_listed")
+    change = F.when(listed & was_listed, "kept").when(listed, "added").when(was_listed, "removed").alias("list_change")
+    features = ("recency", "frequency", "monetary", "rfm_score", "tenure_days")
+    scored = with_outreach(model.score(now)).join(earlier, "customer_id", "left")
+    return scored.select("customer_id", *features, "churn_probability", "previous_probability", change)
+
+
 def cross_validate(examples: DataFrame, boosting: Boosting = DEFAULT_BOOSTING, folds: int = 5) -> DataFrame:
     """Score each fold with a model of the other folds, all fitted side by side; one row per fold."""
     train = examples.where(is_train())

@@ -222,11 +222,11 @@ def clean_sales(
 
 
 def summed_sales(ledger: DataFrame, keys: Sequence[Column | str], rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Like ``clean_sales``, with ``quantity`` and ``line_revenue`` summed per ``keys`` and booked price.
+    """Like ``all_sales``, with ``lines``, ``quantity`` and ``line_revenue`` summed per ``keys`` and booked price.
 
     Lines of one price are capped alike, so they can be added up before the fence is known. For summaries
     that only sum, this stages a small table instead of every line. ``description`` needs ``stock_code``.
     """
     groups = flag_guests(sale_lines(ledger, rules)).groupBy(*keys, "unit_price", "is_guest")
     summed = stage(groups.agg(F.sum("quantity").alias("quantity"), F.count("*").alias("lines")))
-    return drop_guests(repair_lines(summed, rules, weight="lines"))
+    return repair_lines(summed, rules, weight="lines")

@@ -83,13 +83,14 @@ def monthly_features(sales: DataFrame) -> DataFrame:
     return months.select("*", *season_flags("month_start"))
 
 
-def guest_share_by_month(flagged_sales: DataFrame) -> DataFrame:
-    """Per month, the lines and revenue of guests next to those of all sales."""
+def guest_share_by_month(summed_sales: DataFrame) -> DataFrame:
+    """The lines and revenue of guests next to those of all sales, from sales summed by ``month_start``."""
     guest = F.col("is_guest") == 1
-    return flagged_sales.groupBy(month_start()).agg(
-        F.count("*").alias("line_count"),
-        F.count_if(guest).alias("guest_lines"),
-        percent(F.count_if(guest), F.count("*")).alias("guest_pct"),
+    guest_lines = F.sum(F.col("is_guest") * F.col("lines"))
+    return summed_sales.groupBy("month_start").agg(
+        F.sum("lines").alias("line_count"),
+        guest_lines.alias("guest_lines"),
+        percent(guest_lines, F.sum("lines")).alias("guest_pct"),
         total_revenue(),
         sum_or_zero(F.when(guest, F.col("line_revenue"))).alias("guest_revenue"),
     )

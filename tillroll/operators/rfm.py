@@ -4,6 +4,7 @@ Scores come from a handful of cut points, so the customer table is never sorted
 """
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tillroll.sources.scratch import pin
 
 CUSTOMER_COLUMNS = ("customer_id", "invoice_no", "invoice_date")
 MEASURES = ("recency", "frequency", "monetary")
+SCORES = 5
 
 _RANKED_MEASURES = ("frequency", "monetary")
 _TIE_STEPS = 1000
@@ -57,9 +59,16 @@ def measure_now(totals: DataFrame) -> DataFrame:
     return measure_at(totals, latest_time(totals, "last_purchase"))
 
 
-def rfm_table(sales: DataFrame) -> DataFrame:
-    """One row per customer with the three measures and tenure, computed once and cheap to read again."""
-    return measure_now(customer_totals(sales))
+def rfm_table(sales: DataFrame, snapshot: datetime | None = None) -> DataFrame:
+    """One row per customer with the three measures and tenure, computed once and cheap to read again.
+
+    With a ``snapshot`` in shop time, customers are measured at that moment, from the sales up to it.
+    """
+    if snapshot is None:
+        return measure_now(customer_totals(sales))
+    moment = F.lit(snapshot.isoformat()).cast("timestamp_ntz")
+    totals = customer_totals(sales.where(F.col("invoice_date") <= moment))
+    return measure_at(pin(totals.withColumn("monetary", money("monetary"))), moment - days(1))
 
 
 def with_logs(customers: DataFrame) -> DataFrame:
@@ -84,14 +93,14 @@ def _levels(scores: int) -> list[float]:
     return [step / scores for step in range(1, scores)]
 
 
-def exact_cuts(customers: DataFrame, scores: int = 5) -> ScoreCuts:
+def exact_cuts(customers: DataFrame, scores: int = SCORES) -> ScoreCuts:
     """The cuts that split stored customers into ``scores`` groups of equal size."""
     found = exact_quantiles(customers, MEASURES, _levels(scores), tie_break="customer_id")
     ranked = {name: [(q.lower, q.lower_tie) for q in found.get(name, [])] for name in _RANKED_MEASURES}
     return ScoreCuts(recency=[round(q.value, 9) for q in found.get("recency", [])], **ranked)
 
 
-def approx_cuts(customers: DataFrame, scores: int = 5, accuracy: int = 2000) -> ScoreCuts:
+def approx_cuts(customers: DataFrame, scores: int = SCORES, accuracy: int = 2000) -> ScoreCuts:
     """Cuts from two passes of quantile sketches: one finds each value, one the customer id among its ties.
 
     Recency has only as many values as there are days, so its edges are exact at no extra cost.
@@ -157,9 +166,9 @@ def with_scores(customers: DataFrame, cuts: ScoreCuts | None = None) -> DataFram
     )
 
 
-def customer_features(customers: DataFrame) -> DataFrame:
+def customer_features(customers: DataFrame, scores: int = SCORES) -> DataFrame:
     """The feature table of an ``rfm_table``: measures, scores, logarithms and tenure."""
-    return with_logs(with_scores(customers)).select(
+    return with_logs(with_scores(customers, exact_cuts(customers, scores))).select(
         "customer_id",
         *MEASURES,
         "r_score",

@@ -1,5 +1,10 @@
-"""Batch jobs. Each takes a session and the folder of the input tables, and returns its main result.
+"""Batch jobs. Each takes a session and its source, and returns its main result.
 
-Jobs that deliver more than that result also take an ``out_dir`` for their tables and models. Functions
+The source is the folder of the input tables, or a ``Shop`` that also names stored sales or cleaning rules.
+Jobs that deliver more than their result also take an ``out_dir`` for their tables and models. Functions
 named ``run_*`` are the stages behind those jobs; they take DataFrames, so that larger jobs can share work.
 """
+
+from tillroll.plans._inputs import Shop
+
+__all__ = ["Shop"]

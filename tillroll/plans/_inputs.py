@@ -1,38 +1,105 @@
 """The usual starting points of a job: the raw ledger, its cleaned sales, its returns and its customers."""
 
+from dataclasses import dataclass
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillroll.functions.dates import month_start
+from tillroll.functions.dates import month_start, sale_date
 from tillroll.operators import cleaning, revenue, rfm
+from tillroll.operators.cleaning import DEFAULT_RULES, CleaningRules
+from tillroll.sources.outputs import OutputFolder
+from tillroll.sources.schema import LINE_COLUMNS, SALES_SCHEMA
 from tillroll.sources.tables import read_table
 
+_STORED_SALES = StructType([*SALES_SCHEMA]).add("is_guest", "integer").add("month_start", "date")
+
+
+@dataclass(frozen=True)
+class Shop:
+    """The folder of the input tables, and how a job comes by its cleaned sales.
+
+    With ``sales_dir``, the output folder of an earlier ``clean_sales``, a job reads the sales and returns stored
+    there. Without it, the job cleans the ledger by ``rules``.
+    """
+
+    data_dir: str
+    sales_dir: str | None = None
+    rules: CleaningRules = DEFAULT_RULES
+
+
+Source = str | Shop
+
+
+def as_shop(source: Source) -> Shop:
+    """A plain folder stands for a shop without stored sales and with the usual rules."""
+    return source if isinstance(source, Shop) else Shop(str(source))
 
-def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw invoice lines, their columns and types checked."""
-    return read_table(spark, data_dir, "invoice_lines")
 
+def read_input(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """An input table, its columns and types checked."""
+    return read_table(spark, as_shop(source).data_dir, name)
 
-def read_sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+
+def read_ledger(spark: SparkSession, source: Source) -> DataFrame:
+    """The raw invoice lines."""
+    return read_input(spark, source, "invoice_lines")
+
+
+def read_all_sales(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
+    """Cleaned sales with guests, as ``columns``, ``line_revenue`` and ``is_guest``."""
+    shop = as_shop(source)
+    if shop.sales_dir:
+        return OutputFolder(spark, shop.sales_dir).read("sales", _STORED_SALES)[*columns, "line_revenue", "is_guest"]
+    return cleaning.all_sales(read_ledger(spark, shop), columns, shop.rules)
+
+
+def read_sales(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
     """Cleaned sales to known customers, as ``columns`` and ``line_revenue``."""
-    return cleaning.clean_sales(read_ledger(spark, data_dir), columns)
+    return cleaning.drop_guests(read_all_sales(spark, source, *columns))
+
+
+def read_sale_lines(spark: SparkSession, source: Source, distinct: bool = False) -> DataFrame:
+    """The lines behind the cleaned sales, for jobs that need no prices or names; repeats stay unless ``distinct``."""
+    shop = as_shop(source)
+    if shop.sales_dir:
+        return read_sales(spark, shop, *LINE_COLUMNS).drop("line_revenue")
+    lines = cleaning.identified_lines(read_ledger(spark, shop), shop.rules)
+    return lines.distinct() if distinct else lines
+
+
+def read_summed_sales(spark: SparkSession, source: Source, *keys: Column | str, guests: bool = False) -> DataFrame:
+    """Cleaned sales, partly summed over their ``lines``, for jobs that only add them up by ``keys``."""
+    shop = as_shop(source)
+    if shop.sales_dir:
+        stored = read_all_sales(spark, shop, *LINE_COLUMNS)
+        sales = stored.select(*keys, "quantity", "line_revenue", "is_guest", F.lit(1).alias("lines"))
+    else:
+        sales = cleaning.summed_sales(read_ledger(spark, shop), keys, shop.rules)
+    return sales if guests else cleaning.drop_guests(sales)
 
 
-def read_summed_sales(spark: SparkSession, data_dir: str, *keys: Column | str) -> DataFrame:
-    """Cleaned sales to known customers, partly summed, for jobs that only add them up by ``keys``."""
-    return cleaning.summed_sales(read_ledger(spark, data_dir), keys)
+def read_daily_revenue(spark: SparkSession, source: Source, *keys: str) -> DataFrame:
+    """The ``revenue`` of cleaned sales per ``keys`` and ``sale_date``."""
+    sales = read_summed_sales(spark, source, *keys, sale_date())
+    return sales.groupBy(*keys, "sale_date").agg(revenue.total_revenue())
 
 
-def read_monthly_revenue(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
+def read_monthly_revenue(spark: SparkSession, source: Source, *keys: str) -> DataFrame:
     """The ``revenue`` of cleaned sales per ``keys`` and ``month_start``."""
-    sales = read_summed_sales(spark, data_dir, *keys, month_start())
+    sales = read_summed_sales(spark, source, *keys, month_start())
     return sales.groupBy(*keys, "month_start").agg(revenue.total_revenue())
 
 
-def read_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valued credit-note lines; the filter reaches the scan, so only they are shuffled."""
-    return cleaning.return_lines(read_ledger(spark, data_dir).distinct())
+def read_returns(spark: SparkSession, source: Source) -> DataFrame:
+    """The valued credit-note lines; the filter reaches the ledger's scan, so only they are shuffled."""
+    if sales_dir := as_shop(source).sales_dir:
+        return OutputFolder(spark, sales_dir).read("returns")
+    return cleaning.return_lines(read_ledger(spark, source).distinct())
 
 
-def read_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_customers(spark: SparkSession, source: Source, snapshot: datetime | None = None) -> DataFrame:
     """Recency, frequency, spend and tenure of every customer with cleaned sales."""
-    return rfm.rfm_table(read_sales(spark, data_dir, *rfm.CUSTOMER_COLUMNS))
+    return rfm.rfm_table(read_sales(spark, source, *rfm.CUSTOMER_COLUMNS), snapshot)

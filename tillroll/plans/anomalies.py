@@ -3,16 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import anomalies, revenue, series
-from tillroll.plans._inputs import read_sales
+from tillroll.operators import anomalies, series
+from tillroll.operators.anomalies import FENCE_MULTIPLIER
+from tillroll.plans._inputs import Source, read_daily_revenue
 from tillroll.sources.outputs import OutputFolder
 
 _COUNTRY, _PRODUCT = ("country",), ("stock_code",)
 
 
-def run_anomalies(daily: DataFrame, out: OutputFolder) -> dict[str, DataFrame]:
+def run_anomalies(
+    daily: DataFrame, out: OutputFolder, anomaly_multiplier: float = FENCE_MULTIPLIER
+) -> dict[str, DataFrame]:
     """Deliver the decomposition of total daily revenue, its flagged days and their number."""
-    fenced = anomalies.with_fences(anomalies.stl_decomposition(series.fill_days(daily))).drop("q1", "q3")
+    decomposed = anomalies.stl_decomposition(series.fill_days(daily))
+    fenced = anomalies.with_fences(decomposed, (), anomaly_multiplier).drop("q1", "q3")
     days = out.write("revenue_anomalies", fenced.select("*", anomalies.anomaly_type(margin=0.0)))
     flagged = days.where(F.col("anomaly_type").isNotNull())
     reports = out.write_all(
@@ -22,37 +26,41 @@ def run_anomalies(daily: DataFrame, out: OutputFolder) -> dict[str, DataFrame]:
     return {"revenue_anomalies": days, **reports}
 
 
-def revenue_anomalies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def revenue_anomalies(
+    spark: SparkSession, source: Source, out_dir: str | None = None, anomaly_multiplier: float = FENCE_MULTIPLIER
+) -> DataFrame:
     """Total daily revenue as trend, weekly pattern and residual, with the abnormal days flagged."""
-    daily = revenue.by_day(read_sales(spark, data_dir, "invoice_date"))
-    return run_anomalies(daily, OutputFolder(spark, out_dir))["revenue_anomalies"]
+    daily = read_daily_revenue(spark, source)
+    return run_anomalies(daily, OutputFolder(spark, out_dir), anomaly_multiplier)["revenue_anomalies"]
 
 
-def country_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_daily_series(spark: SparkSession, source: Source) -> DataFrame:
     """A gap-free daily revenue series per country."""
-    sales = read_sales(spark, data_dir, *_COUNTRY, "invoice_date").dropna(subset=_COUNTRY)
-    return series.fill_days(revenue.by_day(sales, _COUNTRY), _COUNTRY)
+    return series.fill_days(read_daily_revenue(spark, source, *_COUNTRY).dropna(subset=_COUNTRY), _COUNTRY)
 
 
-def weekly_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_decomposition(spark: SparkSession, source: Source) -> DataFrame:
     """Each country's daily revenue as a moving trend, a weekday pattern and a residual."""
-    return anomalies.weekly_decomposition(country_daily_series(spark, data_dir), _COUNTRY)
+    return anomalies.weekly_decomposition(country_daily_series(spark, source), _COUNTRY)
 
 
-def residual_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+def residual_fences(spark: SparkSession, source: Source, anomaly_multiplier: float = FENCE_MULTIPLIER) -> DataFrame:
     """Each country's limits for a normal day, and the number of days beyond them."""
-    fenced = anomalies.with_fences(weekly_decomposition(spark, data_dir), _COUNTRY)
+    fenced = anomalies.with_fences(weekly_decomposition(spark, source), _COUNTRY, anomaly_multiplier)
     return anomalies.residual_fences(fenced, _COUNTRY)
 
 
-def country_stl_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_stl_anomalies(
+    spark: SparkSession, source: Source, anomaly_multiplier: float = FENCE_MULTIPLIER
+) -> DataFrame:
     """Each country's daily revenue under robust STL, with the abnormal days flagged."""
-    decomposed = anomalies.stl_decomposition(country_daily_series(spark, data_dir), _COUNTRY)
-    return anomalies.with_fences(decomposed, _COUNTRY).select(*decomposed.columns, anomalies.anomaly_type())
+    decomposed = anomalies.stl_decomposition(country_daily_series(spark, source), _COUNTRY)
+    fenced = anomalies.with_fences(decomposed, _COUNTRY, anomaly_multiplier)
+    return fenced.select(*decomposed.columns, anomalies.anomaly_type())
 
 
-def product_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_anomalies(spark: SparkSession, source: Source, anomaly_multiplier: float = FENCE_MULTIPLIER) -> DataFrame:
     """The days on which a product sold abnormally much or little, across the whole range."""
-    daily = revenue.by_day(read_sales(spark, data_dir, *_PRODUCT, "invoice_date"), _PRODUCT)
+    daily = read_daily_revenue(spark, source, *_PRODUCT)
     decomposed = anomalies.weekly_decomposition(series.fill_days(daily, _PRODUCT), _PRODUCT)
-    return anomalies.anomalous_days(anomalies.with_fences(decomposed, _PRODUCT), _PRODUCT)
+    return anomalies.anomalous_days(anomalies.with_fences(decomposed, _PRODUCT, anomaly_multiplier), _PRODUCT)

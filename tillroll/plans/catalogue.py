@@ -2,26 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import associations, cleaning, taxonomy
-from tillroll.plans._inputs import read_ledger
+from tillroll.operators import associations, taxonomy
+from tillroll.plans._inputs import Source, read_ledger, read_sale_lines
 
 
-def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_itemsets(spark: SparkSession, source: Source) -> DataFrame:
     """The sets of products that at least 0.5 % of baskets, and at least five, contain."""
-    return associations.frequent_itemsets(cleaning.identified_lines(read_ledger(spark, data_dir)))
+    return associations.frequent_itemsets(read_sale_lines(spark, source))
 
 
-def cross_sell_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_sell_rules(spark: SparkSession, source: Source) -> DataFrame:
     """Which product to suggest, given what is already in the basket."""
-    return associations.cross_sell_rules(frequent_itemsets(spark, data_dir))
+    return associations.cross_sell_rules(frequent_itemsets(spark, source))
 
 
-def cross_sell_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_sell_offers(spark: SparkSession, source: Source) -> DataFrame:
     """For each customer, the products to offer among those they never bought, ranked by the cross-sell rules."""
-    sales = cleaning.identified_lines(read_ledger(spark, data_dir))
-    return associations.cross_sell_offers(sales, cross_sell_rules(spark, data_dir))
+    sales = read_sale_lines(spark, source)
+    return associations.cross_sell_offers(sales, cross_sell_rules(spark, source))
 
 
-def product_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_taxonomy(spark: SparkSession, source: Source) -> DataFrame:
     """A category for every stock code in the ledger, learned from the descriptions."""
-    return taxonomy.product_taxonomy(read_ledger(spark, data_dir))
+    return taxonomy.product_taxonomy(read_ledger(spark, source))

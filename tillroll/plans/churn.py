@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import churn, evaluation, history, rfm
 from tillroll.operators.churn import DEFAULT_BOOSTING, Boosting, ChurnModel
-from tillroll.plans._inputs import read_customers, read_sales
+from tillroll.operators.history import CHURN_DAYS
+from tillroll.plans._inputs import Source, read_customers, read_sales
 from tillroll.session import run_together
 from tillroll.sources.outputs import OutputFolder
 
@@ -36,10 +37,10 @@ def run_training(examples: DataFrame, out: OutputFolder, boosting: Boosting) ->
 
 
 def run_churn(
-    features: DataFrame, out: OutputFolder, boosting: Boosting = DEFAULT_BOOSTING
+    features: DataFrame, out: OutputFolder, boosting: Boosting = DEFAULT_BOOSTING, churn_days: int = CHURN_DAYS
 ) -> dict[str, DataFrame]:
     """Label today's customers, then train and cross-validate side by side."""
-    examples = churn.with_split(churn.with_churn_label(features))
+    examples = churn.with_split(churn.with_churn_label(features, churn_days))
     tables, folds = run_together(
         out.spark,
         lambda: run_training(examples, out, boosting),
@@ -48,42 +49,49 @@ def run_churn(
     return {**tables, "cross_validation": folds}
 
 
-def _present_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return churn.with_split(churn.with_churn_label(rfm.customer_features(read_customers(spark, data_dir))))
+def _present_examples(spark: SparkSession, source: Source, churn_days: int = CHURN_DAYS) -> DataFrame:
+    features = rfm.customer_features(read_customers(spark, source))
+    return churn.with_split(churn.with_churn_label(features, churn_days))
 
 
 def churn_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, boosting: Boosting = DEFAULT_BOOSTING
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    boosting: Boosting = DEFAULT_BOOSTING,
+    churn_days: int = CHURN_DAYS,
 ) -> DataFrame:
     """Label lapsed customers, train, evaluate and save the classifier, and score every customer."""
-    features = rfm.customer_features(read_customers(spark, data_dir))
-    return run_churn(features, OutputFolder(spark, out_dir), boosting)["churn_scores"]
+    features = rfm.customer_features(read_customers(spark, source))
+    return run_churn(features, OutputFolder(spark, out_dir), boosting, churn_days)["churn_scores"]
 
 
-def churn_folds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def churn_folds(
+    spark: SparkSession, source: Source, out_dir: str | None = None, churn_days: int = CHURN_DAYS
+) -> DataFrame:
     """Every customer's churn label, split and training fold; also delivers the overall churn rate."""
-    labelled = churn.with_churn_label(read_customers(spark, data_dir).select("customer_id", "recency"))
-    OutputFolder(spark, out_dir).write("churn_rate", churn.churn_rate(labelled))
-    return churn.with_split(labelled)
+    labelled = churn.with_churn_label(read_customers(spark, source).select("customer_id", "recency"), churn_days)
+    out = OutputFolder(spark, out_dir)
+    return out.write_all(churn_folds=churn.with_split(labelled), churn_rate=churn.churn_rate(labelled))["churn_folds"]
 
 
 def churn_cross_validation(
-    spark: SparkSession, data_dir: str, boosting: Boosting = DEFAULT_BOOSTING
+    spark: SparkSession, source: Source, boosting: Boosting = DEFAULT_BOOSTING, churn_days: int = CHURN_DAYS
 ) -> DataFrame:
     """The classifier's area under the ROC curve on each of five stratified folds."""
-    return churn.cross_validate(_present_examples(spark, data_dir), boosting)
+    return churn.cross_validate(_present_examples(spark, source, churn_days), boosting)
 
 
 def churn_feature_importance(
-    spark: SparkSession, data_dir: str, boosting: Boosting = DEFAULT_BOOSTING
+    spark: SparkSession, source: Source, boosting: Boosting = DEFAULT_BOOSTING, churn_days: int = CHURN_DAYS
 ) -> DataFrame:
     """The classifier's inputs, ranked by importance."""
-    train = _present_examples(spark, data_dir).where(churn.is_train())
+    train = _present_examples(spark, source, churn_days).where(churn.is_train())
     return ChurnModel.fit(train, boosting).importances(spark)
 
 
-def _at_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.customers_at_cutoff(read_sales(spark, data_dir, *rfm.CUSTOMER_COLUMNS))
+def _at_cutoff(spark: SparkSession, source: Source, churn_days: int = CHURN_DAYS) -> DataFrame:
+    return history.customers_at_cutoff(read_sales(spark, source, *rfm.CUSTOMER_COLUMNS), churn_days)
 
 
 def _forward_examples(at_cutoff: DataFrame) -> DataFrame:
@@ -91,33 +99,37 @@ def _forward_examples(at_cutoff: DataFrame) -> DataFrame:
     return churn.with_split(features.select("customer_id", *churn.FEATURES, "churned"))
 
 
-def churn_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_training_set(spark: SparkSession, source: Source, churn_days: int = CHURN_DAYS) -> DataFrame:
     """Churn examples whose features come from before a cutoff and whose label from the 90 days after it."""
-    return rfm.with_scores(_at_cutoff(spark, data_dir)).select("customer_id", *_PLAIN_FEATURES, "churned")
+    return rfm.with_scores(_at_cutoff(spark, source, churn_days)).select("customer_id", *_PLAIN_FEATURES, "churned")
 
 
 def churn_forward_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, boosting: Boosting = DEFAULT_BOOSTING
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    boosting: Boosting = DEFAULT_BOOSTING,
+    churn_days: int = CHURN_DAYS,
 ) -> DataFrame:
     """Train, evaluate and save the classifier that predicts the next 90 days from earlier behaviour."""
-    examples = _forward_examples(_at_cutoff(spark, data_dir))
+    examples = _forward_examples(_at_cutoff(spark, source, churn_days))
     return run_training(examples, OutputFolder(spark, out_dir), boosting)["churn_scores"].drop("outreach")
 
 
-def churn_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_roc_curve(spark: SparkSession, source: Source, churn_days: int = CHURN_DAYS) -> DataFrame:
     """Hit and false-alarm rates of every recency threshold, against who really stopped buying."""
-    return evaluation.roc_curve(_at_cutoff(spark, data_dir), "recency")
+    return evaluation.roc_curve(_at_cutoff(spark, source, churn_days), "recency")
 
 
-def churn_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_feature_auc(spark: SparkSession, source: Source, churn_days: int = CHURN_DAYS) -> DataFrame:
     """How well each feature alone separates the customers who later stopped buying."""
-    return evaluation.feature_auc(churn_training_set(spark, data_dir), _PLAIN_FEATURES)
+    return evaluation.feature_auc(churn_training_set(spark, source, churn_days), _PLAIN_FEATURES)
 
 
-def churn_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_rule_report(spark: SparkSession, source: Source, churn_days: int = CHURN_DAYS) -> DataFrame:
     """Precision, recall, F1 and accuracy of the 90-day rule, against who really stopped buying."""
-    rule = F.col("recency") > history.CHURN_DAYS
-    return evaluation.classification_report(_at_cutoff(spark, data_dir), rule)
+    rule = F.col("recency") > churn_days
+    return evaluation.classification_report(_at_cutoff(spark, source, churn_days), rule)
 
 
 def run_outreach(features: DataFrame, model_folder: OutputFolder, out: OutputFolder) -> DataFrame:
@@ -131,14 +143,21 @@ def run_outreach(features: DataFrame, model_folder: OutputFolder, out: OutputFol
 
 
 def outreach_scoring(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, boosting: Boosting = DEFAULT_BOOSTING
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    boosting: Boosting = DEFAULT_BOOSTING,
+    churn_days: int = CHURN_DAYS,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Train and save the forward model, load it again, and flag today's customers for win-back outreach."""
+    """Flag today's customers for win-back outreach, by the model in ``model_dir`` or else by a new forward model."""
     out = OutputFolder(spark, out_dir)
-    sales = read_sales(spark, data_dir, *rfm.CUSTOMER_COLUMNS)
+    if model_dir:
+        return run_outreach(rfm.customer_features(read_customers(spark, source)), OutputFolder(spark, model_dir), out)
+    sales = read_sales(spark, source, *rfm.CUSTOMER_COLUMNS)
 
     def train() -> None:
-        examples = _forward_examples(history.customers_at_cutoff(sales))
+        examples = _forward_examples(history.customers_at_cutoff(sales, churn_days))
         ChurnModel.fit(examples.where(churn.is_train()), boosting).save(out.child("model"))
 
     _, features = run_together(spark, train, lambda: rfm.customer_features(rfm.rfm_table(sales)))

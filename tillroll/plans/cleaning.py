@@ -2,24 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.functions.dates import month_start
 from tillroll.operators import audit, cleaning, quality, revenue
 from tillroll.operators.cleaning import DEFAULT_RULES, CleaningRules
-from tillroll.plans._inputs import read_ledger, read_returns
+from tillroll.plans._inputs import Source, as_shop, read_all_sales, read_ledger, read_returns, read_summed_sales
 from tillroll.session import run_together
 from tillroll.sources.outputs import OutputFolder
+from tillroll.sources.schema import LINE_COLUMNS
 from tillroll.sources.scratch import stage
 
-CLEAN_SALES, GUEST_SALES = "sales/is_guest=0", "sales/is_guest=1"
 
-
-def run_cleaning(
-    ledger: DataFrame, out: OutputFolder, rules: CleaningRules = DEFAULT_RULES
-) -> dict[str, DataFrame]:
+def run_cleaning(ledger: DataFrame, out: OutputFolder, rules: CleaningRules = DEFAULT_RULES) -> dict[str, DataFrame]:
     """Deliver the quality report of the raw rows, then the sales, the returns and the audit.
 
     One shuffle counts the copies of each line, and the last three all derive from its result. The table
-    ``sales`` holds all sales with guests flagged; its partition ``is_guest=0`` is the cleaned sales to known
-    customers, which are thus not stored twice.
+    ``sales`` is partitioned by ``is_guest`` and ``month_start``; its part ``is_guest=0`` is the cleaned sales to
+    known customers, from which other jobs can start.
     """
     profile, counted = run_together(
         out.spark,
@@ -29,15 +27,14 @@ def run_cleaning(
 
     def deliver_lines() -> dict[str, DataFrame]:
         lines = counted.where(cleaning.is_sale(rules)).drop("copies")
-        sales = cleaning.repair_lines(lines, rules)
-        identified, guests, returns = run_together(
+        sales = cleaning.flag_guests(cleaning.repair_lines(lines, rules)).select("*", month_start())
+        stored, returns = run_together(
             out.spark,
-            lambda: out.write(CLEAN_SALES, sales.where(~cleaning.is_guest())),
-            lambda: out.write(GUEST_SALES, sales.where(cleaning.is_guest())),
+            lambda: out.write_partitioned("sales", sales, ["is_guest", "month_start"], "invoice_date"),
             lambda: out.write("returns", cleaning.return_lines(counted)),
         )
-        flagged = cleaning.flag_guests(identified.unionByName(guests))
-        return {"clean_sales": identified, "sales": flagged, "returns": returns}
+        flagged = stored.drop("month_start")
+        return {"clean_sales": cleaning.drop_guests(flagged), "sales": flagged, "returns": returns}
 
     tables, steps = run_together(
         out.spark, deliver_lines, lambda: out.write("cleaning_audit", audit.cleaning_audit(counted, rules))
@@ -45,52 +42,56 @@ def run_cleaning(
     return {"quality_report": profile, "cleaning_audit": steps, **tables}
 
 
-def clean_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def clean_sales(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Clean the raw ledger into the stored table of sales to known customers, with line revenue."""
-    return run_cleaning(read_ledger(spark, data_dir), OutputFolder(spark, out_dir))["clean_sales"]
+    return run_cleaning(read_ledger(spark, source), OutputFolder(spark, out_dir), as_shop(source).rules)["clean_sales"]
 
 
-def sales_with_guests(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_with_guests(spark: SparkSession, source: Source) -> DataFrame:
     """All cleaned sales, with guest checkouts flagged instead of dropped."""
-    return cleaning.all_sales(read_ledger(spark, data_dir))
+    return read_all_sales(spark, source, *LINE_COLUMNS)
 
 
-def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The rows that each cleaning step removes or changes."""
-    return audit.cleaning_audit(cleaning.count_copies(read_ledger(spark, data_dir)))
+    return audit.cleaning_audit(cleaning.count_copies(read_ledger(spark, source)), as_shop(source).rules)
 
 
-def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Every ledger line that cleaning drops, with the reason."""
-    return audit.rejected_lines(cleaning.count_copies(read_ledger(spark, data_dir)))
+    return audit.rejected_lines(cleaning.count_copies(read_ledger(spark, source)), as_shop(source).rules)
 
 
-def return_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The ledger's credit-note lines, each with its value."""
-    return read_returns(spark, data_dir)
+    return read_returns(spark, source)
+
+
+def _sale_lines(spark: SparkSession, source: Source) -> DataFrame:
+    return cleaning.sale_lines(read_ledger(spark, source), as_shop(source).rules)
 
 
-def _sale_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage(cleaning.sale_lines(read_ledger(spark, data_dir)).select("quantity", "unit_price"))
+def _sale_prices(spark: SparkSession, source: Source) -> DataFrame:
+    return stage(_sale_lines(spark, source).select("quantity", "unit_price"))
 
 
-def price_fence(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_fence(spark: SparkSession, source: Source) -> DataFrame:
     """The upper fence for unit prices, and what capping at it changes."""
-    prices = _sale_prices(spark, data_dir)
-    return cleaning.fence_impact(prices, cleaning.exact_fence(prices))
+    prices = _sale_prices(spark, source)
+    return cleaning.fence_impact(prices, cleaning.exact_fence(prices, as_shop(source).rules))
 
 
-def approx_price_fence(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_price_fence(spark: SparkSession, source: Source) -> DataFrame:
     """The price fence from sketched quartiles, and the exact number of lines above it."""
-    prices = _sale_prices(spark, data_dir)
-    return cleaning.fence_impact(prices, cleaning.approx_fence(prices)).drop("revenue_removed")
+    prices = _sale_prices(spark, source)
+    return cleaning.fence_impact(prices, cleaning.approx_fence(prices, as_shop(source).rules)).drop("revenue_removed")
 
 
-def description_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def description_lookup(spark: SparkSession, source: Source) -> DataFrame:
     """The usual product name of each stock code."""
-    return cleaning.description_lookup(cleaning.sale_lines(read_ledger(spark, data_dir)))
+    return cleaning.description_lookup(_sale_lines(spark, source))
 
 
-def guest_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def guest_share_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """The lines and revenue of guest checkouts, which the customer analyses leave out."""
-    return revenue.guest_share_by_month(cleaning.all_sales(read_ledger(spark, data_dir), ["invoice_date"]))
+    return revenue.guest_share_by_month(read_summed_sales(spark, source, month_start(), guests=True))

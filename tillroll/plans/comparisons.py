@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import campaigns, markets
-from tillroll.plans._inputs import read_sales
+from tillroll.operators.history import CHURN_DAYS
+from tillroll.operators.rfm import CUSTOMER_COLUMNS
+from tillroll.plans._inputs import Source, read_input, read_sales
 from tillroll.sources.outputs import OutputFolder
-from tillroll.sources.tables import read_table
 
 
 def run_market_test(sales: DataFrame, out: OutputFolder) -> dict[str, DataFrame]:
@@ -14,34 +15,40 @@ def run_market_test(sales: DataFrame, out: OutputFolder) -> dict[str, DataFrame]
     return {"home_market_test": test, "finding": out.write("finding", markets.market_finding(test))}
 
 
-def home_market_test(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def home_market_test(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Whether basket values differ between the home market and all other countries."""
-    sales = read_sales(spark, data_dir, *markets.MARKET_COLUMNS)
+    sales = read_sales(spark, source, *markets.MARKET_COLUMNS)
     return run_market_test(sales, OutputFolder(spark, out_dir))["home_market_test"]
 
 
-def market_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_baskets(spark: SparkSession, source: Source) -> DataFrame:
     """The value of every basket in every market, which the market comparisons rest on."""
-    return markets.market_baskets(read_sales(spark, data_dir, *markets.MARKET_COLUMNS))
+    return markets.market_baskets(read_sales(spark, source, *markets.MARKET_COLUMNS))
 
 
-def country_basket_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_basket_tests(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each foreign market's basket values differ from those at home."""
-    return markets.country_basket_tests(market_baskets(spark, data_dir))
+    return markets.country_basket_tests(market_baskets(spark, source))
 
 
-def market_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """The spread of basket values at home and abroad, with the extreme tail clipped."""
-    return markets.market_distribution(market_baskets(spark, data_dir))
+    return markets.market_distribution(market_baskets(spark, source))
 
 
-def approx_basket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_basket_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated typical and extreme basket values per country and month."""
-    return markets.monthly_basket_quantiles(read_sales(spark, data_dir, *markets.MARKET_COLUMNS, "invoice_date"))
+    return markets.monthly_basket_quantiles(read_sales(spark, source, *markets.MARKET_COLUMNS, "invoice_date"))
 
 
-def campaign_ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_ab_test(spark: SparkSession, source: Source) -> DataFrame:
     """Spending in the 30 days after each win-back offer, against the campaign's control group."""
-    contacts = read_table(spark, data_dir, "campaign_contacts")
-    sales = read_sales(spark, data_dir, "customer_id", "invoice_date")
+    contacts = read_input(spark, source, "campaign_contacts")
+    sales = read_sales(spark, source, "customer_id", "invoice_date")
     return campaigns.ab_test(campaigns.spend_after_contact(contacts, sales))
+
+
+def campaign_audience(spark: SparkSession, source: Source, churn_days: int = CHURN_DAYS) -> DataFrame:
+    """Whom each mailing reached: every contact with the customer's recency, frequency and spend when it was sent."""
+    contacts = read_input(spark, source, "campaign_contacts")
+    return campaigns.audience(contacts, read_sales(spark, source, *CUSTOMER_COLUMNS), churn_days)

@@ -1,44 +1,56 @@
 """Jobs that describe each customer by recency, frequency and spend, now, in the past and in the future."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import is_finite
 from tillroll.operators import cleaning, history, lifetime, revenue, rfm
-from tillroll.plans._inputs import read_customers, read_ledger, read_sales
+from tillroll.plans._inputs import Source, read_customers, read_ledger, read_sale_lines, read_sales
 from tillroll.session import run_together
 from tillroll.sources.outputs import OutputFolder
 
 
-def run_features(sales: DataFrame, out: OutputFolder) -> dict[str, DataFrame]:
+def run_features(
+    sales: DataFrame, out: OutputFolder, snapshot: datetime | None = None, scores: int = rfm.SCORES
+) -> dict[str, DataFrame]:
     """Deliver the customer features and both revenue series, unless a customer fails the sanity checks."""
-    customers = rfm.require_valid(rfm.rfm_table(sales))
+    customers = rfm.require_valid(rfm.rfm_table(sales, snapshot))
     return out.write_all(
-        customer_features=lambda: rfm.customer_features(customers),
+        customer_features=lambda: rfm.customer_features(customers, scores),
         monthly_features=revenue.monthly_features(sales),
         daily_revenue=revenue.by_day(sales).drop("line_count"),
     )
 
 
-def customer_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def customer_features(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    snapshot: datetime | None = None,
+    scores: int = rfm.SCORES,
+) -> DataFrame:
     """Every customer's recency, frequency and spend, their quintile scores and logarithms, and tenure."""
-    sales = read_sales(spark, data_dir, *rfm.CUSTOMER_COLUMNS)
-    return run_features(sales, OutputFolder(spark, out_dir))["customer_features"]
+    sales = read_sales(spark, source, *rfm.CUSTOMER_COLUMNS)
+    return run_features(sales, OutputFolder(spark, out_dir), snapshot, scores)["customer_features"]
 
 
-def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rfm_scores(
+    spark: SparkSession, source: Source, snapshot: datetime | None = None, scores: int = rfm.SCORES
+) -> DataFrame:
     """RFM quintile scores from sketched boundaries."""
-    customers = read_customers(spark, data_dir)
-    scored = rfm.with_scores(customers, rfm.approx_cuts(customers))
+    customers = read_customers(spark, source, snapshot)
+    scored = rfm.with_scores(customers, rfm.approx_cuts(customers, scores))
     return scored.select("customer_id", *rfm.MEASURES, "r_score", "f_score", "m_score", "rfm_score")
 
 
-def rfm_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_checks(spark: SparkSession, source: Source) -> DataFrame:
     """Ranges and rule violations of the three measures, raw and cleaned; a cleaned violation aborts."""
-    usable = read_ledger(spark, data_dir).where(~cleaning.is_guest() & is_finite(F.col("unit_price")))
+    usable = read_ledger(spark, source).where(~cleaning.is_guest() & is_finite(F.col("unit_price")))
     clean, raw = run_together(
         spark,
-        lambda: rfm.require_valid(read_customers(spark, data_dir)),
+        lambda: rfm.require_valid(read_customers(spark, source)),
         lambda: rfm.rfm_table(cleaning.price_lines(usable, fence=None)),
     )
 
@@ -48,32 +60,34 @@ def rfm_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return report("clean", clean).unionByName(report("raw", raw))
 
 
-def rfm_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_snapshots(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer's recency, frequency and spend as they stood at the start of each quarter."""
-    return history.quarterly_snapshots(read_sales(spark, data_dir, *rfm.CUSTOMER_COLUMNS))
+    return history.quarterly_snapshots(read_sales(spark, source, *rfm.CUSTOMER_COLUMNS))
 
 
-def rfm_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_migration(spark: SparkSession, source: Source) -> DataFrame:
     """How customers moved between RFM scores over the last 90 days, and what each group spent meanwhile."""
-    return history.score_migration(read_sales(spark, data_dir, *rfm.CUSTOMER_COLUMNS))
+    return history.score_migration(read_sales(spark, source, *rfm.CUSTOMER_COLUMNS))
 
 
-def repurchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def repurchase_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """How often customers come back after 45, 75 and 90 days of silence."""
-    return history.repurchase_gaps(cleaning.identified_lines(read_ledger(spark, data_dir)))
+    return history.repurchase_gaps(read_sale_lines(spark, source))
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """How many of each month's new customers still buy in every later month, and for how much."""
-    return history.cohort_retention(read_sales(spark, data_dir, "customer_id", "invoice_date"))
+    return history.cohort_retention(read_sales(spark, source, "customer_id", "invoice_date"))
 
 
-def winback_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
+def winback_triggers(
+    spark: SparkSession, source: Source, snapshot: datetime | None = None, churn_days: int = history.CHURN_DAYS
+) -> DataFrame:
     """The customers who are due for a win-back message, and those past the churn boundary."""
-    return history.winback_triggers(read_customers(spark, data_dir))
+    return history.winback_triggers(read_customers(spark, source, snapshot), churn_days=churn_days)
 
 
-def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_lifetime_value(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer's chance of still being active, and their purchases and revenue in the coming year."""
-    histories = lifetime.purchase_histories(read_sales(spark, data_dir, "customer_id", "invoice_date"))
+    histories = lifetime.purchase_histories(read_sales(spark, source, "customer_id", "invoice_date"))
     return lifetime.lifetime_value(histories, lifetime.fit_pareto_nbd(histories))

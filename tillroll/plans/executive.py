@@ -1,13 +1,16 @@
 """The whole analysis in one run, from raw invoice lines to the management report."""
 
 from collections import ChainMap
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.anomalies import FENCE_MULTIPLIER
 from tillroll.operators.churn import DEFAULT_BOOSTING, Boosting
-from tillroll.plans._inputs import read_ledger
+from tillroll.operators.cleaning import DEFAULT_RULES, CleaningRules
+from tillroll.operators.segments import CANDIDATE_KS
+from tillroll.plans._inputs import Source, as_shop, read_ledger
 from tillroll.plans.anomalies import run_anomalies
 from tillroll.plans.churn import run_churn
 from tillroll.plans.cleaning import run_cleaning
@@ -41,23 +44,30 @@ def _headline(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def run_analysis(ledger: DataFrame, out: OutputFolder, boosting: Boosting = DEFAULT_BOOSTING) -> DataFrame:
+def run_analysis(
+    ledger: DataFrame,
+    out: OutputFolder,
+    boosting: Boosting = DEFAULT_BOOSTING,
+    ks: Sequence[int] = CANDIDATE_KS,
+    anomaly_multiplier: float = FENCE_MULTIPLIER,
+    rules: CleaningRules = DEFAULT_RULES,
+) -> DataFrame:
     """Run every stage on one cleaning of ``ledger``, each into its own folder, and write the report.
 
     Cleaning and the customer checks come first, since either can stop the run. The other stages do not
     depend on each other and run side by side.
     """
-    cleaned = run_cleaning(ledger, out.child("cleaning"))
+    cleaned = run_cleaning(ledger, out.child("cleaning"), rules)
     sales = cleaned["clean_sales"]
     features = run_features(sales, out.child("features"))
     customers = features["customer_features"]
     analyses = run_together(
         out.spark,
         lambda: run_churn(customers, out.child("churn"), boosting),
-        lambda: run_segmentation(customers, out.child("segmentation")),
+        lambda: run_segmentation(customers, out.child("segmentation"), ks),
         lambda: run_exploration(sales, cleaned["returns"], out.child("exploration")),
         lambda: run_forecast(features["monthly_features"], out.child("forecast")),
-        lambda: run_anomalies(features["daily_revenue"], out.child("anomalies")),
+        lambda: run_anomalies(features["daily_revenue"], out.child("anomalies"), anomaly_multiplier),
         lambda: run_market_test(sales, out.child("market_test")),
     )
     tables = ChainMap(cleaned, features, *analyses)
@@ -67,7 +77,16 @@ def run_analysis(ledger: DataFrame, out: OutputFolder, boosting: Boosting = DEFA
 
 
 def executive_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, boosting: Boosting = DEFAULT_BOOSTING
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    boosting: Boosting = DEFAULT_BOOSTING,
+    ks: Sequence[int] = CANDIDATE_KS,
+    anomaly_multiplier: float = FENCE_MULTIPLIER,
 ) -> DataFrame:
-    """Run the whole analysis, save every stage's tables, the models and the report; returns the headline row."""
-    return run_analysis(read_ledger(spark, data_dir), OutputFolder(spark, out_dir), boosting)
+    """Run the whole analysis, save every stage's tables, the models and the report; returns the headline row.
+
+    Cleaning is one of its stages, so it always starts from the ledger.
+    """
+    ledger, out = read_ledger(spark, source), OutputFolder(spark, out_dir)
+    return run_analysis(ledger, out, boosting, ks, anomaly_multiplier, as_shop(source).rules)

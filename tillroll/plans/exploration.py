@@ -4,8 +4,17 @@ from collections import ChainMap
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import activity, baskets, cleaning, products, returns, revenue
-from tillroll.plans._inputs import read_ledger, read_monthly_revenue, read_returns, read_sales, read_summed_sales
+from tillroll.functions.dates import hour_start
+from tillroll.operators import activity, baskets, products, returns, revenue
+from tillroll.plans._inputs import (
+    Source,
+    read_daily_revenue,
+    read_monthly_revenue,
+    read_returns,
+    read_sale_lines,
+    read_sales,
+    read_summed_sales,
+)
 from tillroll.session import run_together
 from tillroll.sources.outputs import OutputFolder
 from tillroll.sources.scratch import pin
@@ -40,94 +49,89 @@ def run_exploration(sales: DataFrame, returned: DataFrame, out: OutputFolder) ->
     return {**tables, "sales_overview": out.write("sales_overview", overview)}
 
 
-def sales_overview(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def sales_overview(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Write the sales summaries and return the headline revenue, basket and return figures."""
-    sales = read_sales(spark, data_dir, *baskets.BASKET_COLUMNS, "description", "invoice_date", "country")
-    tables = run_exploration(sales, read_returns(spark, data_dir), OutputFolder(spark, out_dir))
+    sales = read_sales(spark, source, *baskets.BASKET_COLUMNS, "description", "invoice_date", "country")
+    tables = run_exploration(sales, read_returns(spark, source), OutputFolder(spark, out_dir))
     return tables["sales_overview"]
 
 
-def hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue and lines per trading hour with calendar attributes: the table that dashboards slice."""
-    return activity.hourly_sales(read_sales(spark, data_dir, "invoice_date"))
+    return activity.hourly_sales(read_summed_sales(spark, source, hour_start()))
 
 
-def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue per day with sales."""
-    return revenue.by_day(read_sales(spark, data_dir, "invoice_date")).drop("line_count")
+    return read_daily_revenue(spark, source)
 
 
-def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue per month with a three-month rolling mean."""
-    return revenue.with_rolling_mean(read_monthly_revenue(spark, data_dir))
+    return revenue.with_rolling_mean(read_monthly_revenue(spark, source))
 
 
-def yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_growth(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue per year, its growth, and how much of it falls in the fourth quarter."""
-    return revenue.yearly_growth(read_monthly_revenue(spark, data_dir))
+    return revenue.yearly_growth(read_monthly_revenue(spark, source))
 
 
-def monthly_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_features(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue, invoices, active customers, mean values and season flags per month."""
-    return revenue.monthly_features(read_sales(spark, data_dir, "invoice_date", "invoice_no", "customer_id"))
+    return revenue.monthly_features(read_sales(spark, source, "invoice_date", "invoice_no", "customer_id"))
 
 
-def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products(spark: SparkSession, source: Source) -> DataFrame:
     """The 15 best-selling products with their cumulative share of all revenue."""
-    return products.top_products(read_summed_sales(spark, data_dir, "stock_code", "description"))
+    return products.top_products(read_summed_sales(spark, source, "stock_code", "description"))
 
 
-def product_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_pareto(spark: SparkSession, source: Source) -> DataFrame:
     """All products ranked by revenue, with those that together bring 80 % of it marked."""
-    return products.product_pareto(read_summed_sales(spark, data_dir, "stock_code", "description"))
+    return products.product_pareto(read_summed_sales(spark, source, "stock_code", "description"))
 
 
-def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_countries(spark: SparkSession, source: Source) -> DataFrame:
     """The ten largest markets by revenue."""
-    return revenue.top_countries(read_summed_sales(spark, data_dir, "country"))
+    return revenue.top_countries(read_summed_sales(spark, source, "country"))
 
 
-def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Value, units and different products of every basket."""
-    return baskets.invoice_totals(read_sales(spark, data_dir, *baskets.BASKET_COLUMNS))
+    return baskets.invoice_totals(read_sales(spark, source, *baskets.BASKET_COLUMNS))
 
 
-def basket_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def basket_histogram(spark: SparkSession, source: Source) -> DataFrame:
     """The distribution of basket value, units and different products, with the extreme tail clipped."""
-    return baskets.basket_histogram(pin(invoice_totals(spark, data_dir).drop("invoice_no")))
+    return baskets.basket_histogram(pin(invoice_totals(spark, source).drop("invoice_no")))
 
 
-def _distinct_identified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the cleaned sales, for jobs that count them and need no fence."""
-    return cleaning.identified_lines(read_ledger(spark, data_dir)).distinct()
-
-
-def activity_heatmap(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def activity_heatmap(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Sales lines by weekday and hour; also delivered as a matrix with a column per hour."""
     out = OutputFolder(spark, out_dir)
-    lines = _distinct_identified_lines(spark, data_dir)
+    lines = read_sale_lines(spark, source, distinct=True)
     heatmap = out.write("activity_heatmap", activity.activity_heatmap(lines))
     out.write("activity_matrix", activity.activity_matrix(heatmap))
     return heatmap
 
 
-def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
     """For every day, the estimated customers of that day and of the 90 days up to it."""
-    return activity.active_customers(_distinct_identified_lines(spark, data_dir))
+    return activity.active_customers(read_sale_lines(spark, source, distinct=True))
 
 
-def monthly_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_return_rate(spark: SparkSession, source: Source) -> DataFrame:
     """The value of returns as a percentage of sales, month by month."""
-    return returns.monthly_return_rate(read_monthly_revenue(spark, data_dir), read_returns(spark, data_dir))
+    return returns.monthly_return_rate(read_monthly_revenue(spark, source), read_returns(spark, source))
 
 
-def product_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_return_rate(spark: SparkSession, source: Source) -> DataFrame:
     """Returns against sales per stock code; a high rate points to a quality problem."""
-    sales = read_summed_sales(spark, data_dir, "stock_code")
-    return returns.product_return_rate(sales, read_returns(spark, data_dir))
+    sales = read_summed_sales(spark, source, "stock_code")
+    return returns.product_return_rate(sales, read_returns(spark, source))
 
 
-def return_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_delays(spark: SparkSession, source: Source) -> DataFrame:
     """How long after buying a product customers return it, and which returns no purchase explains."""
-    purchases = cleaning.identified_lines(read_ledger(spark, data_dir))
-    return returns.return_delays(purchases, read_returns(spark, data_dir))
+    purchases = read_sale_lines(spark, source)
+    return returns.return_delays(purchases, read_returns(spark, source))

@@ -1,21 +1,24 @@
 """Jobs that segment customers, by fitted clusters or around the typical customers that marketing has set."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import rfm, segment_reports, segments, silhouette
-from tillroll.operators.segments import Z_COLUMNS, Scaler, SegmentModel
-from tillroll.plans._inputs import read_customers, read_sales
+from tillroll.operators.history import CHURN_DAYS
+from tillroll.operators.segments import CANDIDATE_KS, Z_COLUMNS, Scaler, SegmentModel
+from tillroll.plans._inputs import Source, read_customers, read_input, read_sales
 from tillroll.sources.outputs import OutputFolder
 from tillroll.sources.scratch import cached
-from tillroll.sources.tables import read_table
 
 
-def run_segmentation(customers: DataFrame, out: OutputFolder) -> dict[str, DataFrame]:
+def run_segmentation(customers: DataFrame, out: OutputFolder, ks: Sequence[int] = CANDIDATE_KS) -> dict[str, DataFrame]:
     """Choose k, cluster and name the segments; deliver the model, the customers and the segment reports."""
     scaler = Scaler.fit(customers)
     with cached(scaler.points(customers)):
-        comparison = segments.compare_cluster_counts(customers, scaler)
+        comparison = segments.compare_cluster_counts(customers, scaler, ks)
         choice = comparison.where("chosen").first()
         model = segments.fit_segments(customers, scaler, choice.k) if choice else SegmentModel(scaler, {})
     model.save(out.child("model"))
@@ -30,92 +33,99 @@ def run_segmentation(customers: DataFrame, out: OutputFolder) -> dict[str, DataF
     return {"customer_segments": segmented, **reports}
 
 
-def segment_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def segment_customers(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    ks: Sequence[int] = CANDIDATE_KS,
+    snapshot: datetime | None = None,
+) -> DataFrame:
     """Cluster all customers into the best number of named segments, and save the model."""
-    return run_segmentation(read_customers(spark, data_dir), OutputFolder(spark, out_dir))["customer_segments"]
+    customers = read_customers(spark, source, snapshot)
+    return run_segmentation(customers, OutputFolder(spark, out_dir), ks)["customer_segments"]
 
 
-def rfm_standardised(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rfm_standardised(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Every customer's measures on a common logarithmic scale, which is saved for later scoring."""
-    customers = read_customers(spark, data_dir)
-    scaler = Scaler.fit(customers)
-    scaler.save(OutputFolder(spark, out_dir))
-    return scaler.apply(customers).select("customer_id", *Z_COLUMNS)
+    customers = read_customers(spark, source)
+    scaler, out = Scaler.fit(customers), OutputFolder(spark, out_dir)
+    scaler.save(out)
+    return out.write("rfm_standardised", scaler.apply(customers).select("customer_id", *Z_COLUMNS))
 
 
-def k_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def k_selection(spark: SparkSession, source: Source, ks: Sequence[int] = CANDIDATE_KS) -> DataFrame:
     """Two to seven clusters compared by inertia and silhouette, with the chosen number marked."""
-    customers = read_customers(spark, data_dir)
+    customers = read_customers(spark, source)
     scaler = Scaler.fit(customers)
     with cached(scaler.points(customers)):
-        return segments.compare_cluster_counts(customers, scaler)
+        return segments.compare_cluster_counts(customers, scaler, ks)
 
 
-def prototype_model(customers: DataFrame, data_dir: str) -> SegmentModel:
+def prototype_model(customers: DataFrame, source: Source) -> SegmentModel:
     """The unnamed model whose centres are the typical customers, on the scale of ``customers``."""
-    prototypes = read_table(customers.sparkSession, data_dir, "rfm_prototypes")
+    prototypes = read_input(customers.sparkSession, source, "rfm_prototypes")
     return SegmentModel.from_prototypes(Scaler.fit(customers), prototypes)
 
 
-def _clustered(spark: SparkSession, data_dir: str) -> DataFrame:
-    customers = read_customers(spark, data_dir)
-    return prototype_model(customers, data_dir).assign(customers)
+def _clustered(spark: SparkSession, source: Source) -> DataFrame:
+    customers = read_customers(spark, source)
+    return prototype_model(customers, source).assign(customers)
 
 
-def _segmented(customers: DataFrame, data_dir: str) -> DataFrame:
-    return prototype_model(customers, data_dir).named_from(customers).assign(customers)
+def _segmented(customers: DataFrame, source: Source) -> DataFrame:
+    return prototype_model(customers, source).named_from(customers).assign(customers)
 
 
-def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer's nearest typical customer."""
-    return _clustered(spark, data_dir).select("customer_id", "cluster_id", "squared_distance")
+    return _clustered(spark, source).select("customer_id", "cluster_id", "squared_distance")
 
 
-def refine_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+def refine_centroids(spark: SparkSession, source: Source) -> DataFrame:
     """The typical customers, moved until their clusters are stable."""
-    customers = read_customers(spark, data_dir)
-    return segments.refine_centres(customers, prototype_model(customers, data_dir))
+    customers = read_customers(spark, source)
+    return segments.refine_centres(customers, prototype_model(customers, source))
 
 
-def silhouette_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def silhouette_estimate(spark: SparkSession, source: Source) -> DataFrame:
     """How well the typical customers' clusters are separated, by the Euclidean silhouette."""
-    clustered = _clustered(spark, data_dir).withColumn("model", F.lit(0))
+    clustered = _clustered(spark, source).withColumn("model", F.lit(0))
     return silhouette.euclidean_silhouette(clustered, Z_COLUMNS).drop("model")
 
 
-def silhouette_squared(spark: SparkSession, data_dir: str) -> DataFrame:
+def silhouette_squared(spark: SparkSession, source: Source) -> DataFrame:
     """How firmly every customer belongs to their cluster, and which cluster is next best."""
-    scored = silhouette.squared_silhouette(_clustered(spark, data_dir), Z_COLUMNS)
+    scored = silhouette.squared_silhouette(_clustered(spark, source), Z_COLUMNS)
     return scored.select("customer_id", "cluster_id", "neighbour_id", "silhouette")
 
 
-def label_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """The business name of each cluster, with the means and ranks behind it."""
-    return segments.label_clusters(_clustered(spark, data_dir))
+    return segments.label_clusters(_clustered(spark, source))
 
 
-def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_summary(spark: SparkSession, source: Source, churn_days: int = CHURN_DAYS) -> DataFrame:
     """The segments' shares of customers and revenue, and their churn rates."""
-    return segment_reports.segment_summary(_segmented(read_customers(spark, data_dir), data_dir))
+    return segment_reports.segment_summary(_segmented(read_customers(spark, source), source), churn_days)
 
 
-def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_profiles(spark: SparkSession, source: Source) -> DataFrame:
     """The segments' recency, frequency and spend, scaled so that higher is better."""
-    return segment_reports.segment_profiles(_segmented(read_customers(spark, data_dir), data_dir))
+    return segment_reports.segment_profiles(_segmented(read_customers(spark, source), source))
 
 
-def segment_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_scatter(spark: SparkSession, source: Source) -> DataFrame:
     """Chart data: every customer by recency and spend, coloured by segment and sized by frequency."""
-    return segment_reports.segment_scatter(_segmented(read_customers(spark, data_dir), data_dir))
+    return segment_reports.segment_scatter(_segmented(read_customers(spark, source), source))
 
 
-def segment_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_actions(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer with their segment, value figures and the segment's recommended action."""
-    playbook = read_table(spark, data_dir, "segment_playbook")
-    return segment_reports.segment_actions(_segmented(read_customers(spark, data_dir), data_dir), playbook)
+    playbook = read_input(spark, source, "segment_playbook")
+    return segment_reports.segment_actions(_segmented(read_customers(spark, source), source), playbook)
 
 
-def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_top_products(spark: SparkSession, source: Source) -> DataFrame:
     """The products on which each segment spends most, and how that differs from all customers."""
-    sales = read_sales(spark, data_dir, *rfm.CUSTOMER_COLUMNS, "stock_code")
-    return segment_reports.segment_top_products(sales, _segmented(rfm.rfm_table(sales), data_dir))
+    sales = read_sales(spark, source, *rfm.CUSTOMER_COLUMNS, "stock_code")
+    return segment_reports.segment_top_products(sales, _segmented(rfm.rfm_table(sales), source))

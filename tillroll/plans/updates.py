@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start
-from tillroll.operators import revenue, rfm
+from tillroll.operators import churn, revenue, rfm
+from tillroll.operators.churn import DEFAULT_BOOSTING, Boosting, ChurnModel
 from tillroll.operators.segments import SegmentModel
-from tillroll.plans._inputs import read_ledger
+from tillroll.plans._inputs import Source, as_shop, read_input, read_ledger, read_sales
 from tillroll.plans.segmentation import prototype_model
-from tillroll.sources.batches import OPENING_BATCH, BatchTable, KeyedTable, unseen
+from tillroll.sources.batches import OPENING_BATCH, BatchTable, KeyedTable, VersionedTable, unseen
 from tillroll.sources.outputs import OutputFolder
 from tillroll.sources.schema import LINE_COLUMNS
 from tillroll.sources.scratch import stage
@@ -120,3 +121,39 @@ def rescore_segments(spark: SparkSession, data_dir: str, out_dir: str | None = N
     previous = table.read(before=0).select("customer_id", F.col("segment").alias("previous_segment"))
     moved = F.coalesce(F.col("segment") != F.col("previous_segment"), F.lit(False))
     return current.join(previous, "customer_id", "left").withColumn("moved", moved)
+
+
+def rescore_churn(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    boosting: Boosting = DEFAULT_BOOSTING,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Score all customers after the feed's new sales without refitting, and update the stored ``outreach_list``.
+
+    The model is the one in ``model_dir``. Without that, the first run trains one on the ledger and later runs
+    keep it. ``list_change`` says how a customer's place on the list stands to that after the ledger alone.
+    """
+    shop, out = as_shop(source), OutputFolder(spark, out_dir)
+    intake, totals = SalesIntake(read_ledger(spark, shop), out, shop.rules), Customers(out)
+    totals.start_from(read_sales(spark, shop, *rfm.CUSTOMER_COLUMNS) if shop.sales_dir else intake.baseline.sales())
+    before = rfm.customer_features(rfm.measure_now(totals.read(before=0)))
+    model_folder = OutputFolder(spark, model_dir) if model_dir else out.child("model")
+    if not model_dir and not model_folder.has("card"):
+        examples = churn.with_split(churn.with_churn_label(before))
+        ChurnModel.fit(examples.where(churn.is_train()), boosting).save(model_folder)
+
+    outreach = outreach_table(out)
+    delivery = outreach.next_batch_id()
+    totals.add(intake.admit(read_input(spark, shop, "invoice_feed"), delivery), delivery)
+    now = rfm.customer_features(rfm.measure_now(totals.read()))
+    scores = out.write("churn_scores", churn.rescore(ChurnModel.load(model_folder), before, now))
+    outreach.write(delivery, churn.with_outreach(scores).where("outreach"))
+    return scores
+
+
+def outreach_table(out: OutputFolder) -> VersionedTable:
+    """The customers to contact, as the last complete run of ``rescore_churn`` in this folder left them."""
+    columns = "customer_id long, recency int, monetary double, churn_probability double"
+    return VersionedTable(out, "outreach_list", columns)

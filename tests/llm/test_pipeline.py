@@ -27,7 +27,8 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     texts += ["### ".join(prose(rng, 60).split()) for _ in range(15)]
     texts += [f"{prose(rng, 60)} grumblewick {prose(rng, 60)}" for _ in range(15)]
     labels = [(doc_id, int(not 60 <= doc_id < 75), int(doc_id >= 75)) for doc_id in range(90) if doc_id % 5]
-    texts += [FOOTER, clean[0], edited(rng, clean[1], 1), f"{prose(rng, 90)} {item}", None, "", prose(rng, 90), texts[2]]
+    texts += [FOOTER, clean[0], edited(rng, clean[1], 1), f"{prose(rng, 90)} {item}", None, ""]
+    texts += [prose(rng, 90), texts[2]]
     ids = [*range(len(texts) - 2), None, 2]
     docs = with_clashes(documents(spark, texts, ids, [None, *(f"site{row % 12}" for row in range(len(texts) - 1))]))
     data_dir = write_corpus(spark, tmp_path / "in", docs, labels, [item])

@@ -70,6 +70,7 @@ def test_odd_rows_and_missing_labels(spark):
 
 
 def test_url_levels(spark):
-    urls = spark.createDataFrame([("https://Example.org/en/1?a=b",), ("http://example.org",), ("%% ://",)], "url string")
+    rows = [("https://Example.org/en/1?a=b",), ("http://example.org",), ("%% ://",)]
+    urls = spark.createDataFrame(rows, "url string")
     found = [tuple(row) for row in urls.select(*url_levels(F.col("url"))).collect()]
     assert found == [("example.org", "en"), ("example.org", ""), (None, None)]

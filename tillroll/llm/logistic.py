@@ -8,7 +8,9 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray, prior: np.ndarray, penalty: np.ndarray | float) -> np.ndarray:
+def fit_logistic(
+    features: np.ndarray, labels: np.ndarray, prior: np.ndarray, penalty: np.ndarray | float
+) -> np.ndarray:
     """The most probable weights under a normal prior with mean ``prior`` and precision ``penalty``.
 
     Newton steps are halved until they help. Without rows, the result is the prior.

@@ -46,6 +46,15 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
     return one_per_id(docs, "doc_id", text_variant(), text_or_empty())
 
 
+def hash_sample(table: DataFrame, size: int, *keys: str) -> DataFrame:
+    """At most ``size`` rows, chosen by a hash of ``keys``.
+
+    Rows are thinned to a few times that number first, so what the tasks hand on does not grow with the table.
+    """
+    lot = F.xxhash64(*keys) / 2.0**64 + 0.5
+    return table.where(lot <= (2 * size + 100) / max(table.count(), 1)).orderBy(lot).limit(size)
+
+
 def per_key(table: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """Aggregates by ``key``, fit to be joined back to rows among which one key may be hot.
 

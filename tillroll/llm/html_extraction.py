@@ -17,10 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.corpus import hash_sample
 from tillroll.llm.html_blocks import ARTICLE, FURNITURE, HEADER, HEADING_TAGS, MAIN, Block, Element, read_blocks
 from tillroll.llm.logistic import fit_logistic
 from tillroll.llm.min_cut import minimum_cut
 from tillroll.llm.tokens import slices
+from tillroll.sources.scratch import stage
 
 # Log odds of content for each feature of a block, as believed before any labelled page is seen.
 PRIOR_WEIGHTS = {
@@ -72,7 +74,7 @@ def fit_block_weights(pages: DataFrame, max_train_blocks: int = 100_000) -> dict
     text = F.regexp_replace("text", r"\s+", " ").alias("text")
     described = pages.select("html", text, F.xxhash64("html").alias("lot")).dropna()
     described = described.mapInArrow(describe, "lot long, row array<double>")
-    sample = described.orderBy(F.xxhash64("lot")).limit(max_train_blocks).collect()
+    sample = hash_sample(stage(described), max_train_blocks, "lot").collect()
     rows = np.array([row["row"] for row in sample]).reshape(-1, len(PRIOR_WEIGHTS) + 1)
     fitted = fit_logistic(rows[:, :-1], rows[:, -1], np.array(list(PRIOR_WEIGHTS.values())), penalty=0.1)
     return dict(zip(PRIOR_WEIGHTS, fitted.tolist()))

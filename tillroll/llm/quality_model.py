@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import text_or_empty
+from tillroll.llm.corpus import hash_sample, text_or_empty
 from tillroll.llm.logistic import fit_logistic, sigmoid
 from tillroll.llm.tokens import Vocabulary, Words, run_starts, slices, span_hashes
 from tillroll.sources.scratch import stage
@@ -57,10 +57,9 @@ def fit_document_classifier(docs: DataFrame, labels: DataFrame, max_train_rows:
     ``labels`` has ``doc_id``, ``quality`` and ``toxic``, each 0, 1 or null for unknown; of several labels for one
     document the worst counts. A defect without any example is taken never to occur.
     """
-    lot = F.xxhash64("doc_id")
     defects = [(F.min("quality") == 0).cast("int").alias("junk"), (F.max("toxic") == 1).cast("int").alias("toxic")]
     known = labels.groupBy("doc_id").agg(*defects).dropna(how="all", subset=list(DEFECTS))
-    chosen = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(lot).limit(max_train_rows)
+    chosen = hash_sample(stage(known.join(docs.select("doc_id"), "doc_id", "left_semi")), max_train_rows, "doc_id")
     labelled = docs.select("doc_id", text_or_empty()).join(F.broadcast(stage(chosen)), "doc_id")
     sample = stage(labelled.groupBy("doc_id", *DEFECTS).agg(F.max("text").alias("text")))
 

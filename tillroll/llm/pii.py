@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import text_or_empty
+from tillroll.llm.corpus import hash_sample, text_or_empty
 from tillroll.llm.pii_examples import invented_examples
 from tillroll.llm.pii_patterns import Span
 from tillroll.llm.pii_tagger import PiiTagger
@@ -22,7 +22,7 @@ _SPAN_LIST = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), (
 
 def fit_tagger(annotated: DataFrame, max_train_rows: int = 2_000) -> PiiTagger:
     """Fit on at most ``max_train_rows`` rows, chosen by hash, with a ``text`` and its ``spans`` (kind, start, end)."""
-    sample = annotated.select(text_or_empty(), "spans").orderBy(F.xxhash64("text", "spans")).limit(max_train_rows)
+    sample = hash_sample(annotated.select(text_or_empty(), "spans"), max_train_rows, "text", "spans")
     return PiiTagger.fit([(row["text"], row["spans"] or []) for row in sample.collect()])
 
 
@@ -32,7 +32,7 @@ def bootstrap_tagger(docs: DataFrame, max_train_rows: int = 600, carrier_chars:
     They are set into up to ``carrier_chars`` characters of as many documents, chosen by hash.
     """
     carriers = docs.select(F.substring(text_or_empty(), 1, carrier_chars).alias("text"), "doc_id")
-    sample = carriers.orderBy(F.xxhash64("doc_id", "text")).limit(max_train_rows).collect()
+    sample = hash_sample(carriers, max_train_rows, "doc_id", "text").collect()
     return PiiTagger.fit(invented_examples([row["text"] for row in sample], max_train_rows))
 
 

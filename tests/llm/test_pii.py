@@ -123,5 +123,5 @@ def test_job_keeps_the_patterns_and_leaves_clean_documents_alone(spark, larger_d
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest() and row["spans"].startswith(listed)
         assert all(row[f"n_{kind}"] == listed.count(kind) for kind in PATTERN_KINDS)
-        added += row["spans"] != listed
-    assert added <= 0.01 * len(found)
+        added += bool(row["spans"]) and not spans
+    assert added <= 0.005 * len(found)

@@ -82,7 +82,7 @@ class _Inventor(random.Random):
         return [("", " ".join([word] * self.randint(3, 20)), None)]
 
     def example(self, words: list[str]) -> tuple[str, list[Span]]:
-        stories = self.choices((self.person, self.number, self.email, self.harmless), (4, 2, 1, 6), k=5)
+        stories = self.choices((self.person, self.number, self.email, self.harmless), (4, 3, 1, 6), k=5)
         pieces = [piece for story in stories for piece in story()] + self.stutter(words)
         self.shuffle(pieces)
         text, spans = "".join(f"{word} " for word in words[: self.randrange(40)]), []

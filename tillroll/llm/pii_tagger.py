@@ -76,10 +76,8 @@ class _Tokens:
         return 2 * shapes + (self.starts > np.roll(self.ends, 1))
 
     def _skips(self, is_fixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Successive mentions, in any case, of a capitalised word, a long number or a part of an email address."""
-        lengths = self.ends - self.starts
-        is_name = ((self.first_class == _UPPER) | is_fixed) & (lengths >= 3)
-        mentions = np.flatnonzero(is_name | ((self.first_class == _DIGIT) & (lengths >= 4)))
+        """Successive mentions, in any case, of a capitalised word, a number or a part of an email address."""
+        mentions = np.flatnonzero(((self.first_class >= _UPPER) | is_fixed) & (self.ends - self.starts >= 3))
         keys = combine(self.hashes[mentions], self.rows[mentions])
         order = np.argsort(keys, kind="stable")
         mentions = mentions[order]

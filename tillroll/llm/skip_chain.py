@@ -78,18 +78,20 @@ class SkipChainCrf:
         epochs: int = 20,
         penalty: float = 0.003,
     ) -> "SkipChainCrf":
-        """Maximise the penalised likelihood of the labels of each graph, by AdaGrad."""
+        """Maximise the penalised likelihood of the labels of each graph, by AdaGrad averaged over its second half."""
         model = cls(np.zeros((n_features, n_labels), np.float32), np.zeros((2, n_labels, n_labels), np.float32))
         parameters = (model.weights, model.transitions)
         squares = [np.ones_like(values) for values in parameters]
         one_hot = np.eye(n_labels, dtype=np.float32)
-        for _ in range(epochs):
-            for graph, labels in batches:
-                for values, slope, seen in zip(parameters, model._gradient(graph, one_hot[:, labels]), squares):
-                    slope = np.clip(slope + penalty * values, -5, 5)
-                    seen += slope**2
-                    values -= 0.5 * slope / np.sqrt(seen)
-        return model
+        means = [np.zeros_like(values) for values in parameters]
+        for step, (graph, labels) in enumerate(batches * epochs, 1 - len(batches) * epochs // 2):
+            slopes = model._gradient(graph, one_hot[:, labels])
+            for values, slope, seen, mean in zip(parameters, slopes, squares, means):
+                slope = np.clip(slope + penalty * values, -5, 5)
+                seen += slope**2
+                values -= 0.5 * slope / np.sqrt(seen)
+                mean += (values - mean) / max(step, 1)
+        return cls(*means)
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:

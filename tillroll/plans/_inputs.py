@@ -82,9 +82,9 @@ def read_summed_sales(spark: SparkSession, source: Source, *keys: Column | str,
 
 
 def read_daily_revenue(spark: SparkSession, source: Source, *keys: str) -> DataFrame:
-    """The ``revenue`` of cleaned sales per ``keys`` and ``sale_date``."""
+    """The ``revenue`` and ``line_count`` of cleaned sales per ``keys`` and ``sale_date``."""
     sales = read_summed_sales(spark, source, *keys, sale_date())
-    return sales.groupBy(*keys, "sale_date").agg(revenue.total_revenue())
+    return sales.groupBy(*keys, "sale_date").agg(revenue.total_revenue(), F.sum("lines").alias("line_count"))
 
 
 def read_monthly_revenue(spark: SparkSession, source: Source, *keys: str) -> DataFrame:

@@ -63,7 +63,7 @@ def hourly_sales(spark: SparkSession, source: Source) -> DataFrame:
 
 def daily_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue per day with sales."""
-    return read_daily_revenue(spark, source)
+    return read_daily_revenue(spark, source).drop("line_count")
 
 
 def monthly_revenue(spark: SparkSession, source: Source) -> DataFrame:

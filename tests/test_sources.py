@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import Line, ledger, stored_files, table_path
 from tillroll.sources import batches, scratch
-from tillroll.sources.batches import OPENING_BATCH, KeyedTable, unseen
+from tillroll.sources.batches import OPENING_BATCH, KeyedTable, PackedTable, unseen
 from tillroll.sources.outputs import OutputFolder
 from tillroll.sources.schema import LINE_SCHEMA, SchemaError
 from tillroll.sources.tables import collect_bounded, read_table, small_table
@@ -81,12 +81,46 @@ def test_readers_of_a_keyed_table_need_nothing_older_than_its_last_whole_batch(s
     table = KeyedTable(OutputFolder(spark, str(tmp_path)), "table", schema, ["key"], whole_every=2)
     for batch_id in range(5):
         table.upsert(batch_id, small_table(spark, [(batch_id, 0), (9, batch_id)], schema))
+    # Deliberately corrupted for the test.
     for path in stored_files(tmp_path / "table"):
         if path.parent.name < "batch_id=3":
             path.write_text("unreadable")
     assert dict(table.read().collect()) == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 9: 4}
 
 
+def folders_read(rows) -> set[str]:
+    return {path.split("/")[-2] for path in rows.inputFiles()}
+
+
+def test_a_packed_table_is_read_from_few_folders_and_holds_each_row_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "PACK_FAN_IN", 2)
+    table = PackedTable(OutputFolder(spark, str(tmp_path)), "table", "id long", sort_by=["id"])
+    assert table.read(before=0).count() == 0
+    written = [OPENING_BATCH, 0, 1, 3, 4, 5, 6]
+    for batch_id in written:
+        if batch_id in (3, 4):
+            table.write(batch_id, spark.range(100, 102))
+        table.write(batch_id, spark.range(batch_id, batch_id + 1))
+
+    for before in (1, 3, 4, 7):
+        assert sorted(row.id for row in table.read(before).collect()) == [n for n in written if n < before]
+    assert folders_read(table.read(before=7)) == {"batch_id=-1", "batches=0_to_3", "batches=4_to_5", "batch_id=6"}
+    assert sorted(row.id for row in spark.read.parquet(table.path).collect()) == written
+
+
+def test_an_unfinished_pack_is_ignored_and_then_made_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "PACK_FAN_IN", 2)
+    table = PackedTable(OutputFolder(spark, str(tmp_path)), "table", "id long", sort_by=["id"])
+    for batch_id in range(3):
+        table.write(batch_id, spark.range(batch_id, batch_id + 1))
+    (tmp_path / "table/_packs/batches=0_to_1/_SUCCESS").unlink()
+    assert folders_read(table.read(before=2)) == {"batch_id=0", "batch_id=1"}
+
+    table.write(2, spark.range(2, 3))
+    assert folders_read(table.read(before=2)) == {"batches=0_to_1"}
+    assert sorted(row.id for row in table.read(before=3).collect()) == [0, 1, 2]
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
 def test_unseen_treats_nulls_as_equal_in_small_and_large_batches(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(batches, "MAX_BROADCAST_KEYS", broadcast_limit)

@@ -7,6 +7,7 @@ much as it brings.
 
 from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ OPENING_BATCH = -1
 # At 8 bytes per hashed key, a broadcast stays within tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# After a million batches, a lookup lists at most 125 folders, and a row has been packed three times.
+PACK_FAN_IN = 32
+
 
 class BatchTable:
     """An append-only Parquet table.
@@ -68,11 +72,14 @@ class BatchTable:
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the rows of one batch and return them as stored."""
-        rows, path = rows.select(*self.schema.names), self._batch_path(batch_id)
+        return self._store(rows, self._batch_path(batch_id), self._is_large(batch_id))
+
+    def _store(self, rows: DataFrame, path: str, is_large: bool) -> DataFrame:
+        rows = rows.select(*self.schema.names)
         if self._partition_by:
             # Rebalancing gathers small partitions into few files and still splits a large one over many tasks.
             rows = rows.hint("rebalance", *self._partition_by)
-        elif self._sort_by and self._is_large(batch_id):
+        elif self._sort_by and is_large:
             rows = rows.repartitionByRange(*self._sort_by)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
@@ -85,6 +92,57 @@ class BatchTable:
         return (rows if before is None else rows.where(F.col("batch_id") < before)).select(*self.schema.names)
 
 
+class PackedTable(BatchTable):
+    """An append-only table in which every batch looks up what earlier ones stored.
+
+    Each run of ``PACK_FAN_IN`` finished batches is copied into one sorted pack, each such run of packs into a
+    larger one, and so on. A batch therefore lists a number of folders that grows with the logarithm of the
+    table's age, at the price of one more copy of a row per level. Plain Parquet readers do not see the packs.
+    """
+
+    @property
+    def _packs_folder(self) -> str:
+        return f"{self.path}/_packs"
+
+    def _pack_path(self, first: int, end: int) -> str:
+        return f"{self._packs_folder}/batches={first}_to_{end - 1}"
+
+    @staticmethod
+    def _pack_starts(end: int) -> list[int]:
+        """The first batch of every pack that ends just before ``end``, smallest pack first."""
+        sizes = (PACK_FAN_IN**level for level in count(1))
+        return [end - size for size in takewhile(lambda size: end >= size and end % size == 0, sizes)]
+
+    def _between(self, first: int, end: int) -> DataFrame:
+        """The rows of the batches in ``range(first, end)``, from the largest packs that are complete."""
+        packs, loose = [], []
+        while end > first:
+            starts = [start for start in reversed(self._pack_starts(end)) if start >= first]
+            start = next((at for at in starts if files.is_complete(self.spark, self._pack_path(at, end))), end - 1)
+            if start < end - 1:
+                packs.append(self._pack_path(start, end))
+            elif self.has(start):
+                loose.append(self._batch_path(start))
+            end = start
+        rows = self._with_batch_ids(*loose).select(*self.schema.names)
+        if not packs:
+            return rows
+        packed = self.spark.read.schema(self.schema).option("basePath", self._packs_folder).parquet(*packs)
+        return rows.union(packed.select(*self.schema.names))
+
+    def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store the rows of one batch. Only earlier batches are packed, since this one may yet be repeated."""
+        for first in self._pack_starts(batch_id):
+            path = self._pack_path(first, batch_id)
+            if not files.is_complete(self.spark, path):
+                self._store(self._between(first, batch_id), path, is_large=True)
+        return super().write(batch_id, rows)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those of the batches ``before`` one."""
+        return super().read() if before is None else self._between(OPENING_BATCH, before)
+
+
 class VersionedTable(BatchTable):
     """A table that every batch states anew. Readers keep the last complete version while the next is written."""
 

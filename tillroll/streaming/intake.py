@@ -14,7 +14,7 @@ from tillroll.functions.dates import month_start, sale_date
 from tillroll.operators import cleaning
 from tillroll.operators.cleaning import DEFAULT_RULES, CleaningRules
 from tillroll.session import run_together
-from tillroll.sources.batches import BatchTable, unseen
+from tillroll.sources.batches import BatchTable, PackedTable, unseen
 from tillroll.sources.outputs import OutputFolder
 from tillroll.sources.schema import LINE_SCHEMA, REQUIRED_COLUMNS, SALES_SCHEMA, TABLE_SCHEMAS
 from tillroll.sources.scratch import cached
@@ -89,7 +89,7 @@ class SalesIntake:
 
     def __init__(self, ledger: DataFrame, out: OutputFolder, rules: CleaningRules = DEFAULT_RULES):
         self.baseline, self._rules = Baseline.open(ledger, out.child("baseline"), rules), rules
-        self._sales = BatchTable(out, "new_sales", _STORED_SALES, sort_by=["sale_date"])
+        self._sales = PackedTable(out, "new_sales", _STORED_SALES, sort_by=["sale_date"])
         self._quarantine = BatchTable(out, "quarantine", FEED_SCHEMA)
 
     def new_sales(self) -> DataFrame:

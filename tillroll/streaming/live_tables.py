@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.operators import revenue
-from tillroll.sources.batches import OPENING_BATCH, BatchTable, KeyedTable, unseen
+from tillroll.sources.batches import OPENING_BATCH, KeyedTable, PackedTable, unseen
 from tillroll.sources.outputs import OutputFolder
 from tillroll.sources.scratch import stage
 
@@ -29,7 +29,7 @@ class RunningTotals(KeyedTable):
         self.upsert(batch_id, self._combine(parts, *self.keys))
 
 
-class _SeenPairs(BatchTable):
+class _SeenPairs(PackedTable):
     """The combinations met so far. Counting each only when it is new makes a distinct count add up."""
 
     def __init__(self, out: OutputFolder, name: str, schema: str):

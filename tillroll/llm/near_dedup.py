@@ -5,7 +5,8 @@ shingles are labelled with their occurrence. Texts share a bucket if one such sa
 shingles in a common order.
 
 No bucket is expanded into all its pairs. Its members are first aligned with one pivot. The documents of buckets
-that this leaves in several classes are then settled exactly, by way of their rarest shingles.
+that this leaves in several classes are then settled exactly, by way of their rarest shingles and, where classes
+are large, their distances from the first text of each.
 """
 
 import hashlib
@@ -24,6 +25,10 @@ from tillroll.llm.corpus import later_copies, one_per_id, per_key, text_or_empty
 from tillroll.llm.tokens import Words, combine, expand, gram_hashes, mix, run_starts, slices
 from tillroll.sources.scratch import stage
 
+# From this many partners on, one wide alignment that may rule them all out is worth its cost. No result depends on it.
+CROWD_SIZE = 16
+
+_RING_WIDTH = 0.02
 _ROUNDING = 1e-6
 _RANKS_AT_ONCE = 1 << 20
 
@@ -64,13 +69,30 @@ class Similarity:
 
     def holds(self, first: np.ndarray, second: np.ndarray) -> bool:
         """Whether two sequences of words are near duplicates."""
-        ours, theirs = _distinct(self.shingles(first)), _distinct(self.shingles(second))
-        common = len(np.intersect1d(ours, theirs, assume_unique=True))
-        if common + _ROUNDING < self.threshold * (len(ours) + len(theirs) - common):
+        common, either = self._overlap(first, second)
+        if common + _ROUNDING < self.threshold * either:
             return False
         edits = int((1 - self.threshold) * max(len(first), len(second)) + _ROUNDING)
         return banded_edit_distance(first, second, edits) is not None
 
+    def radii(self, text: np.ndarray, centre: np.ndarray) -> tuple[float, float]:
+        """How far ``text`` lies from a non-empty ``centre`` at most, and how far its near duplicates do at least.
+
+        A radius is the larger of the Jaccard distance and the edits per word of the centre; both are metrics.
+        """
+        common, either = self._overlap(text, centre)
+        apart, slack, limit = 1 - common / either, 1 - self.threshold, len(centre) // 2
+        edits = banded_edit_distance(text, centre, limit)
+        fewest, most = (limit + 1, max(len(text), len(centre))) if edits is None else (edits, edits)
+        allowed = slack * len(text) / self.threshold
+        return max(apart, most / len(centre)), max(apart - slack, (fewest - allowed) / len(centre))
+
+    def _overlap(self, first: np.ndarray, second: np.ndarray) -> tuple[int, int]:
+        """How many different shingles are in both texts, and in either."""
+        ours, theirs = _distinct(self.shingles(first)), _distinct(self.shingles(second))
+        common = len(np.intersect1d(ours, theirs, assume_unique=True))
+        return common, len(ours) + len(theirs) - common
+
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_id``, ``class_id`` (the smallest id that a chain of near duplicates reaches) and whether it is ``kept``.
@@ -93,7 +115,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     classes = connected_components(_verified(tried, texts, similarity))
     unsettled = texts.join(_unsettled(members, classes), "id", "left_semi")
     rarest = stage(_rarest_shingles(unsettled, similarity))
-    for propose in (_pairs_with_hubs, _pairs_across_classes):
+    for propose in (_pairs_with_hubs, partial(_pairs_across_classes, texts, similarity)):
         pairs = stage(propose(with_component(rarest, classes)).subtract(tried))
         if not pairs.isEmpty():
             classes = connected_components(classes.union(_verified(pairs, texts, similarity)))
@@ -135,17 +157,26 @@ def _sketch(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterat
         )
 
 
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add ``pivot_text`` and ``text``. Joining the pivots first spreads a hot pivot's alignments over all tasks."""
+    return pairs.join(texts.toDF("pivot", "pivot_text"), "pivot").join(texts, "id")
+
+
+def _word_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[tuple]]]:
+    """The ids of some pairs at a time, with the words of each text and of its pivot."""
+    for batch in slices(slices(batches), text="pivot_text"):
+        ours, theirs = Words.caseless(batch["text"]), Words.caseless(batch["pivot_text"])
+        yield batch.select(["pivot", "id"]), [(ours.of(row), theirs.of(row)) for row in range(batch.num_rows)]
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that are near duplicates. Joining the pivots first spreads a hot pivot's alignments over all tasks."""
+    """The pairs that are near duplicates."""
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(slices(batches), text="pivot_text"):
-            ours, theirs = Words.caseless(batch["text"]), Words.caseless(batch["pivot_text"])
-            similar = [similarity.holds(ours.of(row), theirs.of(row)) for row in range(batch.num_rows)]
-            yield batch.select(["pivot", "id"]).filter(pa.array(similar))
+        for ids, words in _word_pairs(batches):
+            yield ids.filter(pa.array([similarity.holds(*pair) for pair in words]))
 
-    joined = pairs.join(texts.toDF("pivot", "pivot_text"), "pivot").join(texts, "id")
-    return joined.mapInArrow(verify, "pivot long, id long")
+    return _with_texts(pairs, texts).mapInArrow(verify, "pivot long, id long")
 
 
 def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
@@ -181,11 +212,14 @@ def _as_partner() -> Column:
     return F.struct("id", "component", "size", "reach")
 
 
+def _fits() -> Column:
+    """True where the ``partner`` is of another class, and each side's size is within the other's reach."""
+    within_reach = (F.col("size") <= F.col("partner.reach")) & (F.col("partner.size") <= F.col("reach"))
+    return within_reach & (F.col("component") != F.col("partner.component"))
+
+
 def _possible_pairs(joined: DataFrame) -> DataFrame:
-    """``pivot`` and ``id`` of the rows whose ``partner`` is of another class and of a fitting size."""
-    fits = (F.col("size") <= F.col("partner.reach")) & (F.col("partner.size") <= F.col("reach"))
-    possible = joined.where(fits & (F.col("component") != F.col("partner.component")))
-    return possible.select(F.col("partner.id").alias("pivot"), "id")
+    return joined.where(_fits()).select(F.col("partner.id").alias("pivot"), "id")
 
 
 def _pairs_with_hubs(rarest: DataFrame) -> DataFrame:
@@ -195,13 +229,50 @@ def _pairs_with_hubs(rarest: DataFrame) -> DataFrame:
     return _possible_pairs(rarest.join(hubs, "shingle"))
 
 
-def _pairs_across_classes(rarest: DataFrame) -> DataFrame:
-    """All pairs that can still join two classes. A shingle's largest class is never paired with itself."""
-    classes = rarest.groupBy("shingle", "component").agg(F.count("*").alias("texts"), F.min("size").alias("size"))
+def _pairs_across_classes(texts: DataFrame, similarity: Similarity, rarest: DataFrame) -> DataFrame:
+    """All pairs that can still join two classes.
+
+    The holders of a shingle in one class are a crowd if there are ``CROWD_SIZE`` of them. A text meets a crowd as
+    a whole first, so no crowd is paired with itself, nor with a text that is too far from it.
+    """
+    bounds = [F.min("size").alias("size"), F.max("reach").alias("reach")]
+    classes = rarest.groupBy("shingle", "component").agg(F.count("*").alias("texts"), *bounds)
     largest = F.max(F.struct("texts", "component"))["component"]
     summary = per_key(classes, "shingle", largest.alias("largest"), F.min("size").alias("least_size"))
     is_open = (F.col("component") != F.col("largest")) & (F.col("reach") >= F.col("least_size"))
-    partners = rarest.select("shingle", _as_partner().alias("partner"))
-    joined = stage(rarest.join(summary, "shingle").where(is_open)).join(partners, "shingle")
+    seekers = stage(rarest.join(summary, "shingle").where(is_open))
+    crowds = stage(classes.where(F.col("texts") >= CROWD_SIZE).withColumn("id", F.col("component")))
+
+    scattered = rarest.join(crowds, ["shingle", "component"], "left_anti")
+    joined = seekers.join(scattered.select("shingle", _as_partner().alias("partner")), "shingle")
+    approaches = stage(seekers.join(crowds.select("shingle", _as_partner().alias("partner")), "shingle").where(_fits()))
+    if not approaches.isEmpty():
+        joined = joined.unionByName(_into_crowds(approaches, rarest, texts, similarity))
     once = (F.col("partner.component") == F.col("largest")) | (F.col("partner.id") < F.col("id"))
     return _possible_pairs(joined.where(once))
+
+
+def _into_crowds(approaches: DataFrame, rarest: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Replace each crowd that is a ``partner`` by those of its members that the triangle inequality leaves.
+
+    Members lie in rings around the first text of their class, and a text is joined only to the rings far enough out.
+    """
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, pairs in _word_pairs(batches):
+            radii, needs = np.array([similarity.radii(*pair) for pair in pairs]).reshape(-1, 2).T
+            yield ids.append_column("radius", pa.array(radii)).append_column("need", pa.array(needs))
+
+    seekers = approaches.withColumn("pivot", F.col("partner.id")).drop("partner")
+    approached = stage(seekers.select("shingle", "pivot").distinct())
+    members = rarest.withColumn("pivot", F.col("component")).join(approached, ["shingle", "pivot"], "left_semi")
+    pairs = seekers.select("pivot", "id").union(members.select("pivot", "id")).distinct()
+    radii = stage(_with_texts(pairs, texts).mapInArrow(measure, "pivot long, id long, radius double, need double"))
+
+    ring = F.ceil(F.col("radius") / _RING_WIDTH).alias("ring")
+    placed = members.join(radii, ["pivot", "id"])
+    members = stage(placed.select("shingle", "pivot", ring, _as_partner().alias("partner")))
+    rings = members.select("shingle", "pivot", "ring").distinct()
+    reached = seekers.join(radii, ["pivot", "id"]).join(rings, ["shingle", "pivot"])
+    reached = reached.where(F.col("ring") * _RING_WIDTH + _ROUNDING >= F.col("need"))
+    return stage(reached).join(members, ["shingle", "pivot", "ring"]).select(*approaches.columns)

@@ -2,18 +2,10 @@
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, lose_executor_state
 from tillroll.plans import churn, exploration
 
 
-def lose_executor_state(spark) -> None:
-    """Forget all shuffle files and cached blocks, as Spark does when it loses their executors."""
-    environment = spark._jsc.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for dataset_id in list(spark._jsc.getPersistentRDDs()):
-        environment.blockManager().master().removeRdd(dataset_id, True)
-
-
 @pytest.mark.parametrize("job", [exploration.product_pareto, churn.churn_folds])
 def test_ranks_from_sampled_ranges_survive_the_loss_of_all_executors(spark, many_slices, sample_dir, job):
     result = job(spark, sample_dir)

@@ -10,8 +10,9 @@ import pytest
 
 from tests.llm.corpora import prose, rows_by, with_clashes
 from tillroll.llm import jobs
+from tillroll.llm.corpus import read_corpus_table
 from tillroll.llm.html_blocks import read_blocks
-from tillroll.llm.html_extraction import PRIOR_WEIGHTS, extract_main_text, fit_block_weights
+from tillroll.llm.html_extraction import PRIOR_WEIGHTS, bootstrap_block_weights, extract_main_text, fit_block_weights
 from tillroll.llm.min_cut import minimum_cut
 
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">News</a><li><a href="/about">About us</a></ul>'
@@ -35,9 +36,13 @@ def page(rng: random.Random, layout: str) -> tuple[str, str]:
     return layout.format(**parts), " ".join([title, *paragraphs])
 
 
+def page_table(spark, pages: list[str | None]):
+    rows = [(1, None, markup) for markup in pages]
+    return with_clashes(spark.createDataFrame(rows, "page_id long, url string, html string"))
+
+
 def extracted(spark, pages: list[str | None], weights=PRIOR_WEIGHTS) -> list[str]:
-    table = spark.createDataFrame([(1, None, markup) for markup in pages], "page_id long, url string, html string")
-    return [" ".join(row["blocks"]) for row in extract_main_text(with_clashes(table), weights).collect()]
+    return [" ".join(row["blocks"]) for row in extract_main_text(page_table(spark, pages), weights).collect()]
 
 
 def test_the_cut_is_the_best_labelling():
@@ -93,6 +98,30 @@ def test_fitted_weights_learn_a_site_whose_articles_are_links(spark):
     assert extracted(spark, [markup for markup, _ in pages[20:]], weights) == [text for _, text in pages[20:]]
 
 
+def test_marked_pages_teach_what_to_leave_out_of_unmarked_ones(spark):
+    layout = "<{box}><h1>{{title}}</h1>{{first}}{{rest}}</{box}><p>{{noise}} {{noise}}</p>"
+    marked = [page(random.Random(seed), layout.format(box="article"))[0] for seed in range(60)]
+    pages, wanted = zip(*[page(random.Random(seed), layout.format(box="div")) for seed in range(60, 70)])
+    assert extracted(spark, pages) != list(wanted)
+    weights = bootstrap_block_weights(page_table(spark, [*marked, *pages, None]), max_train_pages=50)
+    assert extracted(spark, pages, weights) == list(wanted)
+
+
+@pytest.mark.parametrize("pages", [[], [None, "", "plain words", MENU]], ids=["empty", "unmarked"])
+def test_without_marked_pages_the_prior_stays(spark, pages):
+    assert bootstrap_block_weights(page_table(spark, pages)) == pytest.approx(PRIOR_WEIGHTS)
+
+
+def test_weights_learned_on_one_layout_serve_the_others(spark, larger_dir):
+    weights = bootstrap_block_weights(read_corpus_table(spark, larger_dir, "pages"))
+    text = prose(random.Random(11), 50)
+    cases = [page(random.Random(seed), layout) for seed in range(5) for layout in LAYOUTS]
+    cases += [("word", "word")]
+    cases += [(f'<article><p>{text}<p><a href="/x">Source</a><p>{text}{MENU}', f"{text} Source {text}")]
+    pages, wanted = zip(*cases)
+    assert extracted(spark, pages, weights) == list(wanted)
+
+
 def test_job_returns_each_article(spark, larger_dir):
     found = rows_by(jobs.html_extraction(spark, larger_dir), "page_id")
     for row in pq.read_table(f"{larger_dir}/pages.parquet").to_pylist():

@@ -8,9 +8,9 @@ amid an article stays and a wordy one amid menus goes. Pages are independent: th
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,8 @@ PRIOR_WEIGHTS = {
 # The cost, in log odds, of parting adjacent blocks of one parent, and like siblings with other blocks between them.
 ADJACENT_COST, SIBLING_COST = 2.0, 0.7
 
+# How firmly a fit holds on to the prior; labels taken from marks are less sure than true ones.
+_TRUST_AGAINST_LABELS, _TRUST_AGAINST_MARKS = 0.1, 10.0
 _CAPACITY_UNITS = 20
 _FAR_APART = 8
 _NOTICE = re.compile(r"©|all rights reserved|cookies|privacy policy|terms of (?:use|service)|newsletter|advertisement")
@@ -53,7 +55,7 @@ def extract_main_text(pages: DataFrame, weights: Mapping[str, float] = PRIOR_WEI
     """
     rows = pages.select("page_id", "url", F.col("html").cast("string"))
     schema = rows.select("page_id", "url", F.lit(None).cast("array<string>").alias("blocks")).schema
-    return rows.mapInArrow(partial(_extract, np.array([weights[name] for name in PRIOR_WEIGHTS])), schema)
+    return rows.mapInArrow(partial(_extract, _as_vector(weights)), schema)
 
 
 def fit_block_weights(pages: DataFrame, max_train_blocks: int = 100_000) -> dict[str, float]:
@@ -61,25 +63,57 @@ def fit_block_weights(pages: DataFrame, max_train_blocks: int = 100_000) -> dict
 
     At most ``max_train_blocks`` blocks, chosen by hash, are fetched for the fit.
     """
+    text = F.regexp_replace("text", r"\s+", " ").alias("text")
+    return _fit(pages.select("html", text), _examples_from_text, max_train_blocks, _TRUST_AGAINST_LABELS)
+
+
+def bootstrap_block_weights(
+    pages: DataFrame, max_train_pages: int = 1_000, max_train_blocks: int = 100_000
+) -> dict[str, float]:
+    """Classifier weights learned without labels: pages that mark their article teach how to find an unmarked one.
+
+    A page is labelled with the help of its marks, and the classifier learns those labels with all marks hidden,
+    so that adverts and footers show it what wordy boilerplate looks like.
+
+    The fit sees at most ``max_train_blocks`` blocks of ``max_train_pages`` pages, both chosen by hash. Null pages
+    and pages without marks teach nothing; if there are no others, the prior comes back.
+    """
+    sample = hash_sample(pages.select("page_id", F.col("html").cast("string")), max_train_pages, "page_id", "html")
+    return _fit(sample.select("html"), _examples_from_marks, max_train_blocks, _TRUST_AGAINST_MARKS)
+
+
+def _examples_from_text(blocks: list[Block], elements: list[Element], text: str) -> np.ndarray:
+    return np.column_stack([_features(blocks, elements), [f" {block.text} " in f" {text} " for block in blocks]])
+
+
+def _examples_from_marks(blocks: list[Block], elements: list[Element]) -> np.ndarray:
+    features = _features(blocks, elements)
+    labels = _cut(blocks, features @ _as_vector(PRIOR_WEIGHTS))
+    examples = np.column_stack([_features(blocks, elements, see_marks=False), labels])
+    return examples if features[:, list(PRIOR_WEIGHTS).index("in_marked_content")].any() else examples[:0]
+
+
+def _fit(pages: DataFrame, examples: Callable[..., np.ndarray], max_blocks: int, trust: float) -> dict[str, float]:
+    """Fit to the rows of features and a label that ``examples`` makes of a page's blocks and further columns."""
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text="html"):
             for page in batch.to_pylist():
-                blocks, elements = read_blocks(page["html"])
-                if blocks:
-                    labels = [f" {block.text} " in f" {page['text']} " for block in blocks]
-                    rows = list(np.column_stack([_features(blocks, elements), labels]))
-                    yield pa.record_batch({"lot": page["lot"] ^ np.arange(len(rows)), "row": rows})
-
-    text = F.regexp_replace("text", r"\s+", " ").alias("text")
-    described = pages.select("html", text, F.xxhash64("html").alias("lot")).dropna()
-    described = described.mapInArrow(describe, "lot long, row array<double>")
-    sample = hash_sample(stage(described), max_train_blocks, "lot").collect()
-    rows = np.array([row["row"] for row in sample]).reshape(-1, len(PRIOR_WEIGHTS) + 1)
-    fitted = fit_logistic(rows[:, :-1], rows[:, -1], np.array(list(PRIOR_WEIGHTS.values())), penalty=0.1)
+                lot, (blocks, elements) = page.pop("lot"), read_blocks(page.pop("html"))
+                if blocks and (rows := list(examples(blocks, elements, **page))):
+                    yield pa.record_batch({"lot": lot ^ np.arange(len(rows)), "row": rows})
+
+    described = pages.dropna().withColumn("lot", F.xxhash64("html")).mapInArrow(describe, "lot long, row array<double>")
+    sample = hash_sample(stage(described), max_blocks, "lot").toArrow()
+    rows = sample["row"].combine_chunks().flatten().to_numpy().reshape(-1, len(PRIOR_WEIGHTS) + 1)
+    fitted = fit_logistic(rows[:, :-1], rows[:, -1], _as_vector(PRIOR_WEIGHTS), penalty=trust)
     return dict(zip(PRIOR_WEIGHTS, fitted.tolist()))
 
 
+def _as_vector(weights: Mapping[str, float]) -> np.ndarray:
+    return np.array([weights[name] for name in PRIOR_WEIGHTS])
+
+
 def _extract(weights: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, 1 << 20, "html"):
         content = [_content_blocks(html or "", weights) for html in batch["html"].to_pylist()]
@@ -90,9 +124,14 @@ def _content_blocks(html: str, weights: np.ndarray) -> list[str]:
     blocks, elements = read_blocks(html)
     if not blocks:
         return []
-    gains = np.rint(_features(blocks, elements) @ weights * _CAPACITY_UNITS).astype(int).tolist()
+    return [block.text for block in compress(blocks, _cut(blocks, _features(blocks, elements) @ weights))]
+
+
+def _cut(blocks: list[Block], log_odds: np.ndarray) -> list[bool]:
+    """Whether each block falls on the side of the content."""
+    gains = np.rint(log_odds * _CAPACITY_UNITS).astype(int).tolist()
     edges = [(first, second, round(cost * _CAPACITY_UNITS)) for first, second, cost in _smoothness(blocks)]
-    return [block.text for block, is_content in zip(blocks, minimum_cut(gains, edges)) if is_content]
+    return minimum_cut(gains, edges)
 
 
 def _smoothness(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
@@ -114,12 +153,12 @@ def _tree_distance(first: Element, second: Element) -> int:
     return steps
 
 
-def _features(blocks: list[Block], elements: list[Element]) -> np.ndarray:
-    """A row for each block, with the columns of ``PRIOR_WEIGHTS``."""
-    furniture = _furniture(blocks, elements)
+def _features(blocks: list[Block], elements: list[Element], see_marks: bool = True) -> np.ndarray:
+    """A row for each block, with the columns of ``PRIOR_WEIGHTS``; marks are what tags and classes say of a part."""
+    furniture = _furniture(blocks, elements) if see_marks else set()
     candidates = [block for block in blocks if block.element not in furniture]
     prose, titles = _prose(candidates, elements), _titles(candidates, elements)
-    marked = _subtrees(_marked_content(elements, prose, titles), elements)
+    marked = _subtrees(_marked_content(elements, prose, titles) if see_marks else (), elements)
     densest = _subtrees(_densest(candidates, elements, prose, titles), elements)
     rows = []
     for block in blocks:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.corpus import WORD, read_corpus_table
 from tillroll.llm.decontamination import contamination_report
 from tillroll.llm.embedding_dedup import embedding_components
-from tillroll.llm.html_extraction import extract_main_text
+from tillroll.llm.html_extraction import bootstrap_block_weights, extract_main_text
 from tillroll.llm.line_dedup import line_removal_report
 from tillroll.llm.mixing import plan_mixture
 from tillroll.llm.near_dedup import near_duplicate_classes
@@ -24,8 +24,9 @@ from tillroll.llm.suffix_dedup import remove_repeated_bytes
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page, on one line, with its length in code points."""
-    pages = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
-    texts = pages.select("page_id", "url", F.array_join("blocks", " ").alias("text"))
+    pages = read_corpus_table(spark, data_dir, "pages")
+    articles = extract_main_text(pages, bootstrap_block_weights(pages))
+    texts = articles.select("page_id", "url", F.array_join("blocks", " ").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

@@ -1,15 +1,19 @@
+import os
 import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, prose, with_clashes
 from tests.support import frame, spark_table
 from tillroll.llm.corpus import read_corpus_table
+from tillroll.llm.logistic import sigmoid
 from tillroll.llm.quality import keep_good_documents, score_quality, url_levels, with_site_posteriors
 from tillroll.llm.quality_model import fit_document_classifier
+from tillroll.llm.sparse_logistic import SparseMatrix, fit_sparse_logistic
 
 LABELS = "doc_id long, quality int, toxic int"
 
@@ -24,6 +28,47 @@ def test_held_out_accuracy(spark, larger_dir):
     assert scored["kept"][is_good].mean() >= 0.95 and scored["kept"][~is_good].mean() <= 0.3
 
 
+def test_held_out_toxic_recall_in_each_language(spark, larger_dir):
+    data_dir = os.path.join(os.path.dirname(larger_dir), "sf0.1")
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    is_taught = F.col("doc_id") % 4 == 0
+    classifier = fit_document_classifier(docs, labels.where(is_taught))
+    held_out = labels.where(~is_taught & (F.col("quality") == 1)).join(docs.select("doc_id", "lang"), "doc_id")
+    kept = frame(score_quality(docs, classifier).join(held_out, "doc_id")).groupby(["toxic", "lang"])["kept"].mean()
+    assert list(kept[1].index) == ["de", "en", "es", "fr"]
+    assert (kept[1] <= 0.3).all() and (kept[0] >= 0.95).all()
+
+
+def test_every_telling_word_counts_however_many_and_rare(spark):
+    rng = random.Random(3)
+    # Made-up abuse: 150 nonsense words, each of which only four labelled documents have.
+    insults = ["".join(rng.choices("cfghjpqvwxyz", k=8)) for _ in range(150)]
+
+    def text(word: str) -> str:
+        return " ".join(f"{prose(rng, 10)} {word}" for _ in range(3))
+
+    def harmless(count: int) -> list[str]:
+        return [text("".join(rng.choices("abdeiklmnorst", k=8))) for _ in range(count)]
+
+    texts = [*map(text, insults * 4), *harmless(2_400)]
+    labels = spark.createDataFrame([(doc_id, 1, int(doc_id < 600)) for doc_id in range(len(texts))], LABELS)
+    classifier = fit_document_classifier(documents(spark, texts), labels)
+    is_toxic = classifier.chances(pa.array([*map(text, insults), *harmless(150)]))[:, 1] > 0.5
+    assert is_toxic[:150].mean() >= 0.95 and not is_toxic[150:].any()
+
+
+def test_the_sparse_fit_is_optimal_over_all_features():
+    rng = np.random.default_rng(2)
+    dense = (rng.random((200, 500)) < 0.05) * rng.integers(1, 4, (200, 500))
+    labels = (dense[:, :10].sum(axis=1) > 1).astype(int)
+    prior, ridge, lasso = np.zeros(500), np.full(500, 0.1), np.ones(500)
+    features = SparseMatrix(*np.nonzero(dense), dense[dense != 0], dense.shape)
+    weights = fit_sparse_logistic(features, labels, prior, ridge, lasso)
+    slope = dense.T @ (sigmoid(dense @ weights) - labels) + ridge * weights
+    assert slope[weights != 0] == pytest.approx(-np.sign(weights[weights != 0]), abs=0.002)
+    assert np.abs(slope[weights == 0]).max() <= 1.002
+
+
 def posteriors(spark, rates: dict[tuple[str, str], tuple[int, float]]) -> pd.DataFrame:
     """One undecided document on each site, among so many others of which such a share is good."""
     rows = [

@@ -1,25 +1,25 @@
 """A document classifier with one logistic model for each defect that the labels name: junk and toxic text.
 
-Its features are statistics of the whole text and the presence of telling terms, which Spark picks from the
-labelled sample.
+Its features are statistics of the whole text and the damped count of every word and stem of the labelled sample.
+A lasso penalty, lighter the more a term leans to one class, keeps the models from learning the sample by heart.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import hash_sample, text_or_empty
-from tillroll.llm.logistic import fit_logistic, sigmoid
+from tillroll.llm.logistic import sigmoid
+from tillroll.llm.sparse_logistic import SparseMatrix, fit_sparse_logistic
 from tillroll.llm.tokens import Vocabulary, Words, run_starts, slices, span_hashes
 from tillroll.sources.scratch import stage
 
 DEFECTS = ("junk", "toxic")
-TERMS_PER_DEFECT = 128
 STEM_BYTES = (4, 6)
 
 # Classes of ASCII characters whose shares describe a text: capitals, digits, sentence marks, line ends, symbols.
@@ -45,9 +45,12 @@ class DocumentClassifier:
 
     def chances(self, texts: pa.Array) -> np.ndarray:
         """The chance of each defect for each text. A text without words is junk."""
-        features = _features(self.terms, texts)
-        chances = sigmoid(features @ self.weights)
-        chances[features[:, 1] == 0, DEFECTS.index("junk")] = 1
+        statistics, (hashes, rows) = _statistics(texts), _terms(texts)
+        numbers = self.terms.numbers(hashes)
+        uses = _uses(rows[numbers > 0], numbers[numbers > 0] - 1, (len(texts), len(self.terms)))
+        features = _features(statistics, uses)
+        chances = sigmoid(np.column_stack([features @ weights for weights in self.weights.T]))
+        chances[statistics[:, 1] == 0, DEFECTS.index("junk")] = 1
         return chances
 
 
@@ -63,18 +66,35 @@ def fit_document_classifier(docs: DataFrame, labels: DataFrame, max_train_rows:
     labelled = docs.select("doc_id", text_or_empty()).join(F.broadcast(stage(chosen)), "doc_id")
     sample = stage(labelled.groupBy("doc_id", *DEFECTS).agg(F.max("text").alias("text")))
 
-    terms = _telling_terms(sample)
-    described = sample.mapInArrow(partial(_describe, terms), "junk int, toxic int, features array<float>").toArrow()
-    features = described["features"].combine_chunks().flatten().to_numpy().reshape(-1, _STATISTICS + len(terms))
+    schema = "junk int, toxic int, order long, statistics array<double>, terms array<long>, uses array<float>"
+    texts = sample.select(*DEFECTS, F.xxhash64("doc_id").alias("order"), "text")
+    described = texts.mapInArrow(_describe, schema).toArrow().sort_by("order")
+    terms, features = _sample_features(described)
     prior = np.zeros(features.shape[1])
     prior[0] = _UNSEEN_DEFECT_LOG_ODDS
-    penalty = np.concatenate([[1e-3], np.full(_STATISTICS - 1, 1e-2), np.full(len(terms), 1e-1)])
-    weights, base_rate = [], 1.0
-    for defect in DEFECTS:
+    ridge = np.concatenate([[1e-3], np.full(_STATISTICS - 1, 1e-2), np.full(len(terms), 1e-1)])
+    weights, base_rate = np.column_stack([prior] * len(DEFECTS)), 1.0
+    for column, defect in enumerate(DEFECTS):
         is_known, truth = np.asarray(described[defect].is_valid()), described[defect].drop_null().to_numpy()
-        weights.append(fit_logistic(features[is_known], truth, prior, penalty) if truth.any() else prior)
+        if truth.any():
+            examples = features if is_known.all() else features.transposed().select(is_known).transposed()
+            weights[:, column] = fit_sparse_logistic(examples, truth, prior, ridge, _lasso(examples, truth))
         base_rate *= 1 - (truth.sum() + 0.1) / (len(truth) + 1)
-    return DocumentClassifier(terms, np.column_stack(weights), float(base_rate))
+    # A term whose weights all came out as zero changes no score, and need not travel with the tasks.
+    has_weight = weights.any(axis=1) | (np.arange(len(weights)) < _STATISTICS)
+    return DocumentClassifier(Vocabulary(terms[has_weight[_STATISTICS:]]), weights[has_weight], float(base_rate))
+
+
+def _lasso(features: SparseMatrix, truth: np.ndarray) -> np.ndarray:
+    """No penalty for a statistic; for a term, one over its smoothed naive Bayes log ratio between the classes."""
+
+    def log_documents(in_class: np.ndarray) -> np.ndarray:
+        documents = np.bincount(features.columns[in_class[features.rows]], minlength=features.shape[1])
+        return np.log(documents * len(truth) / max(in_class.sum(), 1) + 2)
+
+    lasso = 1 / np.maximum(np.abs(log_documents(truth == 1) - log_documents(truth == 0)), 1e-3)
+    lasso[:_STATISTICS] = 0
+    return lasso
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -88,29 +108,10 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(rows)
 
 
-def _telling_terms(sample: DataFrame) -> Vocabulary:
-    """For each defect, the terms whose documents most surely have it, by a lower confidence bound on the share."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1 << 21):
-            hashes, rows = _terms(batch["text"])
-            order = np.lexsort((rows, hashes))
-            order = order[run_starts(hashes[order], rows[order])]
-            terms, numbers, counts = np.unique(hashes[order], return_inverse=True, return_counts=True)
-            flags = {defect: batch[defect].fill_null(0).to_numpy()[rows[order]] for defect in DEFECTS}
-            hits = {defect: np.bincount(numbers[flags[defect] == 1], minlength=len(terms)) for defect in DEFECTS}
-            yield pa.record_batch({"term": terms.view(np.int64), "docs": counts} | hits)
-
-    sums = [F.sum(name).alias(name) for name in ("docs", *DEFECTS)]
-    counts = sample.mapInArrow(count, "term long, docs long, junk long, toxic long").groupBy("term").agg(*sums)
-    counts = stage(counts.where(F.greatest(*DEFECTS) >= 5))
-    terms = []
-    for defect in DEFECTS:
-        share = (F.col(defect) + 1) / (F.col("docs") + 4)
-        bound = share - 2 * F.sqrt(share * (1 - share) / (F.col("docs") + 4))
-        best = counts.where(bound > 0.35).orderBy(bound.desc(), "term").limit(TERMS_PER_DEFECT)
-        terms += [row["term"] for row in best.collect()]
-    return Vocabulary(np.array(terms, dtype=np.int64).view(np.uint64))
+def _uses(rows: np.ndarray, numbers: np.ndarray, shape: tuple[int, int]) -> SparseMatrix:
+    """One plus the log of how often each text uses each of its terms, given the text and the term of every use."""
+    cells, counts = np.unique(rows * shape[1] + numbers, return_counts=True)
+    return SparseMatrix(*np.divmod(cells, shape[1]), (1 + np.log(counts)).astype(np.float32), shape)
 
 
 def _statistics(texts: pa.Array) -> np.ndarray:
@@ -141,15 +142,39 @@ def _statistics(texts: pa.Array) -> np.ndarray:
     return np.column_stack([*columns, *np.sqrt(counts / sizes)])
 
 
-def _features(terms: Vocabulary, texts: pa.Array) -> np.ndarray:
-    hashes, rows = _terms(texts)
-    numbers = terms.numbers(hashes)
-    present = np.zeros((len(texts), len(terms)))
-    present[rows[numbers > 0], numbers[numbers > 0] - 1] = 1
-    return np.hstack([_statistics(texts), present])
+def _features(statistics: np.ndarray, uses: SparseMatrix) -> SparseMatrix:
+    rows, columns = np.indices(statistics.shape, dtype=np.int32).reshape(2, -1)
+    return SparseMatrix(
+        np.concatenate([rows, uses.rows]),
+        np.concatenate([columns, uses.columns + _STATISTICS]),
+        np.concatenate([statistics.ravel().astype(np.float32), uses.values]),
+        (len(statistics), _STATISTICS + uses.shape[1]),
+    )
 
 
-def _describe(terms: Vocabulary, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        features = pa.array(list(_features(terms, batch["text"]).astype(np.float32)))
-        yield batch.select(list(DEFECTS)).append_column("features", features)
+        hashes, rows = _terms(batch["text"])
+        terms, numbers = np.unique(hashes, return_inverse=True)
+        uses = _uses(rows, numbers, (batch.num_rows, len(terms)))
+        bounds = np.searchsorted(uses.rows, np.arange(batch.num_rows + 1))
+        yield (
+            batch.drop_columns("text")
+            .append_column("statistics", pa.array(list(_statistics(batch["text"]))))
+            .append_column("terms", pa.ListArray.from_arrays(bounds, terms[uses.columns].view(np.int64)))
+            .append_column("uses", pa.ListArray.from_arrays(bounds, uses.values))
+        )
+
+
+def _sample_features(described: pa.Table) -> tuple[np.ndarray, SparseMatrix]:
+    """The ascending hashes of all terms of the sample, and the features of its documents."""
+
+    def flat(name: str) -> np.ndarray:
+        return pc.list_flatten(described[name]).to_numpy()
+
+    hashes = flat("terms").view(np.uint64)
+    terms = np.sort(pc.unique(hashes))
+    rows = np.repeat(np.arange(len(described), dtype=np.int32), pc.list_value_length(described["terms"]).to_numpy())
+    numbers = pc.index_in(hashes, pa.array(terms)).to_numpy()
+    uses = SparseMatrix(rows, numbers, flat("uses"), (len(described), len(terms)))
+    return terms, _features(flat("statistics").reshape(-1, _STATISTICS), uses)

@@ -94,6 +94,21 @@ def test_a_cue_reaches_the_other_mentions_of_its_own_document(tagger):
     ]
 
 
+@pytest.mark.parametrize("before, after", [(0, 500), (500, 0), (150, 150)])
+def test_one_cue_reaches_hundreds_of_bare_mentions(tagger, before, after):
+    bare = f"to Okonkwo{FILLER}in Lisbon{FILLER}"
+    found = mentions(tagger, f"{bare * before}Dr. Okonkwo{FILLER}{bare * after}")
+    assert found == [("name", "Okonkwo")] * (before + 1 + after)
+    assert mentions(tagger, bare * (before + after)) == []
+
+
+def test_messages_travel_until_they_settle():
+    sticky = np.stack([np.eye(2) * 12] * 2)
+    crf = SkipChainCrf(np.array([[0.0, 0.0], [0.0, 10.0]]), sticky)
+    no_skips = (np.zeros(0, dtype=int), np.zeros(0, dtype=int))
+    assert crf.labels(Graph(np.array([[1] + [0] * 99]), no_skips, np.ones((2, 100), dtype=bool))).all()
+
+
 def test_odd_rows_are_tagged_and_masked(spark, tagger):
     endless = "a" * 300_000 + " " + "1" * 300_000
     texts = [None, "", "😀 é a@b.co", "😀 é a@b.co", f"{endless} @ 10.0.0.1", "\x00 +4111 1111 1111 1111"]

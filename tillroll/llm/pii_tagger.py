@@ -16,7 +16,6 @@ LABELS = {kind: label for label, kind in enumerate(LEARNED_KINDS, 1)} | dict.fro
 
 WORD_OFFSETS = (-4, -3, -2, -1, 0, 1, 2)
 SHAPE_OFFSETS = (-1, 1)
-SHORTEST_SKIP = 3
 EXAMPLES_PER_STEP = 25
 
 _SPACE, _SIGN, _LOWER, _UPPER, _DIGIT = range(5)
@@ -76,13 +75,20 @@ class _Tokens:
         return 2 * shapes + (self.starts > np.roll(self.ends, 1))
 
     def _skips(self, is_fixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Successive mentions, in any case, of a capitalised word, a number or a part of an email address."""
+        """Groups of the mentions of a capitalised word, a number or a part of an email address.
+
+        A mention within a pattern passes nothing on, as its label is fixed. It leads a second group of the others.
+        """
         mentions = np.flatnonzero(((self.first_class >= _UPPER) | is_fixed) & (self.ends - self.starts >= 3))
-        keys = combine(self.hashes[mentions], self.rows[mentions])
-        order = np.argsort(keys, kind="stable")
-        mentions = mentions[order]
-        repeats = np.flatnonzero(~run_starts(keys[order])[1:] & (np.diff(mentions) >= SHORTEST_SKIP))
-        return mentions[repeats], mentions[repeats + 1]
+        keys, groups = np.unique_inverse(combine(self.hashes[mentions], self.rows[mentions]))
+        is_free, nobody, pairs = ~is_fixed[mentions], len(self.starts), []
+        for may_lead in (is_free, ~is_free):
+            leaders = np.full(len(keys), nobody)
+            np.minimum.at(leaders, groups[may_lead], mentions[may_lead])
+            pairs.append(np.stack([leaders[groups[is_free]], mentions[is_free]]))
+        leaders, others = np.hstack(pairs)
+        is_pair = (leaders != nobody) & (leaders != others)
+        return leaders[is_pair], others[is_pair]
 
     def graph(self, vocabulary: Vocabulary, is_fixed: np.ndarray) -> Graph:
         """Each token's own form, paired with the cue words and the shapes around it. A stutter is no cue."""

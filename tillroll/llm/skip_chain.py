@@ -1,17 +1,24 @@
 """A skip-chain conditional random field (Sutton and McCallum 2004) with loopy belief propagation.
 
-Neighbouring tokens share one table of potentials, and successive mentions of the same token, however far apart,
-share another. Arrays of scores have a row for each label and a column for each token.
+Neighbouring tokens share one table of potentials, and the mentions of a token, however many and far apart, share
+another: each is tied to a hub, the mention whose own context speaks most against label 0. A cue is thus one edge
+away from every mention. Repeats are no independent evidence, so a hub hears the mean of their messages, and no
+number of bare mentions outvotes its cue. Arrays of scores have a row for each label and a column for each token.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
+from tillroll.llm.tokens import run_starts
+
 CHAIN, SKIP = 0, 1
-# The order in which messages are sent. Skip edges are few, so evidence can travel far along them at little cost.
-SCHEDULE = (CHAIN, CHAIN, *[SKIP] * 8, CHAIN, *[SKIP] * 8, CHAIN, *[SKIP] * 8, CHAIN)
+# A message has settled when the log odds between any two labels move by no more than this.
+TOLERANCE = 1e-2
+# A message that turns back more often is damped more and more, so that swings around a loop come to rest too.
+UNDAMPED_TURNS = 4
 
+_WHOLE_SWEEPS = 4
 _IMPOSSIBLE = np.float32(-60)
 
 
@@ -19,17 +26,83 @@ _IMPOSSIBLE = np.float32(-60)
 class Graph:
     """A sequence of tokens.
 
-    ``features`` has a row of feature numbers for each template. ``skips`` has the earlier and the later token of
-    each skip edge; no token is twice on the same side. ``allowed`` says which labels each token can have.
+    ``features`` has a row of feature numbers for each template. ``skips`` pairs one member of each group of
+    mentions with every other member. ``allowed`` says which labels each token can have.
     """
 
     features: np.ndarray
     skips: tuple[np.ndarray, np.ndarray]
     allowed: np.ndarray
 
-    def ends(self, kind: int) -> tuple:
-        """Indexes of the earlier and of the later tokens of all edges of one kind."""
-        return self.skips if kind == SKIP else (slice(None, -1), slice(1, None))
+
+class _Edges:
+    """The edges of one kind. ``ends``, ``shares`` and ``messages`` are pairs: for the earlier and the later token."""
+
+    def __init__(self, ends: np.ndarray, shares: np.ndarray, potentials: np.ndarray):
+        self.ends, self.shares, self.factor = ends, shares.astype(potentials.dtype), np.exp(potentials)
+        self.messages = np.zeros((2, len(potentials), ends.shape[1]), potentials.dtype)
+        self._last_moves, self._turns = np.zeros_like(self.messages), np.zeros_like(self.shares)
+
+    @classmethod
+    def chain(cls, length: int, potentials: np.ndarray) -> "_Edges":
+        """An edge from each token to the next."""
+        return cls(np.arange(length - 1) + np.arange(2)[:, None], np.ones((2, length - 1)), potentials)
+
+    @classmethod
+    def stars(cls, skips: tuple[np.ndarray, np.ndarray], beliefs: np.ndarray, potentials: np.ndarray) -> "_Edges":
+        """An edge from each mention to the hub of its group."""
+        leaders = np.unique(skips[0])
+        groups, members = (np.concatenate([leaders, side]) for side in skips)
+        own = beliefs.take(members, axis=1)
+        order = np.lexsort((own[0] - own[1:].max(axis=0), groups))
+        members, is_hub = members[order], run_starts(groups[order])
+        stars = np.cumsum(is_hub)[~is_hub] - 1
+        hubs, others = members[is_hub][stars], members[~is_hub]
+        ends = np.stack([np.minimum(hubs, others), np.maximum(hubs, others)])
+        return cls(ends, np.where(ends == hubs, 1 / np.bincount(stars)[stars], 1), potentials)
+
+    def cavities(self, beliefs: np.ndarray) -> list[np.ndarray]:
+        """What the two ends of each edge believe without that edge."""
+        return [_softmax(beliefs.take(end, axis=1) - heard) for end, heard in zip(self.ends, self.messages)]
+
+    def start_chain(self, beliefs: np.ndarray) -> np.ndarray:
+        """The first sweeps of a chain, which move nearly all tokens and are cheaper on slices; what the last moves."""
+        backward, forward = self.messages
+        for _ in range(_WHOLE_SWEEPS):
+            earlier, later = _softmax(beliefs[:, :-1] - backward), _softmax(beliefs[:, 1:] - forward)
+            moves = np.log(self.factor @ later) - backward, np.log(self.factor.T @ earlier) - forward
+            for values, move in zip((backward, forward, beliefs[:, :-1], beliefs[:, 1:]), moves * 2):
+                values += move
+        return self.ends[np.stack([np.ptp(move, axis=0) > TOLERANCE for move in moves])]
+
+    def send(self, beliefs: np.ndarray, has_news: np.ndarray) -> np.ndarray:
+        """Renew the messages of the edges at tokens with news, in ``beliefs`` too; the tokens that this moves."""
+        edges = np.flatnonzero(has_news.take(self.ends).any(axis=0))
+        ends, shares, heard = (values.take(edges, axis=-1) for values in (self.ends, self.shares, self.messages))
+        earlier, later = (_softmax(beliefs.take(end, axis=1) - own) for end, own in zip(ends, heard))
+        moves = shares[:, None] * np.log([self.factor @ later, self.factor.T @ earlier]) - heard
+        moves *= UNDAMPED_TURNS / np.maximum(self._turns.take(edges, axis=1), UNDAMPED_TURNS)[:, None]
+        has_moved, last = np.ptp(moves, axis=1) > TOLERANCE, self._last_moves.take(edges, axis=2)
+        sides, turned = np.nonzero(has_moved & ((moves * last).min(axis=1) < 0))
+        self._turns[sides, edges[turned]] += 1
+        np.copyto(last, moves, where=np.abs(moves) > TOLERANCE)
+        for side, label in np.ndindex(moves.shape[:2]):
+            self._last_moves[side, label][edges] = last[side, label]
+            np.add.at(self.messages[side, label], edges, moves[side, label])
+            np.add.at(beliefs[label], ends[side], moves[side, label])
+        return ends[has_moved]
+
+
+def _settle(beliefs: np.ndarray, tokens: np.ndarray, new: _Edges, *settled: _Edges) -> None:
+    """Pass messages, first along the ``new`` edges at ``tokens``, then wherever beliefs have moved, until none moves."""
+    has_news = np.zeros((1 + len(settled), beliefs.shape[1]), dtype=bool)
+    has_news[0, tokens] = True
+    while has_news.any():
+        for edges, own_news in zip((new, *settled), has_news):
+            if own_news.any():
+                moved = edges.send(beliefs, own_news)
+                own_news[:] = False
+                has_news[:, moved] = True
 
 
 @dataclass(frozen=True)
@@ -43,28 +116,24 @@ class SkipChainCrf:
         """The most probable label of each token."""
         return self._propagate(graph)[0].argmax(axis=0)
 
-    def _propagate(self, graph: Graph) -> tuple[np.ndarray, dict[int, tuple[np.ndarray, np.ndarray]]]:
-        """Log beliefs, and for each kind of edge what its two ends believe without that edge."""
+    def _propagate(self, graph: Graph) -> tuple[np.ndarray, tuple[_Edges, _Edges]]:
+        """Settled log beliefs, and the edges of each kind."""
         beliefs = np.ascontiguousarray(sum(self.weights.take(row, axis=0) for row in graph.features).T)
         beliefs[~graph.allowed] = 10 * _IMPOSSIBLE
-        factors, cavities = np.exp(self.transitions), {}
-        messages = {CHAIN: (0, 0), SKIP: (0, 0)}
-        for kind in SCHEDULE:
-            (earlier, later), (forward, backward) = graph.ends(kind), messages[kind]
-            cavities[kind] = _softmax(beliefs[:, earlier] - backward), _softmax(beliefs[:, later] - forward)
-            messages[kind] = np.log(factors[kind].T @ cavities[kind][0]), np.log(factors[kind] @ cavities[kind][1])
-            beliefs[:, later] += messages[kind][0] - forward
-            beliefs[:, earlier] += messages[kind][1] - backward
-        return beliefs, cavities
+        chain = _Edges.chain(beliefs.shape[1], self.transitions[CHAIN])
+        _settle(beliefs, chain.start_chain(beliefs), chain)
+        stars = _Edges.stars(graph.skips, beliefs, self.transitions[SKIP])
+        _settle(beliefs, stars.ends, stars, chain)
+        return beliefs, (chain, stars)
 
     def _gradient(self, graph: Graph, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Expected less observed counts: the slope of the negative log likelihood, as the beliefs estimate it."""
-        beliefs, cavities = self._propagate(graph)
+        beliefs, kinds = self._propagate(graph)
         excess, numbers = _softmax(beliefs) - truth, graph.features.ravel()
         by_label = [np.bincount(numbers, np.tile(row, len(graph.features)), len(self.weights)) for row in excess]
         by_kind = []
-        for kind, factor in enumerate(np.exp(self.transitions)):
-            (earlier, later), (first, second) = graph.ends(kind), cavities[kind]
+        for edges in kinds:
+            (earlier, later), (first, second), factor = edges.ends, edges.cavities(beliefs), edges.factor
             expected = factor * ((first / (first * (factor @ second)).sum(axis=0)) @ second.T)
             by_kind.append(expected - truth[:, earlier] @ truth[:, later].T)
         return np.column_stack(by_label), np.stack(by_kind)

@@ -102,6 +102,13 @@ def test_one_cue_reaches_hundreds_of_bare_mentions(tagger, before, after):
     assert mentions(tagger, bare * (before + after)) == []
 
 
+@pytest.mark.parametrize("name, variant", [("Okonkwo", "okonkwo"), ("Okonkwo", "Okonkwos"), ("Li", "Li")])
+def test_a_cue_reaches_similar_and_short_mentions(tagger, name, variant):
+    rest = f"{name}{FILLER}to {variant}{FILLER}"
+    assert mentions(tagger, f"{FILLER}Dr. {rest}") == [("name", name), ("name", variant)]
+    assert mentions(tagger, f"{FILLER}in {rest}") == []
+
+
 def test_messages_travel_until_they_settle():
     sticky = np.stack([np.eye(2) * 12] * 2)
     crf = SkipChainCrf(np.array([[0.0, 0.0], [0.0, 10.0]]), sticky)

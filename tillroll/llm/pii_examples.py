@@ -57,12 +57,16 @@ class _Inventor(random.Random):
         }
         return re.sub(r"9|\{\w+\}", lambda slot: makers[slot[0]](), form)
 
+    def variant(self, mention: str) -> str:
+        return self.choices((mention, mention.lower(), mention + "s" * mention[-1].isalpha()), (6, 3, 1))[0]
+
     def person(self) -> list[_Piece]:
         name = self.fill(self.choice(("{W}", "{W} {W}")))
         pieces = [(self.choice(NAME_CUES), name, "name")]
         if " " in name and self.random() < 0.3:
             pieces.append(("", name.lower().replace(" ", ".") + self.fill("@{w}.{top}"), None))
-        return pieces + [("", self.choice([name, *name.split()]), "name") for _ in range(self.choice((0, 1, 2, 3, 6)))]
+        repeats = self.choices([name, *name.split()], k=self.choice((0, 1, 2, 3, 6)))
+        return pieces + [("", self.variant(repeat), "name") for repeat in repeats]
 
     def number(self) -> list[_Piece]:
         number = self.fill(self.choice(NUMBER_FORMS))
@@ -75,7 +79,8 @@ class _Inventor(random.Random):
 
     def harmless(self) -> list[_Piece]:
         mentions = self.choices((1, 2, 3, 6, 40), (30, 8, 4, 2, 1))[0]
-        return [("", self.fill(self.choice(UNLABELLED_FORMS)), None)] * mentions
+        first = self.fill(self.choice(UNLABELLED_FORMS))
+        return [("", mention, None) for mention in [first, *map(self.variant, [first] * (mentions - 1))]]
 
     def stutter(self, words: list[str]) -> list[_Piece]:
         word = self.choice([*self.choices(words, k=4), "at", "at.", "dot"])

@@ -49,6 +49,10 @@ class _Tokens:
         self.ends = np.flatnonzero(is_visible[:-1] & ~goes_on) + 1
         lowered = _LOWER_CASE.take(points, mode="clip").view(np.uint8)
         self.hashes = span_hashes(lowered, 2 * self.starts, 2 * self.ends)
+        # A stem is a token without the final s of a plural or a possessive.
+        inflected = np.flatnonzero((points[self.ends - 1] | 0x20 == ord("s")) & (self.ends - self.starts > 2))
+        self.stems = self.hashes.copy()
+        self.stems[inflected] = span_hashes(lowered, 2 * self.starts[inflected], 2 * self.ends[inflected] - 2)
 
         sizes = np.array([len(text) for text in texts])
         self.offsets = np.cumsum(sizes + len(_BORDER)) - sizes
@@ -75,12 +79,15 @@ class _Tokens:
         return 2 * shapes + (self.starts > np.roll(self.ends, 1))
 
     def _skips(self, is_fixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Groups of the mentions of a capitalised word, a number or a part of an email address.
+        """Groups of all mentions, in any case, of a stem that its text has capitalised, as a number or in a pattern.
 
-        A mention within a pattern passes nothing on, as its label is fixed. It leads a second group of the others.
+        Single characters are no mentions. A mention within a pattern passes nothing on, as its label is fixed, so it
+        leads a second group of the others.
         """
-        mentions = np.flatnonzero(((self.first_class >= _UPPER) | is_fixed) & (self.ends - self.starts >= 3))
-        keys, groups = np.unique_inverse(combine(self.hashes[mentions], self.rows[mentions]))
+        words = np.flatnonzero(self.ends - self.starts > 1)
+        keys, groups = np.unique_inverse(combine(self.stems[words], self.rows[words]))
+        is_linked = np.bincount(groups, (self.first_class[words] >= _UPPER) | is_fixed[words])[groups] > 0
+        mentions, groups = words[is_linked], groups[is_linked]
         is_free, nobody, pairs = ~is_fixed[mentions], len(self.starts), []
         for may_lead in (is_free, ~is_free):
             leaders = np.full(len(keys), nobody)

@@ -26,8 +26,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that many sources share, and drop the documents that have no word left."""
-    return _with_length(remove_cross_site_lines(docs)).where(F.col("text").rlike(WORD))
+    """Cut the lines that many sources share, whole copies aside, and drop the documents that have no word left."""
+    return _with_length(remove_cross_site_lines(docs, spare_copies=True)).where(F.col("text").rlike(WORD))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -43,5 +43,14 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     assert sum(row["n_words"] for row in mixed) == pytest.approx(1.5 * len(" ".join(clean).split()), abs=7)
 
 
+def test_one_copy_stays_of_a_document_that_many_sources_have(spark):
+    rng = random.Random(13)
+    bodies = [f"{prose(rng, 40)}\n{prose(rng, 40)}" for _ in range(12)]
+    texts = [f"{body}\n{FOOTER}" for body in bodies] * 15
+    docs = documents(spark, texts, sources=[f"site{row % 17}" for row in range(len(texts))])
+    kept = corpus_pipeline.drop_copies(spark, corpus_pipeline.strip_boilerplate(spark, docs, "").localCheckpoint(), "")
+    assert {key: row["text"] for key, row in rows_by(kept).items()} == dict(enumerate(bodies))
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, documents(spark, []))).count() == 0

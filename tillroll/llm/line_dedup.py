@@ -13,15 +13,18 @@ _STANDARD_ERRORS = 6
 
 
 def remove_cross_site_lines(
-    docs: DataFrame, min_sites: int = 10, site: str = "source", sketch_bits: int = 10
+    docs: DataFrame, min_sites: int = 10, site: str = "source", sketch_bits: int = 10, spare_copies: bool = False
 ) -> DataFrame:
     """``docs``, all columns and rows, with every line cut out that at least ``min_sites`` different sites have.
 
     Lines end at line feeds and are compared without the white space around them. Blank lines stay, and so does a
     line that one site repeats, however often. A null site counts for no site, but its documents lose boilerplate
     too. A null text stays null, and a text of nothing but boilerplate becomes empty.
+
+    With ``spare_copies``, identical texts count for one site only, that of the copy with the smallest id. A
+    document that many sites have copied whole is then left for de-duplication, which keeps one copy.
     """
-    cleaned = _cleaned(docs, min_sites, site, sketch_bits)
+    cleaned = _cleaned(docs, min_sites, site, sketch_bits, spare_copies)
     return cleaned.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
@@ -50,7 +53,15 @@ def _lines(text: str) -> Column:
     return F.split(text, "\n")
 
 
-def _cleaned(docs: DataFrame, min_sites: int, site: str, sketch_bits: int) -> DataFrame:
+def _of_first_copies(lines: DataFrame) -> DataFrame:
+    """``line`` and ``site`` from one copy of each text: of those with a site, that with the smallest id."""
+    first = F.min(F.struct(F.col("row_key.doc_id").isNull(), "row_key", "site")).alias("first")
+    firsts = lines.where(F.col("site").isNotNull()).groupBy("row_key.variant").agg(first)
+    counted = lines.join(firsts.select("first.row_key", "first.site"), ["row_key", "site"], "left_semi")
+    return stage(counted.select("line", "site"))
+
+
+def _cleaned(docs: DataFrame, min_sites: int, site: str, sketch_bits: int, spare_copies: bool = False) -> DataFrame:
     site_hash = F.when(F.col(site).isNotNull(), F.xxhash64(site))
     rows = docs.select(row_key().alias("row_key"), site_hash.alias("site"), "text")
     content = F.btrim("line", F.lit(_BLANKS))
@@ -59,7 +70,8 @@ def _cleaned(docs: DataFrame, min_sites: int, site: str, sketch_bits: int) -> Da
         .where(content != "")
         .withColumn("line", F.unhex(F.md5(content)))
     )
-    boilerplate = lines.join(widespread_lines(lines, min_sites, sketch_bits), "line", "left_semi")
+    widespread = widespread_lines(_of_first_copies(lines) if spare_copies else lines, min_sites, sketch_bits)
+    boilerplate = lines.join(widespread, "line", "left_semi")
     cuts = boilerplate.groupBy("row_key").agg(F.collect_set("place").alias("places"))
 
     split = keyed_rows(docs).join(cuts, "row_key", "left").select("row", "places", _lines("row.text").alias("lines"))

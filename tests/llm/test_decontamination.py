@@ -49,6 +49,15 @@ def test_copies_are_found_and_clean_texts_left_alone(spark):
     assert found[100]["score"] == pytest.approx(1) and 0.5 < found[102]["score"] < 1
 
 
+def test_a_passage_is_found_however_many_items_share_it_and_however_common_its_words(spark):
+    rng = random.Random(8)
+    shared, common = prose(rng, 13), "it is in the a of to and is it the of a"
+    items = [f"{prose(rng, 30)} {shared} {prose(rng, 30)}" for _ in range(40)] + [f"{prose(rng, 60)} {common}"]
+    texts = [f"{prose(rng, 50)} before {passage} after {prose(rng, 50)}" for passage in (shared, common, "")]
+    found = rows_by(contamination_report(documents(spark, [*texts, prose(rng, 5_000)]), benchmark(spark, items)))
+    assert [found[doc_id]["n_items"] for doc_id in range(4)] == [40, 1, 0, 0]
+
+
 def test_odd_rows_and_empty_tables(spark):
     item = prose(random.Random(7), 20)
     docs = with_clashes(documents(spark, [item, item, "clean", "clean", None, item], ids=[1, 1, 1, None, 2, None]))

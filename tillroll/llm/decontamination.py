@@ -33,7 +33,8 @@ class Matching:
     An alignment earns 1 for each equal word and loses 1/2 for each changed, added or missing one. A copy earns
     ``threshold`` times the item's words, but at least ``min_words`` and need never exceed ``enough_words``: very
     short items flag nothing, and an excerpt that long is always a copy. An n-gram of ``seed_words`` is a seed
-    if it is in the rarer half of its item, or if its chance and the number of items that have it are small.
+    if its chance in the corpus is small, if it is in the rarer half of its item, or if it is the rarest within any
+    ``min_words`` words of it. So every excerpt that makes a copy has a seed, however many items share it.
     """
 
     threshold: float = 0.5
@@ -41,7 +42,6 @@ class Matching:
     enough_words: int = 13
     seed_words: int = 3
     max_seed_chance: float = 1e-8
-    max_seed_items: int = 8
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -108,13 +108,18 @@ def _seeds(items: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
     counts = stage(partial_counts.groupBy("word").agg(F.sum("uses").alias("uses")))
     total = counts.agg(F.sum("uses")).first()[0] or 1
 
-    gram_words = Window.partitionBy("item").orderBy("offset").rowsBetween(0, matching.seed_words - 1)
+    in_order = Window.partitionBy("item").orderBy("offset")
+    gram_words = in_order.rowsBetween(0, matching.seed_words - 1)
     chance = F.product((F.zeroifnull("uses") + 1) / total).over(gram_words)
-    grams = places.join(counts, "word", "left").withColumn("chance", chance)
-    spread = places.groupBy("gram").agg(F.count_distinct("item").alias("items"))
-    in_rarer_half = F.percent_rank().over(Window.partitionBy("item").orderBy("items", "chance")) <= 0.5
-    is_rare = (F.col("chance") <= matching.max_seed_chance) & (F.col("items") <= matching.max_seed_items)
-    judged = grams.join(spread, "gram").withColumn("is_seed", is_rare | in_rarer_half)
+    grams = places.join(counts, "word", "left").withColumn("chance", chance).where(F.col("gram").isNotNull())
+
+    reach = max(matching.min_words - matching.seed_words, 0)
+    excerpt = in_order.rowsBetween(0, reach)
+    rarest = F.when(F.count("*").over(excerpt) > reach, F.min(F.struct("chance", "offset")).over(excerpt)["offset"])
+    covers_excerpt = F.array_contains(F.collect_list("rarest").over(in_order.rowsBetween(-reach, 0)), F.col("offset"))
+    in_rarer_half = F.percent_rank().over(Window.partitionBy("item").orderBy("chance")) <= 0.5
+    is_rare = F.col("chance") <= matching.max_seed_chance
+    judged = grams.withColumn("rarest", rarest).withColumn("is_seed", is_rare | in_rarer_half | covers_excerpt)
     return judged.where("is_seed").select("gram", "item", "offset")
 
 

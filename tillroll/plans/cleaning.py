@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.functions.dates import month_start
 from tillroll.operators import audit, cleaning, quality, revenue
 from tillroll.operators.cleaning import DEFAULT_RULES, CleaningRules
+from tillroll.operators.slicing import in_time_slices
 from tillroll.plans._inputs import Source, as_shop, read_all_sales, read_ledger, read_returns, read_summed_sales
 from tillroll.session import run_together
 from tillroll.sources.outputs import OutputFolder
@@ -15,7 +16,7 @@ from tillroll.sources.scratch import stage
 def run_cleaning(ledger: DataFrame, out: OutputFolder, rules: CleaningRules = DEFAULT_RULES) -> dict[str, DataFrame]:
     """Deliver the quality report of the raw rows, then the sales, the returns and the audit.
 
-    One shuffle counts the copies of each line, and the last three all derive from its result. The table
+    The copies of each line are counted once, and the last three all derive from that result. The table
     ``sales`` is partitioned by ``is_guest`` and ``month_start``; its part ``is_guest=0`` is the cleaned sales to
     known customers, from which other jobs can start.
     """
@@ -27,7 +28,8 @@ def run_cleaning(ledger: DataFrame, out: OutputFolder, rules: CleaningRules = DE
 
     def deliver_lines() -> dict[str, DataFrame]:
         lines = counted.where(cleaning.is_sale(rules)).drop("copies")
-        sales = cleaning.flag_guests(cleaning.repair_lines(lines, rules)).select("*", month_start())
+        repaired = in_time_slices(cleaning.repair_lines(lines, rules), counted.count())
+        sales = cleaning.flag_guests(repaired).select("*", month_start())
         stored, returns = run_together(
             out.spark,
             lambda: out.write_partitioned("sales", sales, ["is_guest", "month_start"], "invoice_date"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.functions.bloom import flag_candidates
 from tillroll.sources import files
 from tillroll.sources.outputs import OutputFolder
 
@@ -197,17 +198,17 @@ class KeyedTable(BatchTable):
 def _narrow_down(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop stored rows that cannot match the batch before they are shuffled for the exact join.
 
-    The range of the first key goes to the scan, where it skips files. If the batch is small enough, hashes
-    of its keys are broadcast too, and hardly more than the matches remain.
+    The range of the first key goes to the scan, where it skips files. Hashes of the batch's keys are
+    broadcast too, those of a large batch as a Bloom filter, and hardly more than the matches remain.
     """
     first = F.col(keys[0])
     # The bounds travel as text, since a Python datetime would come back shifted by the time zone.
     size, *bounds = batch.agg(F.count("*"), F.min(first).cast("string"), F.max(first).cast("string")).first()
     lowest, highest = (F.lit(bound).cast(stored.schema[keys[0]].dataType) for bound in bounds)
     stored = stored.where(first.isNull() | first.between(lowest, highest))
-    if size > MAX_BROADCAST_KEYS:
-        return stored
     digest = F.xxhash64(*keys).alias("_digest")
+    if size > MAX_BROADCAST_KEYS:
+        return flag_candidates(stored, digest, batch.select(digest), size).where("is_candidate").drop("is_candidate")
     return stored.select("*", digest).join(F.broadcast(batch.select(digest)), "_digest", "left_semi").drop("_digest")
 
 

@@ -68,3 +68,15 @@ def test_an_overfull_filter_loses_no_line(spark, monkeypatch):
     monkeypatch.setattr(bloom, "MAX_WORDS", 1)
     stored, batch = ledger(spark, BUSY_MONTH[:600]), ledger(spark, BUSY_MONTH[400:])
     assert sorted(batches.unseen(batch, stored, batch.columns).collect()) == sorted(BUSY_MONTH[600:])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        feed.stream_customer_rfm,
+        feed.stream_invoice_totals,
+    ],
+)
+def test_a_feed_job_spreads_a_busy_month_over_tasks(spark, busy_dir, tmp_path, job):
+    assert_matches_sql(job(spark, busy_dir, str(tmp_path)), busy_dir, job.__name__)
+    assert_written_in_slices(tmp_path / "baseline/sale_lines")

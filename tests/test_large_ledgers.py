@@ -82,3 +82,26 @@ def test_an_overfull_filter_loses_no_line(spark, monkeypatch):
 def test_a_feed_job_spreads_a_busy_month_over_tasks(spark, busy_dir, tmp_path, job):
     assert_matches_sql(job(spark, busy_dir, str(tmp_path)), busy_dir, job.__name__)
     assert_written_in_slices(tmp_path / "baseline/sale_lines")
+
+
+def test_lines_without_a_copy_stay_in_the_task_that_read_them(spark):
+    counted = cleaning.count_copies(ledger(spark, BUSY_MONTH + BUSY_MONTH[::50] * 2).coalesce(1))
+    rows = frame(counted.withColumn("task", F.spark_partition_id()))
+    assert rows["copies"].value_counts().to_dict() == {1: 980, 3: 20}
+    unmoved = rows[rows["task"] == 0]
+    assert len(unmoved) > 950 and set(unmoved["copies"]) == {1}
+
+
+def test_lines_whose_hashes_collide_are_told_apart(spark):
+    # Hashing skips nulls, so the two different lines hash alike.
+    twins = [Line("1", None, "X", customer_id=None), Line("1", "X", None, customer_id=None)]
+    odd_prices = [Line("free", unit_price=price) for price in (0.0, -0.0, float("nan"), float("nan"))]
+    counted = cleaning.count_copies(ledger(spark, [*BUSY_MONTH, *twins, *odd_prices]))
+    assert set(counted.where(cleaning.is_guest()).collect()) == {(*line, 1) for line in twins}
+    assert [row.copies for row in counted.where("invoice_no = 'free'").collect()] == [2, 2]
+
+
+def test_cleaning_spreads_a_busy_month_over_tasks(spark, busy_dir, tmp_path):
+    assert_matches_sql(clean_sales(spark, busy_dir, str(tmp_path)), busy_dir, "clean_sales")
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "cleaning_audit")), busy_dir, "cleaning_audit")
+    assert_written_in_slices(tmp_path / "sales")

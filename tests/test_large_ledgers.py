@@ -84,6 +84,17 @@ def test_a_feed_job_spreads_a_busy_month_over_tasks(spark, busy_dir, tmp_path, j
     assert_written_in_slices(tmp_path / "baseline/sale_lines")
 
 
+def test_sparse_series_are_dealt_out_by_their_filled_length(spark):
+    days = [(code, date(2024, 1, day), 1.0) for code in range(100) for day in (1, 20)]
+    daily = spark_table(spark, pd.DataFrame(days, columns=["code", "sale_date", "revenue"]))
+    tasks = frame(series.fill_days(daily, ["code"]).select(F.spark_partition_id().alias("task")))["task"]
+    assert len(tasks) == 2000 and tasks.value_counts().max() <= 2 * TASK_ROWS
+
+
+def test_product_anomalies_are_exact_over_many_tasks(spark, odd_dir):
+    assert_matches_sql(anomalies.product_anomalies(spark, odd_dir), odd_dir, "product_anomalies")
+
+
 def test_lines_without_a_copy_stay_in_the_task_that_read_them(spark):
     counted = cleaning.count_copies(ledger(spark, BUSY_MONTH + BUSY_MONTH[::50] * 2).coalesce(1))
     rows = frame(counted.withColumn("task", F.spark_partition_id()))

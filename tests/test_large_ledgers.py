@@ -84,6 +84,13 @@ def test_a_feed_job_spreads_a_busy_month_over_tasks(spark, busy_dir, tmp_path, j
     assert_written_in_slices(tmp_path / "baseline/sale_lines")
 
 
+def test_rescoring_churn_spreads_a_busy_month_over_tasks(spark, busy_dir, tmp_path):
+    scores = frame(updates.rescore_churn(spark, busy_dir, str(tmp_path)), "customer_id")
+    measures = ["customer_id", "recency", "frequency", "monetary"]
+    assert np.allclose(scores[measures], expected(busy_dir, "stream_customer_rfm")[measures].sort_values(measures))
+    assert_written_in_slices(tmp_path / "baseline/sale_lines")
+
+
 def test_sparse_series_are_dealt_out_by_their_filled_length(spark):
     days = [(code, date(2024, 1, day), 1.0) for code in range(100) for day in (1, 20)]
     daily = spark_table(spark, pd.DataFrame(days, columns=["code", "sale_date", "revenue"]))

@@ -78,6 +78,7 @@ def test_an_overfull_filter_loses_no_line(spark, monkeypatch):
         feed.stream_revenue_alerts,
         updates.refresh_monthly_features,
         updates.rescore_segments,
+        feed.stream_clean_sales,
     ],
 )
 def test_a_feed_job_spreads_a_busy_month_over_tasks(spark, busy_dir, tmp_path, job):

@@ -93,6 +93,11 @@ def test_rescoring_churn_spreads_a_busy_month_over_tasks(spark, busy_dir, tmp_pa
     assert_written_in_slices(tmp_path / "baseline/sale_lines")
 
 
+def test_merging_spreads_a_busy_month_over_tasks(spark, busy_dir, tmp_path):
+    assert_matches_sql(updates.merge_feed_lines(spark, busy_dir, str(tmp_path)), busy_dir, "merge_feed_lines")
+    assert_written_in_slices(tmp_path / "ledger/batch_id=-1")
+
+
 def test_sparse_series_are_dealt_out_by_their_filled_length(spark):
     days = [(code, date(2024, 1, day), 1.0) for code in range(100) for day in (1, 20)]
     daily = spark_table(spark, pd.DataFrame(days, columns=["code", "sale_date", "revenue"]))

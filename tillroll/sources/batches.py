@@ -31,7 +31,8 @@ class BatchTable:
     """An append-only Parquet table.
 
     ``partition_by`` divides each batch further and ``sort_by`` orders its files; both let readers skip data.
-    The opening batch is large, so its files also cover disjoint ranges of ``sort_by``.
+    The opening batch is large, so its files also cover disjoint ranges of ``sort_by``. With ``partition_by`` it is
+    written without a shuffle, so each of its tasks should hold few partitions.
     """
 
     def __init__(
@@ -77,10 +78,10 @@ class BatchTable:
 
     def _store(self, rows: DataFrame, path: str, is_large: bool) -> DataFrame:
         rows = rows.select(*self.schema.names)
-        if self._partition_by:
+        if self._partition_by and not is_large:
             # Rebalancing gathers small partitions into few files and still splits a large one over many tasks.
             rows = rows.hint("rebalance", *self._partition_by)
-        elif self._sort_by and is_large:
+        elif self._sort_by and is_large and not self._partition_by:
             rows = rows.repartitionByRange(*self._sort_by)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)

@@ -126,6 +126,20 @@ def test_lines_whose_hashes_collide_are_told_apart(spark):
     assert [row.copies for row in counted.where("invoice_no = 'free'").collect()] == [2, 2]
 
 
+def test_shards_that_share_a_task_are_still_trained_one_by_one(spark):
+    random, net = np.random.default_rng(1), QuantileNet(4, 3, tuple(neural.QUANTILES.values()))
+    start, sizes, packed, fits = net.initial_weights(1), (30, 50), [], []
+    for size in sizes:
+        features, targets, importance = random.random((size, 4)), random.random((size, 1)), random.random(size)
+        rows = pd.DataFrame({"features": list(features), "targets": list(targets), "importance": importance})
+        schema = "features binary, targets binary, importance binary"
+        packed.append(spark_table(spark, rows).coalesce(1).mapInArrow(neural._pack, schema))
+        examples = Examples(features, np.repeat(targets, 3, axis=1), importance)
+        fits.append(net.descend(start, examples, 0.01, neural._STEPS_PER_EPOCH, 7))
+    together = neural._epoch(packed[0].union(packed[1]).coalesce(1), net, start, 0.01, 7)
+    assert np.allclose(together, np.average(fits, axis=0, weights=sizes))
+
+
 def test_cleaning_spreads_a_busy_month_over_tasks(spark, busy_dir, tmp_path):
     assert_matches_sql(clean_sales(spark, busy_dir, str(tmp_path)), busy_dir, "clean_sales")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "cleaning_audit")), busy_dir, "cleaning_audit")

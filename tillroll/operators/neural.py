@@ -21,7 +21,7 @@ from tillroll.functions.dates import months_apart
 from tillroll.functions.quantile_net import Examples, QuantileNet
 from tillroll.operators.series import HORIZON_MONTHS, SEASON_MONTHS
 from tillroll.session import run_together
-from tillroll.sources.scratch import pin, stage
+from tillroll.sources.scratch import stage
 from tillroll.sources.tables import small_table
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
@@ -67,19 +67,35 @@ def _matrix(rows: pa.ChunkedArray) -> np.ndarray:
     return rows.combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
 
-def _epoch(training: DataFrame, net: QuantileNet, start: np.ndarray, rate: float, seed: int) -> np.ndarray:
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's examples as one row of raw matrices, which an epoch can read without converting any example."""
+    if batches := list(batches):
+        shard = pa.Table.from_batches(batches)
+        parts = Examples(_matrix(shard["features"]), _matrix(shard["targets"]), shard["importance"].to_numpy())
+        yield pa.record_batch({name: [part.tobytes()] for name, part in parts._asdict().items()})
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Examples]:
+    """The shards that ``_pack`` made, one at a time, with a target for every quantile."""
+    for batch in batches:
+        for shard in zip(*batch.columns):
+            features, targets, importance = (np.frombuffer(part.as_py()) for part in shard)
+            targets = np.repeat(targets.reshape(len(importance), -1), len(QUANTILES), axis=1)
+            yield Examples(features.reshape(len(importance), -1), targets, importance)
+
+
+def _epoch(shards: DataFrame, net: QuantileNet, start: np.ndarray, rate: float, seed: int) -> np.ndarray:
     """Descend from ``start`` in every shard, and average the results by their numbers of examples."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            shard = pa.Table.from_batches(batches)
-            targets = np.repeat(_matrix(shard["targets"]), len(QUANTILES), axis=1)
-            examples = Examples(_matrix(shard["features"]), targets, shard["importance"].to_numpy())
-            weights = net.descend(start, examples, rate, _STEPS_PER_EPOCH, seed)
-            columns = [np.arange(len(weights)), weights * len(shard), np.full(len(weights), len(shard))]
-            yield pa.record_batch(columns, names=["index", "weighted", "seen"])
-
-    parts = training.mapInArrow(train, "index long, weighted double, seen long")
+        weighted, seen = np.zeros(len(start)), 0
+        for examples in _unpack(batches):
+            weighted += net.descend(start, examples, rate, _STEPS_PER_EPOCH, seed) * len(examples.features)
+            seen += len(examples.features)
+        columns = [np.arange(len(start)), weighted, np.full(len(start), seen)]
+        yield pa.record_batch(columns, names=["index", "weighted", "seen"])
+
+    parts = shards.mapInArrow(train, "index long, weighted double, seen long")
     means = parts.groupBy("index").agg(F.sum("weighted") / F.sum("seen")).collect()
     return np.array([mean for _, mean in sorted(means)])
 
@@ -91,15 +107,16 @@ def _train(examples: DataFrame, keys: Sequence[str], net: QuantileNet, epochs: i
         return None
     shuffled, scale = F.xxhash64(*keys, "month_start"), F.col("scale")
     targets = F.transform("actuals", lambda actual: actual / scale)
-    training = pin(
+    shards = stage(
         examples.repartition(math.ceil(count / _EXAMPLES_PER_SHARD), shuffled)
         .sortWithinPartitions(shuffled)
         # An error on a best seller costs more money; the root keeps the long tail from being ignored.
         .select("features", targets.alias("targets"), F.sqrt(scale).alias("importance"))
+        .mapInArrow(_pack, "features binary, targets binary, importance binary")
     )
     weights = net.initial_weights(seed)
     for epoch in range(epochs):
-        weights = _epoch(training, net, weights, _FIRST_RATE * (1 - epoch / epochs), seed + epoch)
+        weights = _epoch(shards, net, weights, _FIRST_RATE * (1 - epoch / epochs), seed + epoch)
     return weights
 
 

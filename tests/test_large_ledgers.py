@@ -144,3 +144,22 @@ def test_cleaning_spreads_a_busy_month_over_tasks(spark, busy_dir, tmp_path):
     assert_matches_sql(clean_sales(spark, busy_dir, str(tmp_path)), busy_dir, "clean_sales")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "cleaning_audit")), busy_dir, "cleaning_audit")
     assert_written_in_slices(tmp_path / "sales")
+
+
+@pytest.mark.parametrize(
+    "job, settings",
+    [
+        (churn.outreach_scoring, {"boosting": Boosting(trees=2)}),
+    ],
+)
+def test_finding_repeats_by_their_hashes_changes_no_result(spark, odd_dir, monkeypatch, job, settings):
+    def result() -> pd.DataFrame:
+        rows = job(spark, odd_dir, **settings)
+        return frame(rows, *rows.columns)
+
+    flag_candidates = Mock(wraps=bloom.flag_candidates)
+    monkeypatch.setattr(cleaning, "flag_candidates", flag_candidates)
+    by_hashes = result()
+    monkeypatch.setattr(slicing, "ROWS_PER_TASK", 10**6)
+    pd.testing.assert_frame_equal(by_hashes, result(), rtol=1e-9)
+    assert flag_candidates.call_count == 1

@@ -152,6 +152,7 @@ def test_cleaning_spreads_a_busy_month_over_tasks(spark, busy_dir, tmp_path):
         (churn.outreach_scoring, {"boosting": Boosting(trees=2)}),
         (comparisons.approx_basket_quantiles, {}),
         (approx_price_fence, {}),
+        (customers.approx_rfm_scores, {}),
     ],
 )
 def test_finding_repeats_by_their_hashes_changes_no_result(spark, odd_dir, monkeypatch, job, settings):

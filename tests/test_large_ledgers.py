@@ -153,6 +153,7 @@ def test_cleaning_spreads_a_busy_month_over_tasks(spark, busy_dir, tmp_path):
         (comparisons.approx_basket_quantiles, {}),
         (approx_price_fence, {}),
         (customers.approx_rfm_scores, {}),
+        (segmentation.assign_clusters, {}),
     ],
 )
 def test_finding_repeats_by_their_hashes_changes_no_result(spark, odd_dir, monkeypatch, job, settings):

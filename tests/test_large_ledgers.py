@@ -154,6 +154,7 @@ def test_cleaning_spreads_a_busy_month_over_tasks(spark, busy_dir, tmp_path):
         (approx_price_fence, {}),
         (customers.approx_rfm_scores, {}),
         (segmentation.assign_clusters, {}),
+        (churn.churn_feature_auc, {}),
     ],
 )
 def test_finding_repeats_by_their_hashes_changes_no_result(spark, odd_dir, monkeypatch, job, settings):

@@ -13,6 +13,7 @@ from tillroll.functions.dates import month_start
 from tillroll.operators import churn, cleaning, revenue, rfm
 from tillroll.operators.churn import DEFAULT_BOOSTING, Boosting, ChurnModel
 from tillroll.operators.segments import SegmentModel
+from tillroll.operators.slicing import short_scans
 from tillroll.plans._inputs import Source, as_shop, read_input, read_ledger, read_sales
 from tillroll.plans.segmentation import prototype_model
 from tillroll.sources.batches import OPENING_BATCH, BatchTable, KeyedTable, VersionedTable, unseen
@@ -33,7 +34,9 @@ def merge_feed_lines(spark: SparkSession, data_dir: str, out_dir: str | None = N
     offered = stage(feed.where(is_complete()).select(*LINE_COLUMNS, month_start()).distinct())
     ledger = BatchTable(out, "ledger", offered.schema, partition_by=["month_start"])
     if not ledger.has(OPENING_BATCH):
-        ledger.write(OPENING_BATCH, cleaning.distinct_by_time(read_ledger(spark, data_dir)).select("*", month_start()))
+        booked = read_ledger(spark, data_dir)
+        with short_scans(booked):
+            ledger.write(OPENING_BATCH, cleaning.distinct_by_time(booked).select("*", month_start()))
 
     delivery = ledger.next_batch_id()
     BatchTable(out, "quarantine", FEED_SCHEMA).write(delivery, feed.where(~is_complete()))

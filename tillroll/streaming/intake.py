@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tillroll.functions.dates import month_start, sale_date
 from tillroll.operators import cleaning
 from tillroll.operators.cleaning import DEFAULT_RULES, CleaningRules
+from tillroll.operators.slicing import short_scans
 from tillroll.session import run_together
 from tillroll.sources.batches import BatchTable, PackedTable, unseen
 from tillroll.sources.outputs import OutputFolder
@@ -64,7 +65,8 @@ class Baseline:
             return cls(lines, folder.read("price_fence").first().fence, folder.read("names"))
 
         dated = cleaning.distinct_by_time(ledger).where(cleaning.is_sale(rules)).select("*", sale_date(), month_start())
-        lines = folder.write_partitioned("sale_lines", dated, ["month_start"], "sale_date")
+        with short_scans(ledger):
+            lines = folder.write_partitioned("sale_lines", dated, ["month_start"], "sale_date")
         prices, names = run_together(
             folder.spark,
             lambda: cleaning.exact_fence(lines, rules),

@@ -32,7 +32,7 @@ _OPTIONS = {
     },
     "boosting": {
         "trees": {"type": int, "default": DEFAULT_BOOSTING.trees, "help": "size of the classifier"},
-        "max_train_rows": {"type": int, "default": DEFAULT_BOOSTING.max_train_rows, "help": "examples to learn from"},
+        "max_train_rows": {"type": int, "default": DEFAULT_BOOSTING.max_train_rows, "help": "sample size for a trial"},
     },
     "snapshot": {"snapshot": {"type": datetime.fromisoformat, "help": "moment at which to measure customers"}},
     "scores": {"scores": {"type": int, "help": "number of levels of each RFM score"}},

@@ -1,4 +1,4 @@
-"""Labelling, splitting and scoring customers for churn with MLlib's gradient-boosted trees."""
+"""Labelling, splitting and scoring customers for churn with gradient-boosted trees."""
 
 import math
 from dataclasses import dataclass
@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.boosting import BoostedTrees, Boosting
 from tillroll.operators.evaluation import area_under_roc
 from tillroll.operators.history import CHURN_DAYS
 from tillroll.operators.ordering import running_totals
@@ -26,26 +27,8 @@ REPORTED_FEATURES = 4
 # Boosting runs hundreds of short jobs, so a task needs enough rows to be worth starting.
 _ROWS_PER_TASK = 25_000
 
-
-@dataclass(frozen=True)
-class Boosting:
-    """Settings of the classifier.
-
-    Boosting passes over its examples hundreds of times, so it learns from at most ``max_train_rows`` of them,
-    chosen by a hash of the customer id within each class; scoring always covers everyone. ``bins`` lets it split
-    five years of recency between single days. A split must lower the variance of its node by ``min_gain``, or
-    rounding error would look like a gain and nodes of one class would go on splitting.
-    """
-
-    trees: int = 200
-    depth: int = 4
-    learning_rate: float = 0.05
-    subsample: float = 0.8
-    seed: int = 42
-    bins: int = 2048
-    min_gain: float = 1e-6
-    max_train_rows: int = 1_000_000
-
+# MLlib's jobs start faster, but its time and shuffles per example are too high for more examples than this.
+MAX_MLLIB_ROWS = 1_000_000
 
 DEFAULT_BOOSTING = Boosting()
 
@@ -100,8 +83,12 @@ def training_sample(examples: DataFrame, size: int, churned_share: float) -> Dat
     return ranked.where(F.col("drawn_so_far") <= quota).select(*examples.columns)
 
 
+def _features() -> list[Column]:
+    return [F.zeroifnull(name).cast("double") for name in FEATURES]
+
+
 def _feature_vector() -> Column:
-    return array_to_vector(F.array(*[F.zeroifnull(name).cast("double") for name in FEATURES]))
+    return array_to_vector(F.array(*_features()))
 
 
 @dataclass(frozen=True)
@@ -111,7 +98,7 @@ class ChurnModel:
     Trees do not care about the scale of a feature, so there is no scaler to fit or to save.
     """
 
-    trees: GBTClassificationModel | None
+    trees: GBTClassificationModel | BoostedTrees | None
 
     @classmethod
     def fit(cls, examples: DataFrame, boosting: Boosting = DEFAULT_BOOSTING) -> "ChurnModel":
@@ -119,9 +106,12 @@ class ChurnModel:
         rows, churners = examples.agg(F.count("*"), F.count_if(F.col("churned") == 1)).first()
         if churners in (0, rows):
             return cls(None)
-        if rows > boosting.max_train_rows:
+        if boosting.max_train_rows is not None and rows > boosting.max_train_rows:
             examples = training_sample(examples, boosting.max_train_rows, churners / rows)
             rows = boosting.max_train_rows
+        if rows > MAX_MLLIB_ROWS:
+            labelled = examples.select("customer_id", F.array(*_features()), "churned").toDF("id", "features", "label")
+            return cls(BoostedTrees.fit(labelled, rows, boosting))
         training = pin(
             examples.repartition(math.ceil(rows / _ROWS_PER_TASK), "customer_id")
             .sortWithinPartitions("customer_id")
@@ -143,13 +133,18 @@ class ChurnModel:
         """Add ``churn_probability``, rounded to 4 decimals."""
         if self.trees is None:
             return customers.withColumn("churn_probability", F.lit(None).cast("double"))
+        if isinstance(self.trees, BoostedTrees):
+            return customers.withColumn("churn_probability", F.round(self.trees.probability(_features()), 4))
         scored = self.trees.transform(customers.withColumn("features", _feature_vector()))
         probability = F.round(vector_to_array("probability")[1], 4)
         return scored.select(*customers.columns, probability.alias("churn_probability"))
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the improvement that all splits bring, best first."""
-        shares = zip(FEATURES, self.trees.featureImportances.toArray()) if self.trees else []
+        if isinstance(self.trees, BoostedTrees):
+            shares = zip(FEATURES, self.trees.importances(len(FEATURES)))
+        else:
+            shares = zip(FEATURES, self.trees.featureImportances.toArray()) if self.trees else []
         ranked = enumerate(sorted(shares, key=lambda share: (-share[1], share[0])), start=1)
         return small_table(
             spark,
@@ -158,12 +153,16 @@ class ChurnModel:
         )
 
     def save(self, folder: OutputFolder) -> None:
-        """Store the trees, then a card that says whether there are any, so that stale ones are never loaded."""
-        if self.trees:
+        """Store the trees, then a card that says which there are, if any, so that stale ones are never loaded."""
+        as_nodes = isinstance(self.trees, BoostedTrees)
+        if as_nodes:
+            folder.write("nodes", self.trees.as_table(folder.spark))
+        elif self.trees:
             files.require_replaceable(folder.spark, folder.path("trees"))
             self.trees.write().overwrite().save(folder.path("trees"))
-        card = [(self.trees is not None, list(FEATURES))]
-        folder.write("card", small_table(folder.spark, card, "trained boolean, features array<string>"))
+        card = [(self.trees is not None, list(FEATURES), as_nodes)]
+        schema = "trained boolean, features array<string>, as_nodes boolean"
+        folder.write("card", small_table(folder.spark, card, schema))
 
     @classmethod
     def load(cls, folder: OutputFolder) -> "ChurnModel":
@@ -171,6 +170,8 @@ class ChurnModel:
         card = folder.read("card").first()
         if tuple(card.features) != FEATURES:
             raise ValueError(f"the model in {folder.root} was trained on other features: {card.features}")
+        if card.asDict().get("as_nodes"):
+            return cls(BoostedTrees.from_table(folder.read("nodes")))
         return cls(GBTClassificationModel.load(folder.path("trees")) if card.trained else None)
 
 

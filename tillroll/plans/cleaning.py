@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.functions.dates import month_start
 from tillroll.operators import audit, cleaning, quality, revenue
 from tillroll.operators.cleaning import DEFAULT_RULES, CleaningRules
-from tillroll.operators.slicing import in_time_slices
+from tillroll.operators.slicing import in_time_slices, short_scans
 from tillroll.plans._inputs import Source, as_shop, read_all_sales, read_ledger, read_returns, read_summed_sales
 from tillroll.session import run_together
 from tillroll.sources.outputs import OutputFolder
@@ -30,11 +30,12 @@ def run_cleaning(ledger: DataFrame, out: OutputFolder, rules: CleaningRules = DE
         lines = counted.where(cleaning.is_sale(rules)).drop("copies")
         repaired = in_time_slices(cleaning.repair_lines(lines, rules), counted.count())
         sales = cleaning.flag_guests(repaired).select("*", month_start())
-        stored, returns = run_together(
-            out.spark,
-            lambda: out.write_partitioned("sales", sales, ["is_guest", "month_start"], "invoice_date"),
-            lambda: out.write("returns", cleaning.return_lines(counted)),
-        )
+        with short_scans(counted):
+            stored, returns = run_together(
+                out.spark,
+                lambda: out.write_partitioned("sales", sales, ["is_guest", "month_start"], "invoice_date"),
+                lambda: out.write("returns", cleaning.return_lines(counted)),
+            )
         flagged = stored.drop("month_start")
         return {"clean_sales": cleaning.drop_guests(flagged), "sales": flagged, "returns": returns}
 

@@ -31,6 +31,7 @@ def many_files_dir(tmp_path, monkeypatch):
         ("merge_feed_lines", "ledger/batch_id=-1"),
         ("stream_revenue_alerts", "baseline/sale_lines"),
         ("executive_report", "cleaning/sales"),
+        ("rescore_churn", "baseline/sale_lines"),
     ],
 )
 def test_scans_are_short_while_lines_are_stored(spark, many_files_dir, monkeypatch, job, table):

@@ -34,6 +34,7 @@ def many_files_dir(tmp_path, monkeypatch):
         ("rescore_churn", "baseline/sale_lines"),
         ("refresh_monthly_features", "baseline/sale_lines"),
         ("rescore_segments", "baseline/sale_lines"),
+        ("stream_clean_sales", "baseline/sale_lines"),
     ],
 )
 def test_scans_are_short_while_lines_are_stored(spark, many_files_dir, monkeypatch, job, table):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, lose_executor_state, spark_table
 from tillroll.operators import boosting, churn
 from tillroll.operators.churn import FEATURES, Boosting, ChurnModel
+from tillroll.plans.churn import outreach_scoring
 from tillroll.sources.outputs import OutputFolder
 
 
@@ -71,3 +72,11 @@ def test_every_one_of_over_a_million_customers_is_learned_from(spark):
     )
     assert [node.value for node in model.trees.trees[0][1:]] == pytest.approx([-1 / 3, -1], abs=1e-12)
     assert model.trees.trees[0][0].gain == pytest.approx(1_200_000 / 9)
+
+
+def test_a_large_shop_gets_its_outreach_scores_without_mllib(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(churn, "MAX_MLLIB_ROWS", 10)
+    monkeypatch.setattr(churn, "GBTClassifier", None)
+    found = frame(outreach_scoring(spark, sample_dir, boosting=Boosting(trees=2)))
+    risk = found.groupby(found["recency"] > 90)["churn_probability"].mean()
+    assert found["churn_probability"].between(0, 1).all() and risk[True] > risk[False]

@@ -80,3 +80,9 @@ def test_a_large_shop_gets_its_outreach_scores_without_mllib(spark, sample_dir,
     found = frame(outreach_scoring(spark, sample_dir, boosting=Boosting(trees=2)))
     risk = found.groupby(found["recency"] > 90)["churn_probability"].mean()
     assert found["churn_probability"].between(0, 1).all() and risk[True] > risk[False]
+
+
+def test_each_fold_is_fitted_on_all_other_folds_however_large(spark, monkeypatch):
+    monkeypatch.setattr(ChurnModel, "fit", lambda examples, settings: ChurnModel(None))
+    customers = spark.range(1_500_000).selectExpr("int(id % 5) fold", "int(id % 2) churned", "'train' data_split")
+    assert frame(churn.cross_validate(customers))["fitted_on"].tolist() == [1_200_000] * 5

@@ -36,7 +36,7 @@ def merge_feed_lines(spark: SparkSession, data_dir: str, out_dir: str | None = N
     if not ledger.has(OPENING_BATCH):
         booked = read_ledger(spark, data_dir)
         with short_scans(booked):
-            ledger.write(OPENING_BATCH, cleaning.distinct_by_time(booked).select("*", month_start()))
+            ledger.write(OPENING_BATCH, cleaning.distinct_for_monthly_files(booked).select("*", month_start()))
 
     delivery = ledger.next_batch_id()
     BatchTable(out, "quarantine", FEED_SCHEMA).write(delivery, feed.where(~is_complete()))

@@ -64,8 +64,9 @@ class Baseline:
             lines = folder.read("sale_lines", _STORED_LINES)
             return cls(lines, folder.read("price_fence").first().fence, folder.read("names"))
 
-        dated = cleaning.distinct_by_time(ledger).where(cleaning.is_sale(rules)).select("*", sale_date(), month_start())
         with short_scans(ledger):
+            distinct = cleaning.distinct_for_monthly_files(ledger)
+            dated = distinct.where(cleaning.is_sale(rules)).select("*", sale_date(), month_start())
             lines = folder.write_partitioned("sale_lines", dated, ["month_start"], "sale_date")
         prices, names = run_together(
             folder.spark,

@@ -64,6 +64,17 @@ def test_a_large_batch_is_joined_with_little_more_than_its_matches(spark):
     assert left >= set(BUSY_MONTH[::10]) and len(left) < 130
 
 
+def test_a_batch_is_looked_up_without_a_copy_of_its_keys(spark, capsys):
+    known = [Line("1", description=None), Line("2", unit_price=float("nan")), Line("3", customer_id=None)]
+    new = [Line("1", description=""), Line("3", customer_id=0)]
+    stored, batch = ledger(spark, known), ledger(spark, known + new).hint("merge")
+    fresh = batches.unseen(batch, stored, batch.columns)
+    fresh.explain("formatted")
+    widths = re.findall(r"^\(\d+\) Exchange\nInput \[(\d+)\]", capsys.readouterr().out, re.MULTILINE)
+    assert max(map(int, widths)) == len(batch.columns)
+    assert sorted(fresh.collect()) == new
+
+
 def test_an_overfull_filter_loses_no_line(spark, monkeypatch):
     monkeypatch.setattr(bloom, "MAX_WORDS", 1)
     stored, batch = ledger(spark, BUSY_MONTH[:600]), ledger(spark, BUSY_MONTH[400:])

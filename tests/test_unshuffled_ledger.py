@@ -70,6 +70,7 @@ def test_rescoring_churn_shuffles_only_lines_that_may_repeat(spark, shop_dir, sh
     "job",
     [
         "merge_feed_lines",
+        "stream_revenue_alerts",
     ],
 )
 def test_a_feed_job_shuffles_only_lines_that_may_repeat(spark, shop_dir, shuffled, job):

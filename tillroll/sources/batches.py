@@ -214,9 +214,9 @@ def _narrow_down(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
 
 
 def _filter_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    # Inside a struct, nulls are equal to each other.
-    key = F.struct(*keys).alias("_key")
-    return rows.select("*", key).join(others.select(key).distinct(), "_key", how).drop("_key")
+    # Keys are compared where they stand, since a copy of them would be shuffled and sorted with every row.
+    wanted = others.select(*[F.col(key).alias(f"_{key}") for key in keys]).distinct()
+    return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys], how)
 
 
 def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

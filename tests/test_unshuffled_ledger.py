@@ -72,6 +72,7 @@ def test_rescoring_churn_shuffles_only_lines_that_may_repeat(spark, shop_dir, sh
         "merge_feed_lines",
         "stream_revenue_alerts",
         "refresh_monthly_features",
+        "rescore_segments",
     ],
 )
 def test_a_feed_job_shuffles_only_lines_that_may_repeat(spark, shop_dir, shuffled, job):

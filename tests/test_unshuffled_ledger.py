@@ -73,6 +73,7 @@ def test_rescoring_churn_shuffles_only_lines_that_may_repeat(spark, shop_dir, sh
         "stream_revenue_alerts",
         "refresh_monthly_features",
         "rescore_segments",
+        "stream_clean_sales",
     ],
 )
 def test_a_feed_job_shuffles_only_lines_that_may_repeat(spark, shop_dir, shuffled, job):

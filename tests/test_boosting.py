@@ -1,5 +1,7 @@
 """Training on more examples than MLlib is given, tried on made-up customers under lowered limits."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -56,6 +58,22 @@ def test_the_model_depends_neither_on_tasks_nor_on_lost_executors(spark, example
     assert fit_in_blocks(examples.repartition(5), settings) == wanted
 
 
+def test_stored_margins_spare_the_earlier_trees_and_change_no_model(spark, examples, fit_in_blocks, monkeypatch):
+    settings, added = Boosting(trees=9, depth=1, bins=8), []
+    wanted = fit_in_blocks(examples, settings)
+
+    def noting_trees(function, *arguments):
+        if function is boosting._with_margins:
+            added.append(len(arguments[0]))
+            lose_executor_state(spark)
+        return partial(function, *arguments)
+
+    monkeypatch.setattr(boosting, "partial", noting_trees)
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 4)
+    assert fit_in_blocks(examples, settings) == wanted
+    assert added == [0, 2, 4, 2, 4]
+
+
 def test_a_saved_model_replaces_one_of_the_other_kind(spark, examples, fit_in_blocks, tmp_path):
     folder, settings = OutputFolder(spark, str(tmp_path)), Boosting(trees=2, depth=2)
     for model in (fit_in_blocks(examples, settings), ChurnModel.fit(examples, settings)):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, spark_table
+from tillroll.operators import quantiles
 from tillroll.operators.ordering import grouped_median, running_totals
 from tillroll.operators.quantiles import exact_quantiles
 
@@ -40,6 +41,13 @@ def test_quantiles_take_weights_and_skip_missing_values(spark):
     assert "blank" not in found
 
 
+def test_a_pass_probes_each_value_once_however_many_quantiles_are_open(spark):
+    table = spark.range(100).selectExpr("id AS x", "0L AS _tie", "1 AS _weight")
+    probes = frame(quantiles._probed(table, [quantiles._Span("x", low, low + 4, total=100) for low in (10.0, 50.0)]))
+    assert len(probes) == 100
+    assert probes.groupby("span")["value"].agg(["min", "max"]).to_numpy().tolist() == [[10, 14], [50, 54]]
+
+
 def test_tie_break_finds_the_exact_row_among_equal_values(spark):
     random = np.random.default_rng(2)
     ids = np.concatenate([random.integers(-(2**63), 2**63 - 1, 500), 2**62 + np.arange(2500)])

@@ -32,6 +32,9 @@ _BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in _BLOCK_ARRAYS)
 # The cached margins are renewed after so many trees; in between, each job adds the newer trees itself.
 _TREES_PER_CACHE = 10
 
+# The margins are stored reliably after so many trees, so that renewing the cache never goes back further.
+_TREES_PER_CHECKPOINT = 40
+
 # Residuals and their squares are added up as whole multiples of this.
 _UNIT = 2.0**-26
 
@@ -79,8 +82,8 @@ def _leaves(tree: Tree, columns: np.ndarray) -> np.ndarray:
     return numbers
 
 
-def _margins(trees: Sequence[Tree], columns: np.ndarray) -> np.ndarray:
-    margins = np.zeros(columns.shape[1])
+def _margins(trees: Sequence[Tree], columns: np.ndarray, earlier: np.ndarray | float = 0.0) -> np.ndarray:
+    margins = np.full(columns.shape[1], earlier)
     for tree in trees:
         values = np.bincount([node.number for node in tree], [node.value for node in tree])
         margins += values.take(_leaves(tree, columns))
@@ -120,8 +123,8 @@ def _pack(edges: list[np.ndarray], examples: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def _with_margins(trees: Sequence[Tree], blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for bins, signs, lots, _ in _arrays(blocks):
-        yield _block(bins, signs, lots, _margins(trees, bins))
+    for bins, signs, lots, margins in _arrays(blocks):
+        yield _block(bins, signs, lots, _margins(trees, bins, margins))
 
 
 class _Stage(NamedTuple):
@@ -216,8 +219,13 @@ class BoostedTrees:
         packed = pin(with_lots.repartition(tasks).mapInArrow(partial(_pack, edges), _BLOCK_SCHEMA))
 
         draws, trees = np.random.default_rng(rules.seed % 2**64).integers(2**32, size=rules.trees, dtype=np.uint32), []
+        stored = 0
         for first in range(0, rules.trees, _TREES_PER_CACHE):
-            with cached(packed.mapInArrow(partial(_with_margins, trees[:first]), _BLOCK_SCHEMA)) as blocks:
+            renewed = packed.mapInArrow(partial(_with_margins, trees[stored:]), _BLOCK_SCHEMA)
+            if first - stored >= _TREES_PER_CHECKPOINT:
+                packed = renewed = pin(renewed)
+                stored = first
+            with cached(renewed) as blocks:
                 for draw in draws[first : first + _TREES_PER_CACHE]:
                     stage = _Stage(not trees, trees[first:], draw | 1, rules.subsample)
                     step = 1.0 if stage.is_first else rules.learning_rate

@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 from tillroll.operators import revenue
 from tillroll.sources.batches import OPENING_BATCH, KeyedTable, PackedTable, unseen
 from tillroll.sources.outputs import OutputFolder
-from tillroll.sources.scratch import stage
 
 
 class RunningTotals(KeyedTable):
@@ -92,9 +91,11 @@ class Customers(RunningTotals):
     def start_from(self, ledger_sales: DataFrame) -> None:
         """Fill the table from the ledger, unless an earlier run has done so."""
         if not self.has(OPENING_BATCH):
-            purchases = stage(self._combine(self._as_totals(ledger_sales), "invoice_no", "customer_id"))
-            self._invoices.write(OPENING_BATCH, purchases)
-            self.upsert(OPENING_BATCH, self._combine(purchases.withColumn("frequency", F.lit(1)), *self.keys))
+            # Times and amounts go straight into the customers' totals, so only the keys are moved per invoice.
+            pairs = ledger_sales.select(*self._invoices.schema.names).distinct()
+            invoices = self._invoices.write(OPENING_BATCH, pairs).withColumn("frequency", F.lit(1))
+            parts = self._as_totals(ledger_sales).unionByName(invoices, allowMissingColumns=True)
+            self.upsert(OPENING_BATCH, self._combine(parts, *self.keys))
 
     def add(self, sales: DataFrame, batch_id: int) -> None:
         """Update known customers and insert new ones."""

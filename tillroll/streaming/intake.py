@@ -15,9 +15,9 @@ from tillroll.operators import cleaning
 from tillroll.operators.cleaning import DEFAULT_RULES, CleaningRules
 from tillroll.operators.slicing import short_scans
 from tillroll.session import run_together
-from tillroll.sources.batches import BatchTable, PackedTable, unseen
+from tillroll.sources.batches import BatchTable, PackedTable, matching
 from tillroll.sources.outputs import OutputFolder
-from tillroll.sources.schema import LINE_SCHEMA, REQUIRED_COLUMNS, SALES_SCHEMA, TABLE_SCHEMAS
+from tillroll.sources.schema import LINE_COLUMNS, LINE_SCHEMA, REQUIRED_COLUMNS, SALES_SCHEMA, TABLE_SCHEMAS
 from tillroll.sources.scratch import cached
 from tillroll.sources.tables import among_dates, small_table
 
@@ -99,14 +99,21 @@ class SalesIntake:
         """All sales that the feed has added so far, with their ``sale_date``."""
         return self._sales.read().drop(*_AS_BOOKED.values())
 
+    def _already_stored(self, offered: DataFrame, batch_id: int) -> DataFrame:
+        """The lines of the ledger and of earlier batches that are ``offered`` again, as they were booked."""
+        columns = [*LINE_COLUMNS, "sale_date"]
+        booked = self.baseline.on_days_of(offered).lines.select(*columns)
+        admitted = self._sales.read(before=batch_id).where(among_dates(offered, "sale_date"))
+        stored = booked.union(admitted.select(*[_AS_BOOKED.get(name, name) for name in columns]))
+        # Lines of other days cannot match. They would only fill the lookup's filter until it rules out little.
+        return matching(stored, offered.where(among_dates(stored, "sale_date")), LINE_COLUMNS)
+
     def _store_new(self, messages: DataFrame, batch_id: int) -> DataFrame:
-        offered = cleaning.identified_lines(messages.where(is_complete()), self._rules).distinct()
-        offered = offered.select("*", sale_date(), *[F.col(name).alias(kept) for name, kept in _AS_BOOKED.items()])
-        with cached(cleaning.fill_descriptions(offered, self.baseline.names)) as named:
-            booked = self.baseline.on_days_of(named).lines.withColumnsRenamed(_AS_BOOKED).drop("month_start")
-            admitted = self._sales.read(before=batch_id).where(among_dates(named, "sale_date"))
-            fresh = unseen(named, booked.unionByName(admitted.select(*booked.columns)), booked.columns)
-            return self._sales.write(batch_id, cleaning.price_lines(fresh, self.baseline.fence))
+        offered = cleaning.identified_lines(messages.where(is_complete()), self._rules).select("*", sale_date())
+        with cached(cleaning.distinct_except(offered, self._already_stored(offered, batch_id))) as fresh:
+            dated = fresh.select("*", sale_date(), *[F.col(name).alias(kept) for name, kept in _AS_BOOKED.items()])
+            named = cleaning.fill_descriptions(dated, self.baseline.names)
+            return self._sales.write(batch_id, cleaning.price_lines(named, self.baseline.fence))
 
     def admit(self, messages: DataFrame, batch_id: int) -> DataFrame:
         """Store, and return, the sales among ``messages`` that are in neither the ledger nor an earlier batch."""
